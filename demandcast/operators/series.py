@@ -208,7 +208,7 @@ class HourlySeries:
         return (
             spine.unionByName(placed, allowMissingColumns=True)
             .selectExpr("* EXCEPT (_span)", "_span.first_day AS _stretch")
-            .repartition(tasks, *self.by, "_stretch")
+            .repartition(max(tasks, len(stretches) + 1), *self.by, "_stretch")
             .groupBy(*self.by, "_stretch", "pickup_date")
             .agg(*gathered)
             .withColumns({name: F.expr(self._on_calendar_hours(name)) for name in self.measures})
@@ -231,6 +231,6 @@ class HourlySeries:
         repair = f"if(pickups = 0 AND {before} > 0 AND {after} > 0, ({before} + {after}) div 2, pickups)"
         return days.selectExpr(
             "*",
-            f"lag({COUNTED}[{self.calendar.hours_per_date - 1}]) OVER ({window}) AS _count_before",
-            f"lead({COUNTED}[0]) OVER ({window}) AS _count_after",
+            f"lag(try_element_at({COUNTED}, -1)) OVER ({window}) AS _count_before",
+            f"lead(get({COUNTED}, 0)) OVER ({window}) AS _count_after",
         ).selectExpr("*", f"transform({COUNTED}, (pickups, place) -> {repair}) AS {REPAIRED}")

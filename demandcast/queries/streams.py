@@ -14,6 +14,7 @@ from demandcast.sources.folders import new_folder
 from demandcast.sources.inputs import FEED_LINES, ISSUED_FORECASTS, TEST_ROWS, TRAIN_ROWS, TRIPS, Input
 from demandcast.sources.table import Table
 from demandcast.streaming import forecasts, trips
+from demandcast.streaming.batches import await_all
 
 
 def _stream(spark: SparkSession, data_dir: str, source: Input) -> DataFrame:
@@ -83,6 +84,5 @@ def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test rows, each scored by the model that was newest when it arrived, while training goes on beside it."""
     output = new_folder(spark, "live-swap")
     labelled, arriving = _stream(spark, data_dir, TRAIN_ROWS), _stream(spark, data_dir, TEST_ROWS)
-    for query in forecasts.stream_retrain_and_swap(labelled, arriving, output):
-        query.awaitTermination()
+    await_all(forecasts.stream_retrain_and_swap(labelled, arriving, output))
     return Table(spark, output, forecasts.LIVE_SCORES).read()

@@ -61,13 +61,17 @@ class Version:
         return {path for name in names for path in self.folders.get(name, [])}
 
 
+def _partition_name(value: Column) -> Column:
+    return F.when(value != "", value).otherwise("none")
+
+
 class Table:
     """A stored table, optionally arranged by an expression with few values, such as a date."""
 
     def __init__(self, spark: SparkSession, folder: str, name: str | None = None, partition_by: Column | None = None):
         self.spark = spark
         self.path = folders.join(folder, name) if name else str(folder)
-        self._partition = None if partition_by is None else F.coalesce(partition_by.cast("string"), F.lit("none"))
+        self._partition = None if partition_by is None else _partition_name(partition_by.cast("string"))
 
     def exists(self) -> bool:
         """Whether any write has finished."""

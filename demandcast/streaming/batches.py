@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from demandcast.sources import folders
 from demandcast.sources.table import Batch
 
+POLL_SECONDS = 0.2
+
 
 def for_each_batch(
     rows: DataFrame, output: str, name: str, handle: Callable[[DataFrame, Batch], object], every: str | None
@@ -26,3 +28,14 @@ def for_each_batch(
         .trigger(**trigger)
         .start()
     )
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for several streams to end. The first failure stops the others and is raised."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
+    finally:
+        for query in running:
+            query.stop()

@@ -19,13 +19,11 @@ from demandcast.plans.incremental import count_table
 from demandcast.session import run_together
 from demandcast.sources.inputs import ISSUED_FORECASTS
 from demandcast.sources.table import Batch, Table
-from demandcast.streaming.batches import for_each_batch
+from demandcast.streaming.batches import POLL_SECONDS, for_each_batch
 
 LIVE_SCORES = "live_scores"
 FORECAST_ERRORS = "forecast_errors"
 
-_POLL_SECONDS = 0.2
-
 
 def stream_scores(rows: DataFrame, store: str, output: str, every: str | None = None) -> StreamingQuery:
     """Append each arriving row's forecast exactly once, with the ``model_version`` that made it.
@@ -82,7 +80,7 @@ def stream_retrain_and_swap(
     Scoring starts as soon as there is a first model. Returns the training and the scoring query.
     """
     training, models = stream_training(labelled, output, family, every), ModelStore(rows.sparkSession, output)
-    while not models.newest_version() and not training.awaitTermination(_POLL_SECONDS):
+    while not models.newest_version() and not training.awaitTermination(POLL_SECONDS):
         continue
     return training, stream_scores(rows, output, output, every)
 

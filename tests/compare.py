@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from demandcast.queries import expected_sql
+from demandcast.queries.catalog import QUERIES
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
@@ -48,3 +54,28 @@ def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table, tole
     assert actual.num_rows == wanted.num_rows
     for left, right in zip(_sorted_rows(actual), _sorted_rows(wanted)):
         assert left == right or _close(left, right, tolerance), f"{left} != {right}"
+
+
+def to_spark(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """An Arrow table as a DataFrame whose times stay without a zone."""
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+
+
+def to_pandas(rows: DataFrame | pa.Table, *order: str) -> pd.DataFrame:
+    """A result as a pandas frame, sorted by some columns."""
+    frame = (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pandas()
+    return frame.sort_values(list(order), ignore_index=True) if order else frame
+
+
+@contextmanager
+def started_queries(spark: SparkSession, runs: Iterable[tuple[str, str]]) -> Iterator[dict[tuple[str, str], Future]]:
+    """Start queries, each given by its name and data folder, several at a time: small jobs leave most cores idle."""
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(5)
+    try:
+        yield {each: pool.submit(run, *each) for each in runs}
+    finally:
+        pool.shutdown(cancel_futures=True)
