@@ -14,7 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from demandcast.plans import exchange, feeds, forecasting, incremental, modelling, preparation
 from demandcast.queries.catalog import QUERIES
 from demandcast.session import start_session
-from demandcast.sources.inputs import FEED_LINES, ISSUED_FORECASTS, TEST_ROWS, TRAIN_ROWS, TRIPS, Source, read_source
+from demandcast.sources.inputs import (
+    FEED_LINES,
+    FILES_PER_BATCH,
+    ISSUED_FORECASTS,
+    TEST_ROWS,
+    TRAIN_ROWS,
+    TRIPS,
+    Source,
+    read_source,
+)
 from demandcast.sources.table import Table
 from demandcast.streaming import forecasts, trips
 from demandcast.streaming.batches import await_all
@@ -103,7 +112,7 @@ def _add_command(commands: argparse.Action, job: Callable) -> None:
             kind = _OPTION_KINDS.get(hints[name], {})
             command.add_argument(f"--{name.replace('_', '-')}", required=required, **default, **kind)
     if job in STREAM_JOBS:
-        command.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+        command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="default: %(default)s")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -129,8 +138,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     if job in STREAM_JOBS:
         limit = options.pop("files_per_batch")
-        streams = {name: kind.stream(spark, options[name], limit) for name, kind in _STREAMED.items() if name in options}
-        started = job(**{**options, **streams})
+        for name in _STREAMED.keys() & options.keys():
+            options[name] = _STREAMED[name].stream(spark, options[name], limit)
+        started = job(**options)
         await_all(started if isinstance(started, tuple) else [started])
         return
     result = job(spark, **options)

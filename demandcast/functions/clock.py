@@ -57,11 +57,14 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
     return ((_column(end) - _column(start)).cast("bigint") / SECONDS_PER_HOUR).cast("bigint")
 
 
-def target_calendar(time: Column | str, horizon: Column | str | int) -> list[Column]:
-    """The time being forecast, its hour of day, and its weekday from Sunday = 1."""
-    target = add_hours(time, horizon)
+def target_calendar(horizon: int | str) -> list[Column]:
+    """The time being forecast from a series hour, its hour of day, and its weekday from Sunday = 1.
+
+    ``horizon`` is a number of hours, or the name of a column that holds one.
+    """
+    hour = f"(pickup_hour + {horizon})"
     return [
-        target.alias("target_pickup_datetime"),
-        F.hour(target).alias("target_pickup_hour"),
-        F.dayofweek(target).alias("target_pickup_dw"),
+        F.expr(f"timestampadd(HOUR, {hour}, CAST(pickup_date AS timestamp_ntz)) AS target_pickup_datetime"),
+        F.expr(f"{hour} % {HOURS_PER_DAY} AS target_pickup_hour"),
+        F.expr(f"dayofweek(date_add(pickup_date, int({hour} div {HOURS_PER_DAY}))) AS target_pickup_dw"),
     ]

@@ -27,11 +27,20 @@ class Factor:
         if not 0 < len(self.levels) == len(set(self.levels)) == len(self.labels):
             raise ValueError(f"{self.column} needs distinct levels, with one label each")
 
+    @property
+    def is_level_sql(self) -> str:
+        """SQL for whether the value is a declared level."""
+        if self._is_range():
+            return f"{quoted(self.column)} BETWEEN {self.levels[0]} AND {self.levels[-1]}"
+        return f"{quoted(self.column)} IN ({', '.join(map(str, self.levels))})"
+
     @property
     def index_sql(self) -> str:
         """SQL for the level's position from 0, or null."""
-        levels = ", ".join(map(str, self.levels))
-        return f"int(nullif(array_position(array({levels}), {quoted(self.column)}), 0) - 1)"
+        if self._is_range():
+            return f"if({self.is_level_sql}, int({quoted(self.column)} - {self.levels[0]}), NULL)"
+        cases = " ".join(f"WHEN {level} THEN {place}" for place, level in enumerate(self.levels))
+        return f"CASE {quoted(self.column)} {cases} END"
 
     def index(self) -> Column:
         """The level's position from 0, or null."""
@@ -41,6 +50,9 @@ class Factor:
         """The level's label, or null."""
         return F.get(constant_array(self.labels, "string"), self.index())
 
+    def _is_range(self) -> bool:
+        return all(level == self.levels[0] + place for place, level in enumerate(self.levels))
+
 
 # The declared levels: hours 0 to 23, and weekdays 1 to 7 under their names.
 HOURS = tuple(range(24))

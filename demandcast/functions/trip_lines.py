@@ -68,4 +68,5 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     fields = [F.expr(f"if(status = '{OK}', {name}, NULL) AS {name}") for name in LINE_FIELDS]
-    return parsed.withColumn("status", status).select(*lines.columns, "status", *fields)
+    # The optimizer would copy the whole parse into a later filter on a plain column, splitting each line many times.
+    return parsed.withColumn("status", F.explode(F.array(status))).select(*lines.columns, "status", *fields)

@@ -29,8 +29,9 @@ def _centres(profiles: DataFrame, count: int, seed: int) -> list[list[float]]:
 
     def start(start_seed: int) -> tuple[float, list] | None:
         model = KMeans(k=count, initSteps=4, maxIter=100, tol=1e-6, seed=start_seed).fit(vectors)
-        is_full = sum(size > 0 for size in model.summary.clusterSizes) == count
-        return (model.summary.trainingCost, sorted(each.tolist() for each in model.clusterCenters())) if is_full else None
+        if sum(size > 0 for size in model.summary.clusterSizes) < count:
+            return None
+        return model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())
 
     for first in range(seed, seed + _ATTEMPTS * _STARTS, _STARTS):
         found = run_together(profiles.sparkSession, [partial(start, each) for each in range(first, first + _STARTS)])

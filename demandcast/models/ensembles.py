@@ -15,8 +15,19 @@ from demandcast.columns import FORECAST, LABEL, NAIVE_FORECAST
 from demandcast.functions.errors import error_of, rmse
 from demandcast.functions.literals import double
 from demandcast.models.formula import DEMAND, NothingToFitError
-from demandcast.models.trees import Boosting, Forest, TreeModel, fit_boosted, fit_forest
-from demandcast.session import cached, run_together, small_frame
+from demandcast.models.trees import (
+    Boosting,
+    Forest,
+    TreeModel,
+    fit_boosted,
+    fit_forest,
+    predict_with_each,
+    spread_evenly,
+)
+from demandcast.session import run_together, small_frame
+
+# The chances that a bootstrap sample of many rows draws a given row at most 0, 1, 2, ... times.
+_DRAWN_AT_MOST = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
 
 
 def ensemble_summary(model: TreeModel, train: DataFrame) -> DataFrame:
@@ -73,12 +84,14 @@ def tune_boosted(
     )
 
 
-def bootstrap_draws(seed: int, unique: str = "id") -> Column:
-    """How often a bootstrap sample draws each row: a Poisson count with mean 1, fixed by the row's id and the seed."""
-    resolution = 2**32
-    at_most = accumulate(math.exp(-1) / math.factorial(count) for count in range(12))
-    uniform = f"pmod(xxhash64({unique}, {seed}), {resolution}L)"
-    return F.expr(" + ".join(f"int({uniform} >= {double(share * resolution)})" for share in at_most))
+def _lot(seed: int) -> str:
+    """SQL for a number between 0 and 1 that is fixed by a row's id and the seed."""
+    return f"pmod(xxhash64(id, {seed}), {2**32}L) / {2**32}L"
+
+
+def bootstrap_draws(seed: int) -> Column:
+    """How often a bootstrap sample draws each row: a Poisson count with mean 1."""
+    return F.expr(" + ".join(f"int({_lot(seed)} >= {double(share)})" for share in _DRAWN_AT_MOST))
 
 
 def out_of_bag_error(rows: DataFrame, settings: Forest = Forest()) -> DataFrame:
@@ -87,32 +100,24 @@ def out_of_bag_error(rows: DataFrame, settings: Forest = Forest()) -> DataFrame:
     MLlib keeps its bootstrap samples to itself, so the trees are fitted side by side on samples that follow from the
     rows' ids. ``oob_rows`` counts the rows left out by at least one of the trees; ``naive_rmse`` is on the same rows.
     """
-    seeds = [settings.seed + tree for tree in range(settings.n_trees)]
+    seeds = {f"tree_{tree}": settings.seed + tree for tree in range(settings.n_trees)}
     fittable = DEMAND.fittable(rows).select("id", *DEMAND.columns)
-
-    def fit_tree(seed: int) -> TreeModel | None:
-        try:
-            return fit_forest(fittable, settings=replace(settings, n_trees=1, seed=seed), draws=bootstrap_draws(seed))
-        except NothingToFitError:
-            return None
-
-    with cached(fittable):
-        if fittable.count() == 0:
-            raise NothingToFitError()
-        trees = run_together(rows.sparkSession, [partial(fit_tree, seed) for seed in seeds])
-
-    scored, votes = fittable, []
-    for seed, tree in zip(seeds, trees):
-        name = f"tree_{len(votes)}"
-        scored = tree.score(scored, name) if tree else scored.withColumn(name, F.lit(None).cast("double"))
-        votes.append(F.when(bootstrap_draws(seed) == 0, F.col(name)))
-    totals = accumulate((f"coalesce(votes[{tree}], 0D)" for tree in range(len(votes))), "{} + {}".format)
-    counts = accumulate((f"int(votes[{tree}] IS NOT NULL)" for tree in range(len(votes))), "{} + {}".format)
-    means = ", ".join(f"try_divide({total}, {count})" for total, count in zip(totals, counts))
+    spread = spread_evenly(fittable, fittable.count())
+    fits = [
+        partial(fit_forest, fittable, DEMAND, replace(settings, n_trees=1, seed=seed), bootstrap_draws(seed))
+        for seed in seeds.values()
+    ]
+    trees = dict(zip(seeds, run_together(rows.sparkSession, fits)))
+
+    votes = ", ".join(f"if({_lot(seed)} < {double(_DRAWN_AT_MOST[0])}, {name}, NULL)" for name, seed in seeds.items())
+    mean_vote = "try_divide(aggregate(cast_votes, 0D, (total, vote) -> total + vote), size(cast_votes))"
     return (
-        scored.select(LABEL, NAIVE_FORECAST, F.array(*votes).alias("votes"))
-        .selectExpr(LABEL, NAIVE_FORECAST, f"posexplode(array({means})) AS (place, {FORECAST})")
-        .groupBy(F.expr("place + 1 AS n_trees"))
+        predict_with_each(spread, DEMAND, trees)
+        .selectExpr(LABEL, NAIVE_FORECAST, f"array({votes}) AS votes")
+        .selectExpr("*", f"explode(sequence(1, {settings.n_trees})) AS n_trees")
+        .selectExpr("*", "array_compact(slice(votes, 1, n_trees)) AS cast_votes")
+        .selectExpr("*", f"{mean_vote} AS {FORECAST}")
+        .groupBy("n_trees")
         .agg(
             F.count("*").alias("fit_rows"),
             F.count(FORECAST).alias("oob_rows"),

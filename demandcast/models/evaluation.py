@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.columns import FORECAST, HORIZON, LABEL, NAIVE_FORECAST, date_lag_columns, hour_lag_columns
+from demandcast.columns import FORECAST, HORIZON, LABEL, MARKET, NAIVE_FORECAST, date_lag_columns, hour_lag_columns
 from demandcast.functions.clock import HOURS_PER_DAY, date_of
 from demandcast.functions.errors import error_of, mae, rmse
 from demandcast.functions.factors import TARGET_HOUR, TARGET_WEEKDAY
@@ -35,7 +35,9 @@ PREDICTOR_GROUPS = {
 }
 
 
-def compare_families(train: DataFrame, test: DataFrame, families: Sequence[str] = (LINEAR, BOOSTED, FOREST)) -> DataFrame:
+def compare_families(
+    train: DataFrame, test: DataFrame, families: Sequence[str] = (LINEAR, BOOSTED, FOREST)
+) -> DataFrame:
     """Per split, each family's error on the complete, labelled rows beside those of the mean and the naive forecast.
 
     ``best_model`` is the family with the lowest error; ties go to the one named first.
@@ -116,7 +118,7 @@ def rolling_backtest(rows: DataFrame, horizon: int = HORIZON, warm_up_dates: int
     )
 
 
-def forecast_bands(model: Model, train: DataFrame, test: DataFrame, percent: int = 90, by: str = "market_id") -> DataFrame:
+def forecast_bands(model: Model, train: DataFrame, test: DataFrame, percent: int = 90, by: str = MARKET) -> DataFrame:
     """Score the test rows, with a band from the exact quantiles of the model's training residuals in the row's group.
 
     Errors grow with a market's size, so a band shared by all markets would suit none.

@@ -20,6 +20,9 @@ FLAT_TREES_TYPE = (
     "struct<predictor:array<bigint>,threshold:array<double>,right_levels:array<bigint>,leaf:array<double>>"
 )
 
+# Multiplying by this gives running sums over the bins, faster than ``cumsum`` does on such short rows.
+_UP_TO_BIN = np.triu(np.ones((BINS, BINS)))
+
 
 class FlatTrees(NamedTuple):
     """Arrays with a row per tree. The forecast is the sum of the leaves that a row reaches."""
@@ -68,52 +71,52 @@ def _cut_points(values: np.ndarray) -> np.ndarray:
 def _best_splits(count: np.ndarray, total: np.ndarray, n_factors: int) -> tuple[np.ndarray, np.ndarray]:
     """Each node's best predictor and the bins that go right, from row counts and residual sums by node and bin.
 
-    The best split of unordered levels is one of those that keep the order of their means (Breiman et al., 1984).
+    The best split of unordered levels is one of those that keep the order of their means (Breiman et al., 1984). A
+    level without rows is ranked at the node's own mean.
     """
     nodes = np.arange(len(count))
     size = count[:, :1].sum(axis=2, keepdims=True)
     excess = total - count * (total[:, :1].sum(axis=2, keepdims=True) / np.maximum(size, 1))
-    order = np.argsort(excess[:, :n_factors] / np.maximum(count[:, :n_factors], 1), axis=2, kind="stable")
-    for values in (count, excess):
-        values[:, :n_factors] = np.take_along_axis(values[:, :n_factors], order, axis=2)
-    left = count.cumsum(axis=2)
-    pairs = left * (size - left)
-    gain = (np.square(excess.cumsum(axis=2)) * (pairs > 0) / np.maximum(pairs, 1)).reshape(len(count), -1)
-    best = gain.argmax(axis=1)
+    order = np.argsort(excess[:, :n_factors] / np.maximum(count[:, :n_factors], 1), kind="stable")
+    ranked = nodes[:, None, None], np.arange(n_factors)[:, None], order
+    count[:, :n_factors], excess[:, :n_factors] = count[ranked], excess[ranked]
+    left, gain = ((values.reshape(-1, BINS) @ _UP_TO_BIN).reshape(len(nodes), -1) for values in (count, excess))
+    pairs = left * (size[:, 0] - left)
+    best = (np.square(gain, out=gain) / np.maximum(pairs, 1)).argmax(axis=1)
     predictor, last_left = np.divmod(best, BINS)
-    rank = np.tile(np.arange(BINS), (len(count), 1))
-    unordered = predictor < n_factors
-    rank[unordered] = np.argsort(order[nodes[unordered], predictor[unordered]], axis=1)
-    return predictor, (rank > last_left[:, None]) & (gain[nodes, best] > 0)[:, None]
+    goes_right = np.arange(BINS) > np.where(pairs[nodes, best] > 0, last_left, BINS)[:, None]
+    unordered = nodes[predictor < n_factors]
+    goes_right[unordered[:, None], order[unordered, predictor[unordered]]] = goes_right[unordered]
+    return predictor, goes_right
 
 
 def grow(indexed: np.ndarray, label: np.ndarray, n_factors: int, settings: Boosting) -> FlatTrees:
     """Least-squares boosting (Friedman, 2001) on binned predictors, of which the first ``n_factors`` are unordered."""
     n_rows, n_predictors = indexed.shape
-    cuts, bins = np.full((n_predictors, BINS), np.inf), indexed.astype(np.int64)
+    cuts, bins = np.full((n_predictors, BINS), np.inf), np.ascontiguousarray(indexed.T, np.int64)
     for place in range(n_factors, n_predictors):
         cuts[place] = _cut_points(indexed[:, place])
-        bins[:, place] = np.searchsorted(cuts[place], indexed[:, place])
-    cells, each_row = bins + BINS * np.arange(n_predictors), np.arange(n_rows)
+        bins[place] = np.searchsorted(cuts[place], indexed[:, place])
+    cells, each_row = bins + BINS * np.arange(n_predictors)[:, None], np.arange(n_rows)
 
-    trees, residual = FlatTrees.blank(settings.n_trees, settings.max_depth), label - label.mean()
+    predictors, _, _, leaves = FlatTrees.blank(settings.n_trees, settings.max_depth)
+    right_bins, residual = np.zeros((*predictors.shape, BINS), bool), label - label.mean()
     for tree in range(settings.n_trees):
-        node, weights = np.zeros(n_rows, np.int64), np.repeat(residual, n_predictors)
+        node, weights = np.zeros(n_rows, np.int64), np.tile(residual, n_predictors)
         for width in (2**depth for depth in range(settings.max_depth)):
-            slots, shape = (cells + (node * BINS * n_predictors)[:, None]).ravel(), (width, n_predictors, BINS)
-            count = np.bincount(slots, minlength=width * n_predictors * BINS).reshape(shape)
+            slots, shape = (cells + node * (n_predictors * BINS)).ravel(), (width, n_predictors, BINS)
+            count = np.bincount(slots, minlength=width * n_predictors * BINS).reshape(shape).astype(np.float64)
             total = np.bincount(slots, weights, minlength=count.size).reshape(shape)
             predictor, goes_right = _best_splits(count, total, n_factors)
-            level = slice(width - 1, 2 * width - 1)
-            trees.predictor[tree, level] = predictor
-            trees.threshold[tree, level] = cuts[predictor, BINS - 1 - goes_right.sum(axis=1)]
-            trees.right_levels[tree, level] = (goes_right @ (1 << np.arange(BINS))) * (predictor < n_factors)
-            node = 2 * node + goes_right[node, bins[each_row, predictor[node]]]
-        sizes = np.bincount(node, minlength=trees.leaf.shape[1])
-        trees.leaf[tree] = settings.learning_rate * np.bincount(node, residual, len(sizes)) / np.maximum(sizes, 1)
-        residual = residual - trees.leaf[tree, node]
-    trees.leaf[0] += label.mean()
-    return trees
+            level = tree, slice(width - 1, 2 * width - 1)
+            predictors[level], right_bins[level] = predictor, goes_right
+            node = 2 * node + goes_right[node, bins[predictor[node], each_row]]
+        sizes = np.bincount(node, minlength=leaves.shape[1])
+        leaves[tree] = settings.learning_rate * np.bincount(node, residual, len(sizes)) / np.maximum(sizes, 1)
+        residual = residual - leaves[tree, node]
+    leaves[0] += label.mean()
+    thresholds = cuts[predictors, BINS - 1 - right_bins.sum(axis=2)]
+    return FlatTrees(predictors, thresholds, (right_bins @ (1 << np.arange(BINS))) * (predictors < n_factors), leaves)
 
 
 def flatten(nodes: Iterable[Row], weights: Sequence[float], depth: int) -> FlatTrees:

@@ -64,7 +64,8 @@ class Formula:
 
     def is_complete(self) -> Column:
         """Whether a model can be applied to the row."""
-        return F.expr(" AND ".join(f"{value} IS NOT NULL" for value in self.inputs_sql))
+        present = [f"{quoted(name)} IS NOT NULL" for name in self.predictors]
+        return F.expr(" AND ".join([*present, *[factor.is_level_sql for factor in self.factors]]))
 
     def fittable(self, rows: DataFrame) -> DataFrame:
         """The complete, labelled rows."""

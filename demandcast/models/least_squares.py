@@ -49,8 +49,13 @@ def merge_summaries(left: tuple, right: tuple) -> tuple:
 
 
 def summariser_for(formula: Formula) -> Summariser:
-    """Summarises indexed rows of the formula's columns into the fields of :class:`LeastSquares`."""
-    return Summariser(lambda indexed: (triangle_of(formula.design_matrix(indexed)), len(indexed)), merge_summaries)
+    """Summarises the complete, labelled ones among indexed rows into the fields of :class:`LeastSquares`."""
+
+    def summarise(indexed: np.ndarray) -> tuple:
+        fittable = indexed[~np.isnan(indexed).any(axis=1)]
+        return triangle_of(formula.design_matrix(fittable)), len(fittable)
+
+    return Summariser(summarise, merge_summaries)
 
 
 @dataclass(frozen=True, eq=False)
@@ -68,8 +73,7 @@ class LeastSquares:
     @classmethod
     def of(cls, rows: DataFrame, formula: Formula) -> LeastSquares:
         """Summarise the complete, labelled rows in one pass."""
-        indexed = formula.indexed(formula.fittable(rows))
-        found = collect_summaries(indexed, F.lit(0), formula.columns, summariser_for(formula))
+        found = collect_summaries(formula.indexed(rows), F.lit(0), formula.columns, summariser_for(formula))
         return cls(*found[0]) if found else cls.empty(formula)
 
     def __add__(self, other: LeastSquares) -> LeastSquares:

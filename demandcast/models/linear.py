@@ -108,7 +108,8 @@ class LinearModel(Model):
             t_values = list(map(_ratio, estimates.tolist(), errors))
             p_values = [None if t is None else two_sided_p(t, degrees) for t in t_values]
             table = zip(terms, estimates.tolist(), errors, t_values, p_values)
-        return small_frame(spark, table, "term string, estimate double, std_error double, t_value double, p_value double")
+        schema = "term string, estimate double, std_error double, t_value double, p_value double"
+        return small_frame(spark, table, schema)
 
     def estimates(self, spark: SparkSession) -> DataFrame:
         """Each term's estimate, null throughout if the coefficients aren't unique, and the number of rows fitted."""
@@ -120,7 +121,8 @@ class LinearModel(Model):
     def fit_statistics(self, spark: SparkSession, offered_rows: int) -> DataFrame:
         """One row on how well the model fits, out of ``offered_rows`` in its input. A division by 0 gives null."""
         estimates, rank = self.summary.solve()
-        degrees, error, spread = self.fit_rows - rank, self.summary.squared_error(estimates), self.summary.label_spread()
+        error, spread = self.summary.squared_error(estimates), self.summary.label_spread()
+        degrees = self.fit_rows - rank
         variance = _ratio(error, degrees)
         unexplained = _ratio(variance, _ratio(spread, self.fit_rows - 1))
         row = {

@@ -11,11 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.columns import FORECAST, LABEL
+from demandcast.columns import FORECAST, LABEL, MARKET
 from demandcast.functions.clock import date_of
 from demandcast.models.flat_trees import FLAT_TREES_TYPE, FlatTrees, flatten, grow
 from demandcast.models.formula import DEMAND
-from demandcast.models.market_linear import LEAST_DATES, MARKET
+from demandcast.models.market_linear import LEAST_DATES
 from demandcast.models.trees import Boosting, fit_boosted
 from demandcast.operators.skew import PART, HotKeys, task_slots
 from demandcast.operators.summaries import to_matrix, to_struct
@@ -44,7 +44,7 @@ def _fit_in_tasks(fittable: DataFrame, settings: Boosting, least_dates: int) ->
             return pa.table({})
         # A fixed order of summation settles near ties between splits the same way on every run.
         matrix = to_matrix(rows.sort_by("id").select(DEMAND.columns).columns)
-        trees = grow(np.ascontiguousarray(matrix[:, :-1]), matrix[:, -1], len(DEMAND.factors), settings)
+        trees = grow(matrix[:, :-1], matrix[:, -1], len(DEMAND.factors), settings)
         return _model_row(rows[MARKET][0].as_py(), len(matrix), trees)
 
     return DEMAND.indexed(fittable).groupBy(MARKET).applyInArrow(fit_market, _MODEL_SCHEMA)
@@ -71,14 +71,16 @@ def fit_market_boosted(
     spark, total = rows.sparkSession, rows.count()
     if in_task_rows is None:
         in_task_rows = min(max(total // task_slots(spark), _ALWAYS_IN_TASK_ROWS), _MOST_IN_TASK_ROWS)
-    fittable = DEMAND.fittable(rows).select("id", MARKET, date_of("pickup_datetime").alias("pickup_date"), *DEMAND.columns)
+    date = date_of("pickup_datetime").alias("pickup_date")
+    fittable = DEMAND.fittable(rows).select("id", MARKET, date, *DEMAND.columns)
     sizes = fittable.groupBy(MARKET).agg(F.count("*").alias("size"), F.count_distinct("pickup_date").alias("dates"))
-    large = sizes.where(F.col("size") > in_task_rows).collect() if total > in_task_rows else []
+    large = dict(sizes.where(F.col("size") > in_task_rows).select(MARKET, "dates").collect())
 
     tasks = partitions_for(spark, total, _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
-    ordinary = fittable.where(~F.col(MARKET).isin([each[MARKET] for each in large])).repartition(tasks, MARKET)
-    distributed = [partial(_fit_on_cluster, fittable, each[MARKET], settings) for each in large if each.dates >= least_dates]
-    return reduce(DataFrame.unionByName, run_together(spark, distributed), _fit_in_tasks(ordinary, settings, least_dates))
+    ordinary = fittable.where(~F.col(MARKET).isin(list(large))).repartition(tasks, MARKET)
+    covered = [market for market, dates in large.items() if dates >= least_dates]
+    distributed = run_together(spark, [partial(_fit_on_cluster, fittable, market, settings) for market in covered])
+    return reduce(DataFrame.unionByName, distributed, _fit_in_tasks(ordinary, settings, least_dates))
 
 
 def _score_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.columns import LABEL
+from demandcast.columns import LABEL, MARKET
+from demandcast.functions.clock import date_of
 from demandcast.models.formula import DEMAND
 from demandcast.models.least_squares import LeastSquares, merge_summaries, summariser_for
 from demandcast.models.linear import EFFECT_FIELDS, WEIGHT_FIELD, coefficient_record, forecast_with
 from demandcast.operators.skew import PART, HotKeys, running, spread_join
-from demandcast.operators.summaries import partial_summaries, to_struct, unpack
+from demandcast.operators.summaries import Summariser, partial_summaries, to_struct, unpack
 from demandcast.session import partitions_for
 from demandcast.sources.inputs import COEFFICIENTS_TYPE
 
-MARKET = "market_id"
-
 # Seven daily lags and seven weekdays can't be told apart on less than about three weeks of history.
 LEAST_DATES = 21
 
@@ -26,10 +27,10 @@ _LEAST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
 
-def _solve(partials: pa.Table) -> pa.Table:
-    summary = LeastSquares(*reduce(merge_summaries, [each for _, each in unpack(partials.to_batches())]))
-    coefficients = to_struct(coefficient_record(summary.solve().coefficients))
-    return pa.table({MARKET: partials["group"][:1], "fit_rows": [summary.rows], "coefficients": coefficients})
+def _summarise_with_dates(indexed: np.ndarray) -> tuple:
+    """The least-squares summary of rows whose extra last column numbers their date, and the rows on each date."""
+    days, sizes = np.unique(indexed[:, -1], return_counts=True)
+    return *summariser_for(DEMAND).summarise(indexed[:, :-1]), Counter(dict(zip(days.tolist(), sizes.tolist())))
 
 
 def fit_market_linear(rows: DataFrame, least_dates: int = LEAST_DATES) -> DataFrame:
@@ -37,20 +38,22 @@ def fit_market_linear(rows: DataFrame, least_dates: int = LEAST_DATES) -> DataFr
 
     A large market is summarised in parts, and only the parts' summaries meet in one task.
     """
-    fittable = DEMAND.fittable(rows)
-    covered = fittable.groupBy(MARKET).agg(F.expr("count(DISTINCT date(pickup_datetime)) AS dates"))
+
+    def solve(parts: pa.Table) -> pa.Table:
+        triangle, fit_rows, dates = reduce(merge_summaries, [each for _, each in unpack(parts.to_batches())])
+        if len(dates) < least_dates:
+            return pa.table({})
+        coefficients = coefficient_record(LeastSquares(triangle, fit_rows).solve().coefficients)
+        return pa.table({MARKET: parts["group"][:1], "fit_rows": [fit_rows], "coefficients": to_struct(coefficients)})
+
+    indexed = DEMAND.indexed(DEMAND.fittable(rows)).withColumn("day", F.unix_date(date_of("pickup_datetime")))
     tasks = partitions_for(rows.sparkSession, rows.count(), _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
-    gathered = (
-        HotKeys.find(rows, [MARKET])
-        .split(DEMAND.indexed(fittable), unique="id")
-        .repartition(tasks, MARKET, PART)
-        .sortWithinPartitions(MARKET)
-    )
+    gathered = HotKeys.find(rows, [MARKET]).split(indexed, unique="id").repartition(tasks, MARKET, PART)
+    summariser = Summariser(_summarise_with_dates, merge_summaries)
     return (
-        partial_summaries(gathered, F.col(MARKET), DEMAND.columns, summariser_for(DEMAND))
+        partial_summaries(gathered.sortWithinPartitions(MARKET), F.col(MARKET), [*DEMAND.columns, "day"], summariser)
         .groupBy("group")
-        .applyInArrow(_solve, f"{MARKET} bigint, fit_rows bigint, coefficients {COEFFICIENTS_TYPE}")
-        .join(covered.where(F.col("dates") >= least_dates), MARKET, "left_semi")
+        .applyInArrow(solve, f"{MARKET} bigint, fit_rows bigint, coefficients {COEFFICIENTS_TYPE}")
     )
 
 

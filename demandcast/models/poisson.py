@@ -16,7 +16,6 @@ from demandcast.models.formula import DEMAND, Formula, NothingToFitError
 from demandcast.models.least_squares import LeastSquares, merge_summaries, triangle_of
 from demandcast.models.linear import linear_sql
 from demandcast.operators.summaries import Summariser, collect_summaries
-from demandcast.session import cached
 
 POISSON = "poisson"
 
@@ -70,22 +69,22 @@ def fit_poisson(
     raises the deviance is halved.
     """
     counts = " AND ".join(f"{quoted(name)} >= 0" for name in (*formula.numeric, formula.label))
-    prepared = formula.indexed(formula.fittable(rows).where(counts)).select(*formula.columns)
-    with cached(prepared) as prepared:
-        logged = prepared.withColumns({name: F.log1p(name) for name in formula.numeric})
-        trial, accepted, lowest = None, None, math.inf
-        for _ in range(max_passes):
-            found = collect_summaries(logged, F.lit(0), formula.columns, _newton_step(formula, trial))
-            if not found:
-                raise NothingToFitError()
-            triangle, fit_rows, deviance = found[0]
-            if deviance > lowest + tolerance * (lowest + 1):
-                trial = (trial + accepted) / 2
-                continue
-            proposed = LeastSquares(triangle, fit_rows).solve().coefficients
-            if trial is not None:
-                if np.sum(np.square(triangle[:, :-1] @ (proposed - trial))) <= tolerance * (deviance + 1):
-                    return PoissonModel(POISSON, formula, fit_rows, {}, proposed)
-                accepted, lowest = trial, deviance
-            trial = proposed
+    logged = formula.indexed(formula.fittable(rows).where(counts)).withColumns(
+        {name: F.log1p(name) for name in formula.numeric}
+    )
+    trial, accepted, lowest = None, None, math.inf
+    for _ in range(max_passes):
+        found = collect_summaries(logged, F.lit(0), formula.columns, _newton_step(formula, trial))
+        if not found:
+            raise NothingToFitError()
+        triangle, fit_rows, deviance = found[0]
+        if deviance > lowest + tolerance * (lowest + 1):
+            trial = (trial + accepted) / 2
+            continue
+        proposed = LeastSquares(triangle, fit_rows).solve().coefficients
+        if trial is not None:
+            if np.sum(np.square(triangle[:, :-1] @ (proposed - trial))) <= tolerance * (deviance + 1):
+                return PoissonModel(POISSON, formula, fit_rows, {}, proposed)
+            accepted, lowest = trial, deviance
+        trial = proposed
     raise ConvergenceError(f"the Poisson fit didn't converge in {max_passes} passes")

@@ -36,7 +36,7 @@ def recursive_forecasts(series: HourlySeries, steps: int = HOURS_PER_DAY, lags:
     """
     earlier = {f"lag_{lag}": series.rows_back(lag) for lag in range(1, lags + 1)}
     formula = Formula("pickups", (_HOUR_OF_DAY,), tuple(earlier))
-    history = series.hours(pickups=series.value(), **earlier).withColumn("pickup_hour", F.hour("pickup_datetime"))
+    history = series.hours(pickups=series.value(), **earlier)
     intercept, (effects,), weights = split_coefficients(formula, fit_linear(history, formula).coefficients)
 
     # A value is held as its weights on the constant 1 and on the last values, newest first.
@@ -89,5 +89,5 @@ def smoothed_forecasts(
     # One row per date of the calendar and step.
     lookup = F.broadcast(small_frame(days.sparkSession, weights, "pickup_date date, step int, weights array<double>"))
     product = " + ".join(f"{REPAIRED}[{place}] * weights[{place}]" for place in range(calendar.hours_per_date))
-    forecasts = days.join(lookup, "pickup_date").groupBy(*series.by, "step").agg(F.expr(f"sum({product}) AS {FORECAST}"))
-    return _with_target_times(forecasts, series)
+    forecast = F.expr(f"sum({product}) AS {FORECAST}")
+    return _with_target_times(days.join(lookup, "pickup_date").groupBy(*series.by, "step").agg(forecast), series)

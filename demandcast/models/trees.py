@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -76,8 +77,8 @@ class TreeModel(Model):
     ensemble: GBTRegressionModel | RandomForestRegressionModel
 
     def score(self, rows: DataFrame, output: str = FORECAST) -> DataFrame:
-        scored = self.ensemble.transform(rows.select("*", _features(self.formula)), {self.ensemble.predictionCol: output})
-        return scored.withColumn(output, F.when(self.formula.is_complete(), F.col(output))).drop(_FEATURES)
+        scored = predict_with_each(rows, self.formula, {output: self})
+        return scored.withColumn(output, F.when(self.formula.is_complete(), F.col(output)))
 
     def importances(self) -> dict[str, float]:
         """Each predictor's share of the squared error that splits removed."""
@@ -100,16 +101,28 @@ class TreeModel(Model):
         return {"ensemble": kind.read().session(spark).load(folders.join(folder, "ensemble"))}
 
 
-def _fit(estimator: GBTRegressor | RandomForestRegressor, rows: DataFrame, formula: Formula, *extra: str) -> tuple:
-    spark = rows.sparkSession
-    fittable = formula.fittable(rows).select(*formula.columns, *extra)
-    count = fittable.count()
+def predict_with_each(rows: DataFrame, formula: Formula, models: Mapping[str, TreeModel]) -> DataFrame:
+    """Add a named column per model of one formula. The values mean nothing for an incomplete row."""
+    scored = rows.select("*", _features(formula))
+    for name, model in models.items():
+        scored = model.ensemble.transform(scored, {model.ensemble.predictionCol: name})
+    return scored.drop(_FEATURES)
+
+
+def spread_evenly(rows: DataFrame, count: int) -> DataFrame:
+    """So many rows in equal partitions of a size that suits tree fitting. There must be at least one."""
     if count == 0:
         raise NothingToFitError()
-    folders.enable_checkpoints(spark)
-    spread = fittable.repartition(partitions_for(spark, count, _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK))
+    return rows.repartition(partitions_for(rows.sparkSession, count, _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK))
+
+
+def _fit(estimator: GBTRegressor | RandomForestRegressor, rows: DataFrame, formula: Formula, *extra: str) -> tuple:
+    folders.enable_checkpoints(rows.sparkSession)
     bins = max([BINS, *[len(factor.levels) for factor in formula.factors]])
-    return count, estimator.setFeaturesCol(_FEATURES).setLabelCol(_LABEL).setMaxBins(bins).fit(_examples(spread, formula))
+    estimator.setParams(featuresCol=_FEATURES, labelCol=_LABEL, maxBins=bins)
+    fittable = formula.fittable(rows).select(*formula.columns, *extra)
+    count = fittable.count()
+    return count, estimator.fit(_examples(spread_evenly(fittable, count), formula))
 
 
 def fit_boosted(rows: DataFrame, formula: Formula = DEMAND, settings: Boosting = Boosting()) -> TreeModel:

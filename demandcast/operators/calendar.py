@@ -70,9 +70,12 @@ class Calendar:
         )
 
     def position_sql(self, hour: str) -> str:
-        """SQL for the place of an hour of day among a date's rows, or null if the calendar lacks that hour."""
-        places = [str(self.hours.index(each)) if each in self.hours else "int(NULL)" for each in range(HOURS_PER_DAY)]
-        return f"array({', '.join(places)})[{hour}]"
+        """SQL for the place of an hour from 0 to 47 among the rows of two dates, or null if the calendar lacks it."""
+        if len(self.hours) == HOURS_PER_DAY:
+            return hour
+        rows = [*self.hours, *[each + HOURS_PER_DAY for each in self.hours]]
+        places = [str(rows.index(each)) if each in rows else "int(NULL)" for each in range(2 * HOURS_PER_DAY)]
+        return f"get(array({', '.join(places)}), {hour})"
 
     def to_json(self) -> dict:
         """The form kept in a table's notes."""

@@ -35,7 +35,7 @@ def _lags(series: HourlySeries, settings: FeatureSettings) -> dict[str, Lookup]:
 
 
 def _time_columns(horizon: int) -> list:
-    return ["pickup_datetime", "pickup_date", *target_calendar("pickup_datetime", horizon)]
+    return ["pickup_datetime", "pickup_date", *target_calendar(horizon)]
 
 
 def clean_series(series: HourlySeries, horizon: int = HORIZON) -> DataFrame:
@@ -75,13 +75,14 @@ def latest_features(series: HourlySeries, settings: FeatureSettings = FeatureSet
 
 def horizon_labels(series: HourlySeries, horizons: Sequence[int]) -> DataFrame:
     """One row per series hour and horizon, with the target calendar and the label matched by time."""
+    if min(horizons) < 1:
+        raise ValueError(f"horizons must be positive: {horizons}")
     labels = {f"label_{place}": series.hours_later(horizon) for place, horizon in enumerate(horizons)}
     pairs = ", ".join(f"struct({horizon} AS horizon, {name} AS {LABEL})" for horizon, name in zip(horizons, labels))
-    target = target_calendar("pickup_datetime", "horizon")
     return (
         series.hours(pickups=series.value(), **labels)
         .selectExpr("*", f"inline(array({pairs}))")
-        .select(*series.by, "pickup_datetime", "horizon", "pickups", *target, LABEL)
+        .select(*series.by, "pickup_datetime", "horizon", "pickups", *target_calendar("horizon"), LABEL)
     )
 
 
@@ -108,4 +109,5 @@ def known_hour_lags(trips: DataFrame, by: Sequence[str] = (), hour_lags: int = H
     )
     series = HourlySeries.from_day_counts(stage(days), by, measures=list(known_after))
     known = {f"known_lag_{lag}": series.hours_later(-lag, of=f"known_{lag}") for lag in lags}
-    return series.hours(**known, final_pickups=series.value(COUNTED)).drop("pickup_date").fillna(0, subset=list(known))
+    hours = series.hours(**known, final_pickups=series.value(COUNTED))
+    return hours.drop("pickup_date", "pickup_hour").fillna(0, subset=list(known))

@@ -15,6 +15,7 @@ from demandcast.operators.series import COUNTED, REPAIRED, HourlySeries
 from demandcast.sources.folders import stage
 
 LONGEST_BRIDGE = 24
+_PIECE_HOURS = 1000
 
 
 def incomplete_days(series: HourlySeries) -> DataFrame:
@@ -38,7 +39,7 @@ def filled_hours(series: HourlySeries) -> DataFrame:
         pickups=series.value(COUNTED),
         pickups_hour_lag_1=series.rows_back(1, COUNTED),
         pickups_hour_lead_1=series.rows_back(-1, COUNTED),
-    )
+    ).drop("pickup_hour")
 
 
 def zero_hours(series: HourlySeries) -> DataFrame:
@@ -50,7 +51,7 @@ def zero_hours(series: HourlySeries) -> DataFrame:
 def look_up_hour(series: HourlySeries, hour: datetime) -> DataFrame:
     """One hour of every series, before and after repair. Only the dates around it are filled."""
     hours = series.on([hour.date()]).hours(counted_pickups=series.value(COUNTED), pickups=series.value())
-    return hours.where(F.col("pickup_datetime") == wall_clock(hour)).drop("pickup_date")
+    return hours.where(F.col("pickup_datetime") == wall_clock(hour)).drop("pickup_date", "pickup_hour")
 
 
 def gap_runs(counts: DataFrame, by: Sequence[str], shortest: int = 2) -> DataFrame:
@@ -68,39 +69,46 @@ def gap_runs(counts: DataFrame, by: Sequence[str], shortest: int = 2) -> DataFra
     ).where(F.col("gap_hours") >= shortest)
 
 
-def bridged_series(events: DataFrame, time: str = "pickup_datetime", longest: int = LONGEST_BRIDGE) -> DataFrame:
-    """One series over every clock hour from the first date to the last, with short gaps bridged by a straight line.
-
-    ``gap_hours`` is the length of the empty run that an hour lies in. Runs over ``longest`` hours, and runs at either
-    end, stay 0.
-    """
-    series = HourlySeries.from_events(events, time)
-    busy = series.hours(pickups=series.value(COUNTED), row=series.row_number()).where("pickups > 0")
+def _busy_hours(series: HourlySeries) -> DataFrame:
+    """A single series' hours with events, each with the ``gap`` of empty hours after it and the count that ends it."""
     # Every observed date has a busy hour, so a busy hour's neighbours lie on its own date or an adjacent one.
     nearby = Window.partitionBy("seen_from").orderBy("pickup_datetime")
-    bordered = (
-        busy.selectExpr("*", f"(row - 1) div {series.calendar.hours_per_date} AS day")
+    gap_end = F.coalesce(F.lead("pickup_datetime").over(nearby), at_hour("pickup_date", HOURS_PER_DAY))
+    return (
+        series.hours(pickups=series.value(COUNTED), row=series.row_number())
+        .where("pickups > 0")
+        .selectExpr("*", f"(row - 1) div {series.calendar.hours_per_date} AS day")
         .selectExpr("*", "explode(array(day - 1, day, day + 1)) AS seen_from")
-        .withColumns(
-            {
-                "is_first": F.row_number().over(nearby) == 1,
-                "next_hour": F.coalesce(F.lead("pickup_datetime").over(nearby), at_hour("pickup_date", HOURS_PER_DAY)),
-                "next_pickups": F.lead("pickups").over(nearby),
-            }
+        .select(
+            "*",
+            (F.row_number().over(nearby) == 1).alias("is_first"),
+            (hours_between("pickup_datetime", gap_end) - 1).alias("gap"),
+            F.lead("pickups").over(nearby).alias("next_pickups"),
         )
         .where("seen_from = day")
-        .withColumn("gap", hours_between("pickup_datetime", "next_hour") - 1)
     )
-    # A busy hour unfolds into itself, as step 0, and the empty hours after it; the first also into those before it.
+
+
+def bridged_series(events: DataFrame, time: str = "pickup_datetime", longest: int = LONGEST_BRIDGE) -> DataFrame:
+    """One series over every clock hour from the first date to the last, with short gaps bridged by a straight line.
+
+    ``gap_hours`` is the length of the empty run that an hour lies in. Runs over ``longest`` hours, and runs at either
+    end, stay 0.
+    """
     line = "(pickups * (gap + 1 - step) + next_pickups * step) div (gap + 1)"
-    return bordered.selectExpr("*", "explode(sequence(if(is_first, -hour(pickup_datetime), 0), gap)) AS step").select(
-        add_hours("pickup_datetime", "step").alias("pickup_datetime"),
-        F.expr("if(step = 0, pickups, 0) AS counted_pickups"),
-        F.expr("CASE WHEN step > 0 THEN gap WHEN step < 0 THEN hour(pickup_datetime) ELSE 0 END AS gap_hours"),
-        F.expr(
-            f"""coalesce(CASE WHEN step = 0 THEN pickups
-                              WHEN step > 0 AND gap <= {longest} THEN {line} END, 0) AS pickups"""
-        ),
+    bridged = f"CASE WHEN step = 0 THEN pickups WHEN step > 0 AND gap <= {longest} THEN {line} END"
+    # A busy hour unfolds into itself, as step 0, and the empty hours after it; the first also into those before it.
+    # A stray date can open a gap of centuries, so the steps are generated a piece at a time.
+    return (
+        _busy_hours(HourlySeries.from_events(events, time))
+        .selectExpr("*", f"explode(sequence(if(is_first, -pickup_hour, 0), gap, {_PIECE_HOURS})) AS piece")
+        .selectExpr("*", f"explode(sequence(piece, least(piece + {_PIECE_HOURS} - 1, gap))) AS step")
+        .select(
+            add_hours("pickup_datetime", "step").alias("pickup_datetime"),
+            F.expr("if(step = 0, pickups, 0) AS counted_pickups"),
+            F.expr("CASE WHEN step > 0 THEN gap WHEN step < 0 THEN pickup_hour ELSE 0 END AS gap_hours"),
+            F.expr(f"coalesce({bridged}, 0) AS pickups"),
+        )
     )
 
 

@@ -72,21 +72,19 @@ def unusual_hours(series: HourlySeries, deviations: float = 3) -> DataFrame:
 def autocorrelation(series: HourlySeries, lags: Sequence[int]) -> DataFrame:
     """The Pearson correlation of each series with itself so many rows earlier; null where either side is constant.
 
-    All lags are summed in one pass, without multiplying the rows.
+    The pairs are summed in the task that forms them, so only one row per series and lag is shuffled.
     """
-
-    def sums(lag: int) -> str:
-        x, y = f"if(lag_{lag} IS NULL, NULL, double(pickups))", f"double(lag_{lag})"
-        return f"""struct({lag} AS lag_rows, count({y}) AS n, sum({x}) AS x, sum({y}) AS y,
-                          sum({x} * pickups) AS xx, sum({y} * {y}) AS yy, sum({y} * pickups) AS xy)"""
-
+    earlier = {f"lag_{lag}": series.rows_back(lag) for lag in lags}
+    sums = {"n": "count(x)", "x": "sum(x)", "y": "sum(y)", "xx": "sum(x * x)", "yy": "sum(y * y)", "xy": "sum(x * y)"}
     varies = f"n * xx - x * x > {_LEAST_SPREAD} * n * xx AND n * yy - y * y > {_LEAST_SPREAD} * n * yy"
     pearson = "(n * xy - x * y) / sqrt((n * xx - x * x) * (n * yy - y * y))"
     return (
-        series.hours(pickups=series.value(), **{f"lag_{lag}": series.rows_back(lag) for lag in lags})
-        .groupBy(*series.by)
-        .agg(F.expr(f"array({', '.join(map(sums, lags))}) AS sums"))
-        .select(*series.by, F.inline("sums"))
+        series.hours(pickups=series.value(), **earlier)
+        .selectExpr("*", f"posexplode(array({', '.join(earlier)})) AS (place, earlier)")
+        .selectExpr("*", "double(earlier) AS x", "if(earlier IS NULL, NULL, double(pickups)) AS y")
+        .groupBy(*series.by, "place")
+        .agg(*[F.expr(f"{sql} AS {name}") for name, sql in sums.items()])
+        .withColumn("lag_rows", F.get(constant_array(lags, "int"), "place"))
         .select(*series.by, "lag_rows", F.expr("n AS n_pairs"), F.expr(f"if({varies}, {pearson}, NULL) AS correlation"))
     )
 

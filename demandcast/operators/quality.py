@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.columns import HORIZON, LABEL, LAG_COLUMNS
+from demandcast.columns import HORIZON, LABEL, LAG_COLUMNS, MARKET
 from demandcast.functions.clock import date_of
 from demandcast.operators.skew import HotKeys
 from demandcast.sources.folders import stage
@@ -46,12 +46,12 @@ def arrival_quality(trips: DataFrame, zones: DataFrame, late_after: int = LATE_A
     )
 
 
-def with_problems(rows: DataFrame, needs_label: bool, horizon: int = HORIZON) -> DataFrame:
-    """Add ``problems`` to model input: the names of the checks that a row fails, empty for a sound row.
+def sound_and_faulty(rows: DataFrame, needs_label: bool, horizon: int = HORIZON) -> tuple[DataFrame, DataFrame]:
+    """The rows of model input that pass every check, and the others with the names of their ``problems``.
 
     Of several rows for one market and hour, the one with the lowest id is the original.
     """
-    hour = ["market_id", "pickup_datetime"]
+    hour = [MARKET, "pickup_datetime"]
     repeated = stage(
         rows.groupBy(*hour).agg(F.min("id").alias("_first_id"), F.count("*").alias("_copies")).where("_copies > 1")
     )
@@ -59,10 +59,13 @@ def with_problems(rows: DataFrame, needs_label: bool, horizon: int = HORIZON) ->
     checks = {
         "bad_hour": f"target_pickup_hour IS DISTINCT FROM hour({target})",
         "bad_weekday": f"target_pickup_dw IS DISTINCT FROM dayofweek({target})",
-        "bad_lag": " OR ".join(f"{lag} IS NULL OR {lag} < 0" for lag in LAG_COLUMNS),
+        # The bitwise OR of the lags is null if any is null, and negative if any is negative.
+        "bad_lag": f"coalesce({' | '.join(LAG_COLUMNS)}, -1) < 0",
         "bad_label": f"coalesce({LABEL} < 0, {needs_label})",
         "repeated_hour": "id > _first_id",
     }
     failed = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in checks.items())
     marked = HotKeys.find(repeated, hour, weight="_copies").join(rows, repeated, unique="id")
-    return marked.select(*rows.columns, F.expr(f"array_compact(array({failed})) AS problems"))
+    is_faulty = F.expr(f"({' OR '.join(checks.values())}) IS TRUE")
+    problems = F.expr(f"array_compact(array({failed})) AS problems")
+    return marked.where(~is_faulty).select(*rows.columns), marked.where(is_faulty).select(*rows.columns, problems)

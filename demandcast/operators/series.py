@@ -39,25 +39,35 @@ _MOST_DAYS_PER_TASK = 200_000
 
 
 class Neighbour(NamedTuple):
-    """A column of another date of the same series: so many series dates away, or so many days on the clock."""
+    """A column of another date of the same series: so many series dates away, or so many days on the clock.
+
+    ``with_next`` joins that date's array to the following date's, so that one index serves both sides of midnight.
+    """
 
     column: str
     offset: int
     by_clock: bool = False
+    with_next: bool = False
 
     @property
     def name(self) -> str:
         """The column that holds it."""
-        if self.offset == 0:
-            return self.column
-        unit = "days" if self.by_clock else "dates"
-        return f"_{self.column}_{abs(self.offset)}_{unit}_{'ahead' if self.offset > 0 else 'back'}"
+        return "_" + "_".join(map(str, self)).replace("-", "minus_").lower()
 
     def sql(self, window: str) -> str:
-        """The window expression that fetches it."""
+        """The expression that fetches it."""
+        if not self.with_next:
+            return self._at(self.offset, window)
+        absent = f"array_repeat(bigint(NULL), size({self.column}))"
+        first, second = (f"coalesce({self._at(self.offset + step, window)}, {absent})" for step in (0, 1))
+        return f"concat({first}, {second})"
+
+    def _at(self, offset: int, window: str) -> str:
+        if offset == 0:
+            return self.column
         if not self.by_clock:
-            return f"{'lead' if self.offset > 0 else 'lag'}({self.column}, {abs(self.offset)}) OVER ({window})"
-        edge = f"{abs(self.offset)} {'FOLLOWING' if self.offset > 0 else 'PRECEDING'}"
+            return f"{'lead' if offset > 0 else 'lag'}({self.column}, {abs(offset)}) OVER ({window})"
+        edge = f"{abs(offset)} {'FOLLOWING' if offset > 0 else 'PRECEDING'}"
         return f"first({self.column}) OVER ({window} RANGE BETWEEN {edge} AND {edge})"
 
 
@@ -110,28 +120,20 @@ class HourlySeries:
 
     def value(self, of: str = REPAIRED) -> Lookup:
         """The hour's own value."""
-        return Lookup(f"{of}[_position]")
+        return Lookup(f"get({of}, _position)")
 
     def rows_back(self, rows: int, of: str = REPAIRED) -> Lookup:
         """The value so many rows earlier, or later if negative, across missing dates. Null beyond the series' ends."""
-        dates, rest = divmod(rows, self.calendar.hours_per_date)
-        near, far = Neighbour(of, -dates), Neighbour(of, -dates - 1)
-        if rest == 0:
-            return Lookup(f"{near.name}[_position]", (near,))
-        wrapped = self.calendar.hours_per_date - rest
-        return Lookup(
-            f"if(_position >= {rest}, {near.name}[_position - {rest}], {far.name}[_position + {wrapped}])", (near, far)
-        )
+        dates, rest = divmod(-rows, self.calendar.hours_per_date)
+        pair = Neighbour(of, dates, with_next=True)
+        return Lookup(f"get({pair.name}, _position + {rest})", (pair,)) if rows else self.value(of)
 
     def hours_later(self, hours: int, of: str = REPAIRED) -> Lookup:
         """The value so many wall-clock hours later, or earlier if negative. Null if the series lacks that hour."""
         days, rest = divmod(hours, HOURS_PER_DAY)
-        near, far = Neighbour(of, days, by_clock=True), Neighbour(of, days + 1, by_clock=True)
-        if rest == 0:
-            return Lookup(f"{near.name}[_position]", (near,))
-        position = self.calendar.position_sql(f"(pickup_hour + {rest}) % {HOURS_PER_DAY}")
-        day = f"if(pickup_hour + {rest} < {HOURS_PER_DAY}, {near.name}, {far.name})"
-        return Lookup(f"get({day}, {position})", (near, far))
+        pair = Neighbour(of, days, by_clock=True, with_next=True)
+        position = self.calendar.position_sql(f"pickup_hour + {rest}")
+        return Lookup(f"get({pair.name}, {position})", (pair,)) if hours else self.value(of)
 
     def total(self, dates_back: int = 0, by_clock: bool = False) -> Lookup:
         """The whole-day total of repaired values so many series dates earlier, or calendar days with ``by_clock``."""
@@ -148,15 +150,16 @@ class HourlySeries:
         return self._days_with(totals.values()).select(*self.by, "pickup_date", COUNTED, REPAIRED, *wanted)
 
     def hours(self, **lookups: Lookup) -> DataFrame:
-        """One row per series and hour: ``pickup_datetime``, ``pickup_date`` and a column per lookup."""
+        """One row per series and hour: ``pickup_datetime``, ``pickup_date``, ``pickup_hour`` and the lookups."""
         unfolded = F.posexplode(constant_array(self.calendar.hours, "int")).alias("_position", "pickup_hour")
         start = at_hour("pickup_date", "pickup_hour").alias("pickup_datetime")
         wanted = [F.expr(f"{lookup.sql} AS {name}") for name, lookup in lookups.items()]
-        return self._days_with(lookups.values()).select("*", unfolded).select(*self.by, start, "pickup_date", *wanted)
+        hours = self._days_with(lookups.values()).select("*", unfolded)
+        return hours.select(*self.by, start, "pickup_date", "pickup_hour", *wanted)
 
     def _days_with(self, lookups: Iterable[Lookup]) -> DataFrame:
-        neighbours = sorted({each for lookup in lookups for each in lookup.neighbours if each.offset})
-        offsets = [0, *[each.offset for each in neighbours]]
+        neighbours = sorted({each for lookup in lookups for each in lookup.neighbours})
+        offsets = [0, *[each.offset + step for each in neighbours for step in range(1 + each.with_next)]]
         # The repair of a date's first and last hour looks one date further than any lookup does.
         stretches = self._stretches(back=1 - min(offsets), ahead=1 + max(offsets))
         window = f"PARTITION BY {', '.join([*map(quoted, self.by), '_stretch'])} ORDER BY pickup_date"
@@ -221,6 +224,8 @@ class HourlySeries:
         return counts.select(*self.by).distinct() if self.by else counts.sparkSession.range(1, numPartitions=1)
 
     def _on_calendar_hours(self, measure: str) -> str:
+        if len(self.calendar.hours) == HOURS_PER_DAY:
+            return f"coalesce({measure}, array_repeat(0L, {HOURS_PER_DAY}))"
         values = ", ".join(f"coalesce({measure}[{hour}], 0)" for hour in self.calendar.hours)
         return f"CAST(array({values}) AS array<bigint>)"
 

@@ -24,8 +24,8 @@ LEAST_HOT_ROWS = 20_000
 
 
 def task_slots(spark: SparkSession) -> int:
-    """The number of equal shares into which work is divided: two per task of a shuffle."""
-    return 2 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """The number of equal shares into which work is divided: four per task of a shuffle."""
+    return 4 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 @dataclass(frozen=True)
@@ -79,6 +79,20 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], unique: s
     return HotKeys.find(rows, on).join(rows, lookup, unique)
 
 
+def _in_bands(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], totals: Mapping[str, Column], bands: int
+) -> DataFrame:
+    """Cut ordered groups into bands. Each gains a row for all earlier bands, on side -1, and one for all later ones."""
+    # Range boundaries are drawn anew on each evaluation, so the bands are written down before they are reused.
+    cut = stage(rows.repartitionByRange(bands, *group, *order).withColumn("_band", F.spark_partition_id()))
+    per_band = cut.groupBy(*group, "_band").agg(*[total.alias(name) for name, total in totals.items()])
+    for side, direction in ((-1, F.asc), (1, F.desc)):
+        others = Window.partitionBy(*group).orderBy(direction("_band")).rowsBetween(Window.unboundedPreceding, -1)
+        carried = per_band.withColumns({name: total.over(others) for name, total in totals.items()})
+        cut = cut.unionByName(carried.withColumn("_side", F.lit(side)), allowMissingColumns=True)
+    return cut
+
+
 def running(
     rows: DataFrame,
     group: Sequence[str],
@@ -90,31 +104,18 @@ def running(
     """Add ``<value>_so_far`` over each group's rows up to this one, and ``<value>_in_all`` over the whole group.
 
     ``aggregate`` must be one that can be applied to its own results, such as a sum or a maximum, and ``order`` must
-    be unique within a group. The groups of hot keys are cut into consecutive bands. Each band gets one extra row in
-    front, standing for all earlier bands, and one behind for the later ones, so that it can be finished on its own.
+    be unique within a group. The groups of hot keys are cut into bands that each know the totals of the others, so
+    that every band can be finished by its own task.
     """
+    totals = {name: aggregate(name) for name in values}
     banded = rows.withColumns({"_band": F.lit(-1), "_side": F.lit(0)})
     if hot.parts:
-        # Range boundaries are drawn anew on each evaluation, so the bands are written down before they are reused.
-        cut = stage(
-            banded.where(hot.is_hot())
-            .repartitionByRange(sum(hot.parts.values()), *group, *order)
-            .withColumn("_band", F.spark_partition_id())
-        )
-        bands = cut.groupBy(*group, "_band").agg(*[aggregate(name).alias(name) for name in values])
-        in_order = Window.partitionBy(*group).orderBy("_band")
-        sides = {
-            -1: in_order.rowsBetween(Window.unboundedPreceding, -1),
-            1: in_order.orderBy(F.desc("_band")).rowsBetween(Window.unboundedPreceding, -1),
-        }
+        cut = _in_bands(banded.where(hot.is_hot()), group, order, totals, bands=sum(hot.parts.values()))
         banded = banded.where(~hot.is_hot()).unionByName(cut)
-        for side, others in sides.items():
-            carried = bands.withColumns({"_side": F.lit(side), **{name: aggregate(name).over(others) for name in values}})
-            banded = banded.unionByName(carried, allowMissingColumns=True)
     band = Window.partitionBy(*group, "_band").orderBy("_side", *order)
     frames = {
         "so_far": band.rowsBetween(Window.unboundedPreceding, Window.currentRow),
         "in_all": band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
     }
-    results = {f"{name}_{scope}": aggregate(name).over(frame) for name in values for scope, frame in frames.items()}
+    results = {f"{name}_{scope}": totals[name].over(frame) for name in values for scope, frame in frames.items()}
     return banded.withColumns(results).where("_side = 0").drop("_band", "_side")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from demandcast.functions.clock import date_of
 from demandcast.functions.trip_lines import HEADER, LINE_FIELDS, OK, parse_trip_lines
 from demandcast.session import run_together
-from demandcast.sources.folders import stage
+from demandcast.sources.folders import staged
 from demandcast.sources.inputs import FEED_LINES, TRIPS, Source
 from demandcast.sources.table import Batch, Table
 from demandcast.sources.text_files import read_numbered_lines
@@ -48,9 +49,9 @@ class TripFeed:
 
     def _unseen(self, lines: DataFrame) -> DataFrame:
         distinct = lines.dropDuplicates(LINE_KEY)
-        # The ledger has one row per file. Only when a known file comes again is the much larger journal consulted.
         if not self.ledger.exists():
             return distinct
+        # The ledger has one row per file. Only when a known file comes again is the much larger journal consulted.
         known = self.ledger.read().join(lines.select("file_name").distinct(), "file_name", "left_semi")
         first, last = known.agg(F.min("file_name"), F.max("file_name")).first()
         if first is None:
@@ -63,7 +64,8 @@ class TripFeed:
         def catch_up(table: Table, take: Callable[[DataFrame, Batch], None]) -> None:
             reached = table.version().batches.get(_JOURNAL, 0)
             if reached < newest.number:
-                take(self.journal.read_difference(newest, self.journal.version(reached)), Batch(_JOURNAL, newest.number))
+                added = self.journal.read_difference(newest, self.journal.version(reached))
+                take(added, Batch(_JOURNAL, newest.number))
 
         followers = {self.trips: self._add_trips, self.quarantine: self._add_rejects, self.ledger: self._add_totals}
         run_together(self.journal.spark, [partial(catch_up, *each) for each in followers.items()])
@@ -109,14 +111,20 @@ class CurrentTrips:
         foremost = F.max(F.struct(*self._precedence, *others)).alias("report")
         return reports.groupBy("trip_id").agg(foremost).select("trip_id", "report.*")
 
-    def winners(self, reports: DataFrame) -> DataFrame:
-        """The reports that would become current, each with the stored row that it has ``superseded``, if any."""
-        latest = stage(self.latest(reports))
-        if not self.table.exists():
-            return latest.withColumn("superseded", F.lit(None).cast(latest.schema))
-        stored = self.read().join(latest, "trip_id", "left_semi").selectExpr("trip_id", "struct(*) AS superseded")
-        wins = F.struct(*latest.columns) > F.struct(*[f"superseded.{name}" for name in latest.columns])
-        return stage(latest.join(stored, "trip_id", "left").where(F.isnull("superseded") | wins))
+    @contextmanager
+    def winners(self, reports: DataFrame) -> Iterator[DataFrame]:
+        """The reports that would become current, each with the stored row that it has ``superseded``, if any.
+
+        The stored trips are filtered by the reported ones first, so a small batch doesn't make Spark shuffle them all.
+        """
+        with staged(self.latest(reports)) as latest:
+            if not self.table.exists():
+                yield latest.withColumn("superseded", F.lit(None).cast(latest.schema))
+                return
+            stored = self.read().join(latest, "trip_id", "left_semi").selectExpr("trip_id", "struct(*) AS superseded")
+            wins = F.struct(*latest.columns) > F.struct(*[f"superseded.{name}" for name in latest.columns])
+            with staged(latest.join(stored, "trip_id", "left").where(F.isnull("superseded") | wins)) as winners:
+                yield winners
 
     def put(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make these rows, one per trip, the current ones."""
@@ -159,9 +167,10 @@ def merge_trip_feed(
         known = TRIPS.read(spark, trips).selectExpr(*TRIPS.columns, "false AS from_feed")
         current.put(current.latest(known).selectExpr("*", "'kept' AS action"))
 
-    winners = current.winners(parsed.where(_IS_OK).selectExpr(*LINE_FIELDS, "received_at", "true AS from_feed"))
-    if not winners.isEmpty():
-        unreported = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in TRIPS.columns.items() if name not in winners.columns]
-        action = "if(superseded.action != 'inserted', 'updated', 'inserted') AS action"
-        current.put(winners.selectExpr("* EXCEPT (superseded)", *unreported, action))
+    reported = parsed.where(_IS_OK).selectExpr(*LINE_FIELDS, "received_at", "true AS from_feed")
+    blanks = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in TRIPS.columns.items() if name not in reported.columns]
+    action = "if(superseded.action != 'inserted', 'updated', 'inserted') AS action"
+    with current.winners(reported) as winners:
+        if not winners.isEmpty():
+            current.put(winners.selectExpr("* EXCEPT (superseded)", *blanks, action))
     return current.read().select(*TRIPS.columns, "action")

@@ -84,8 +84,8 @@ def trips_to_forecasts(
         scored = model.score(rows).select("id", "pickup_datetime", LABEL, FORECAST)
         return _build(Table(spark, output, name), fitted, lambda: scored)
 
-    both = stack_splits(*run_together(spark, [partial(scores, train, TRAIN_SCORES), partial(scores, test, TEST_SCORES)]))
-    return both.select("id", "split", "pickup_datetime", LABEL, FORECAST)
+    written = run_together(spark, [partial(scores, train, TRAIN_SCORES), partial(scores, test, TEST_SCORES)])
+    return stack_splits(*written).select("id", "split", "pickup_datetime", LABEL, FORECAST)
 
 
 def forecast_next_hours(

@@ -17,8 +17,7 @@ from demandcast.operators.counts import add_day_counts, day_counts, hourly_count
 from demandcast.operators.features import FeatureSettings, training_rows
 from demandcast.operators.series import HourlySeries
 from demandcast.plans.preparation import read_trips
-from demandcast.session import run_together
-from demandcast.sources.folders import stage
+from demandcast.sources.folders import stage, staged
 from demandcast.sources.inputs import Source
 from demandcast.sources.table import Batch, Table
 
@@ -51,19 +50,18 @@ def upsert_hourly_counts(
 def upsert_monthly_arrivals(spark: SparkSession, trips: Source, output: str, by: Sequence[str] = ZONE) -> DataFrame:
     """Add to the stored hourly counts every calendar month of arrivals that they lack, as a batch each.
 
-    A month is taken once, so it must be complete. The trips are read in one scan, however many months they hold.
+    A month is taken once, under a name such as 201303, so it must be complete. The trips are read in one scan,
+    however many months they hold.
     """
     table = count_table(spark, output)
-    month = F.expr("format_string('received-%04d-%02d', year(month), month(month))")
-    taken = [name.removeprefix("received-") for name in table.version().batches if name.startswith("received-")]
-    pending = (
+    months = (
         read_trips(spark, trips, by=[*by, "received_at"])
-        .withColumn("month", F.trunc(date_of("received_at"), "month"))
-        .where(~F.col("month").isin([date.fromisoformat(f"{each}-01") for each in taken]))
+        .withColumn("month", F.expr("year(received_at) * 100 + month(received_at)"))
+        .where(~F.col("month").cast("string").isin(list(table.version().batches)))
     )
-    counts = stage(_batch_counts(pending, [*by, "month"]).withColumn("month", month), partition_by="month")
-    for (name,) in sorted(counts.select("month").distinct().collect()):
-        _merge_counts(table, counts.where(F.col("month") == name).drop("month"), name)
+    counts = stage(_batch_counts(months, [*by, "month"]), partition_by="month")
+    for (month,) in sorted(counts.select("month").distinct().collect()):
+        _merge_counts(table, counts.where(F.col("month") == month).drop("month"), str(month))
     return table.read() if table.exists() else counts.drop("month")
 
 
@@ -82,11 +80,11 @@ class StoredSeries:
         """Count a batch of trips in, unless that was done before."""
         if self.counts.version().has_taken(batch):
             return
-        days = stage(day_counts(trips, by=self.by))
-        # Listing a series again is harmless, so it comes before the write that marks the batch as taken.
-        observed, _ = run_together(days.sparkSession, [lambda: Calendar.observed(days), lambda: self._list_series(days)])
-        notes = {"calendar": self.calendar().union(observed).to_json()}
-        self.counts.merge(days, lambda stored, new: add_day_counts(stored.unionByName(new), self.by), batch, notes)
+        with staged(day_counts(trips, by=self.by)) as days:
+            # Listing a series again is harmless, so it comes before the write that marks the batch as taken.
+            self._list_series(days)
+            notes = {"calendar": self.calendar().union(Calendar.observed(days)).to_json()}
+            self.counts.merge(days, lambda stored, new: add_day_counts(stored.unionByName(new), self.by), batch, notes)
 
     def calendar(self, version: int | None = None) -> Calendar:
         """The calendar now, or at an earlier version of the counts."""

@@ -18,7 +18,7 @@ from demandcast.models.market_boosted import fit_market_boosted, score_market_bo
 from demandcast.models.market_linear import LEAST_DATES, fit_market_linear, score_market_linear
 from demandcast.models.store import ModelStore
 from demandcast.models.trees import BOOSTED
-from demandcast.operators.quality import with_problems
+from demandcast.operators.quality import sound_and_faulty
 from demandcast.operators.splits import TEST, TRAIN, split_at, stack_splits
 from demandcast.plans.reports import input_reports, model_reports, report_steps
 from demandcast.session import run_together
@@ -41,8 +41,7 @@ def validate_model_input(
     """
 
     def sort_out(split: str, rows: DataFrame) -> DataFrame:
-        checked = with_problems(rows, needs_label=split == TRAIN, horizon=horizon)
-        sound, faulty = checked.where("size(problems) = 0").drop("problems"), checked.where("size(problems) > 0")
+        sound, faulty = sound_and_faulty(rows, needs_label=split == TRAIN, horizon=horizon)
         clean, quarantine = Table(spark, output, f"clean_{split}"), Table(spark, output, f"quarantined_{split}")
         run_together(spark, [partial(clean.replace, sound), partial(quarantine.replace, faulty)])
         return quarantine.read().selectExpr("id", "explode(problems) AS problem", "market_id")

@@ -1,9 +1,9 @@
 """Every job and analysis with its standard settings, as a function of a session and a data folder.
 
-A data folder holds each input as ``<name>.parquet``, a file or a folder of files. A query that stores tables writes them
-to a new folder under ``spark.checkpoint.dir``; call the job behind it to choose the destination or other settings.
+A data folder holds each input as ``<name>.parquet``, a file or a folder of files. A query that stores tables writes
+them to a new folder under ``spark.checkpoint.dir``; call the job behind it to choose the destination or other settings.
 
-Where plain SQL can state a query's result, ``sql/<name>.sql`` does so in DuckDB's dialect, and the tests compare the two.
+Where plain SQL can state a query's result, ``sql/<name>.sql`` does so in DuckDB's dialect, and the tests compare them.
 """
 
 from __future__ import annotations

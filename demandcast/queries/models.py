@@ -116,7 +116,10 @@ def save_and_load_models_by_key(spark: SparkSession, data_dir: str) -> DataFrame
     """Save the markets' older models under their keys, and give each request's status and what its key now holds."""
     outcomes = modelling.save_models_by_key(spark, SAVED_MODELS.path_in(data_dir), new_folder(spark, "keyed-store"))
     return outcomes.selectExpr(
-        "model_id", "status", "loaded.model_id AS loaded_model_id", "loaded.coefficients.lag_weights AS loaded_lag_weights"
+        "model_id",
+        "status",
+        "loaded.model_id AS loaded_model_id",
+        "loaded.coefficients.lag_weights AS loaded_lag_weights",
     )
 
 

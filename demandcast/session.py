@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,10 +17,18 @@ from pyspark.sql.types import StructType
 
 MOST_CONCURRENT_STEPS = 8
 
+# Recording the Python call site of every column expression takes longer than building the expression.
+_DEFAULT_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def start_session(name: str = "demandcast", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session. The library depends on no session setting, so any other session serves as well."""
-    return SparkSession.builder.appName(name).config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName(name).config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether tasks run inside the session's own process, and so share its memory and its disks."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def partitions_for(spark: SparkSession, rows: int, least: int, most: int) -> int:

@@ -7,9 +7,10 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from demandcast.functions.factors import Factor, apply_factors
+from demandcast.session import is_single_process
 
 # Rows moved per request to the database.
 ROWS_PER_FETCH = 5000
@@ -24,6 +25,9 @@ class Database:
 
     ``options`` are Spark's JDBC options, such as ``user`` and ``password``. Neither they nor the URL appear in this
     object's text form, so logging it reveals no credentials.
+
+    The session time zone plays no part. For some databases, though, Spark passes wall-clock times through the JVM's own
+    zone, so run the JVMs in UTC.
     """
 
     url: str = field(repr=False)
@@ -40,6 +44,8 @@ class Database:
         """
         if url := spark.conf.get(URL_SETTING, None):
             return cls(url)
+        if not is_single_process(spark):
+            raise RuntimeError(f"set {URL_SETTING}: executors can't see a database inside another process")
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(f"jdbc:derby:memory:demandcast_{uuid.uuid4().hex};create=true")
@@ -68,24 +74,33 @@ class Database:
         self,
         spark: SparkSession,
         table: str,
-        split_by: str = "id",
+        split_by: str | None = None,
         factors: Iterable[Factor] = (),
         rows_per_fetch: int = ROWS_PER_FETCH,
     ) -> DataFrame:
-        """Read a table in parallel, each reader taking a range of an integer column, and label its factors."""
-        column = f"{self.identifier_quote}{split_by}{self.identifier_quote}"
-        bounds = self.read_query(spark, f"SELECT MIN({column}) AS low_end, MAX({column}) AS high_end FROM {table}")
-        low, high = bounds.select([F.col(name).cast("bigint") for name in bounds.columns]).first()
+        """Read a table in parallel and label its factors.
+
+        Each reader takes a range of the integer column ``split_by``, by default the table's first integer column.
+        """
         reader = self._reader(spark).options(dbtable=table, fetchsize=rows_per_fetch)
-        if low is not None:
-            reader = reader.options(
-                partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections
-            )
-        return apply_factors(reader.load(), factors)
+        if split_by is None:
+            integers = [column.name for column in reader.load().schema if isinstance(column.dataType, IntegralType)]
+            split_by = integers[0] if integers else None
+        return apply_factors(reader.options(**self._ranges(spark, table, split_by)).load(), factors)
 
     def read_query(self, spark: SparkSession, query: str) -> DataFrame:
         """The result of a query that the database runs, through one connection."""
         return self._reader(spark).options(query=query, fetchsize=ROWS_PER_FETCH).load()
 
+    def _ranges(self, spark: SparkSession, table: str, column: str | None) -> dict:
+        if column is None:
+            return {}
+        name = f"{self.identifier_quote}{column}{self.identifier_quote}"
+        ends = self.read_query(spark, f"SELECT MIN({name}) AS low_end, MAX({name}) AS high_end FROM {table}")
+        low, high = ends.first()
+        if low is None:
+            return {}
+        return dict(partitionColumn=column, lowerBound=int(low), upperBound=int(high), numPartitions=self.connections)
+
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(url=self.url, preferTimestampNTZ=True, **self.options)

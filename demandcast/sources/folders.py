@@ -5,12 +5,15 @@ Everything goes through Hadoop's file system API, so a path means the same here
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandcast.session import is_single_process
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -73,7 +76,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not is_single_process(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="demandcast-"))
     return spark.sparkContext.getCheckpointDir()
@@ -91,14 +94,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return join(shared_folder(spark), "demandcast", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write an intermediate result to the shared folder and read it back, for use until the application ends.
 
     Unlike a cache, it survives the loss of executors, and it tells the optimizer its true size.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
-    rows.write.parquet(path, partitionBy=partition_by)
-    system, location = _locate(spark, path)
+    own_folder = new_folder(rows.sparkSession, "stage")
+    written = _write_and_read(rows, own_folder, partition_by)
+    system, location = _locate(rows.sparkSession, own_folder)
     system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    return written
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`stage`, but only for the length of a block, so that an endless stream leaves nothing behind."""
+    own_folder = new_folder(rows.sparkSession, "stage")
+    written = _write_and_read(rows, own_folder)
+    try:
+        yield written
+    finally:
+        system, location = _locate(rows.sparkSession, own_folder)
+        system.delete(location, True)

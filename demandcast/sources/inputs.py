@@ -12,25 +12,36 @@ from pyspark.sql import functions as F
 from demandcast.columns import LABEL, LAG_COLUMNS
 from demandcast.functions.trip_lines import LINE_FIELDS
 from demandcast.sources import folders
+from demandcast.sources.database import Database
 from demandcast.sources.table import Table
 
 Source = DataFrame | str
 
 CATALOG_PREFIX = "table:"
+DATABASE_PREFIX = "database:"
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
+# A stream takes a backlog in batches of this many files, so that a stop loses a bounded amount of work.
+FILES_PER_BATCH = 10_000
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column, or has it with another type."""
 
 
 def read_source(spark: SparkSession, source: Source) -> DataFrame:
-    """Rows from a DataFrame, from ``table:NAME`` in the catalog, or from the path of a stored table or Parquet data."""
+    """The rows of any kind of source.
+
+    A source is a DataFrame, ``table:NAME`` for a table or view in the catalog, ``database:NAME`` for a table in the
+    session's relational database, or the path of a stored table or of Parquet data.
+    """
     if isinstance(source, DataFrame):
         return source
     source = str(source)
     if source.startswith(CATALOG_PREFIX):
         return spark.table(source.removeprefix(CATALOG_PREFIX))
+    if source.startswith(DATABASE_PREFIX):
+        return Database.of_session(spark).read_table(spark, source.removeprefix(DATABASE_PREFIX))
     stored = Table(spark, source)
     return stored.read() if stored.exists() else spark.read.parquet(source)
 
@@ -38,9 +49,9 @@ def read_source(spark: SparkSession, source: Source) -> DataFrame:
 def fingerprint(spark: SparkSession, source: Source) -> str:
     """A text that changes whenever a file of the source does, found without reading the files' content.
 
-    A DataFrame or a catalog view can change while its files don't, so it gets a new fingerprint every time.
+    Any source but a path can change unnoticed, so it gets a new fingerprint every time.
     """
-    if isinstance(source, DataFrame) or str(source).startswith(CATALOG_PREFIX):
+    if isinstance(source, DataFrame) or str(source).startswith((CATALOG_PREFIX, DATABASE_PREFIX)):
         return uuid.uuid4().hex
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(source))
     count, checksum = files.select(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
@@ -92,15 +103,14 @@ class Input:
         """Read this input from a data folder and check it."""
         return self.read(spark, self.path_in(data_dir))
 
-    def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Follow a folder into which Parquet files arrive, or a single such file, with the declared schema."""
         path = str(path)
         if folders.is_file(spark, path):
             # The file source takes a folder or a pattern, so a lone file is given as a pattern that only it matches.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        return spark.readStream.schema(self.ddl).options(**options).parquet(path)
+        return spark.readStream.schema(self.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 TRIPS = Input(

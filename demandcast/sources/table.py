@@ -72,14 +72,18 @@ class Table:
         self.spark = spark
         self.path = folders.join(folder, name) if name else str(folder)
         self._partition = None if partition_by is None else _partition_name(partition_by.cast("string"))
+        self._last_seen = Version()
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._has_version(1)
+        return self._last_seen.number > 0 or self._has_version(1)
 
     def version(self, number: int | None = None) -> Version:
         """The newest version, or the one of that number. Version 0 is the table before its first write."""
-        number = self._newest_number() if number is None else number
+        if number is None:
+            if self._has_version(self._last_seen.number + 1):
+                self._last_seen = self.version(self._newest_number())
+            return self._last_seen
         if number == 0:
             return Version()
         return Version(**json.loads(folders.read_text(self.spark, self._version_path(number))))
@@ -159,7 +163,7 @@ class Table:
     def accumulate(self, rows: DataFrame, totals: Mapping[str, Callable[[str], Column]], batch: Batch) -> Table:
         """Fold a batch's totals into the stored ones. ``totals`` maps columns to aggregates; the rest are the key."""
         key = [name for name in rows.columns if name not in totals]
-        aggregates = [aggregate(name).cast(rows.schema[name].dataType).alias(name) for name, aggregate in totals.items()]
+        aggregates = [total(name).cast(rows.schema[name].dataType).alias(name) for name, total in totals.items()]
         return self.merge(rows, lambda stored, new: stored.unionByName(new).groupBy(*key).agg(*aggregates), batch)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> Table:

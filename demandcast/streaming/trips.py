@@ -56,15 +56,13 @@ def stream_corrected_counts(trips: DataFrame, output: str, every: str | None = N
     def correct(arrived: DataFrame, batch: Batch) -> None:
         if current.table.version().has_taken(batch):
             return
-        winners = current.winners(arrived)
-        moves = winners.selectExpr(
-            """stack(2, zone_id, pickup_datetime, 1, superseded.zone_id, superseded.pickup_datetime, -1)
-               AS (zone_id, pickup_datetime, pickups)"""
-        )
-        changes = net(moves.dropna().withColumn("pickup_datetime", hour_start("pickup_datetime")))
-        # The trips are stored last: until then, a replay finds the same winners and so the same changes.
-        counts.merge(changes, lambda stored, new: net(stored.unionByName(new)), batch)
-        current.put(winners.drop("superseded"), batch)
+        with current.winners(arrived) as winners:
+            added = winners.selectExpr("zone_id", "pickup_datetime", "1 AS pickups")
+            withdrawn = winners.selectExpr("superseded.zone_id", "superseded.pickup_datetime", "-1 AS pickups")
+            moves = added.unionByName(withdrawn).dropna().withColumn("pickup_datetime", hour_start("pickup_datetime"))
+            # The trips are stored last: until then, a replay finds the same winners and so the same moves.
+            counts.merge(net(moves), lambda stored, new: net(stored.unionByName(new)), batch)
+            current.put(winners.drop("superseded"), batch)
 
     return for_each_batch(trips.select("trip_id", *PRECEDENCE), output, CORRECTED_COUNTS, correct, every)
 

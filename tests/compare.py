@@ -41,7 +41,7 @@ def _close(left, right, tolerance: float) -> bool:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    exact = [each.name for each in table.schema if not (pa.types.is_floating(each.type) or pa.types.is_nested(each.type))]
+    exact = [each.name for each in table.schema if each.type != pa.float64() and not pa.types.is_nested(each.type)]
     ordered = table.sort_by([(name, "ascending") for name in exact]) if exact else table
     return list(zip(*[column.to_pylist() for column in ordered.columns]))
 

@@ -13,6 +13,10 @@ from demandcast.sources import folders
 from tests import made_up
 
 
+def pytest_addoption(parser):
+    parser.addoption("--sample", default="sf0.001", help="the folder under TEST_DATA_DIR to test on")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, which treats a key of a few hundred rows as hot."""
@@ -21,6 +25,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Thousands of tiny jobs finish sooner without the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
@@ -34,9 +40,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    """The smallest of the supplied data sets."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_dir(request) -> str:
+    """One of the supplied data sets, by default the smallest."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--sample"))
 
 
 @pytest.fixture(scope="session")

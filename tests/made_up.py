@@ -66,7 +66,7 @@ def _trips(chance: random.Random) -> pa.Table:
     hours = [hour for hour in range(24) if hour not in (4, 13)]
     zones = {1: 12, 2: 6, 3: 4, 4: 3, 5: 2, 6: 1, -7: 0.5, 2**62: 0.1}
     within = [timedelta(0), timedelta(minutes=20), HOUR - timedelta(microseconds=1)]
-    delays = [timedelta(minutes=10)] * 12 + [timedelta(0), timedelta(seconds=-1.5), HOUR, 3 * HOUR, 7 * HOUR, DAY, 6 * DAY]
+    delays = [HOUR / 6] * 12 + [timedelta(0), timedelta(seconds=-1.5), HOUR, 3 * HOUR, 7 * HOUR, DAY, 6 * DAY]
     rows = []
     for number in range(4000):
         (zone,) = chance.choices(list(zones), zones.values())
@@ -139,7 +139,7 @@ def _lines(chance: random.Random, trips: pa.Table) -> pa.Table:
     delivered = datetime(2013, 3, 20)
     files = {"odd.csv": (delivered, list(LINES)), "ODD.csv": (delivered, ["trip_id"])}
     for number in range(3):
-        texts = [f"{chance.randrange(3900, 4100)},1,{line % 5},2013-03-0{line % 3 + 1} 10:00:00,,," for line in range(60)]
+        texts = [f"{chance.randrange(3900, 4100)},1,{n % 5},2013-03-0{n % 3 + 1} 10:00:00,,," for n in range(60)]
         files[f"trips {number}.csv"] = (delivered + (number % 2) * DAY, texts)
     for number, trip in enumerate(trips.drop_null().slice(0, 12).to_pylist()):
         tie = f"{trip['trip_id']},,{trip['zone_id']},{trip['pickup_datetime']:%Y-%m-%d %H:%M:%S},,,"
@@ -195,7 +195,7 @@ def _saved_models(chance: random.Random) -> pa.Table:
     ]
     rows = []
     for number in range(500):
-        whole = {"intercept": 1.5, "hour_effects": numbers(24), "weekday_effects": numbers(7), "lag_weights": numbers(15)}
+        whole = dict(intercept=1.5, hour_effects=numbers(24), weekday_effects=numbers(7), lag_weights=numbers(15))
         rows.append(
             {
                 "model_id": number * 7919 % 500,

@@ -48,7 +48,8 @@ def test_a_folder_of_text_files_loads_like_a_table_of_lines(spark, tmp_path, out
     (tmp_path / "delivered").mkdir()
     (tmp_path / "delivered" / "odd.csv").write_bytes("\n".join(texts).encode())
     loaded = load_trip_feed(spark, str(tmp_path / "delivered"), output, text_files=True)
-    assert sorted(row[:3] for row in loaded.collect()) == [("odd.csv", n + 1, LINES[text]) for n, text in enumerate(texts)]
+    wanted = [("odd.csv", number, LINES[text]) for number, text in enumerate(texts, start=1)]
+    assert sorted(row[:3] for row in loaded.collect()) == wanted
 
 
 def test_the_order_of_merges_does_not_matter_and_a_repeat_writes_nothing(spark, odd_dir, output, stop_before):
@@ -69,9 +70,11 @@ def test_the_order_of_merges_does_not_matter_and_a_repeat_writes_nothing(spark,
 
 
 def test_folding_corrections_into_the_settled_layer_changes_no_row(spark, odd_dir, output):
-    reports, current = TRIPS.load(spark, odd_dir).select(*LINE_FIELDS, "received_at"), CurrentTrips(spark, output, fold_every=2)
+    reports = TRIPS.load(spark, odd_dir).select(*LINE_FIELDS, "received_at")
+    current = CurrentTrips(spark, output, fold_every=2)
     for part in range(3):
-        current.put(current.winners(reports.where(f"pmod(xxhash64(*), 3) = {part}")).drop("superseded"))
+        with current.winners(reports.where(f"pmod(xxhash64(*), 3) = {part}")) as winners:
+            current.put(winners.drop("superseded"))
     assert list(current.table.version().folders) == ["settled"]
     assert_same(current.read(), current.latest(reports))
 

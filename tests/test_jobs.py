@@ -157,11 +157,13 @@ def test_a_key_keeps_its_first_model_and_a_replay_changes_nothing(spark, odd_dir
     requests, store = SAVED_MODELS.load(spark, odd_dir), KeyedModelStore(spark, output)
     outcomes = modelling.save_models_by_key(spark, requests, output)
     assert store.models.read().select(*requests.columns).exceptAll(requests).isEmpty()
-    assert_same(store.refused.read().select("model_id", "status"), outcomes.where("status != 'stored'")["model_id", "status"])
+    refused = outcomes.where("status != 'stored'").select("model_id", "status")
+    assert_same(store.refused.read().select(*refused.columns), refused)
     before = _versions(spark, output)
     store.save(requests)
     assert _versions(spark, output) == before
-    backdated = requests.withColumns({"model_id": -F.col("model_id") - 1, "saved_at": F.expr("saved_at - INTERVAL 1 YEAR")})
+    last_year = F.expr("saved_at - INTERVAL 1 YEAR")
+    backdated = requests.withColumns({"model_id": -F.col("model_id") - 1, "saved_at": last_year})
     assert modelling.save_models_by_key(spark, backdated, output).where("status = 'stored'").isEmpty()
 
 
@@ -212,7 +214,7 @@ def test_commands_chain_from_trips_to_scores(spark, odd_dir, output, capsys):
     main(["--view", f"recent={output}/split_test", *scoring])
     main(["show", "--table", f"{output}/pickups_score_test"])
     assert "forecasted_pickups" in capsys.readouterr().out
-    assert Table(spark, output, "pickups_score_test").read().count() == Table(spark, output, "split_test").read().count()
+    assert_same(*[Table(spark, output, name).read().select("id") for name in ("pickups_score_test", "split_test")])
 
 
 def test_commands_run_streams_and_queries(spark, odd_dir, output):

@@ -173,8 +173,8 @@ def test_poisson_forecasts_are_at_the_optimum(spark, odd_dir):
 
 def test_poisson_forecasts_next_to_nothing_for_an_hour_that_never_has_trips(train):
     rows = DEMAND.fittable(train).withColumn(LABEL, F.expr(f"if(target_pickup_hour = 3, 0, {LABEL})"))
-    low, high = fit_poisson(rows).score(rows.where("target_pickup_hour = 3")).agg(F.min(FORECAST), F.max(FORECAST)).first()
-    assert 0 < low <= high < 1e-6
+    forecasts = to_pandas(fit_poisson(rows).score(rows.where("target_pickup_hour = 3")))[FORECAST]
+    assert 0 < forecasts.min() <= forecasts.max() < 1e-6
 
 
 def test_poisson_fails_clearly_without_convergence(train):

@@ -80,7 +80,7 @@ def test_a_spread_join_equals_a_plain_one(spark, skewed):
 
 @pytest.mark.parametrize("aggregate", [F.sum, F.max])
 def test_running_totals_in_bands_equal_a_plain_window(skewed, aggregate):
-    group = Window.partitionBy("key")
-    wanted = {"value_so_far": aggregate("value").over(group.orderBy("id")), "value_in_all": aggregate("value").over(group)}
+    total, group = aggregate("value"), Window.partitionBy("key")
+    wanted = {"value_so_far": total.over(group.orderBy("id")), "value_in_all": total.over(group)}
     found = running(skewed, ["key"], ["id"], ["value"], HotKeys.find(skewed, ["key"]), aggregate)
     assert_same(found, skewed.withColumns(wanted))

@@ -105,7 +105,8 @@ def test_lookups_agree_with_a_plain_list(spark, cells, offsets, stretch_dates):
         for place, time in enumerate(times):
             back = [by_place.get(place - offset // 5) for offset in offsets]
             later = [by_time.get(time + offset * HOUR) for offset in offsets]
-            wanted.append((zone, time, time.date(), place + 1, counts[zone, time], values[place], *back, *later))
+            own = (place + 1, counts[zone, time], values[place])
+            wanted.append((zone, time, time.date(), time.hour, *own, *back, *later))
 
     trips = pa.concat_tables(trips_at({time: n}, zone) for (zone, time), n in counts.items())
     series = replace(HourlySeries.from_events(to_spark(spark, trips), by=ZONE), stretch_dates=stretch_dates)

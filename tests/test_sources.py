@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from demandcast.plans.exchange import export_to_database, import_from_database
 from demandcast.session import small_frame
 from demandcast.sources import folders
-from demandcast.sources.database import Database
+from demandcast.sources.database import URL_SETTING, Database
 from demandcast.sources.inputs import TEST_ROWS, ZONES, SchemaError, read_source
 from demandcast.sources.table import Batch, MissingTableError, Table
 from demandcast.sources.text_files import read_numbered_lines
@@ -78,12 +78,14 @@ def test_a_version_is_never_overwritten(spark, output):
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_its_shared_folder(master):
+def test_a_cluster_must_name_its_shared_folder_and_its_database(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
     assert folders.new_folder(named, "job").startswith("hdfs:///shared/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         folders.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    with pytest.raises(RuntimeError, match=URL_SETTING):
+        Database.of_session(named)
 
 
 def test_sources_may_be_paths_stored_tables_or_views(spark, table, frame, output):
@@ -120,6 +122,15 @@ def test_a_database_table_is_replaced_and_read_back_whole(spark, odd_dir, output
     assert_same(import_from_database(spark, "scores", output, database, rows_per_fetch=7), rows)
 
 
+def test_a_job_can_read_its_input_from_the_sessions_database(spark, odd_dir):
+    session, rows = spark.newSession(), TEST_ROWS.load(spark, odd_dir)
+    session.conf.set(URL_SETTING, Database.of_session(spark).url)
+    export_to_database(session, TEST_ROWS.path_in(odd_dir), "recent_rows")
+    found = TEST_ROWS.read(session, "database:recent_rows")
+    assert_same(found, rows)
+    assert found.select(F.spark_partition_id()).distinct().count() == Database.connections
+
+
 def test_rows_inserted_twice_by_a_retry_are_written_anew(spark, monkeypatch):
     save, retries = DataFrameWriter.save, [True]
 

@@ -153,7 +153,8 @@ def test_no_fittable_row_fails_clearly(train, fit):
 
 def test_curve_ends_at_the_models_own_error_and_is_null_without_test_rows(train):
     model = fit_boosted(train, settings=SMALL)
-    last, scored = error_curve(model, train, train.limit(0)).collect()[-1], plain.fittable(to_pandas(model.score(train)))
+    last = error_curve(model, train, train.limit(0)).collect()[-1]
+    scored = plain.fittable(to_pandas(model.score(train)))
     assert last.train_mse == pytest.approx(plain.rmse(scored[FORECAST], scored) ** 2)
     assert (last.test_rows, last.test_mse) == (0, None)
 
