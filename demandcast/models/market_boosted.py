@@ -17,7 +17,7 @@ from demandcast.models.flat_trees import FLAT_TREES_TYPE, FlatTrees, flatten, gr
 from demandcast.models.formula import DEMAND
 from demandcast.models.market_linear import LEAST_DATES
 from demandcast.models.trees import Boosting, fit_boosted
-from demandcast.operators.skew import PART, HotKeys, task_slots
+from demandcast.operators.skew import PART, HotKeys
 from demandcast.operators.summaries import to_matrix, to_struct
 from demandcast.session import partitions_for, run_together
 from demandcast.sources import folders
@@ -25,10 +25,8 @@ from demandcast.sources import folders
 _MODEL_SCHEMA = f"{MARKET} bigint, fit_rows bigint, trees {FLAT_TREES_TYPE}"
 _SCORE_SCHEMA = f"id bigint, {MARKET} bigint, {LABEL} bigint, fit_rows bigint, {FORECAST} double"
 
-# Up to the first size, one task is quicker than a distributed fit. Beyond the second, it would run short of memory.
-# In between, a market is distributed if it holds more than one task's share of all rows.
-_ALWAYS_IN_TASK_ROWS = 100_000
-_MOST_IN_TASK_ROWS = 1_000_000
+# One task fits this many rows in seconds and in about 200 MB. It is nearly thirty years of a market's hours.
+IN_TASK_ROWS = 250_000
 
 _LEAST_ROWS_PER_TASK = 1_000
 _MOST_ROWS_PER_TASK = 500_000
@@ -61,22 +59,20 @@ def _fit_on_cluster(fittable: DataFrame, market: int, settings: Boosting) -> Dat
 
 
 def fit_market_boosted(
-    rows: DataFrame, settings: Boosting = Boosting(), least_dates: int = LEAST_DATES, in_task_rows: int | None = None
+    rows: DataFrame, settings: Boosting = Boosting(), least_dates: int = LEAST_DATES, in_task_rows: int = IN_TASK_ROWS
 ) -> DataFrame:
     """A row with ``fit_rows`` and ``trees`` for each market whose complete, labelled rows cover enough dates.
 
     A market of over ``in_task_rows`` rows is never gathered in one task: MLlib fits it, and its trees are stored in the
-    same form as the others'. By default the limit follows from the sizes of the data and the cluster.
+    same form as the others'.
     """
-    spark, total = rows.sparkSession, rows.count()
-    if in_task_rows is None:
-        in_task_rows = min(max(total // task_slots(spark), _ALWAYS_IN_TASK_ROWS), _MOST_IN_TASK_ROWS)
+    spark = rows.sparkSession
     date = date_of("pickup_datetime").alias("pickup_date")
     fittable = DEMAND.fittable(rows).select("id", MARKET, date, *DEMAND.columns)
     sizes = fittable.groupBy(MARKET).agg(F.count("*").alias("size"), F.count_distinct("pickup_date").alias("dates"))
     large = dict(sizes.where(F.col("size") > in_task_rows).select(MARKET, "dates").collect())
 
-    tasks = partitions_for(spark, total, _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
+    tasks = partitions_for(spark, rows.count(), _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
     ordinary = fittable.where(~F.col(MARKET).isin(list(large))).repartition(tasks, MARKET)
     covered = [market for market, dates in large.items() if dates >= least_dates]
     distributed = run_together(spark, [partial(_fit_on_cluster, fittable, market, settings) for market in covered])

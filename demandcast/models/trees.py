@@ -110,10 +110,15 @@ def predict_with_each(rows: DataFrame, formula: Formula, models: Mapping[str, Tr
 
 
 def spread_evenly(rows: DataFrame, count: int) -> DataFrame:
-    """So many rows in equal partitions of a size that suits tree fitting. There must be at least one."""
+    """So many rows, at least one, in equal partitions of a size that suits tree fitting.
+
+    MLlib matches rows to their residuals and bootstrap counts by position. A partition that is rebuilt after the loss
+    of an executor must therefore come back in the same order, which a shuffle alone doesn't ensure.
+    """
     if count == 0:
         raise NothingToFitError()
-    return rows.repartition(partitions_for(rows.sparkSession, count, _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK))
+    tasks = partitions_for(rows.sparkSession, count, _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
+    return rows.repartition(tasks).sortWithinPartitions(*rows.columns)
 
 
 def _fit(estimator: GBTRegressor | RandomForestRegressor, rows: DataFrame, formula: Formula, *extra: str) -> tuple:

@@ -62,9 +62,9 @@ class HotKeys:
         """Repeat each row for every part of its key."""
         return lookup.withColumn(PART, F.explode(F.sequence(F.lit(0), self._part_count() - 1)))
 
-    def join(self, rows: DataFrame, lookup: DataFrame, unique: str, on: Sequence[str] | None = None) -> DataFrame:
-        """Left-join a table with one row per key. ``on`` may add columns to the key; the types must match."""
-        on = list(on or self.columns)
+    def join(self, rows: DataFrame, lookup: DataFrame, unique: str) -> DataFrame:
+        """Left-join a table with one row per key. The key must have the same types on both sides."""
+        on = list(self.columns)
         if not self.parts:
             return rows.join(lookup, on, "left")
         return self.split(rows, unique).join(self.copy(lookup), [*on, PART], "left").drop(PART)

@@ -20,7 +20,7 @@ from demandcast.models.store import ModelStore
 from demandcast.models.trees import BOOSTED
 from demandcast.operators.quality import sound_and_faulty
 from demandcast.operators.splits import TEST, TRAIN, split_at, stack_splits
-from demandcast.plans.reports import input_reports, model_reports, report_steps
+from demandcast.plans.reports import checked_levels, input_reports, model_reports, report_steps
 from demandcast.session import run_together
 from demandcast.sources.inputs import MODEL_COLUMNS, SAVED_MODELS, TEST_ROWS, TRAIN_ROWS, Input, Source
 from demandcast.sources.table import Table
@@ -75,8 +75,13 @@ def fit_and_score(
 def train_and_store(
     spark: SparkSession, train: Source, store: str, family: str = BOOSTED, key: str | None = None
 ) -> int:
-    """Fit a model and add it to a store, keeping the earlier ones. Returns its version."""
-    model = family_named(family).fit(TRAIN_ROWS.read(spark, train, DEMAND.columns))
+    """Fit a model and add it to a store, keeping the earlier ones. Returns its version.
+
+    The store's report ``factor_counts`` shows as ``missing`` the rows left out for a value outside the declared levels.
+    """
+    fit, train = family_named(family).fit, TRAIN_ROWS.read(spark, train, DEMAND.columns)
+    checks = report_steps(spark, store, {"factor_counts": lambda: checked_levels(train, TRAIN)})
+    model, *_ = run_together(spark, [partial(fit, train), *checks])
     return ModelStore(spark, store).save(model, key)
 
 

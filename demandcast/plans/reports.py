@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandcast.columns import LABEL
 from demandcast.functions.factors import TARGET_WEEKDAY
@@ -14,8 +15,9 @@ from demandcast.models.base import Model
 from demandcast.models.ensembles import ensemble_summary, error_curve
 from demandcast.models.linear import LINEAR
 from demandcast.models.trees import BOOSTED, FOREST
-from demandcast.operators.profiling import factor_counts, histogram, numeric_summary, variable_info
-from demandcast.operators.splits import stack_splits
+from demandcast.operators.profiling import MISSING_LEVEL, factor_counts, histogram, numeric_summary, variable_info
+from demandcast.operators.splits import TEST, TRAIN, stack_splits
+from demandcast.session import small_frame
 from demandcast.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -37,11 +39,21 @@ def report_steps(spark: SparkSession, output: str, reports: Reports) -> list[Cal
     return [partial(write, name) for name in reports]
 
 
+def checked_levels(rows: DataFrame, split: str) -> DataFrame:
+    """The rows per declared level of each factor, after a warning about any that have no such level."""
+    counts = factor_counts(rows).select(F.lit(split).alias("split"), "*")
+    per_level = counts.collect()
+    for row in per_level:
+        if row.level == MISSING_LEVEL and row.n_rows:
+            log.warning("%d %s rows have no valid %s and get no forecast", row.n_rows, split, row.variable)
+    return small_frame(rows.sparkSession, per_level, counts.schema)
+
+
 def input_reports(train: DataFrame, test: DataFrame) -> Reports:
     """What to look at before trusting a fit. Values outside a factor's levels show in its counts as ``missing``."""
     return {
         "variable_info": lambda: stack_splits(variable_info(train), variable_info(test)),
-        "factor_counts": lambda: stack_splits(factor_counts(train), factor_counts(test)),
+        "factor_counts": lambda: checked_levels(train, TRAIN).unionByName(checked_levels(test, TEST)),
         "label_summary": lambda: numeric_summary(train, [LABEL]),
         "label_histogram": lambda: histogram(train, LABEL),
         "label_histogram_by_weekday": lambda: histogram(train, LABEL, by=TARGET_WEEKDAY),

@@ -43,7 +43,7 @@ def read_source(spark: SparkSession, source: Source) -> DataFrame:
     if source.startswith(DATABASE_PREFIX):
         return Database.of_session(spark).read_table(spark, source.removeprefix(DATABASE_PREFIX))
     stored = Table(spark, source)
-    return stored.read() if stored.exists() else spark.read.parquet(source)
+    return stored.read() if not folders.is_file(spark, source) and stored.exists() else spark.read.parquet(source)
 
 
 def fingerprint(spark: SparkSession, source: Source) -> str:
@@ -55,7 +55,7 @@ def fingerprint(spark: SparkSession, source: Source) -> str:
         return uuid.uuid4().hex
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(source))
     count, checksum = files.select(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{Table(spark, source).version().number}:{count}:{checksum}"
+    return f"{count}:{checksum}"
 
 
 def _widens(found: str, declared: str) -> bool:

@@ -125,7 +125,11 @@ def test_out_of_bag_error_falls_as_the_forest_grows(result):
 
 
 def test_market_models_beat_the_naive_forecast(result, sample):
-    assert _error_ratio(result("market_boosted_forecasts", "id"), sample["test"]) <= 0.75
+    fitted, scores = plain.fittable(sample["train"]), result("market_boosted_forecasts", "id")
+    dates = fitted.pickup_datetime.dt.date.groupby(fitted.market_id).nunique()
+    has_model = sample["test"].market_id.map(dates) >= 21
+    assert scores[~has_model][FORECAST].isna().all()
+    assert _error_ratio(scores[has_model], sample["test"][has_model]) <= 0.75
 
 
 def test_out_of_bag_error_is_not_fooled_by_memorised_noise(train):
