@@ -8,34 +8,26 @@ from dataclasses import replace
 from functools import partial
 from itertools import accumulate
 
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.columns import FORECAST, LABEL, NAIVE_FORECAST
 from demandcast.functions.errors import error_of, rmse
-from demandcast.functions.literals import double
 from demandcast.models.formula import DEMAND, NothingToFitError
-from demandcast.models.trees import (
-    Boosting,
-    Forest,
-    TreeModel,
-    fit_boosted,
-    fit_forest,
-    predict_with_each,
-    spread_evenly,
-)
+from demandcast.models.trees import Boosting, Forest, TreeModel, fit_boosted, forest_estimator, training_examples
 from demandcast.session import run_together, small_frame
 
 # The chances that a bootstrap sample of many rows draws a given row at most 0, 1, 2, ... times.
 _DRAWN_AT_MOST = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
 
 
-def ensemble_summary(model: TreeModel, train: DataFrame) -> DataFrame:
-    """A row per predictor with its importance, beside the model's size and its error on the training rows."""
-    (error,) = model.score(train).agg(rmse(error_of(FORECAST, model.formula.label))).first()
+def ensemble_summary(model: TreeModel, train_scores: DataFrame) -> DataFrame:
+    """A row per predictor with its importance, beside the model's size and the error of its scored training rows."""
+    (error,) = train_scores.agg(rmse(error_of(FORECAST, model.formula.label))).first()
     size = (model.fit_rows, model.settings["n_trees"], model.ensemble.totalNumNodes)
     return small_frame(
-        train.sparkSession,
+        train_scores.sparkSession,
         [(model.algorithm, predictor, share, *size, error) for predictor, share in model.importances().items()],
         "algorithm string, predictor string, importance double, fit_rows bigint, n_trees int, n_nodes bigint,"
         " train_rmse double",
@@ -85,13 +77,22 @@ def tune_boosted(
 
 
 def _lot(seed: int) -> str:
-    """SQL for a number between 0 and 1 that is fixed by a row's id and the seed."""
-    return f"pmod(xxhash64(id, {seed}), {2**32}L) / {2**32}L"
+    """SQL for an evenly spread 64-bit number that is fixed by a row's id and the seed."""
+    return f"xxhash64(id, {seed})"
+
+
+def _lot_at(share: float) -> str:
+    """SQL for the number below which that share of the lots lies."""
+    return f"{int((share - 0.5) * 2**64)}L"
+
+
+def _is_left_out(seed: int) -> str:
+    return f"{_lot(seed)} < {_lot_at(_DRAWN_AT_MOST[0])}"
 
 
 def bootstrap_draws(seed: int) -> Column:
     """How often a bootstrap sample draws each row: a Poisson count with mean 1."""
-    return F.expr(" + ".join(f"int({_lot(seed)} >= {double(share)})" for share in _DRAWN_AT_MOST))
+    return F.expr(" + ".join(f"int({_lot(seed)} >= {_lot_at(share)})" for share in _DRAWN_AT_MOST))
 
 
 def out_of_bag_error(rows: DataFrame, settings: Forest = Forest()) -> DataFrame:
@@ -101,23 +102,22 @@ def out_of_bag_error(rows: DataFrame, settings: Forest = Forest()) -> DataFrame:
     rows' ids. ``oob_rows`` counts the rows left out by at least one of the trees; ``naive_rmse`` is on the same rows.
     """
     seeds = {f"tree_{tree}": settings.seed + tree for tree in range(settings.n_trees)}
-    fittable = DEMAND.fittable(rows).select("id", *DEMAND.columns)
-    spread = spread_evenly(fittable, fittable.count())
-    fits = [
-        partial(fit_forest, fittable, DEMAND, replace(settings, n_trees=1, seed=seed), bootstrap_draws(seed))
-        for seed in seeds.values()
-    ]
-    trees = dict(zip(seeds, run_together(rows.sparkSession, fits)))
-
-    votes = ", ".join(f"if({_lot(seed)} < {double(_DRAWN_AT_MOST[0])}, {name}, NULL)" for name, seed in seeds.items())
-    mean_vote = "try_divide(aggregate(cast_votes, 0D, (total, vote) -> total + vote), size(cast_votes))"
+    examples = training_examples(rows, DEMAND, keep=["id"])[0].checkpoint()
+
+    def fit_tree(name: str, seed: int) -> Transformer:
+        estimator = forest_estimator(DEMAND, replace(settings, n_trees=1, seed=seed))
+        estimator.setParams(bootstrap=False, weightCol="draws", predictionCol=name)
+        return estimator.fit(examples.where(f"NOT {_is_left_out(seed)}").withColumn("draws", bootstrap_draws(seed)))
+
+    trees = run_together(rows.sparkSession, [partial(fit_tree, *each) for each in seeds.items()])
+    scored = PipelineModel(trees).transform(examples).selectExpr("*", "0D AS total", "0 AS votes")
+    for name, seed in seeds.items():
+        voted = {"total": f"total + if({_is_left_out(seed)}, {name}, 0)", "votes": f"votes + int({_is_left_out(seed)})"}
+        scored = scored.withColumns({column: F.expr(sql) for column, sql in voted.items()})
+        scored = scored.withColumn(name, F.try_divide("total", "votes"))
     return (
-        predict_with_each(spread, DEMAND, trees)
-        .selectExpr(LABEL, NAIVE_FORECAST, f"array({votes}) AS votes")
-        .selectExpr("*", f"explode(sequence(1, {settings.n_trees})) AS n_trees")
-        .selectExpr("*", "array_compact(slice(votes, 1, n_trees)) AS cast_votes")
-        .selectExpr("*", f"{mean_vote} AS {FORECAST}")
-        .groupBy("n_trees")
+        scored.selectExpr(LABEL, NAIVE_FORECAST, f"posexplode(array({', '.join(seeds)})) AS (place, {FORECAST})")
+        .groupBy(F.expr("place + 1 AS n_trees"))
         .agg(
             F.count("*").alias("fit_rows"),
             F.count(FORECAST).alias("oob_rows"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -29,7 +29,6 @@ BINS = 32
 
 _FEATURES = "_features"
 _LABEL = "_label"
-_WEIGHT = "_weight"
 
 # A fit is hundreds of short passes, so a task must have enough rows to outweigh the cost of starting it.
 _LEAST_ROWS_PER_TASK = 25_000
@@ -77,8 +76,9 @@ class TreeModel(Model):
     ensemble: GBTRegressionModel | RandomForestRegressionModel
 
     def score(self, rows: DataFrame, output: str = FORECAST) -> DataFrame:
-        scored = predict_with_each(rows, self.formula, {output: self})
-        return scored.withColumn(output, F.when(self.formula.is_complete(), F.col(output)))
+        featured = rows.select("*", _features(self.formula))
+        scored = self.ensemble.transform(featured, {self.ensemble.predictionCol: output})
+        return scored.withColumn(output, F.when(self.formula.is_complete(), F.col(output))).drop(_FEATURES)
 
     def importances(self) -> dict[str, float]:
         """Each predictor's share of the squared error that splits removed."""
@@ -101,33 +101,24 @@ class TreeModel(Model):
         return {"ensemble": kind.read().session(spark).load(folders.join(folder, "ensemble"))}
 
 
-def predict_with_each(rows: DataFrame, formula: Formula, models: Mapping[str, TreeModel]) -> DataFrame:
-    """Add a named column per model of one formula. The values mean nothing for an incomplete row."""
-    scored = rows.select("*", _features(formula))
-    for name, model in models.items():
-        scored = model.ensemble.transform(scored, {model.ensemble.predictionCol: name})
-    return scored.drop(_FEATURES)
-
-
-def spread_evenly(rows: DataFrame, count: int) -> DataFrame:
-    """So many rows, at least one, in equal partitions of a size that suits tree fitting.
+def training_examples(rows: DataFrame, formula: Formula, keep: Sequence[str] = ()) -> tuple[DataFrame, int]:
+    """The complete, labelled rows as MLlib reads them, in equal partitions of a suitable size, and their number.
 
     MLlib matches rows to their residuals and bootstrap counts by position. A partition that is rebuilt after the loss
     of an executor must therefore come back in the same order, which a shuffle alone doesn't ensure.
     """
+    fittable = formula.fittable(rows).select(*keep, *formula.columns)
+    count = fittable.count()
     if count == 0:
         raise NothingToFitError()
+    folders.enable_checkpoints(rows.sparkSession)
     tasks = partitions_for(rows.sparkSession, count, _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
-    return rows.repartition(tasks).sortWithinPartitions(*rows.columns)
+    return _examples(fittable.repartition(tasks).sortWithinPartitions(*fittable.columns), formula), count
 
 
-def _fit(estimator: GBTRegressor | RandomForestRegressor, rows: DataFrame, formula: Formula, *extra: str) -> tuple:
-    folders.enable_checkpoints(rows.sparkSession)
+def _shared_parameters(formula: Formula, settings: Boosting | Forest) -> dict:
     bins = max([BINS, *[len(factor.levels) for factor in formula.factors]])
-    estimator.setParams(featuresCol=_FEATURES, labelCol=_LABEL, maxBins=bins)
-    fittable = formula.fittable(rows).select(*formula.columns, *extra)
-    count = fittable.count()
-    return count, estimator.fit(_examples(spread_evenly(fittable, count), formula))
+    return dict(featuresCol=_FEATURES, labelCol=_LABEL, maxBins=bins, maxDepth=settings.max_depth, seed=settings.seed)
 
 
 def fit_boosted(rows: DataFrame, formula: Formula = DEMAND, settings: Boosting = Boosting()) -> TreeModel:
@@ -139,34 +130,26 @@ def fit_boosted(rows: DataFrame, formula: Formula = DEMAND, settings: Boosting =
     estimator = GBTRegressor(
         lossType="squared",
         maxIter=settings.n_trees,
-        maxDepth=settings.max_depth,
         stepSize=settings.learning_rate,
         minInstancesPerNode=1,
         checkpointInterval=_TREES_PER_CHECKPOINT,
-        seed=settings.seed,
+        **_shared_parameters(formula, settings),
     )
-    count, ensemble = _fit(estimator, rows, formula)
-    return TreeModel(BOOSTED, formula, count, asdict(settings), ensemble)
-
+    examples, count = training_examples(rows, formula)
+    return TreeModel(BOOSTED, formula, count, asdict(settings), estimator.fit(examples))
 
-def fit_forest(
-    rows: DataFrame, formula: Formula = DEMAND, settings: Forest = Forest(), draws: Column | None = None
-) -> TreeModel:
-    """Fit a random regression forest on all complete, labelled rows.
 
-    Each tree sees its own bootstrap sample, unless ``draws`` says how often each row is drawn.
-    """
-    estimator = RandomForestRegressor(
+def forest_estimator(formula: Formula, settings: Forest) -> RandomForestRegressor:
+    """The estimator of a forest, to be fitted on :func:`training_examples`."""
+    return RandomForestRegressor(
         numTrees=settings.n_trees,
-        maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
         featureSubsetStrategy="onethird",
-        bootstrap=draws is None,
-        seed=settings.seed,
+        **_shared_parameters(formula, settings),
     )
-    if draws is None:
-        count, ensemble = _fit(estimator, rows, formula)
-    else:
-        drawn = rows.withColumn(_WEIGHT, draws).where(F.col(_WEIGHT) > 0)
-        count, ensemble = _fit(estimator.setWeightCol(_WEIGHT), drawn, formula, _WEIGHT)
-    return TreeModel(FOREST, formula, count, asdict(settings), ensemble)
+
+
+def fit_forest(rows: DataFrame, formula: Formula = DEMAND, settings: Forest = Forest()) -> TreeModel:
+    """Fit a random regression forest on all complete, labelled rows."""
+    examples, count = training_examples(rows, formula)
+    return TreeModel(FOREST, formula, count, asdict(settings), forest_estimator(formula, settings).fit(examples))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.clock import HOURS_PER_DAY, add_hours, at_hour, hours_between, wall_clock
 from demandcast.functions.literals import constant_array
+from demandcast.operators.calendar import Calendar
 from demandcast.operators.counts import add_day_counts, day_counts
 from demandcast.operators.series import COUNTED, REPAIRED, HourlySeries
 from demandcast.sources.folders import stage
@@ -120,7 +121,7 @@ def restatements(trips: DataFrame, published_at: datetime, by: Sequence[str] = (
     arrivals = trips.withColumn("_late", F.col("received_at") >= wall_clock(published_at))
     counts = stage(day_counts(arrivals, by=[*by, "_late"]))
     old = HourlySeries.from_day_counts(counts.where("NOT _late"), by)
-    new = HourlySeries.from_day_counts(add_day_counts(counts, by), by).on(old.calendar.dates)
+    new = HourlySeries(add_day_counts(counts, by), Calendar.observed(counts), tuple(by)).on(old.calendar.dates)
     new_days = new.days().withColumnsRenamed({COUNTED: "new_counted", REPAIRED: "new_repaired"})
     new_place = new.calendar.position_sql("pickup_hour")
     return (

@@ -27,6 +27,11 @@ _IS_OK = f"status = '{OK}'"
 _IS_REJECTED = f"status NOT IN ('{OK}', '{HEADER}')"
 
 
+def _within_range_of(rows: DataFrame, key: str) -> Column:
+    """A filter that keeps every match of these rows. Where keys rise over time, it lets a scan skip most of history."""
+    return F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
+
+
 class TripFeed:
     """The tables that delivered lines are loaded into: trips by pickup date, a quarantine, and a ledger per file.
 
@@ -53,10 +58,9 @@ class TripFeed:
             return distinct
         # The ledger has one row per file. Only when a known file comes again is the much larger journal consulted.
         known = self.ledger.read().join(lines.select("file_name").distinct(), "file_name", "left_semi")
-        first, last = known.agg(F.min("file_name"), F.max("file_name")).first()
-        if first is None:
+        if known.isEmpty():
             return distinct
-        return distinct.join(self.journal.read().where(F.col("file_name").between(first, last)), LINE_KEY, "left_anti")
+        return distinct.join(self.journal.read().where(_within_range_of(known, "file_name")), LINE_KEY, "left_anti")
 
     def _follow_journal(self) -> None:
         newest = self.journal.version()
@@ -121,7 +125,8 @@ class CurrentTrips:
             if not self.table.exists():
                 yield latest.withColumn("superseded", F.lit(None).cast(latest.schema))
                 return
-            stored = self.read().join(latest, "trip_id", "left_semi").selectExpr("trip_id", "struct(*) AS superseded")
+            in_range = self.read().where(_within_range_of(latest, "trip_id"))
+            stored = in_range.join(latest, "trip_id", "left_semi").selectExpr("trip_id", "struct(*) AS superseded")
             wins = F.struct(*latest.columns) > F.struct(*[f"superseded.{name}" for name in latest.columns])
             with staged(latest.join(stored, "trip_id", "left").where(F.isnull("superseded") | wins)) as winners:
                 yield winners

@@ -67,9 +67,9 @@ def fit_and_score(
     def write_scores(rows: DataFrame, name: str) -> DataFrame:
         return Table(spark, output, name).replace(model.score_table(rows)).read()
 
-    steps = [partial(write_scores, train, train_scores), partial(write_scores, test, test_scores)]
-    written = run_together(spark, steps + report_steps(spark, output, model_reports(model, train, test)))
-    return stack_splits(*written[:2])
+    scores = run_together(spark, [partial(write_scores, train, train_scores), partial(write_scores, test, test_scores)])
+    run_together(spark, report_steps(spark, output, model_reports(model, train, test, train_scores=scores[0])))
+    return stack_splits(*scores)
 
 
 def train_and_store(

@@ -60,14 +60,14 @@ def input_reports(train: DataFrame, test: DataFrame) -> Reports:
     }
 
 
-def model_reports(model: Model, train: DataFrame, test: DataFrame) -> Reports:
+def model_reports(model: Model, train: DataFrame, test: DataFrame, train_scores: DataFrame) -> Reports:
     """What describes a fitted model of each family."""
     spark, reports = train.sparkSession, {}
     if model.algorithm == LINEAR:
         reports["coefficients"] = lambda: model.coefficient_table(spark)
         reports["fit_statistics"] = lambda: model.fit_statistics(spark, train.count())
     if model.algorithm in (BOOSTED, FOREST):
-        reports["ensemble_summary"] = lambda: ensemble_summary(model, train)
+        reports["ensemble_summary"] = lambda: ensemble_summary(model, train_scores)
     if model.algorithm == BOOSTED:
         reports["error_by_trees"] = lambda: error_curve(model, train, test)
     return {f"{model.algorithm}_{name}": report for name, report in reports.items()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 from demandcast.columns import FORECAST, NAIVE_FORECAST
 from demandcast.functions.errors import error_of, rmse
 from demandcast.models import ensembles, evaluation
+from demandcast.models.families import family_named
 from demandcast.models.formula import DEMAND
 from demandcast.models.least_squares import LeastSquares
 from demandcast.models.linear import LINEAR, LinearModel, fit_linear
 from demandcast.models.market_linear import score_as_of
 from demandcast.models.poisson import fit_poisson
 from demandcast.models.store import ModelStore
-from demandcast.models.trees import BOOSTED, FOREST, fit_boosted, fit_forest
+from demandcast.models.trees import BOOSTED, FOREST, fit_boosted
 from demandcast.plans import modelling
 from demandcast.queries.common import VALIDATION_START, train_and_test
 from demandcast.session import run_together
@@ -66,13 +68,12 @@ def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensemble_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, training error and predictor importances of the boosted model and the forest."""
     train = TRAIN_ROWS.load(spark, data_dir)
-    boosted, forest = run_together(
-        spark,
-        [
-            lambda: ensembles.ensemble_summary(fit_boosted(train), train),
-            lambda: ensembles.ensemble_summary(fit_forest(train), train),
-        ],
-    )
+
+    def summary_of(family: str) -> DataFrame:
+        model = family_named(family).fit(train)
+        return ensembles.ensemble_summary(model, model.score(train))
+
+    boosted, forest = run_together(spark, [partial(summary_of, BOOSTED), partial(summary_of, FOREST)])
     return boosted.unionByName(forest)
 
 

@@ -10,9 +10,9 @@ from demandcast.columns import LABEL, LAG_COLUMNS
 LAGS = list(LAG_COLUMNS)
 
 
-def read(data_dir: str, name: str) -> pd.DataFrame:
+def read(data_dir: str, name: str, **options) -> pd.DataFrame:
     """A table of a data folder, sorted by its first column."""
-    rows = pd.read_parquet(f"{data_dir}/{name}.parquet")
+    rows = pd.read_parquet(f"{data_dir}/{name}.parquet", **options)
     return rows.sort_values(rows.columns[0], ignore_index=True)
 
 

@@ -11,7 +11,7 @@ from demandcast.functions.factors import WEEKDAY_NAMES
 from demandcast.operators.sketches import arrival_delays, distinct_trips_and_cabs
 from demandcast.queries import intake, profiles
 from tests import brute_force as plain
-from tests.compare import assert_same, run_sql, to_pandas
+from tests.compare import assert_same, expected, to_pandas
 
 
 def _assert_near_rank(value: int, values, percent: int) -> None:
@@ -44,7 +44,7 @@ def test_label_quantiles(spark, odd_dir):
 
 
 def test_arrival_delays_count_wall_clock_seconds(spark, odd_dir):
-    trips = to_pandas(run_sql("FROM taxi_trips WHERE zone_id IS NOT NULL AND pickup_datetime IS NOT NULL", odd_dir))
+    trips = plain.read(odd_dir, "taxi_trips", dtype_backend="numpy_nullable").dropna(subset=[*ZONE, "pickup_datetime"])
     delays = dict(list(((trips.received_at - trips.pickup_datetime) // pd.Timedelta(seconds=1)).groupby(trips.zone_id)))
     found = intake.approx_arrival_delay_quantiles(spark, odd_dir).collect()
     assert sorted(row.zone_id for row in found) == sorted(delays)
@@ -61,14 +61,8 @@ def test_quantiles_of_a_large_group(many_trips):
 
 
 def test_few_distinct_values_are_counted_exactly(spark, odd_dir):
-    exact = """
-        SELECT period_type, period_start, count(*) AS trip_rows,
-               count(DISTINCT trip_id) AS distinct_trips, count(DISTINCT cab_id) AS distinct_cabs
-        FROM (SELECT *, unnest(['day', 'week']) AS period_type,
-                     pickup_datetime::DATE - unnest([0, dayofweek(pickup_datetime)::INT]) AS period_start
-              FROM taxi_trips WHERE pickup_datetime IS NOT NULL)
-        GROUP BY ALL"""
-    assert_same(intake.approx_distinct_trips_and_cabs(spark, odd_dir), run_sql(exact, odd_dir))
+    exact = expected("exact_distinct_trips_and_cabs", odd_dir)
+    assert_same(intake.approx_distinct_trips_and_cabs(spark, odd_dir), exact)
 
 
 def test_many_distinct_values_are_close_and_unmoved_by_repeats(many_trips):

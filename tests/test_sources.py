@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -77,6 +78,15 @@ def test_a_version_is_never_overwritten(spark, output):
     assert folders.read_text(spark, f"{output}/note") == "first é"
 
 
+def test_a_staged_block_removes_its_own_table_and_no_other(frame):
+    lasting = folders.stage(frame(("a", 1, 1)))
+    with folders.staged(lasting) as passing:
+        files = [Path(urlparse(name).path) for name in passing.inputFiles()]
+        assert files and _rows(passing) == [("a", 1, 1)]
+    assert not any(map(Path.exists, files))
+    assert _rows(lasting) == [("a", 1, 1)]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder_and_its_database(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
