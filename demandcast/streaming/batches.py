@@ -30,6 +30,13 @@ def for_each_batch(
     )
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running stream has processed everything that was delivered before this call."""
+    # The first wait can be ended by a trigger that looked for input just before the delivery.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait for several streams to end. The first failure stops the others and is raised."""
     running = list(queries)

@@ -18,6 +18,7 @@ from demandcast.plans.feeds import TripFeed
 from demandcast.sources.inputs import FEED_LINES, ISSUED_FORECASTS, TEST_ROWS, TRAIN_ROWS, TRIPS, Input
 from demandcast.sources.table import Table
 from demandcast.streaming import forecasts, trips
+from demandcast.streaming.batches import catch_up
 from tests.compare import assert_same, expected
 from tests.made_up import odd_tables
 
@@ -133,9 +134,9 @@ def test_live_scoring_switches_to_each_new_model_without_stopping(spark, feed, o
     try:
         for part in range(PARTS):
             labelled += [feed.deliver(TRAIN_ROWS, part)] if part else []
-            training.processAllAvailable()
+            catch_up(training)
             arrived = spark.read.parquet(feed.deliver(TEST_ROWS, part))
-            scoring.processAllAvailable()
+            catch_up(scoring)
             scores = Table(spark, output, forecasts.LIVE_SCORES).read().where(f"model_version = {part + 1}")
             assert_same(scores.drop("model_version"), fit_linear(spark.read.parquet(*labelled)).score_table(arrived))
     finally:
