@@ -23,7 +23,7 @@ from demandcast.sources.inputs import COEFFICIENTS_TYPE
 # Seven daily lags and seven weekdays can't be told apart on less than about three weeks of history.
 LEAST_DATES = 21
 
-_LEAST_ROWS_PER_TASK = 10_000
+_LEAST_ROWS_PER_TASK = 2_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
 

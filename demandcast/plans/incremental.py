@@ -78,13 +78,11 @@ class StoredSeries:
 
     def add(self, trips: DataFrame, batch: Batch) -> None:
         """Count a batch of trips in, unless that was done before."""
-        if self.counts.version().has_taken(batch):
-            return
-        with staged(day_counts(trips, by=self.by)) as days:
-            # Listing a series again is harmless, so it comes before the write that marks the batch as taken.
-            self._list_series(days)
-            notes = {"calendar": self.calendar().union(Calendar.observed(days)).to_json()}
-            self.counts.merge(days, lambda stored, new: add_day_counts(stored.unionByName(new), self.by), batch, notes)
+        if not self.counts.version().has_taken(batch):
+            with staged(day_counts(trips, by=self.by)) as days:
+                calendar = self.calendar().union(Calendar.observed(days))
+                self.counts.merge(days, self._added_up, batch, notes={"calendar": calendar.to_json()})
+        self._list_series()
 
     def calendar(self, version: int | None = None) -> Calendar:
         """The calendar now, or at an earlier version of the counts."""
@@ -94,12 +92,16 @@ class StoredSeries:
         """The series of all trips added so far."""
         return HourlySeries(self.counts, self.calendar(), self.by, keys=self.keys.read())
 
-    def _list_series(self, days: DataFrame) -> None:
-        keys = days.select(*self.by).distinct()
-        if not self.keys.exists():
-            self.keys.append(keys)
-        elif not (new := keys.subtract(self.keys.read())).isEmpty():
-            self.keys.append(new)
+    def _added_up(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        return add_day_counts(stored.unionByName(new), self.by)
+
+    def _list_series(self) -> None:
+        """Bring the list of series up to the stored counts, from wherever an earlier run left it."""
+        newest, reached = self.counts.version(), self.keys.version().notes.get("counts", 0)
+        if reached < newest.number:
+            found = self.counts.read_difference(newest, self.counts.version(reached)).select(*self.by)
+            listed = found.union(self.keys.read()) if reached else found
+            self.keys.replace(listed.distinct(), notes={"counts": newest.number})
 
 
 def dates_to_rebuild(old: Calendar, new: Calendar, recounted: Iterable[date], settings: FeatureSettings) -> set[date]:
@@ -161,9 +163,9 @@ def refresh_training_table(
         recounted = map(date.fromisoformat, stored.counts.partitions_changed_since(built["counts"]))
         rebuilt = dates_to_rebuild(stored.calendar(built["counts"]), series.calendar, recounted, settings)
         rows = training_rows(series.on(rebuilt), settings)
-        if current["keys"] != built["keys"] and (others := set(series.calendar.dates) - rebuilt):
+        others = set(series.calendar.dates) - rebuilt
+        if others and not (newcomers := series.keys.subtract(stored.keys.read(as_of=built["keys"]))).isEmpty():
             # A new series needs rows on all other dates too. They are added to those dates without rewriting them.
-            newcomers = stored.keys.read_difference(stored.keys.version(), stored.keys.version(built["keys"]))
             empty = replace(series, counts=stored.counts.read(partitions=()), keys=newcomers)
             rows = rows.unionByName(training_rows(empty.on(others), settings))
         table.replace(rows, partitions=rebuilt, notes=current)

@@ -32,8 +32,8 @@ def is_single_process(spark: SparkSession) -> bool:
 
 
 def partitions_for(spark: SparkSession, rows: int, least: int, most: int) -> int:
-    """A partition count that uses every core while each gets ``least`` rows, and gives none over ``most``."""
-    return max(1, min(rows // least, spark.sparkContext.defaultParallelism), math.ceil(rows / most))
+    """Two or more partitions: one per core while each gets ``least`` rows, and none with over ``most``."""
+    return max(2, min(rows // least, spark.sparkContext.defaultParallelism), math.ceil(rows / most))
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:

@@ -88,9 +88,9 @@ class Table:
             return Version()
         return Version(**json.loads(folders.read_text(self.spark, self._version_path(number))))
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The current rows. Naming partitions leaves the files of all others unopened."""
-        version = self.version()
+    def read(self, partitions: Iterable | None = None, as_of: int | None = None) -> DataFrame:
+        """The rows now, or as of an earlier version. Naming partitions leaves the files of all others unopened."""
+        version = self.version(as_of)
         return self._read(version, version.paths(partitions))
 
     def read_difference(self, version: Version, without: Version) -> DataFrame:

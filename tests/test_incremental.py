@@ -111,10 +111,11 @@ def test_refreshes_equal_a_rebuild_whatever_arrives(spark, tmp_path, output, sto
         seen.append(trips)
         wanted = expected("zone_training_table", write_folder(tmp_path / "all", {TRIPS.name: pa.concat_tables(seen)}))
         if name == "a new zone":
-            for step in ("day_counts", REFRESHED):
+            abandoned = trips_at({datetime(2013, 3, 27, 9): 1}, zone=66)
+            for step, rows in (("day_counts", abandoned), ("series_keys", trips), (REFRESHED, trips)):
                 stop_before(step)
                 with pytest.raises(InterruptedError):
-                    refresh_training_table(spark, to_spark(spark, trips), output, name)
+                    refresh_training_table(spark, to_spark(spark, rows), output, name)
         changes = refresh_training_table(spark, to_spark(spark, trips), output, name)
         assert_same(table.read(), wanted)
         after = {(row["zone_id"], row["pickup_datetime"]): row for row in wanted.to_pylist()}
