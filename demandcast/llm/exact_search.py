@@ -40,8 +40,8 @@ def top_k(
     vectors, queries = tiles.usable_vectors(vectors), tiles.one_per_id(tiles.usable_vectors(queries))
     whole = all(isinstance(rows.schema["embedding"].dataType.elementType, IntegralType) for rows in (vectors, queries))
     pages = tiles.write_pages(vectors, partial(approximate, bits=bits))
-    search = partial(_search_tile, k=k)
-    return tiles.best_matches(tiles.write_pages(queries), pages, search, k, "long" if whole else "double", stripe_values)
+    search, score_type = partial(_search_tile, k=k), "long" if whole else "double"
+    return tiles.best_matches(tiles.write_pages(queries), pages, search, k, score_type, stripe_values)
 
 
 def approximate(vectors: np.ndarray, bits: int) -> Page:

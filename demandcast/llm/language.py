@@ -1,7 +1,7 @@
 """Language identification by rank-order profiles (Cavnar and Trenkle, 1994).
 
-A profile lists the most frequent n-grams of one to three characters, taken from lower-cased runs of letters with a space
-on either side. A document belongs to the language whose profile has the document's n-grams least out of place.
+A profile lists the most frequent n-grams of one to three characters, taken from lower-cased runs of letters with a
+space on either side. A document belongs to the language whose profile has the document's n-grams least out of place.
 """
 
 from __future__ import annotations

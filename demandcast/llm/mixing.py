@@ -1,8 +1,8 @@
 """Interleaving sources to target weights by proportionate-fair scheduling (Baruah, Cohen, Plaxton and Varvel, 1996).
 
 Each source's documents are put in seeded random order and cut into blocks. Block j (from 0) of a source of weight w is
-released at slot floor(j / w) and is due before slot ceil((j + 1) / w). Filling each slot with the released block that is
-due first meets every deadline, so after any number of slots each source is less than one block from its share.
+released at slot floor(j / w) and is due before slot ceil((j + 1) / w). Filling each slot with the released block that
+is due first meets every deadline, so after any number of slots each source is less than one block from its share.
 
 With weights in whole parts of a period, the order repeats every period. Only one period is worked out, and every block
 finds its slot by a join with it.

@@ -1,8 +1,8 @@
 """Nearest neighbours by inner product, as a block matrix join on 8-bit codes.
 
 A product of two blocks of codes estimates all their scores. The lengths of the quantisation errors bound how far each
-estimate can be off, so only the pairs that could still be among a query's best are recomputed from the original vectors.
-Each query keeps those in a heap. Since the bounds are strict, no true neighbour is missed.
+estimate can be off, so only the pairs that could still be among a query's best are recomputed from the original
+vectors. Each query keeps those in a heap. Since the bounds are strict, no true neighbour is missed.
 """
 
 from __future__ import annotations

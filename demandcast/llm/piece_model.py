@@ -33,7 +33,8 @@ class PieceModel:
     def load(cls, path: str) -> PieceModel:
         """Read a local model file, and refuse one whose settings would give other ids than those computed here."""
         fields = list(_fields(Path(path).read_bytes()))
-        trainer, normalizer = (dict(_fields(dict(fields).get(part, b""))) for part in (_MODEL_TRAINER, _MODEL_NORMALIZER))
+        trainer = dict(_fields(dict(fields).get(_MODEL_TRAINER, b"")))
+        normalizer = dict(_fields(dict(fields).get(_MODEL_NORMALIZER, b"")))
         pieces = [dict(_fields(value)) for number, value in fields if number == _MODEL_PIECES]
         kinds = tuple(piece.get(_PIECE_KIND, NORMAL) for piece in pieces)
         needs = {

@@ -3,7 +3,8 @@
 Encoding never runs the merge loop on a text. Two facts about merge-type vocabularies replace it: the encoding of a text
 without its last token is the encoding of that prefix, and a token sequence is an encoding exactly if each adjacent pair
 encodes to itself. So every prefix has one last token: among the pieces that an Aho-Corasick automaton finds ending
-there, the one that is compatible with the last token of the prefix before it. Reading that table backwards gives the ids.
+there, the one that is compatible with the last token of the prefix before it. Reading that table backwards gives the
+ids.
 """
 
 from __future__ import annotations

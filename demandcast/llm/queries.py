@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.llm import exact_search, language, mixing, neighbours, pieces, sharding
+from demandcast.llm import exact_search, language, mixing, neighbours, pieces, quality, sharding, suffix_tree, toxicity
+from demandcast.llm.near_duplicates import Similarity, find_near_duplicates
 from demandcast.llm.piece_model import PieceModel
 from demandcast.llm.vector_tiles import usable_vectors
 from demandcast.sources import folders
@@ -35,10 +36,15 @@ def is_held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(1)
 
 
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of the documents labelled as good."""
+    return read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text encoded to pieces and decoded again, as its number of ids and a digest of either form."""
-    model = standard_piece_model()
-    decoded = pieces.decode(pieces.encode(read_table(spark, data_dir, "documents"), model).select("doc_id", "ids"), model)
+    documents, model = read_table(spark, data_dir, "documents"), standard_piece_model()
+    decoded = pieces.decode(pieces.encode(documents, model).select("doc_id", "ids"), model)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -71,7 +77,8 @@ def integer_top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents in random order to 24 shards of equal row counts, and list what each slot holds."""
-    written = sharding.write_shards(read_table(spark, data_dir, "documents"), folders.new_folder(spark, "shards"), SHARDS)
+    documents = read_table(spark, data_dir, "documents")
+    written = sharding.write_shards(documents, folders.new_folder(spark, "shards"), SHARDS)
     return written.select(
         "doc_id",
         sharding.record_size(F.col("text")).alias("size"),
@@ -83,6 +90,11 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of those labelled as good, and whether it is within its limits."""
+    return quality.rate_quality(read_table(spark, data_dir, "documents"), trusted_ids(spark, data_dir)).drop("key")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in a mix that weighs each source by the square root of its size."""
     return mixing.schedule_sources(read_table(spark, data_dir, "documents").select("doc_id", "source"))
@@ -96,6 +108,26 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", is_held_out(3).alias("held_out"), "lang_pred", "score")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a classifier that learns from two thirds of the labels."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~is_held_out(3)))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return model.score(documents).select("doc_id", is_held_out(3).alias("held_out"), "score", predicted)
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a suffix tree that learns from four fifths of them."""
+    documents = read_table(spark, data_dir, "documents")
+    scores = suffix_tree.fit_suffix_tree(documents.where(~is_held_out(5))).score(documents)
+    return scores.select("doc_id", is_held_out(5).alias("held_out"), *scores.drop("doc_id").columns)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component, where links are a similarity of at least 0.85 between five-word shingles."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(threshold=0.85))
+
+
 NEAREST_EMBEDDINGS_SQL = """
 WITH usable AS (
     SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings

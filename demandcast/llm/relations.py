@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from demandcast.sources.folders import stage
+from demandcast.sources.folders import stage, staged
 
 # A table of a few numbers per row is broadcast up to this many rows, and joined by a shuffle beyond.
 MOST_BROADCAST_ROWS = 1_000_000
@@ -17,6 +18,28 @@ MOST_BROADCAST_ROWS = 1_000_000
 # The rows of an id that repeats more often than this are told apart before they are scattered.
 MOST_ROWS_PER_DRAW = 64
 
+# Writes a table to the shared folder and reads it back.
+Write = Callable[[DataFrame], DataFrame]
+
+
+@contextmanager
+def scratch_tables() -> Iterator[Write]:
+    """A way to write intermediate tables to the shared folder, all of which are removed when the block ends."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(staged(rows))
+
+
+def document_key() -> Column:
+    """A hash that stands for a row's id and text, so that results about texts can travel without them."""
+    return F.xxhash64("doc_id", "text").alias("key")
+
+
+def join_by_key(documents: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
+    """Join each document, as a struct ``record``, with a narrow table on its ``doc_id`` and ``key``."""
+    records = documents.select(F.struct("*").alias("record"), document_key().alias("own_key"))
+    same = (F.col("own_key") == F.col("key")) & F.col("record.doc_id").eqNullSafe(F.col("doc_id"))
+    return records.join(broadcast_if_small(keyed), same, how).drop("own_key")
+
 
 def broadcast_if_small(numbers: DataFrame) -> DataFrame:
     """Count a table of a few fixed-width columns, and mark it for broadcast if it is small enough."""
@@ -33,7 +56,6 @@ def collect_at_most(rows: DataFrame, most: int, what: str) -> pa.Table:
 
 def sample_by_id(rows: DataFrame, most: int, seed: int) -> DataFrame:
     """The ``most`` rows with the lowest seeded hash of ``doc_id``, as a written table. Ids must be distinct."""
-    rows = stage(rows)
     draw = F.xxhash64("doc_id", F.lit(seed))
     generous_share = (2 * most + 100) / max(rows.count(), 1)
     return stage(rows.where(draw / 2.0**64 + 0.5 <= generous_share).orderBy(draw, "doc_id").limit(most))
@@ -56,6 +78,13 @@ def with_draws(documents: DataFrame, seed: int) -> DataFrame:
     return records.join(crowded, "draw", "anti").unionByName(stage(numbered))
 
 
+def total_counts(
+    rows: DataFrame, tally: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+) -> DataFrame:
+    """Each ``key`` with its ``count``, added up from the partial counts that ``tally`` makes of each task's rows."""
+    return rows.mapInArrow(tally, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+
+
 def valid_text() -> Column:
     """The ``text`` column with null as empty, and with U+FFFD in place of bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
@@ -71,12 +100,12 @@ def with_computed(
     struct = StructType.fromDDL(schema)
     names = struct.names
 
-    def as_structs(arrays):
+    def as_structs(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for columns in compute(arrays):
             yield pa.StructArray.from_arrays(list(columns), names)
 
     # Marked so that the optimizer doesn't run the function again for each field or filter that reads its result.
-    function = F.arrow_udf(as_structs, struct, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    function = F.arrow_udf(as_structs, struct).asNondeterministic()
     both = rows.select(F.struct("*").alias("record"), function(source).alias("computed"))
     others = [F.col("record")[name].alias(name) for name in rows.columns if name.lower() not in names]
     return both.select(*others, "computed.*")

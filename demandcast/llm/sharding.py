@@ -63,7 +63,7 @@ def shuffle_into_shards(
 def write_shards(
     documents: DataFrame, path: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
-    """Write :func:`shuffle_into_shards` to a new folder, each file in slot order under ``shard=N``, and read it back."""
+    """Write :func:`shuffle_into_shards` to a new folder, in slot order under ``shard=N``, and read it back."""
     shuffled = shuffle_into_shards(documents, shards, seed, bucket_bytes)
     shuffled.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard", compression="zstd")
     return documents.sparkSession.read.schema(shuffled.schema).parquet(path)

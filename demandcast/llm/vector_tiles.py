@@ -1,8 +1,8 @@
 """Meeting a set of query vectors with all rows, in tiles of bounded size.
 
 Vectors are packed into pages where they are read, and the pages are written to the shared folder. Pages are dealt into
-stripes without regard to their content, so copies of one vector or id spread like any other rows. A task gets one stripe
-of queries and one of candidates, and returns no more than each query's best rows.
+stripes without regard to their content, so copies of one vector or id spread like any other rows. A task gets one
+stripe of queries and one of candidates, and returns no more than each query's best rows.
 """
 
 from __future__ import annotations

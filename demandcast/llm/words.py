@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,6 +53,12 @@ class Words:
         within = np.minimum(index, self.lengths - 1) if index >= 0 else np.maximum(self.lengths + index, 0)
         return self.data[self.starts + within]
 
+    def framed(self, symbols: np.ndarray, before: Sequence[int], after: Sequence[int]) -> np.ndarray:
+        """A symbol for each word, with some fixed symbols before and after every text."""
+        offsets = offsets_of(self.counts)
+        places = np.column_stack([*[offsets[:-1]] * len(before), *[offsets[1:]] * len(after)])
+        return np.insert(symbols, places.ravel(), np.tile([*before, *after], len(self.counts)))
+
     def _octets(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         overlapping = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         return overlapping[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
