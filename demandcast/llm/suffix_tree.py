@@ -172,7 +172,7 @@ def fit_suffix_tree(
     word_counts = stage(total_counts(texts, lambda batches: tallies(_keyed(part)[1] for part in text_slices(batches))))
     words, distinct_words = word_counts.select(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     n_texts = texts.count()
-    tokens = words + n_texts
+    tokens, distinct_tokens = words + n_texts, distinct_words + (n_texts > 0)
 
     is_common, least_own = F.col("count") >= broadcast_share * tokens, max(2, OWN_SYMBOL_SHARE * tokens)
     common = word_counts.where(is_common).toArrow().sort_by([("count", "descending"), ("key", "ascending")])
@@ -190,7 +190,7 @@ def fit_suffix_tree(
     with scratch_tables() as write:
         levels = _grow(write(_spell(texts, alphabet)), symbol_counts, settings, write)
     tree = SuffixTree(symbol_counts + PSEUDO_COUNT * symbol_words, levels)
-    return SuffixTreeModel(tree, alphabet, word_counts.where(~is_common), n_texts, tokens, distinct_words + (n_texts > 0))
+    return SuffixTreeModel(tree, alphabet, word_counts.where(~is_common), n_texts, tokens, distinct_tokens)
 
 
 def _keyed(batch: pa.RecordBatch) -> tuple[Words, np.ndarray]:
