@@ -96,8 +96,10 @@ def whole_parts(weights: Sequence[float]) -> list[int]:
     total = sum(weights)
     if not total:
         return [0] * len(weights)
-    denominators = (Fraction(weight / total).limit_denominator(RESOLUTION).denominator for weight in weights)
-    period = min(math.lcm(*set(denominators)), RESOLUTION)
+    shares = {weight / total: Fraction(weight / total).limit_denominator(RESOLUTION) for weight in weights}
+    period = RESOLUTION
+    if all(math.isclose(share, fraction, rel_tol=1e-12) for share, fraction in shares.items()):
+        period = min(period, math.lcm(*(fraction.denominator for fraction in shares.values())))
     return [max(1, round(period * weight / total)) if weight else 0 for weight in weights]
 
 
