@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.arrays import binary_array, list_array, offsets_of, packed_bytes, slices, text_slices
+from demandcast.llm.arrays import binary_array, list_array, offsets_of, owners_of, packed_bytes, slices, text_slices
 from demandcast.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 from demandcast.llm.relations import valid_text, with_computed
 
@@ -177,14 +177,14 @@ class _Decoder:
 
         fragments = self.is_fragment[ids]
         if fragments.any():
-            characters = _join_fragments(np.flatnonzero(fragments), surfaces.filter(fragments).to_pylist())
+            runs = (np.cumsum(~fragments) + owners_of(lengths))[fragments]
+            characters = _join_fragments(runs.tolist(), surfaces.filter(fragments).to_pylist())
             surfaces = pc.replace_with_mask(surfaces, fragments, pa.array(characters, pa.binary()))
         return pc.binary_join(list_array(surfaces, lengths), b"").cast(pa.string())
 
 
-def _join_fragments(places: np.ndarray, fragments: list[bytes]) -> Iterator[bytes]:
-    """For each run of adjacent non-ASCII bytes, its valid UTF-8 in place of the first and nothing for the others."""
-    runs = (places - np.arange(len(places))).tolist()
+def _join_fragments(runs: list[int], fragments: list[bytes]) -> Iterator[bytes]:
+    """For each run of non-ASCII bytes in a text, its valid UTF-8 in place of the first and nothing for the others."""
     for _, run in groupby(zip(runs, fragments), key=lambda entry: entry[0]):
         data = b"".join(fragment for _, fragment in run)
         yield data.decode(errors="surrogateescape").translate(_BROKEN_BYTES).encode()
