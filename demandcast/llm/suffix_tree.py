@@ -143,8 +143,8 @@ class SuffixTreeModel:
             .agg(F.count("*").alias("n_found"), F.sum(F.log10(1 + F.col("count") / PSEUDO_COUNT)).alias("gain"))
         )
         n_tokens = F.col("words") + 1
-        log_counts = F.col("log_counts") + F.col("gain") + math.log10(texts + PSEUDO_COUNT)
-        log_total = math.log10(self.tokens + PSEUDO_COUNT * (self.distinct_tokens + 1))
+        log_counts = F.col("log_counts") + F.col("gain") + math.log10(1 + texts / PSEUDO_COUNT)
+        log_total = math.log10(self.tokens / PSEUDO_COUNT + self.distinct_tokens + 1)
         return (
             partial.join(found, "row", "left")
             .fillna(0, ["n_found", "gain"])
@@ -265,19 +265,21 @@ def _with_divergence(counts: DataFrame, shorter: DataFrame, length: int, smoothi
 
 
 def _score_without_rare_counts(batch: pa.RecordBatch, tree: SuffixTree, alphabet: Alphabet) -> pa.RecordBatch:
-    """Each text's sums over smoothed word counts and over probabilities per count, as if no rare word had been seen."""
+    """Each text's summed logs of its words' smoothed counts, and of its symbols' probabilities per count.
+
+    Counts are in units of the pseudo-count, so a rare word adds nothing until the join finds it.
+    """
     words, keys = _keyed(batch)
     ranks, owners = alphabet.words.get_indexer(keys), owners_of(words.counts)
     symbols, is_rare = alphabet.symbols(words, keys, ranks), ranks < 0
-    counts = np.full(len(keys), PSEUDO_COUNT)
-    counts[~is_rare] += alphabet.counts[ranks[~is_rare]]
-    rates = tree.probabilities(symbols)[symbols != START] / tree.masses[symbols[symbols != START]]
+    counts = 1 + alphabet.counts[ranks[~is_rare]] / PSEUDO_COUNT
+    rates = tree.probabilities(symbols)[symbols != START] * PSEUDO_COUNT / tree.masses[symbols[symbols != START]]
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
             "words": words.counts,
             "rare": list_array(keys[is_rare], np.bincount(owners[is_rare], minlength=len(batch))),
-            "log_counts": np.bincount(owners, np.log10(counts), len(batch)).astype(np.float64),
+            "log_counts": np.bincount(owners[~is_rare], np.log10(counts), len(batch)).astype(np.float64),
             "log_rates": np.bincount(owners_of(words.counts + 1), np.log10(rates)),
         }
     )
