@@ -5,7 +5,8 @@ targets, so a plain fit learns that naming a group is toxic. Here every identity
 for each of its peers, and the squared change of the logit is added to the loss, which leaves the weight on the abuse
 itself.
 
-Weights are never negative, so padding abuse with harmless text doesn't hide it.
+A text is as toxic as its worst passage, and weights are never negative. So harmless padding doesn't hide abuse, and
+neither do faint signs add up over a long text.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.arrays import distinct, list_array, offsets_of, owners_of, text_slices
+from demandcast.llm.arrays import distinct, list_array, offsets_of, owners_of, places_within, text_slices
 from demandcast.llm.identity_terms import IDENTITY_GROUPS
 from demandcast.llm.relations import sample_by_id, scratch_tables, valid_text, with_computed
 from demandcast.llm.words import ALPHANUMERIC, Words
@@ -31,8 +32,11 @@ THRESHOLD = 0.7
 # A longer word also counts under its first so many bytes.
 STEM_BYTES = (5, 7)
 
-# A term is a candidate if chance would link it this strongly to the label once in a hundred times (G-test).
-LEAST_EVIDENCE = 6.63
+# A passage starts after every so many words, and is twice as long.
+PASSAGE_STEP = 200
+
+# A term is a candidate if chance would link it this strongly to the label once in a thousand times (G-test).
+LEAST_EVIDENCE = 10.83
 
 _MOST_SWEEPS = 200
 _CONVERGED = 1e-3
@@ -62,22 +66,22 @@ class Terms:
     hashes: pd.Index
     identities: int
 
-    def occurrences(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The text and hash of every word and stem, known or not. Identity terms have no stems."""
-        words = _split(texts)
-        owners, hashes = owners_of(words.counts), words.hashes().view(np.int64)
+    def occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The word and the hash of every word and stem, known or not. Identity terms have no stems."""
+        hashes = words.hashes().view(np.int64)
         ordinary = self.hashes[: self.identities].get_indexer(hashes) < 0
-        parts = [(owners, hashes)]
+        parts = [(np.arange(len(hashes)), hashes)]
         for length in STEM_BYTES:
-            longer = ordinary & (words.lengths > length)
-            parts.append((owners[longer], ~words.hashes(length).view(np.int64)[longer]))
+            longer = np.flatnonzero(ordinary & (words.lengths > length))
+            parts.append((longer, ~words.hashes(length).view(np.int64)[longer]))
         return tuple(np.concatenate(column) for column in zip(*parts))
 
-    def counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, the term and the count of each known term in each text, in order of texts."""
-        owners, hashes = self.occurrences(texts)
+    def counts(self, words: Words, *spans: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The span, the term and the count of each known term in each span. An array of ``spans`` has one per word."""
+        places, hashes = self.occurrences(words)
         terms = self.hashes.get_indexer(hashes)
-        cells, counts = np.unique((owners << 32 | terms)[terms >= 0], return_counts=True)
+        places, terms = places[terms >= 0], terms[terms >= 0]
+        cells, counts = np.unique([span[places] << 32 | terms for span in spans], return_counts=True)
         return cells >> 32, cells & 0xFFFFFFFF, counts
 
 
@@ -97,10 +101,7 @@ class ToxicityModel:
         """
 
         def compute(arrays: Iterator[pa.Array]) -> Iterator[list[np.ndarray]]:
-            for texts in text_slices(arrays):
-                owners, terms, counts = self.terms.counts(texts)
-                evidence = np.bincount(owners, self.weights[terms] * _damped(counts), len(texts))
-                yield [_logistic(self.intercept + evidence)]
+            return ([_logistic(self._logits(_split(texts)))] for texts in text_slices(arrays))
 
         return with_computed(documents, valid_text(), "score double", compute)
 
@@ -109,6 +110,13 @@ class ToxicityModel:
         scored = self.score(documents.select("text", F.struct("*").alias("document")))
         return scored.where(F.col("score") < threshold).select("document.*")
 
+    def _logits(self, words: Words) -> np.ndarray:
+        bounds = offsets_of(words.counts // PASSAGE_STEP + 2)
+        earlier = bounds[:-1].repeat(words.counts) + places_within(words.counts) // PASSAGE_STEP
+        passages, terms, counts = self.terms.counts(words, earlier, earlier + 1)
+        evidence = np.bincount(passages, self.weights[terms] * _damped(counts), bounds[-1])
+        return self.intercept + np.maximum.reduceat(evidence, bounds[:-1])
+
 
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
@@ -178,9 +186,10 @@ def _candidate_terms(examples: DataFrame, identities: Terms, most: int) -> np.nd
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 4 << 20):
-            owners, hashes = identities.occurrences(batch["text"])
+            words = _split(batch["text"])
+            places, hashes = identities.occurrences(words)
             terms, hashes = pd.factorize(hashes)
-            cells = distinct(owners << 32 | terms)
+            cells = distinct(owners_of(words.counts)[places] << 32 | terms)
             terms, is_toxic = cells & 0xFFFFFFFF, batch["toxic"].to_numpy()[cells >> 32] == 1
             toxic, clean = (np.bincount(terms[side], minlength=len(hashes)) for side in (is_toxic, ~is_toxic))
             yield pa.record_batch({"term": hashes, "toxic": toxic, "clean": clean})
@@ -207,7 +216,8 @@ def _collect_counts(examples: DataFrame, terms: Terms) -> tuple[np.ndarray, list
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            owners, *cells = terms.counts(batch["text"])
+            words = _split(batch["text"])
+            owners, *cells = terms.counts(words, owners_of(words.counts))
             lengths = np.bincount(owners, minlength=len(batch))
             found, counts = (list_array(part.astype(np.int32), lengths) for part in cells)
             yield batch.select(["doc_id", "toxic"]).append_column("terms", found).append_column("counts", counts)
