@@ -4,15 +4,19 @@ MLlib takes hundreds of Spark jobs per model, which rules it out for thousands o
 Trees are complete and stored level by level, so node ``i`` has the children ``2i + 1`` and ``2i + 2``. A row goes right
 if its value exceeds the node's threshold, or if its level is in the node's bit mask. A node that doesn't split has
 neither, and sends everything left.
+
+The fit is least-squares boosting (Friedman, 2001). It sees rows only through sums that are exact in any order: first a
+profile, then a histogram for each level of each tree. So rows give the same trees whether one task holds them or many.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import math
+from collections.abc import Mapping, Sequence
+from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Row
 
 from demandcast.models.trees import BINS, Boosting
 
@@ -23,6 +27,9 @@ FLAT_TREES_TYPE = (
 # Multiplying by this gives running sums over the bins, faster than ``cumsum`` does on such short rows.
 _UP_TO_BIN = np.triu(np.ones((BINS, BINS)))
 
+# A profile tells values apart by so many leading bits, which bounds its size and keeps counts below 4,096 exact.
+_PROFILE_BITS = 12
+
 
 class FlatTrees(NamedTuple):
     """Arrays with a row per tree. The forecast is the sum of the leaves that a row reaches."""
@@ -32,13 +39,6 @@ class FlatTrees(NamedTuple):
     right_levels: np.ndarray
     leaf: np.ndarray
 
-    @classmethod
-    def blank(cls, n_trees: int, depth: int) -> FlatTrees:
-        """Trees without splits that forecast 0."""
-        inner = (n_trees, 2**depth - 1)
-        zeros = np.zeros(inner, np.int64)
-        return cls(zeros, np.full(inner, np.inf), zeros.copy(), np.zeros((n_trees, 2**depth)))
-
     @classmethod
     def from_record(cls, record: Mapping[str, np.ndarray]) -> FlatTrees:
         """The inverse of :meth:`to_record`. Each tree has one leaf more than it has splits."""
@@ -60,11 +60,125 @@ class FlatTrees(NamedTuple):
         return self.leaf[trees, node - self.predictor.shape[1]].sum(axis=1)
 
 
-def _cut_points(values: np.ndarray) -> np.ndarray:
+def profile(rows: np.ndarray) -> tuple:
+    """For a matrix whose last column is the label: its exact sum, and each column's values with their counts."""
+    fractions, exponents = np.frexp(rows)
+    coarse = np.ldexp(np.trunc(np.ldexp(fractions, _PROFILE_BITS)), exponents - _PROFILE_BITS)
+    labels, counts = np.unique(rows[:, -1], return_counts=True)
+    total = sum(Fraction(label) * count for label, count in zip(labels.tolist(), counts.tolist()))
+    return total, [np.unique(column, return_counts=True) for column in coarse.T]
+
+
+def merge_profiles(left: tuple, right: tuple) -> tuple:
+    """The profile of two sets of rows together."""
+
+    def merged(*columns: tuple) -> tuple:
+        values, counts = map(np.concatenate, zip(*columns))
+        distinct, places = np.unique(values, return_inverse=True)
+        return distinct, np.bincount(places, counts).astype(np.int64)
+
+    return left[0] + right[0], list(map(merged, left[1], right[1]))
+
+
+class Grid(NamedTuple):
+    """Where numeric predictors are cut into bins, the first forecast, and the unit of all residuals.
+
+    The unit is the power of two at which a sum over all rows still fits in the digits of a double.
+    """
+
+    n_rows: int
+    n_factors: int
+    cuts: np.ndarray
+    start: float
+    unit: float
+
+    @classmethod
+    def of(cls, whole_profile: tuple, n_factors: int) -> Grid:
+        """The grid for all rows of a fit, whose first ``n_factors`` predictors are unordered."""
+        total, (*predictors, (labels, counts)) = whole_profile
+        n_rows = int(counts.sum())
+        unit = math.ulp(8 * n_rows * max(np.abs(labels).max(), 1))
+        cuts = [np.full(BINS, np.inf)] * n_factors + [_cut_points(*column) for column in predictors[n_factors:]]
+        return cls(n_rows, n_factors, np.array(cuts), round(total / n_rows / unit) * unit, unit)
+
+
+class Split(NamedTuple):
+    """One level of one tree: each node's predictor and the bins that go right, and on the last level the leaves."""
+
+    predictor: np.ndarray
+    goes_right: np.ndarray
+    leaves: np.ndarray | None
+
+
+class Rows(NamedTuple):
+    """Some rows during a fit: their bins by predictor, their residuals, and their nodes on the current level."""
+
+    bins: np.ndarray
+    residual: np.ndarray
+    node: np.ndarray
+
+    @classmethod
+    def on(cls, grid: Grid, rows: np.ndarray) -> Rows:
+        """A matrix of predictors and labels, before the first tree."""
+        numeric = map(np.searchsorted, grid.cuts[grid.n_factors :], rows.T[grid.n_factors :])
+        bins = np.array([*rows.T[: grid.n_factors], *numeric]).astype(np.uint8)
+        return cls(bins, np.rint(rows[:, -1] / grid.unit) * grid.unit - grid.start, np.zeros(len(rows), np.int64))
+
+    def histogram(self, depth: int) -> np.ndarray:
+        """The row counts and the residual sums, by node of that depth, predictor and bin."""
+        shape = (2**depth, len(self.bins), BINS)
+        slots = (self.node * (len(self.bins) * BINS) + BINS * np.arange(len(self.bins))[:, None] + self.bins).ravel()
+        sums = [np.bincount(slots, weights, math.prod(shape)) for weights in (None, np.tile(self.residual, shape[1]))]
+        return np.array(sums).reshape(2, *shape)
+
+    def after(self, split: Split) -> Rows:
+        """The rows one level down, or back at the root with new residuals if the tree is complete."""
+        own_bins = self.bins[split.predictor[self.node], np.arange(len(self.node))]
+        node = 2 * self.node + split.goes_right[self.node, own_bins]
+        if split.leaves is None:
+            return Rows(self.bins, self.residual, node)
+        return Rows(self.bins, self.residual - split.leaves[node], np.zeros_like(node))
+
+
+def choose_split(histogram: np.ndarray, grid: Grid, settings: Boosting) -> Split:
+    """The next level of a tree, from the histogram of all rows."""
+    predictor, goes_right = _best_splits(histogram[0].copy(), histogram[1], grid.n_factors)
+    if 2 * len(predictor) < 2**settings.max_depth:
+        return Split(predictor, goes_right, None)
+    chosen = histogram[:, np.arange(len(predictor)), predictor, None]
+    sizes, totals = (chosen * np.stack([~goes_right, goes_right], axis=1)).sum(axis=3).reshape(2, -1)
+    leaves = settings.learning_rate * totals / np.maximum(sizes, 1)
+    return Split(predictor, goes_right, np.rint(leaves / grid.unit) * grid.unit)
+
+
+def assemble(grid: Grid, splits: Sequence[Split]) -> FlatTrees:
+    """The trees that all their levels make up."""
+    leaves = np.array([split.leaves for split in splits if split.leaves is not None])
+    leaves[0] += grid.start
+    predictors = np.concatenate([split.predictor for split in splits]).reshape(len(leaves), -1)
+    right_bins = np.concatenate([split.goes_right for split in splits]).reshape(len(leaves), -1, BINS)
+    thresholds = grid.cuts[predictors, BINS - 1 - right_bins.sum(axis=2)]
+    right_levels = (right_bins @ (1 << np.arange(BINS))) * (predictors < grid.n_factors)
+    return FlatTrees(predictors, thresholds, right_levels, leaves)
+
+
+def grow(indexed: np.ndarray, label: np.ndarray, n_factors: int, settings: Boosting) -> FlatTrees:
+    """Fit rows that are all at hand. The first ``n_factors`` predictors are unordered."""
+    matrix, splits = np.column_stack([indexed, label]), []
+    grid = Grid.of(profile(matrix), n_factors)
+    rows = Rows.on(grid, matrix)
+    for depth in [*range(settings.max_depth)] * settings.n_trees:
+        splits.append(choose_split(rows.histogram(depth), grid, settings))
+        rows = rows.after(splits[-1])
+    return assemble(grid, splits)
+
+
+def _cut_points(distinct: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Ascending thresholds midway between observed values, near their quantiles, padded with infinity."""
-    distinct = np.unique(values)
-    lows = distinct if len(distinct) <= BINS else np.quantile(values, np.arange(1, BINS) / BINS, method="lower")
-    places = np.unique(np.searchsorted(distinct, lows[lows < distinct[-1]]))
+    places = np.arange(len(distinct))
+    if len(distinct) > BINS:
+        places = np.unique(np.cumsum(counts).searchsorted((counts.sum() - 1) * np.arange(1, BINS) // BINS, "right"))
+    places = places[places < len(distinct) - 1]
     return np.append((distinct[places] + distinct[places + 1]) / 2, np.full(BINS - len(places), np.inf))
 
 
@@ -88,53 +202,3 @@ def _best_splits(count: np.ndarray, total: np.ndarray, n_factors: int) -> tuple[
     unordered = nodes[predictor < n_factors]
     goes_right[unordered[:, None], order[unordered, predictor[unordered]]] = goes_right[unordered]
     return predictor, goes_right
-
-
-def grow(indexed: np.ndarray, label: np.ndarray, n_factors: int, settings: Boosting) -> FlatTrees:
-    """Least-squares boosting (Friedman, 2001) on binned predictors, of which the first ``n_factors`` are unordered."""
-    n_rows, n_predictors = indexed.shape
-    cuts, bins = np.full((n_predictors, BINS), np.inf), np.ascontiguousarray(indexed.T, np.int64)
-    for place in range(n_factors, n_predictors):
-        cuts[place] = _cut_points(indexed[:, place])
-        bins[place] = np.searchsorted(cuts[place], indexed[:, place])
-    cells, each_row = bins + BINS * np.arange(n_predictors)[:, None], np.arange(n_rows)
-
-    predictors, _, _, leaves = FlatTrees.blank(settings.n_trees, settings.max_depth)
-    right_bins, residual = np.zeros((*predictors.shape, BINS), bool), label - label.mean()
-    for tree in range(settings.n_trees):
-        node, weights = np.zeros(n_rows, np.int64), np.tile(residual, n_predictors)
-        for width in (2**depth for depth in range(settings.max_depth)):
-            slots, shape = (cells + node * (n_predictors * BINS)).ravel(), (width, n_predictors, BINS)
-            count = np.bincount(slots, minlength=width * n_predictors * BINS).reshape(shape).astype(np.float64)
-            total = np.bincount(slots, weights, minlength=count.size).reshape(shape)
-            predictor, goes_right = _best_splits(count, total, n_factors)
-            level = tree, slice(width - 1, 2 * width - 1)
-            predictors[level], right_bins[level] = predictor, goes_right
-            node = 2 * node + goes_right[node, bins[predictor[node], each_row]]
-        sizes = np.bincount(node, minlength=leaves.shape[1])
-        leaves[tree] = settings.learning_rate * np.bincount(node, residual, len(sizes)) / np.maximum(sizes, 1)
-        residual = residual - leaves[tree, node]
-    leaves[0] += label.mean()
-    thresholds = cuts[predictors, BINS - 1 - right_bins.sum(axis=2)]
-    return FlatTrees(predictors, thresholds, (right_bins @ (1 << np.arange(BINS))) * (predictors < n_factors), leaves)
-
-
-def flatten(nodes: Iterable[Row], weights: Sequence[float], depth: int) -> FlatTrees:
-    """The same model as a saved MLlib ensemble, from the rows of its node table and its tree weights."""
-    by_id = {(row.treeID, row.nodeData.id): row.nodeData for row in nodes}
-    trees = FlatTrees.blank(len(weights), depth)
-    pending = [(tree, 0, 0, depth) for tree in range(len(weights))]
-    while pending:
-        tree, node_id, place, below = pending.pop()
-        node = by_id[tree, node_id]
-        if node.leftChild < 0:
-            trees.leaf[tree, ((place + 1) << below) - 2**depth] = weights[tree] * node.prediction
-            continue
-        predictor, left, n_levels = node["split"]
-        trees.predictor[tree, place] = predictor
-        if n_levels < 0:
-            trees.threshold[tree, place] = left[0]
-        else:
-            trees.right_levels[tree, place] = sum(1 << level for level in range(n_levels) if level not in left)
-        pending += [(tree, node.leftChild, 2 * place + 1, below - 1), (tree, node.rightChild, 2 * place + 2, below - 1)]
-    return trees

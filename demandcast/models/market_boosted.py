@@ -1,8 +1,9 @@
-"""A boosted model per market. Ordinary markets are fitted many to a task; a very large one gets the whole cluster."""
+"""A boosted model per market. One algorithm fits them all: most many to a task, very large ones over many tasks."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from functools import partial, reduce
 
 import numpy as np
@@ -13,14 +14,16 @@ from pyspark.sql import functions as F
 
 from demandcast.columns import FORECAST, LABEL, MARKET
 from demandcast.functions.clock import date_of
-from demandcast.models.flat_trees import FLAT_TREES_TYPE, FlatTrees, flatten, grow
+from demandcast.models import flat_trees
+from demandcast.models.flat_trees import FLAT_TREES_TYPE, FlatTrees, Grid, Rows, Split
 from demandcast.models.formula import DEMAND
 from demandcast.models.market_linear import LEAST_DATES
-from demandcast.models.trees import Boosting, fit_boosted
+from demandcast.models.trees import Boosting
+from demandcast.operators import summaries
 from demandcast.operators.skew import PART, HotKeys
-from demandcast.operators.summaries import to_matrix, to_struct
-from demandcast.session import partitions_for, run_together
-from demandcast.sources import folders
+from demandcast.operators.summaries import SUMMARY_SCHEMA, Summariser, to_matrix, to_struct
+from demandcast.session import partitions_for
+from demandcast.sources.folders import staged
 
 _MODEL_SCHEMA = f"{MARKET} bigint, fit_rows bigint, trees {FLAT_TREES_TYPE}"
 _SCORE_SCHEMA = f"id bigint, {MARKET} bigint, {LABEL} bigint, fit_rows bigint, {FORECAST} double"
@@ -31,31 +34,58 @@ IN_TASK_ROWS = 250_000
 _LEAST_ROWS_PER_TASK = 1_000
 _MOST_ROWS_PER_TASK = 500_000
 
+# Spread rows are written with their residuals after so many trees, so that a pass replays only the splits since.
+_TREES_PER_WRITE = 5
+
 
 def _model_row(market: int, fit_rows: int, trees: FlatTrees) -> pa.Table:
     return pa.table({MARKET: [market], "fit_rows": [fit_rows], "trees": to_struct(trees.to_record())})
 
 
-def _fit_in_tasks(fittable: DataFrame, settings: Boosting, least_dates: int) -> DataFrame:
+def _fit_whole(indexed: DataFrame, settings: Boosting, least_dates: int) -> DataFrame:
     def fit_market(rows: pa.Table) -> pa.Table:
         if pc.count_distinct(rows["pickup_date"]).as_py() < least_dates:
             return pa.table({})
-        # A fixed order of summation settles near ties between splits the same way on every run.
-        matrix = to_matrix(rows.sort_by("id").select(DEMAND.columns).columns)
-        trees = grow(matrix[:, :-1], matrix[:, -1], len(DEMAND.factors), settings)
+        matrix = to_matrix(rows.select(DEMAND.columns).columns)
+        trees = flat_trees.grow(matrix[:, :-1], matrix[:, -1], len(DEMAND.factors), settings)
         return _model_row(rows[MARKET][0].as_py(), len(matrix), trees)
 
-    return DEMAND.indexed(fittable).groupBy(MARKET).applyInArrow(fit_market, _MODEL_SCHEMA)
+    return indexed.groupBy(MARKET).applyInArrow(fit_market, _MODEL_SCHEMA)
+
+
+def _binned(grids: Mapping[int, Grid], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for market, matrix in summaries.matrices_by_group(batches):
+        yield summaries.pack({market: tuple(Rows.on(grids[market], matrix))})
+
+
+def _moved(splits: Mapping[int, Sequence[Split]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for market, part in summaries.unpack(batches):
+        yield summaries.pack({market: tuple(reduce(Rows.after, splits[market], Rows(*part)))})
 
 
-def _fit_on_cluster(fittable: DataFrame, market: int, settings: Boosting) -> DataFrame:
-    spark = fittable.sparkSession
-    model = fit_boosted(fittable.where(F.col(MARKET) == market), DEMAND, settings)
-    folder = folders.new_folder(spark, "market-model")
-    model.ensemble.save(folder)
-    nodes = spark.read.parquet(folders.join(folder, "data")).collect()
-    trees = flatten(nodes, model.ensemble.treeWeights, settings.max_depth)
-    return folders.stage(spark.createDataFrame(_model_row(market, model.fit_rows, trees)))
+def _histogram(splits: Mapping[int, Sequence[Split]], depth: int, market: int, part: tuple) -> np.ndarray:
+    return reduce(Rows.after, splits[market], Rows(*part)).histogram(depth)
+
+
+def _fit_spread(indexed: DataFrame, settings: Boosting, tasks: int) -> DataFrame:
+    """Fit a few large markets together. For each level of each tree, one pass adds up the histograms of them all."""
+    profiler = Summariser(flat_trees.profile, flat_trees.merge_profiles)
+    profiles = summaries.collect_summaries(indexed, F.col(MARKET), DEMAND.columns, profiler)
+    grids = {market: Grid.of(profile, len(DEMAND.factors)) for market, profile in profiles.items()}
+    spread = indexed.select(MARKET, *DEMAND.columns).repartition(tasks)
+    parts, splits = spread.mapInArrow(partial(_binned, grids), SUMMARY_SCHEMA), {market: [] for market in grids}
+    with ExitStack() as written:
+        for grown in range(0, settings.n_trees, _TREES_PER_WRITE):
+            with written.pop_all():
+                parts = written.enter_context(staged(parts))
+            recent = {market: [] for market in grids}
+            for depth in [*range(settings.max_depth)] * min(_TREES_PER_WRITE, settings.n_trees - grown):
+                for market, histogram in summaries.collect_sums(parts, partial(_histogram, recent, depth)).items():
+                    recent[market].append(flat_trees.choose_split(histogram, grids[market], settings))
+            splits = {market: splits[market] + recent[market] for market in grids}
+            parts = parts.mapInArrow(partial(_moved, recent), SUMMARY_SCHEMA)
+    models = [_model_row(each, grid.n_rows, flat_trees.assemble(grid, splits[each])) for each, grid in grids.items()]
+    return indexed.sparkSession.createDataFrame(pa.concat_tables(models))
 
 
 def fit_market_boosted(
@@ -63,20 +93,20 @@ def fit_market_boosted(
 ) -> DataFrame:
     """A row with ``fit_rows`` and ``trees`` for each market whose complete, labelled rows cover enough dates.
 
-    A market of over ``in_task_rows`` rows is never gathered in one task: MLlib fits it, and its trees are stored in the
-    same form as the others'.
+    A market with over ``in_task_rows`` rows and more than a task's share is spread over many tasks. There are fewer
+    such markets than the cluster has shares, and each gets exactly the trees that one task would have given it.
     """
-    spark = rows.sparkSession
-    date = date_of("pickup_datetime").alias("pickup_date")
-    fittable = DEMAND.fittable(rows).select("id", MARKET, date, *DEMAND.columns)
-    sizes = fittable.groupBy(MARKET).agg(F.count("*").alias("size"), F.count_distinct("pickup_date").alias("dates"))
-    large = dict(sizes.where(F.col("size") > in_task_rows).select(MARKET, "dates").collect())
-
-    tasks = partitions_for(spark, rows.count(), _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
-    ordinary = fittable.where(~F.col(MARKET).isin(list(large))).repartition(tasks, MARKET)
-    covered = [market for market, dates in large.items() if dates >= least_dates]
-    distributed = run_together(spark, [partial(_fit_on_cluster, fittable, market, settings) for market in covered])
-    return reduce(DataFrame.unionByName, distributed, _fit_in_tasks(ordinary, settings, least_dates))
+    indexed = DEMAND.indexed(DEMAND.fittable(rows)).select(
+        MARKET, date_of("pickup_datetime").alias("pickup_date"), *DEMAND.columns
+    )
+    hot = HotKeys.find(rows, [MARKET], least=in_task_rows)
+    tasks = partitions_for(rows.sparkSession, rows.count(), _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
+    models = _fit_whole(indexed.where(~hot.is_hot()).repartition(tasks, MARKET), settings, least_dates)
+
+    dates = indexed.where(hot.is_hot()).groupBy(MARKET).agg(F.count_distinct("pickup_date"))
+    if covered := [market for market, count in dates.collect() if count >= least_dates]:
+        models = models.unionByName(_fit_spread(indexed.where(F.col(MARKET).isin(covered)), settings, tasks))
+    return models
 
 
 def _score_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

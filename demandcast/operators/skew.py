@@ -39,10 +39,13 @@ class HotKeys:
     parts: Mapping[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> HotKeys:
-        """Count rows by key. With ``weight``, a row stands for as many as that column says."""
+    def find(cls, rows: DataFrame, columns: Sequence[str], weight: str | None = None, least: int = 0) -> HotKeys:
+        """Count rows by key. With ``weight``, a row stands for as many as that column says.
+
+        A key of up to ``least`` rows is never hot; by default the session sets that number.
+        """
         spark = rows.sparkSession
-        slots, least = task_slots(spark), int(spark.conf.get(LEAST_HOT_ROWS_SETTING, str(LEAST_HOT_ROWS)))
+        slots, least = task_slots(spark), least or int(spark.conf.get(LEAST_HOT_ROWS_SETTING, str(LEAST_HOT_ROWS)))
         size = (F.sum(weight) if weight else F.count("*")).alias("size")
         sizes = rows.groupBy(F.xxhash64(*columns)).agg(size)
         largest = sizes.where(F.col("size") > least).orderBy(F.desc("size")).limit(slots).collect()

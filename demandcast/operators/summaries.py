@@ -22,7 +22,7 @@ from demandcast.functions.literals import quoted
 FAN_IN = 64
 
 _MOST_OPEN_GROUPS = 1024
-_SUMMARY_SCHEMA = "group bigint, summary binary"
+SUMMARY_SCHEMA = "group bigint, summary binary"
 
 
 class Summariser(NamedTuple):
@@ -42,19 +42,21 @@ def to_struct(record: Mapping[str, Any]) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array([value]) for value in record.values()], names=list(record))
 
 
-def _merged(pairs: Iterable[tuple[int, Any]], merge: Callable) -> Iterator[pa.RecordBatch]:
-    def emit(groups: dict) -> pa.RecordBatch:
-        packed = pa.array([pickle.dumps(summary) for summary in groups.values()], pa.binary())
-        return pa.record_batch({"group": pa.array(list(groups), pa.int64()), "summary": packed})
+def pack(groups: Mapping[int, Any]) -> pa.RecordBatch:
+    """Summaries by group as rows of ``SUMMARY_SCHEMA``."""
+    packed = pa.array([pickle.dumps(summary) for summary in groups.values()], pa.binary())
+    return pa.record_batch({"group": pa.array(list(groups), pa.int64()), "summary": packed})
+
 
+def _merged(pairs: Iterable[tuple[int, Any]], merge: Callable) -> Iterator[pa.RecordBatch]:
     groups: dict[int, Any] = {}
     for group, summary in pairs:
         if group not in groups and len(groups) >= _MOST_OPEN_GROUPS:
-            yield emit(groups)
+            yield pack(groups)
             groups = {}
         groups[group] = merge(groups[group], summary) if group in groups else summary
     if groups:
-        yield emit(groups)
+        yield pack(groups)
 
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
@@ -63,38 +65,54 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
         yield from zip(batch["group"].to_pylist(), map(pickle.loads, batch["summary"].to_pylist()))
 
 
-def partial_summaries(rows: DataFrame, group: Column, columns: Iterable[str], summariser: Summariser) -> DataFrame:
-    """Summarise each task's rows by an integer group, without a shuffle."""
-
-    def summarise_batch(batch: pa.RecordBatch) -> Iterator[tuple[int, Any]]:
+def matrices_by_group(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """For batches whose first column is an integer group, each group's other columns in each batch."""
+    for batch in batches:
         groups, matrix = batch.column(0).to_numpy(), to_matrix(batch.columns[1:])
         order = np.argsort(groups, kind="stable")
         distinct, starts = np.unique(groups[order], return_index=True)
         for each, members in zip(distinct.tolist(), np.split(order, starts[1:])):
-            yield each, summariser.summarise(matrix if len(distinct) == 1 else matrix[members])
+            yield each, matrix if len(distinct) == 1 else matrix[members]
+
+
+def partial_summaries(rows: DataFrame, group: Column, columns: Iterable[str], summariser: Summariser) -> DataFrame:
+    """Summarise each task's rows by an integer group, without a shuffle."""
 
     def summarise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _merged((pair for batch in batches for pair in summarise_batch(batch)), summariser.merge)
+        pairs = ((each, summariser.summarise(matrix)) for each, matrix in matrices_by_group(batches))
+        return _merged(pairs, summariser.merge)
 
     narrow = rows.withColumn("_group", group.cast("bigint")).selectExpr("_group", *map(quoted, columns))
-    return narrow.mapInArrow(summarise_task, _SUMMARY_SCHEMA)
+    return narrow.mapInArrow(summarise_task, SUMMARY_SCHEMA)
 
 
-def collect_summaries(rows: DataFrame, group: Column, columns: Iterable[str], summariser: Summariser) -> dict[int, Any]:
-    """One summary per group, for a handful of groups whose number doesn't grow with the data."""
+def _collect_merged(partials: DataFrame, merge: Callable) -> dict[int, Any]:
     found = (
-        partial_summaries(rows, group, columns, summariser)
-        .withColumn("lane", F.pmod(F.spark_partition_id(), F.lit(FAN_IN)))
+        partials.withColumn("lane", F.pmod(F.spark_partition_id(), F.lit(FAN_IN)))
         .repartition("group", "lane")
-        .mapInArrow(lambda batches: _merged(unpack(batches), summariser.merge), _SUMMARY_SCHEMA)
+        .mapInArrow(lambda batches: _merged(unpack(batches), merge), SUMMARY_SCHEMA)
         .collect()
     )
     return {
-        each: reduce(summariser.merge, [pickle.loads(row.summary) for row in found if row.group == each])
+        each: reduce(merge, [pickle.loads(row.summary) for row in found if row.group == each])
         for each in {row.group for row in found}
     }
 
 
+def collect_summaries(rows: DataFrame, group: Column, columns: Iterable[str], summariser: Summariser) -> dict[int, Any]:
+    """One summary per group, for a handful of groups whose number doesn't grow with the data."""
+    return _collect_merged(partial_summaries(rows, group, columns, summariser), summariser.merge)
+
+
+def collect_sums(packed: DataFrame, measure: Callable[[int, Any], np.ndarray]) -> dict[int, np.ndarray]:
+    """For a handful of groups, the sum of ``measure(group, value)`` over a table of :func:`pack` rows."""
+
+    def measure_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _merged(((group, measure(group, value)) for group, value in unpack(batches)), np.add)
+
+    return _collect_merged(packed.mapInArrow(measure_task, SUMMARY_SCHEMA), np.add)
+
+
 def iterate_summaries(
     rows: DataFrame, group: Column, columns: Iterable[str], summariser: Summariser
 ) -> Iterator[tuple[int, Any]]:
@@ -108,8 +126,8 @@ def iterate_summaries(
         .withColumn("lane", F.pmod(F.spark_partition_id(), F.lit(FAN_IN)))
         .repartition("group", "lane")
         .sortWithinPartitions("group")
-        .mapInArrow(merge_task, _SUMMARY_SCHEMA)
+        .mapInArrow(merge_task, SUMMARY_SCHEMA)
         .orderBy("group")
-        .mapInArrow(merge_task, _SUMMARY_SCHEMA)
+        .mapInArrow(merge_task, SUMMARY_SCHEMA)
     )
     return ((row.group, pickle.loads(row.summary)) for row in merged.toLocalIterator(prefetchPartitions=True))

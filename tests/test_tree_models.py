@@ -11,6 +11,7 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from demandcast.columns import FORECAST, LABEL
+from demandcast.models import market_boosted
 from demandcast.models.ensembles import bootstrap_draws, error_curve, out_of_bag_error
 from demandcast.models.flat_trees import FlatTrees, grow
 from demandcast.models.formula import DEMAND, NothingToFitError
@@ -173,11 +174,22 @@ def test_tuning_stores_a_model_of_the_chosen_size(spark, train, output):
     assert chosen.validation_rmse == pytest.approx(plain.rmse(scored[FORECAST], scored))
 
 
-def test_a_large_market_is_fitted_on_the_cluster_and_leaves_the_others_alone(spark, train, odd_dir):
+def test_spreading_markets_changes_no_tree_and_their_number_adds_no_job(spark, train, monkeypatch):
+    def fit(in_task_rows: int) -> tuple[list, int]:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"fit {in_task_rows}")
+        models = sorted(fit_market_boosted(train, SMALL, in_task_rows=in_task_rows).collect())
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return models, len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"fit {in_task_rows}"))
+
+    monkeypatch.setattr(market_boosted, "_TREES_PER_WRITE", 2)
+    (whole, few_jobs), (one_spread, jobs), (three_spread, same_jobs) = map(fit, (10_000, 600, 200))
+    assert len(whole) == 4 and whole == one_spread == three_spread
+    assert few_jobs < jobs == same_jobs
+
+
+def test_a_spread_market_leaves_the_others_alone(spark, train, odd_dir):
     test = TEST_ROWS.load(spark, odd_dir)
     mixed = score_market_boosted(test, fit_market_boosted(train, SMALL, in_task_rows=600))
-    pooled = fit_boosted(train.where("market_id = 1"), settings=SMALL).score_table(test.where("market_id = 1"))
-    assert_same(mixed.where("market_id = 1").select(*pooled.columns), pooled)
     others = fit_market_boosted(train.where("market_id != 1").repartition(3), SMALL)
     assert_same(mixed.where("market_id != 1"), score_market_boosted(test.where("market_id != 1"), others))
 
