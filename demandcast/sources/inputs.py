@@ -24,6 +24,9 @@ INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 # A stream takes a backlog in batches of this many files, so that a stop loses a bounded amount of work.
 FILES_PER_BATCH = 10_000
 
+# By default, Spark ignores a file that is a week older than the newest one, such as a backfill that kept its times.
+_ANY_FILE_AGE = "365000d"
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column, or has it with another type."""
@@ -104,13 +107,19 @@ class Input:
         return self.read(spark, self.path_in(data_dir))
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """Follow a folder into which Parquet files arrive, or a single such file, with the declared schema."""
+        """Follow a folder into which Parquet files arrive, or a single such file, with the declared schema.
+
+        Every file is read once, however old it is. A stored table is refused, since its writers replace rows.
+        """
         path = str(path)
         if folders.is_file(spark, path):
             # The file source takes a folder or a pattern, so a lone file is given as a pattern that only it matches.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        return spark.readStream.schema(self.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        elif Table(spark, path).exists():
+            raise ValueError(f"{path} is a stored table; a stream can only follow a folder that files are added to")
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_FILE_AGE}
+        return spark.readStream.schema(self.ddl).options(**options).parquet(path)
 
 
 TRIPS = Input(

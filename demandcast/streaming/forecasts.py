@@ -77,12 +77,16 @@ def stream_retrain_and_swap(
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Run training and scoring side by side, joined only by the model store, so that a slow fit never delays a score.
 
-    Scoring starts as soon as there is a first model. Returns the training and the scoring query.
+    Scoring starts as soon as there is a first model. If it can't, training is stopped. Returns both queries.
     """
     training, models = stream_training(labelled, output, family, every), ModelStore(rows.sparkSession, output)
-    while not models.newest_version() and not training.awaitTermination(POLL_SECONDS):
-        continue
-    return training, stream_scores(rows, output, output, every)
+    try:
+        while not models.newest_version() and not training.awaitTermination(POLL_SECONDS):
+            continue
+        return training, stream_scores(rows, output, output, every)
+    except BaseException:
+        training.stop()
+        raise
 
 
 def stream_forecast_errors(

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import time
 from collections.abc import Callable
 
 import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from demandcast.models.formula import DEMAND
@@ -15,6 +17,7 @@ from demandcast.models.linear import fit_linear
 from demandcast.models.poisson import fit_poisson
 from demandcast.models.store import ModelNotFoundError, ModelStore
 from demandcast.plans.feeds import TripFeed
+from demandcast.queries import streams as stream_queries
 from demandcast.sources.inputs import FEED_LINES, ISSUED_FORECASTS, TEST_ROWS, TRAIN_ROWS, TRIPS, Input
 from demandcast.sources.table import Table
 from demandcast.streaming import forecasts, trips
@@ -149,3 +152,30 @@ def test_scoring_fails_clearly_if_training_ends_without_a_model(feed, output):
     unusable = feed.stream(TRAIN_ROWS).where(~DEMAND.is_complete())
     with pytest.raises(ModelNotFoundError):
         forecasts.stream_retrain_and_swap(unusable, feed.stream(TEST_ROWS), output)
+
+
+def test_training_stops_if_scoring_cannot_start(spark, feed, odd_dir, output):
+    feed.deliver(TRAIN_ROWS, 0)
+    no_stream = TEST_ROWS.load(spark, odd_dir)
+    with pytest.raises(AnalysisException, match="writeStream"):
+        forecasts.stream_retrain_and_swap(feed.stream(TRAIN_ROWS), no_stream, output, every="100 milliseconds")
+    assert spark.streams.active == []
+
+
+def test_the_retraining_query_scores_with_the_model_of_all_delivered_rows(spark, odd_dir):
+    wanted = fit_linear(TRAIN_ROWS.load(spark, odd_dir)).score_table(TEST_ROWS.load(spark, odd_dir))
+    assert_same(stream_queries.stream_retrain_and_swap(spark, odd_dir), wanted.selectExpr("*", "1L AS model_version"))
+
+
+def test_files_much_older_than_the_newest_are_still_read(spark, feed, odd_dir, output):
+    for part, days_old in enumerate([0, 30, 5000]):
+        written = time.time() - days_old * 86_400
+        os.utime(feed.deliver(TRIPS, part), (written, written))
+        trips.stream_hourly_counts(feed.stream(TRIPS), output).awaitTermination()
+    assert_same(Table(spark, output, trips.LIVE_COUNTS).read(), expected("stream_hourly_counts", odd_dir))
+
+
+def test_a_stream_refuses_a_stored_table(spark, odd_dir, output):
+    stored = Table(spark, output, "trips").replace(TRIPS.load(spark, odd_dir))
+    with pytest.raises(ValueError, match="stored table"):
+        TRIPS.stream(spark, stored.path)
