@@ -17,51 +17,67 @@ from demandcast.operators.counts import add_day_counts, day_counts, hourly_count
 from demandcast.operators.features import FeatureSettings, training_rows
 from demandcast.operators.series import HourlySeries
 from demandcast.plans.preparation import read_trips
+from demandcast.session import small_frame
 from demandcast.sources.folders import stage, staged
 from demandcast.sources.inputs import Source
 from demandcast.sources.table import Batch, Table
 
 COUNT_TABLE = "zone_hourly_counts"
 
+_COUNT_TOTALS = {"pickups": F.sum, "batches": F.sum, "last_received_at": F.max}
+
 
 def count_table(spark: SparkSession, output: str, name: str = COUNT_TABLE) -> Table:
     """A table of hourly counts, arranged by date so that a batch rewrites only the dates it has trips for."""
     return Table(spark, output, name, partition_by=date_of("pickup_datetime"))
 
 
-def _merge_counts(table: Table, counts: DataFrame, batch: str) -> None:
-    totals = {"pickups": F.sum, "batches": F.sum, "last_received_at": F.max}
-    table.accumulate(counts, totals, Batch(batch))
-
-
-def _batch_counts(trips: DataFrame, by: Sequence[str]) -> DataFrame:
-    return hourly_counts(trips, by=by, batches=F.lit(1), last_received_at=F.max("received_at"))
-
-
 def upsert_hourly_counts(
     spark: SparkSession, arrivals: Source, output: str, batch: str, by: Sequence[str] = ZONE
 ) -> DataFrame:
     """Add one named batch of trips, late ones included, to the stored hourly counts. A name counts only once."""
-    table = count_table(spark, output)
-    _merge_counts(table, _batch_counts(read_trips(spark, arrivals, by=[*by, "received_at"]), by), batch)
-    return table.read()
+    trips = read_trips(spark, arrivals, by=[*by, "received_at"])
+    counts = hourly_counts(trips, by=by, batches=F.lit(1), last_received_at=F.max("received_at"))
+    return count_table(spark, output).accumulate(counts, _COUNT_TOTALS, Batch(batch)).read()
 
 
 def upsert_monthly_arrivals(spark: SparkSession, trips: Source, output: str, by: Sequence[str] = ZONE) -> DataFrame:
-    """Add to the stored hourly counts every calendar month of arrivals that they lack, as a batch each.
+    """Add to the stored hourly counts whatever they lack of each calendar month of arrivals, as a batch each.
 
-    A month is taken once, under a name such as 201303, so it must be complete. The trips are read in one scan,
-    however many months they hold.
+    The table records how many rows of each month it holds, and up to when. A month that is still open is continued from
+    there. If the input has some rows of a month, it must have all so far: where the rows up to the recorded time aren't
+    as many as before, the job fails before it changes anything. Only the months with new rows are counted by the hour.
     """
     table = count_table(spark, output)
-    months = (
+    stored = table.version()
+    taken_until = small_frame(spark, stored.notes.items(), "month string, taken_until string")
+    arrivals = (
         read_trips(spark, trips, by=[*by, "received_at"])
-        .withColumn("month", F.expr("year(received_at) * 100 + month(received_at)"))
-        .where(~F.col("month").cast("string").isin(list(table.version().batches)))
+        .withColumn("month", F.expr("string(year(received_at) * 100 + month(received_at))"))
+        .join(F.broadcast(taken_until), "month", "left")
+        .withColumn("is_new", F.expr("taken_until IS NULL OR received_at > CAST(taken_until AS timestamp_ntz)"))
+    )
+    progress = ["count(*) AS n_rows", "count_if(NOT is_new) AS earlier", "string(max(received_at)) AS latest"]
+    months = sorted(arrivals.groupBy("month").agg(*map(F.expr, progress)).collect())
+    for each in months:
+        if each.earlier != stored.batches.get(each.month, 0):
+            raise ValueError(
+                f"{table.path} holds {stored.batches[each.month]} rows of {each.month}, received up to "
+                f"{stored.notes.get(each.month)}, but the input has {each.earlier} such rows"
+            )
+
+    grown = [each for each in months if each.n_rows > each.earlier]
+    hours = hourly_counts(
+        arrivals.where(F.col("month").isin([each.month for each in grown])),
+        by=[*by, "month"],
+        added=F.count_if("is_new"),
+        batches=F.bool_and("is_new").cast("int"),
+        last_received_at=F.max("received_at"),
     )
-    counts = stage(_batch_counts(months, [*by, "month"]), partition_by="month")
-    for (month,) in sorted(counts.select("month").distinct().collect()):
-        _merge_counts(table, counts.where(F.col("month") == month).drop("month"), str(month))
+    counts = stage(hours.where("added > 0").withColumn("pickups", F.col("added")).drop("added"), partition_by="month")
+    for month, n_rows, _, latest in grown:
+        added = counts.where(F.col("month") == month).drop("month")
+        table.accumulate(added, _COUNT_TOTALS, Batch(month, n_rows), notes={month: latest})
     return table.read() if table.exists() else counts.drop("month")
 
 

@@ -160,11 +160,17 @@ class Table:
             merged = combine(self.read(touched), rows) if base.paths(touched) else rows
             return self.replace(merged, touched, batch, notes)
 
-    def accumulate(self, rows: DataFrame, totals: Mapping[str, Callable[[str], Column]], batch: Batch) -> Table:
+    def accumulate(
+        self,
+        rows: DataFrame,
+        totals: Mapping[str, Callable[[str], Column]],
+        batch: Batch,
+        notes: Mapping[str, Any] | None = None,
+    ) -> Table:
         """Fold a batch's totals into the stored ones. ``totals`` maps columns to aggregates; the rest are the key."""
         key = [name for name in rows.columns if name not in totals]
         aggregates = [total(name).cast(rows.schema[name].dataType).alias(name) for name, total in totals.items()]
-        return self.merge(rows, lambda stored, new: stored.unionByName(new).groupBy(*key).agg(*aggregates), batch)
+        return self.merge(rows, lambda old, new: old.unionByName(new).groupBy(*key).agg(*aggregates), batch, notes)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> Table:
         """Insert rows, replacing those with the same key. The key must be unique and determine the partition.

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.trip_lines import LINE_FIELDS, parse_trip_lines
 from demandcast.plans.feeds import CurrentTrips, TripFeed, load_trip_feed, merge_trip_feed
-from demandcast.plans.incremental import refresh_training_table, upsert_hourly_counts, upsert_monthly_arrivals
+from demandcast.plans.incremental import (
+    count_table,
+    refresh_training_table,
+    upsert_hourly_counts,
+    upsert_monthly_arrivals,
+)
 from demandcast.session import small_frame
 from demandcast.sources.inputs import FEED_LINES, TRIPS
 from demandcast.sources.table import Table
@@ -88,6 +93,25 @@ def test_monthly_counts_resume_after_a_stop(spark, odd_dir, output, stop_before)
         assert_same(counts, expected("upsert_hourly_counts", odd_dir))
 
 
+def test_an_open_month_is_continued_and_a_repeat_changes_nothing(spark, odd_dir, output):
+    trips = TRIPS.load(spark, odd_dir)
+    for until in ("2013-03-15 00:30", "2013-03-22 10:15", "2014-01-01 00:00"):
+        counts = upsert_monthly_arrivals(spark, trips.where(f"received_at < TIMESTAMP_NTZ '{until}'"), output)
+    assert_same(counts, expected("upsert_hourly_counts", odd_dir))
+    version = count_table(spark, output).version()
+    upsert_monthly_arrivals(spark, trips, output)
+    assert count_table(spark, output).version() == version
+
+
+def test_rows_that_appear_behind_a_months_recorded_time_fail_clearly(spark, odd_dir, output):
+    trips = TRIPS.load(spark, odd_dir)
+    upsert_monthly_arrivals(spark, trips.where("trip_id % 2 = 0"), output)
+    version = count_table(spark, output).version()
+    with pytest.raises(ValueError, match="rows of 201303"):
+        upsert_monthly_arrivals(spark, trips, output)
+    assert count_table(spark, output).version() == version
+
+
 def test_batches_of_counts_may_come_in_any_order_and_more_than_once(spark, odd_dir, output):
     for month in (4, 3, 4):
         arrivals = TRIPS.load(spark, odd_dir).where(F.month("received_at") == month)
