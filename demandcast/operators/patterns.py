@@ -13,9 +13,6 @@ from demandcast.operators.series import COUNTED, REPAIRED, HourlySeries
 
 DAYS_PER_WEEK = 7
 
-# Sums of squares lose about this share to floating point, so a smaller spread means that the values are constant.
-_LEAST_SPREAD = 1e-14
-
 
 def _by_weekday_and_hour(series: HourlySeries, measure: str) -> DataFrame:
     """A row per series, weekday and hour of day, with that hour's ``values``, their ``dates`` and their ``median``.
@@ -75,17 +72,13 @@ def autocorrelation(series: HourlySeries, lags: Sequence[int]) -> DataFrame:
     The pairs are summed in the task that forms them, so only one row per series and lag is shuffled.
     """
     earlier = {f"lag_{lag}": series.rows_back(lag) for lag in lags}
-    sums = {"n": "count(x)", "x": "sum(x)", "y": "sum(y)", "xx": "sum(x * x)", "yy": "sum(y * y)", "xy": "sum(x * y)"}
-    varies = f"n * xx - x * x > {_LEAST_SPREAD} * n * xx AND n * yy - y * y > {_LEAST_SPREAD} * n * yy"
-    pearson = "(n * xy - x * y) / sqrt((n * xx - x * x) * (n * yy - y * y))"
+    pearson = "try_divide(regr_sxy(pickups, earlier), sqrt(regr_sxx(pickups, earlier) * regr_syy(pickups, earlier)))"
     return (
         series.hours(pickups=series.value(), **earlier)
         .selectExpr("*", f"posexplode(array({', '.join(earlier)})) AS (place, earlier)")
-        .selectExpr("*", "double(earlier) AS x", "if(earlier IS NULL, NULL, double(pickups)) AS y")
         .groupBy(*series.by, "place")
-        .agg(*[F.expr(f"{sql} AS {name}") for name, sql in sums.items()])
-        .withColumn("lag_rows", F.get(constant_array(lags, "int"), "place"))
-        .select(*series.by, "lag_rows", F.expr("n AS n_pairs"), F.expr(f"if({varies}, {pearson}, NULL) AS correlation"))
+        .agg(F.regr_count("pickups", "earlier").alias("n_pairs"), F.expr(pearson).alias("correlation"))
+        .select(*series.by, F.get(constant_array(lags, "int"), "place").alias("lag_rows"), "n_pairs", "correlation")
     )
 
 
