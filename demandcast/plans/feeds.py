@@ -14,6 +14,7 @@ from demandcast.functions.trip_lines import HEADER, LINE_FIELDS, OK, parse_trip_
 from demandcast.session import run_together
 from demandcast.sources.folders import staged
 from demandcast.sources.inputs import FEED_LINES, TRIPS, Source
+from demandcast.sources.keyed_table import KeyedTable
 from demandcast.sources.table import Batch, Table
 from demandcast.sources.text_files import read_numbered_lines
 
@@ -23,91 +24,92 @@ LINE_KEY = ["file_name", "line_no"]
 PRECEDENCE = ("received_at", "pickup_datetime", "zone_id")
 
 _JOURNAL = "feed_journal"
+_FILE_KEY = "file_key"
 _IS_OK = f"status = '{OK}'"
 _IS_REJECTED = f"status NOT IN ('{OK}', '{HEADER}')"
 
+# A ledger's columns, each with the aggregate that makes it from lines and from its own parts, and a line's value.
+_LEDGER = {
+    "ok_lines": (F.sum, f"int({_IS_OK})"),
+    "header_lines": (F.sum, f"int(status = '{HEADER}')"),
+    "rejected_lines": (F.sum, f"int({_IS_REJECTED})"),
+    "first_pickup": (F.min, "pickup_datetime"),
+    "last_pickup": (F.max, "pickup_datetime"),
+}
 
-def _within_range_of(rows: DataFrame, key: str) -> Column:
-    """A filter that keeps every match of these rows. Where keys rise over time, it lets a scan skip most of history."""
-    return F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
+
+def _add_up_by_file(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(_FILE_KEY, "file_name").agg(*[how(name).alias(name) for name, (how, _) in _LEDGER.items()])
 
 
 class TripFeed:
     """The tables that delivered lines are loaded into: trips by pickup date, a quarantine, and a ledger per file.
 
-    A line first enters a journal, once. The three tables each follow the journal from where they left off, so they
-    come to agree again after a stop at any point, whatever is delivered next.
+    A line first enters a journal, once. The three tables then take the journal's last delivery, and do so before the
+    next is accepted, so they come to agree again after a stop at any point. A delivery is appended to every table, and
+    looks up only its own files in the journal and the ledger, which are sorted by a hash of the file name.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.journal = Table(spark, output, _JOURNAL)
+        self.journal = KeyedTable(spark, output, _JOURNAL, [_FILE_KEY, *LINE_KEY])
         self.trips = Table(spark, output, "feed_trips", partition_by=date_of("pickup_datetime"))
         self.quarantine = Table(spark, output, "feed_quarantine")
-        self.ledger = Table(spark, output, "feed_ledger")
+        self.ledger = KeyedTable(spark, output, "feed_ledger", [_FILE_KEY, "file_name"], _add_up_by_file)
 
     def load(self, lines: DataFrame) -> None:
         """Take in the lines that haven't been seen before."""
         self._follow_journal()
-        parsed = parse_trip_lines(self._unseen(lines.select(*FEED_LINES.columns)))
-        self.journal.append(parsed.withColumn("line_text", F.expr(f"if({_IS_OK}, NULL, line_text)")))
+        keyed = lines.select(F.xxhash64("file_name").alias(_FILE_KEY), *FEED_LINES.columns)
+        parsed = parse_trip_lines(self._unseen(keyed)).withColumn("line_text", F.expr(f"if({_IS_OK}, NULL, line_text)"))
+        self.journal.append(parsed, notes={"delivery": self.journal.version().number + 1})
         self._follow_journal()
+        self.journal.compact()
+
+    def files(self) -> DataFrame:
+        """The ledger: each file's numbers of valid, header and rejected lines, and the span of its pickups."""
+        return self.ledger.read().drop(_FILE_KEY)
 
     def _unseen(self, lines: DataFrame) -> DataFrame:
-        distinct = lines.dropDuplicates(LINE_KEY)
+        distinct = lines.dropDuplicates([_FILE_KEY, *LINE_KEY])
         if not self.ledger.exists():
             return distinct
         # The ledger has one row per file. Only when a known file comes again is the much larger journal consulted.
-        known = self.ledger.read().join(lines.select("file_name").distinct(), "file_name", "left_semi")
+        known = self.ledger.matching(lines.select(_FILE_KEY).distinct())
         if known.isEmpty():
             return distinct
-        return distinct.join(self.journal.read().where(_within_range_of(known, "file_name")), LINE_KEY, "left_anti")
+        return distinct.join(self.journal.matching(known), [_FILE_KEY, *LINE_KEY], "left_anti")
 
     def _follow_journal(self) -> None:
-        newest = self.journal.version()
-
-        def catch_up(table: Table, take: Callable[[DataFrame, Batch], None]) -> None:
-            reached = table.version().batches.get(_JOURNAL, 0)
-            if reached < newest.number:
-                added = self.journal.read_difference(newest, self.journal.version(reached))
-                take(added, Batch(_JOURNAL, newest.number))
-
-        followers = {self.trips: self._add_trips, self.quarantine: self._add_rejects, self.ledger: self._add_totals}
-        run_together(self.journal.spark, [partial(catch_up, *each) for each in followers.items()])
-
-    def _add_trips(self, lines: DataFrame, batch: Batch) -> None:
-        self.trips.append(lines.where(_IS_OK).select(*LINE_FIELDS, "received_at", *LINE_KEY), batch)
-
-    def _add_rejects(self, lines: DataFrame, batch: Batch) -> None:
-        self.quarantine.append(lines.where(_IS_REJECTED).select(*FEED_LINES.columns, "status"), batch)
-
-    def _add_totals(self, lines: DataFrame, batch: Batch) -> None:
-        totals = {
-            "ok_lines": (F.sum, f"int({_IS_OK})"),
-            "header_lines": (F.sum, f"int(status = '{HEADER}')"),
-            "rejected_lines": (F.sum, f"int({_IS_REJECTED})"),
-            "first_pickup": (F.min, "pickup_datetime"),
-            "last_pickup": (F.max, "pickup_datetime"),
+        number = self.journal.version().notes.get("delivery")
+
+        def catch_up(table: Table, rows_for: Callable[[DataFrame], DataFrame]) -> None:
+            if number and not table.version().has_taken(Batch(_JOURNAL, number)):
+                added = self.journal.read_difference(self.journal.version(number), self.journal.version(number - 1))
+                table.append(rows_for(added), Batch(_JOURNAL, number)).compact()
+
+        values = {name: F.expr(value) for name, (_, value) in _LEDGER.items()}
+        followers = {
+            self.trips: lambda lines: lines.where(_IS_OK).select(*LINE_FIELDS, "received_at", *LINE_KEY),
+            self.quarantine: lambda lines: lines.where(_IS_REJECTED).select(*FEED_LINES.columns, "status"),
+            self.ledger: lambda lines: _add_up_by_file(lines.withColumns(values)),
         }
-        per_file = lines.groupBy("file_name").agg(*[how(F.expr(of)).alias(name) for name, (how, of) in totals.items()])
-        self.ledger.accumulate(per_file, {name: how for name, (how, _) in totals.items()}, batch)
+        run_together(self.journal.spark, [partial(catch_up, *each) for each in followers.items()])
 
 
 class CurrentTrips:
     """A stored table with the current report of every trip.
 
-    Corrections are scattered over all of history, so rewriting the files they touch would rewrite everything. They go
-    to a small ``recent`` layer instead, which hides the same trips in the ``settled`` layer and is folded into it
-    every ``fold_every`` merges.
+    Corrections are scattered over all of history, so rewriting the files they touch would rewrite everything. They are
+    appended instead, and outrank the reports before them.
     """
 
-    def __init__(self, spark: SparkSession, output: str, precedence: Sequence[str] = PRECEDENCE, fold_every: int = 16):
-        self.table = Table(spark, output, "current_trips")
+    def __init__(self, spark: SparkSession, output: str, precedence: Sequence[str] = PRECEDENCE):
+        self.table = KeyedTable(spark, output, "current_trips", ["trip_id"], self.latest)
         self._precedence = precedence
-        self._fold_every = fold_every
 
     def read(self) -> DataFrame:
         """One row per trip."""
-        return self._overlaid(self.table.read(["settled"]), self.table.read(["recent"]))
+        return self.table.read()
 
     def latest(self, reports: DataFrame) -> DataFrame:
         """Each trip's foremost report. Its other columns settle any tie, so that the order of input never matters."""
@@ -117,31 +119,19 @@ class CurrentTrips:
 
     @contextmanager
     def winners(self, reports: DataFrame) -> Iterator[DataFrame]:
-        """The reports that would become current, each with the stored row that it has ``superseded``, if any.
-
-        The stored trips are filtered by the reported ones first, so a small batch doesn't make Spark shuffle them all.
-        """
+        """The reports that would become current, each with the stored row that it has ``superseded``, if any."""
         with staged(self.latest(reports)) as latest:
             if not self.table.exists():
                 yield latest.withColumn("superseded", F.lit(None).cast(latest.schema))
                 return
-            in_range = self.read().where(_within_range_of(latest, "trip_id"))
-            stored = in_range.join(latest, "trip_id", "left_semi").selectExpr("trip_id", "struct(*) AS superseded")
+            stored = self.table.matching(latest).selectExpr("trip_id", "struct(*) AS superseded")
             wins = F.struct(*latest.columns) > F.struct(*[f"superseded.{name}" for name in latest.columns])
             with staged(latest.join(stored, "trip_id", "left").where(F.isnull("superseded") | wins)) as winners:
                 yield winners
 
     def put(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Make these rows, one per trip, the current ones."""
-        merges = self.table.version().number
-        if merges % self._fold_every == 0:
-            self.table.replace(self._overlaid(self.read(), rows) if merges else rows, batch=batch, into="settled")
-        else:
-            self.table.replace(self._overlaid(self.table.read(["recent"]), rows), ["recent"], batch, into="recent")
-
-    @staticmethod
-    def _overlaid(below: DataFrame, above: DataFrame) -> DataFrame:
-        return below.join(above, "trip_id", "left_anti").unionByName(above)
+        """Store these rows, one per trip, each of which must outrank its trip's current report."""
+        self.table.append(rows, batch).compact()
 
 
 def _read_lines(spark: SparkSession, lines: Source, text_files: bool) -> DataFrame:

@@ -25,7 +25,7 @@ def stream_trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of delivered files, after streaming their lines into a trip table and a quarantine."""
     output = new_folder(spark, "live-feed")
     trips.stream_trip_feed(_stream(spark, data_dir, FEED_LINES), output).awaitTermination()
-    return TripFeed(spark, output).ledger.read()
+    return TripFeed(spark, output).files()
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:

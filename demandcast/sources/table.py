@@ -15,11 +15,11 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,9 @@ from demandcast.sources import folders
 _PART = "_part"
 _UNPARTITIONED = ""
 
+# Compaction joins folders once they hold this many times the writes of the largest among them.
+COMPACTION_FACTOR = 8
+
 
 class MissingTableError(LookupError):
     """A table was read before anything was written to it."""
@@ -43,13 +46,17 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """A table at one moment: its folders by partition, the batches it has taken, and its writer's notes."""
+    """A table at one moment: its folders by partition, oldest first, the batches it has taken, and its writer's notes.
+
+    ``writes`` says how many writes each compacted folder holds.
+    """
 
     number: int = 0
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    writes: dict[str, int] = field(default_factory=dict)
 
     def has_taken(self, batch: Batch | None) -> bool:
         """Whether the batch is already part of the table."""
@@ -60,6 +67,13 @@ class Version:
         names = self.folders if partitions is None else map(str, partitions)
         return {path for name in names for path in self.folders.get(name, [])}
 
+    def due_for_compaction(self, partition: str) -> list[str]:
+        """The longest run of a partition's newest folders that is worth joining."""
+        paths = self.folders[partition]
+        writes = [self.writes.get(path, 1) for path in paths]
+        starts = (at for at in range(len(paths)) if sum(writes[at:]) >= COMPACTION_FACTOR * max(writes[at:]))
+        return paths[next(starts, len(paths)) :]
+
 
 def _partition_name(value: Column) -> Column:
     return F.when(value != "", value).otherwise("none")
@@ -114,12 +128,8 @@ class Table:
         partitions: Iterable | None = None,
         batch: Batch | None = None,
         notes: Mapping[str, Any] | None = None,
-        into: str = _UNPARTITIONED,
     ) -> Table:
-        """Drop the named partitions, by default all, and add the rows, in one step. A repeated batch does nothing.
-
-        A table that isn't arranged by an expression can name the partition that the rows go ``into``.
-        """
+        """Drop the named partitions, by default all, and add the rows, in one step. A repeated batch does nothing."""
         base = self.version()
         if base.has_taken(batch):
             return self
@@ -127,13 +137,11 @@ class Table:
         kept = {name: paths for name, paths in base.folders.items() if name not in dropped}
         if partitions is not None and base.schema:
             rows = self._matched_by_name(rows, StructType.fromJson(base.schema))
-        for name, path in self._write(rows, into).items():
+        for name, path in self._write(rows).items():
             kept[name] = [*kept.get(name, []), path]
         batches = {**base.batches, **({batch.source: batch.number} if batch else {})}
         notes = {**({} if partitions is None else base.notes), **(notes or {})}
-        version = Version(base.number + 1, rows.schema.jsonValue(), kept, batches, notes)
-        folders.publish_text(self.spark, self._version_path(version.number), json.dumps(asdict(version)))
-        return self
+        return self._publish(Version(base.number + 1, rows.schema.jsonValue(), kept, batches, notes, base.writes))
 
     def append(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping[str, Any] | None = None) -> Table:
         """Add rows, matching their columns by name."""
@@ -183,6 +191,23 @@ class Table:
             changed = rows.subtract(self.read(self.partitions_of(rows)).select(*rows.columns))
             return self.merge(changed, lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new))
 
+    def compact(self) -> Table:
+        """Join the newest folders of each partition that has gathered enough, as a version with the same content.
+
+        Called after every append, it keeps the number of folders, and the number of times that a row is rewritten, to
+        the logarithm of the number of appends.
+        """
+        base = self.version()
+        due = {name: paths for name in base.folders if (paths := base.due_for_compaction(name))}
+        if not due:
+            return self
+        retired, writes = set().union(*due.values()), dict(base.writes)
+        kept = {name: [path for path in paths if path not in retired] for name, paths in base.folders.items()}
+        for name, path in self._write(self._compacted(self._read(base, retired))).items():
+            kept[name].append(path)
+            writes[path] = sum(base.writes.get(each, 1) for each in due[name])
+        return self._publish(replace(base, number=base.number + 1, folders=kept, writes=writes))
+
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Folders of superseded versions, which a retention job may remove once their readers have finished."""
         newest = self._newest_number()
@@ -191,6 +216,18 @@ class Table:
         unused = set().union(*paths[kept:]) - set().union(*paths[:kept])
         return [folders.join(self.path, path) for path in sorted(unused)]
 
+    def _publish(self, version: Version) -> Table:
+        current = version.paths()
+        version = replace(version, writes={path: count for path, count in version.writes.items() if path in current})
+        folders.publish_text(self.spark, self._version_path(version.number), json.dumps(asdict(version)))
+        return self
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
     def _version_path(self, number: int) -> str:
         return folders.join(self.path, "_versions", f"{number:010d}.json")
 
@@ -212,12 +249,12 @@ class Table:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*[folders.join(self.path, path) for path in sorted(paths)])
 
-    def _write(self, rows: DataFrame, into: str) -> dict[str, str]:
+    def _write(self, rows: DataFrame) -> dict[str, str]:
         relative = f"data/{uuid.uuid4().hex}"
         target = folders.join(self.path, relative)
         if self._partition is None:
-            rows.write.parquet(target)
-            return {into: relative}
+            self._writer(rows).parquet(target)
+            return {_UNPARTITIONED: relative}
         # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
         rows.withColumn(_PART, self._partition).hint("rebalance", _PART).write.partitionBy(_PART).parquet(target)
         names = [name for name in folders.list_names(self.spark, target) if name.startswith(f"{_PART}=")]

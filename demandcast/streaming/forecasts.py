@@ -37,7 +37,8 @@ def stream_scores(rows: DataFrame, store: str, output: str, every: str | None =
         nonlocal in_use
         if models.newest_version() != in_use.version:
             in_use = models.load()
-        scores.append(in_use.model.score_table(arrived).selectExpr("*", f"{in_use.version}L AS model_version"), batch)
+        scored = in_use.model.score_table(arrived).selectExpr("*", f"{in_use.version}L AS model_version")
+        scores.append(scored, batch).compact()
 
     return for_each_batch(rows, output, LIVE_SCORES, score, every)
 

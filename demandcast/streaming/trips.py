@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,9 +81,9 @@ def stream_late_routing(
     def route(arrived: DataFrame, batch: Batch) -> None:
         hours = hourly_counts(arrived, **kinds).drop("pickups")
         writes = [
-            partial(counts.accumulate, hours, dict.fromkeys(kinds, F.sum), batch),
-            partial(backfill.append, arrived.where(is_late), batch),
-            partial(untimed.append, arrived.where(F.isnull("pickup_datetime")), batch),
+            lambda: counts.accumulate(hours, dict.fromkeys(kinds, F.sum), batch),
+            lambda: backfill.append(arrived.where(is_late), batch).compact(),
+            lambda: untimed.append(arrived.where(F.isnull("pickup_datetime")), batch).compact(),
         ]
         run_together(spark, writes)
 

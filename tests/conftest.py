@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from demandcast.operators.skew import LEAST_HOT_ROWS_SETTING
 from demandcast.session import start_session
-from demandcast.sources import folders
+from demandcast.sources import folders, table
 from tests import made_up
 
 
@@ -65,6 +66,30 @@ def output(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def eager_compaction(monkeypatch):
+    """Makes tables compact after two appends, so that a short test sees it happen."""
+    monkeypatch.setattr(table, "COMPACTION_FACTOR", 2)
+
+
+@pytest.fixture
+def rows_read(spark):
+    """Runs an action, and gives the number of rows that its tasks read from files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def read_by(action) -> int:
+        group = uuid.uuid4().hex
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        action()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    return read_by
+
+
 @pytest.fixture
 def stop_before(monkeypatch):
     """Arranges for a job to stop, once, just before it would publish a file whose path contains the given text."""

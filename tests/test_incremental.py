@@ -40,7 +40,7 @@ def test_lines_are_loaded_once_despite_a_stop_and_overlapping_deliveries(spark,
     for _ in range(2):
         loaded = load_trip_feed(spark, lines, output)
     assert_same(loaded, expected("load_trip_feed", odd_dir))
-    assert_same(feed.ledger.read(), expected("stream_trip_feed", odd_dir))
+    assert_same(feed.files(), expected("stream_trip_feed", odd_dir))
     good = loaded.where("status = 'ok'").drop("status")
     assert_same(feed.trips.read().select(*good.columns), good)
     assert feed.trips.read([date(2013, 11, 3)]).first().trip_id == 8
@@ -74,13 +74,13 @@ def test_the_order_of_merges_does_not_matter_and_a_repeat_writes_nothing(spark,
     assert table.version() == version
 
 
-def test_folding_corrections_into_the_settled_layer_changes_no_row(spark, odd_dir, output):
+def test_compacting_corrections_changes_no_row(spark, odd_dir, output, eager_compaction):
     reports = TRIPS.load(spark, odd_dir).select(*LINE_FIELDS, "received_at")
-    current = CurrentTrips(spark, output, fold_every=2)
+    current = CurrentTrips(spark, output)
     for part in range(3):
         with current.winners(reports.where(f"pmod(xxhash64(*), 3) = {part}")) as winners:
             current.put(winners.drop("superseded"))
-    assert list(current.table.version().folders) == ["settled"]
+    assert list(current.table.version().writes.values()) == [2]
     assert_same(current.read(), current.latest(reports))
 
 

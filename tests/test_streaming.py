@@ -52,7 +52,7 @@ def feed(spark, tmp_path):
 
 
 @pytest.fixture
-def run_with_a_stop(feed, stop_before):
+def run_with_a_stop(feed, stop_before, eager_compaction):
     """Runs a stream on the first part, stops it in the middle of the second, and lets a restart finish."""
 
     def run(kind: Input, start: Callable[..., StreamingQuery], stop_at: str) -> None:
@@ -93,7 +93,7 @@ def test_late_and_untimed_trips_are_set_aside_whole_and_once(spark, run_with_a_s
 def test_a_line_counts_once_however_late_it_is_repeated(spark, run_with_a_stop, odd_dir, output):
     run_with_a_stop(FEED_LINES, lambda stream: trips.stream_trip_feed(stream, output), "feed_trips")
     tables, ledger = TripFeed(spark, output), expected("stream_trip_feed", odd_dir)
-    assert_same(tables.ledger.read(), ledger)
+    assert_same(tables.files(), ledger)
     assert tables.trips.read().count() == sum(ledger["ok_lines"].to_pylist())
     assert tables.quarantine.read().count() == sum(ledger["rejected_lines"].to_pylist())
 
