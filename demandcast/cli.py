@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import typing
 from collections.abc import Callable, Sequence
@@ -11,7 +12,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandcast.plans import exchange, feeds, forecasting, incremental, modelling, preparation
+from demandcast.columns import DATE_LAGS, HOUR_LAGS
+from demandcast.functions.factors import Factor
+from demandcast.models.formula import DEMAND, Formula, demand_formula
+from demandcast.plans import exchange, feeds, forecasting, incremental, modelling, preparation, serving
 from demandcast.queries.catalog import QUERIES
 from demandcast.session import start_session
 from demandcast.sources.inputs import (
@@ -59,14 +63,18 @@ BATCH_JOBS = (
     incremental.upsert_monthly_arrivals,
     incremental.refresh_training_table,
     modelling.validate_model_input,
+    modelling.repair_model_rows,
     modelling.fit_and_score,
     modelling.train_and_store,
     modelling.score_with_stored_model,
     modelling.save_models_by_key,
     modelling.tune_and_store,
     modelling.forecast_markets,
+    serving.promote_market_models,
     forecasting.trips_to_forecasts,
+    forecasting.publish_zone_tables,
     forecasting.forecast_next_hours,
+    forecasting.forecast_areas,
     forecasting.compact_forecasts,
     exchange.export_to_database,
     exchange.import_from_database,
@@ -100,13 +108,44 @@ _OPTION_KINDS = {
 }
 
 
+def _category(text: str) -> Factor:
+    column, _, listed = text.partition("=")
+    labels = tuple(listed.split(","))
+    return Factor(column, column, tuple(map(int, labels)), labels)
+
+
+def _setting(text: str) -> tuple[str, float]:
+    name, _, value = text.partition("=")
+    return name, json.loads(value)
+
+
+# A job's formula and tree settings are put together from these options.
+_MODEL_OPTIONS = {
+    "--label": {"default": DEMAND.label, "help": "default: %(default)s"},
+    "--categories": {"type": _category, "nargs": "*", "default": DEMAND.factors, "metavar": "COLUMN=LEVEL,LEVEL"},
+    "--numeric": {"nargs": "+", "metavar": "COLUMN", "help": "default: the hourly and daily lags"},
+    "--hour-lags": {"type": int, "default": HOUR_LAGS, "help": "default: %(default)s"},
+    "--date-lags": {"type": int, "default": DATE_LAGS, "help": "default: %(default)s"},
+    "--trees": {"type": _setting, "nargs": "+", "default": (), "metavar": "NAME=VALUE", "help": "such as n_trees=20"},
+}
+
+
+def _take_model_arguments(options: dict) -> dict:
+    lags = demand_formula(options.pop("hour_lags"), options.pop("date_lags")).numeric
+    formula = Formula(options.pop("label"), tuple(options.pop("categories")), tuple(options.pop("numeric") or lags))
+    return {"formula": formula, "trees": dict(options.pop("trees"))}
+
+
 def _add_command(commands: argparse.Action, job: Callable) -> None:
     text = inspect.getdoc(job)
     command = commands.add_parser(job.__name__.replace("_", "-"), help=text.splitlines()[0], description=text)
     command.set_defaults(job=job)
     hints = typing.get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
-        if name not in _NOT_OPTIONS:
+        if name == "formula":
+            for option, settings in _MODEL_OPTIONS.items():
+                command.add_argument(option, **settings)
+        elif name not in (*_NOT_OPTIONS, "trees"):
             required = parameter.default is parameter.empty
             default = {} if required else {"default": parameter.default, "help": "default: %(default)s"}
             kind = _OPTION_KINDS.get(hints[name], {})
@@ -136,6 +175,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     for name, _, source in (view.partition("=") for view in views):
         read_source(spark, source).createOrReplaceTempView(name)
 
+    if "categories" in options:
+        options.update(_take_model_arguments(options))
     if job in STREAM_JOBS:
         limit = options.pop("files_per_batch")
         for name in _STREAMED.keys() & options.keys():

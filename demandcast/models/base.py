@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,6 @@ class Model(ABC):
     def load_parameters(cls, spark: SparkSession, folder: str, stored: dict) -> dict:
         """The inverse of :meth:`save_parameters`, as keyword arguments of the class."""
 
-    def score_table(self, rows: DataFrame) -> DataFrame:
-        """Each row's id, label and forecast, without the predictors."""
-        return self.score(rows).select("id", self.formula.label, FORECAST)
+    def score_table(self, rows: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
+        """Each row's identifying columns, label and forecast, without the predictors."""
+        return self.score(rows).select(*keep, self.formula.label, FORECAST)

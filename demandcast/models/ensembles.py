@@ -17,6 +17,7 @@ from demandcast.functions.errors import error_of, rmse
 from demandcast.models.formula import DEMAND, NothingToFitError
 from demandcast.models.trees import Boosting, Forest, TreeModel, fit_boosted, forest_estimator, training_examples
 from demandcast.session import run_together, small_frame
+from demandcast.sources.folders import stage, staged
 
 # The chances that a bootstrap sample of many rows draws a given row at most 0, 1, 2, ... times.
 _DRAWN_AT_MOST = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
@@ -35,14 +36,13 @@ def ensemble_summary(model: TreeModel, train_scores: DataFrame) -> DataFrame:
 
 
 def error_curve(model: TreeModel, train: DataFrame, test: DataFrame) -> DataFrame:
-    """A boosted model's mean squared error on both tables' complete, labelled rows after each of its trees."""
+    """A boosted model's mean squared error after each of its trees, on the rows it was fitted on and on test rows."""
     spark = train.sparkSession
-    counts = [model.formula.fittable(rows).count for rows in (train, test)]
     errors = [partial(model.error_by_trees, rows) for rows in (train, test)]
-    train_rows, test_rows, train_errors, test_errors = run_together(spark, counts + errors)
+    test_rows, *curves = run_together(spark, [model.formula.fittable(test).count, *errors])
     return small_frame(
         spark,
-        [(n, train_rows, test_rows, *pair) for n, pair in enumerate(zip(train_errors, test_errors), start=1)],
+        [(n, model.fit_rows, test_rows, *pair) for n, pair in enumerate(zip(*curves), start=1)],
         "n_trees int, train_rows bigint, test_rows bigint, train_mse double, test_mse double",
     )
 
@@ -101,15 +101,20 @@ def out_of_bag_error(rows: DataFrame, settings: Forest = Forest()) -> DataFrame:
     MLlib keeps its bootstrap samples to itself, so the trees are fitted side by side on samples that follow from the
     rows' ids. ``oob_rows`` counts the rows left out by at least one of the trees; ``naive_rmse`` is on the same rows.
     """
+    examples, _ = training_examples(rows, DEMAND, keep=["id"])
+    with staged(examples.drop(*set(DEMAND.predictors) - {NAIVE_FORECAST})) as narrow:
+        return stage(_out_of_bag_curve(narrow, settings))
+
+
+def _out_of_bag_curve(examples: DataFrame, settings: Forest) -> DataFrame:
     seeds = {f"tree_{tree}": settings.seed + tree for tree in range(settings.n_trees)}
-    examples = training_examples(rows, DEMAND, keep=["id"])[0].checkpoint()
 
     def fit_tree(name: str, seed: int) -> Transformer:
         estimator = forest_estimator(DEMAND, replace(settings, n_trees=1, seed=seed))
         estimator.setParams(bootstrap=False, weightCol="draws", predictionCol=name)
         return estimator.fit(examples.where(f"NOT {_is_left_out(seed)}").withColumn("draws", bootstrap_draws(seed)))
 
-    trees = run_together(rows.sparkSession, [partial(fit_tree, *each) for each in seeds.items()])
+    trees = run_together(examples.sparkSession, [partial(fit_tree, *each) for each in seeds.items()])
     scored = PipelineModel(trees).transform(examples).selectExpr("*", "0D AS total", "0 AS votes")
     for name, seed in seeds.items():
         voted = {"total": f"total + if({_is_left_out(seed)}, {name}, 0)", "votes": f"votes + int({_is_left_out(seed)})"}

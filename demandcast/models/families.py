@@ -2,28 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import fields
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from demandcast.models.base import Model
+from demandcast.models.formula import Formula
 from demandcast.models.linear import LINEAR, LinearModel, fit_linear
 from demandcast.models.poisson import POISSON, PoissonModel, fit_poisson
-from demandcast.models.trees import BOOSTED, FOREST, TreeModel, fit_boosted, fit_forest
+from demandcast.models.trees import BOOSTED, FOREST, Boosting, Forest, TreeModel, fit_boosted, fit_forest
+
+TreeSettings = Mapping[str, int | float]
 
 
 class Family(NamedTuple):
-    """How to fit the demand formula with a family's standard settings, and the class of the result."""
+    """A family's fit, which defaults to the demand formula, the class of its models, and that of its tree settings."""
 
-    fit: Callable[[DataFrame], Model]
+    fit: Callable[..., Model]
     model_class: type[Model]
+    settings_class: type[Boosting | Forest] | None = None
+
+    def fitter(self, formula: Formula, trees: TreeSettings | None = None) -> Callable[[DataFrame], Model]:
+        """The fit of a formula, with any tree settings that differ from the standard ones."""
+        known = [each.name for each in fields(self.settings_class)] if self.settings_class else []
+        if unknown := [name for name in trees or () if name not in known]:
+            raise ValueError(f"unknown tree settings {unknown}; this family has {known}")
+        return partial(self.fit, formula=formula, **({"settings": self.settings_class(**trees)} if trees else {}))
 
 
 FAMILIES = {
     LINEAR: Family(fit_linear, LinearModel),
-    BOOSTED: Family(fit_boosted, TreeModel),
-    FOREST: Family(fit_forest, TreeModel),
+    BOOSTED: Family(fit_boosted, TreeModel, Boosting),
+    FOREST: Family(fit_forest, TreeModel, Forest),
     POISSON: Family(fit_poisson, PoissonModel),
 }
 

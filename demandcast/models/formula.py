@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.columns import LABEL, LAG_COLUMNS
+from demandcast.columns import DATE_LAGS, HOUR_LAGS, LABEL, date_lag_columns, hour_lag_columns
 from demandcast.functions.factors import TARGET_FACTORS, Factor
 from demandcast.functions.literals import quoted
 
@@ -34,6 +34,10 @@ class Formula:
     factors: tuple[Factor, ...]
     numeric: tuple[str, ...]
 
+    def __post_init__(self) -> None:
+        if len(set(self.columns)) < len(self.columns):
+            raise ValueError(f"a formula reads each column once, but got {', '.join(self.columns)}")
+
     @property
     def predictors(self) -> tuple[str, ...]:
         """The predictor columns, factors first."""
@@ -102,5 +106,9 @@ class Formula:
         return cls(stored["label"], tuple(factors), tuple(stored["numeric"]))
 
 
-# Demand at the target time, from that time's hour and weekday and from the hourly and daily lags.
-DEMAND = Formula(LABEL, TARGET_FACTORS, LAG_COLUMNS)
+def demand_formula(hour_lags: int = HOUR_LAGS, date_lags: int = DATE_LAGS) -> Formula:
+    """Demand at the target time, from that time's hour and weekday and from so many hourly and daily lags."""
+    return Formula(LABEL, TARGET_FACTORS, hour_lag_columns(hour_lags) + date_lag_columns(date_lags))
+
+
+DEMAND = demand_formula()

@@ -122,3 +122,33 @@ def best_models(errors: DataFrame) -> DataFrame:
         .agg(F.min(F.struct(comparable, "model_name", "rmse", "n_models", "n_hours")).alias("best"))
         .select("zone_id", "best.model_name", "best.rmse", "best.n_models", "best.n_hours")
     )
+
+
+def blended_forecasts(log: DataFrame, trips: DataFrame) -> DataFrame:
+    """One figure per zone and target time, from the timely forecasts of all its models.
+
+    Each model weighs the inverse of its mean squared error in that zone on earlier dates. Unless all of them have such
+    an error above 0, ``weighted`` is false and they count equally. The window runs over dates, not over single
+    forecasts.
+    """
+    day, target_date = ["model_name", "zone_id", "target_date"], date_of("target_pickup_datetime")
+    forecasts = timely_forecasts(log).withColumn("target_date", target_date)
+    errors = realised_errors(log, trips).withColumn("target_date", target_date)
+    earlier = Window.partitionBy(*day[:2]).orderBy("target_date").rowsBetween(Window.unboundedPreceding, -1)
+    past = (
+        errors.unionByName(forecasts, allowMissingColumns=True)
+        .groupBy(*day)
+        .agg(F.expr("sum(forecast_error * forecast_error) AS squares"), F.count("forecast_error").alias("n"))
+        .select(*day, F.try_divide(F.sum("n").over(earlier), F.sum("squares").over(earlier)).alias("weight"))
+    )
+    weighted = "count(weight) = count(*)"
+    mean = f"if({weighted}, try_divide(sum(weight * issued_pickups), sum(weight)), avg(issued_pickups))"
+    return (
+        forecasts.join(past, day)
+        .groupBy("zone_id", "target_pickup_datetime")
+        .agg(
+            F.expr("int(count(*)) AS n_models"),
+            F.expr(f"{weighted} AS weighted"),
+            F.expr(f"greatest(min(issued_pickups), least(max(issued_pickups), {mean})) AS blended_pickups"),
+        )
+    )

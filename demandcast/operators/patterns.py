@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.clock import at_hour
 from demandcast.functions.literals import constant_array
+from demandcast.operators.areas import in_areas
 from demandcast.operators.series import COUNTED, REPAIRED, HourlySeries
 
 DAYS_PER_WEEK = 7
@@ -85,12 +86,8 @@ def autocorrelation(series: HourlySeries, lags: Sequence[int]) -> DataFrame:
 def area_totals(series: HourlySeries, zones: DataFrame) -> DataFrame:
     """Repaired daily totals of zone series by zone, by district and overall, beside those of a week earlier."""
     days = series.days(pickups=series.total(), week_before=series.total(DAYS_PER_WEEK, by_clock=True))
-    areas = """stack(3, 'zone', string(zone_id),
-                        'district', coalesce(district, 'unknown'),
-                        'all', 'all') AS (level, area)"""
     return (
-        days.join(zones.select("zone_id", "district"), "zone_id", "left")
-        .selectExpr(areas, "pickup_date", "pickups", "week_before")
+        in_areas(days, zones)
         .groupBy("level", "area", "pickup_date")
         .agg(F.sum("pickups").alias("pickups"), F.sum("week_before").alias("pickups_week_before"))
     )

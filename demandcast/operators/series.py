@@ -94,6 +94,7 @@ class HourlySeries:
     keys: DataFrame | None = None
     only_dates: frozenset[date] | None = None
     stretch_dates: int = STRETCH_DATES
+    repairs_zeros: bool = True
 
     @classmethod
     def from_events(
@@ -231,6 +232,8 @@ class HourlySeries:
 
     def _repaired(self, days: DataFrame, window: str) -> DataFrame:
         """Replace a 0 between two positive counts by their mean, rounded down. Longer runs and both ends stay."""
+        if not self.repairs_zeros:
+            return days.withColumn(REPAIRED, F.col(COUNTED))
         before = f"coalesce(get({COUNTED}, place - 1), _count_before)"
         after = f"coalesce(get({COUNTED}, place + 1), _count_after)"
         repair = f"if(pickups = 0 AND {before} > 0 AND {after} > 0, ({before} + {after}) div 2, pickups)"

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-import hashlib
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
-from functools import cache, partial
+from functools import cache, partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.columns import FORECAST, HORIZON, LABEL, ZONE
 from demandcast.functions.clock import HOURS_PER_DAY, date_of, wall_clock
+from demandcast.functions.errors import error_of, rmse
+from demandcast.models.base import Model
 from demandcast.models.families import family_named
 from demandcast.models.linear import LINEAR
 from demandcast.models.store import ModelStore
 from demandcast.operators.accuracy import FORECAST_KEY, current_forecasts
-from demandcast.operators.features import FeatureSettings, lag_features, training_rows
+from demandcast.operators.areas import LEVELS, area_series, reconcile
+from demandcast.operators.features import FeatureSettings, clean_series, lag_features, training_rows
 from demandcast.operators.series import HourlySeries
-from demandcast.operators.splits import split_at, stack_splits
+from demandcast.operators.splits import TEST, TRAIN, split_at, stack_splits
 from demandcast.plans.modelling import TEST_SCORES, TRAIN_SCORES
 from demandcast.plans.preparation import (
     LAG_TABLE,
@@ -29,29 +30,13 @@ from demandcast.plans.preparation import (
     stored_series,
     write_series,
 )
+from demandcast.plans.recipes import build, is_built, recipe_of
 from demandcast.session import run_together
-from demandcast.sources.inputs import ISSUED_FORECASTS, Source, fingerprint
+from demandcast.sources.folders import stage
+from demandcast.sources.inputs import ISSUED_FORECASTS, ZONES, Source, fingerprint
+from demandcast.sources.outputs import destination
 from demandcast.sources.table import Table
 
-log = logging.getLogger(__name__)
-
-
-def _recipe(*ingredients: object) -> str:
-    """Identifies all that a stage's result depends on."""
-    return hashlib.sha256(repr(ingredients).encode()).hexdigest()
-
-
-def _is_built(table: Table, recipe: str) -> bool:
-    built = table.version().notes.get("recipe") == recipe
-    log.info("%s %s", "keeping" if built else "building", table.path)
-    return built
-
-
-def _build(table: Table, recipe: str, rows: Callable[[], DataFrame]) -> DataFrame:
-    if not _is_built(table, recipe):
-        table.replace(rows(), notes={"recipe": recipe})
-    return table.read()
-
 
 def trips_to_forecasts(
     spark: SparkSession, trips: Source, output: str, cutoff: datetime, horizon: int = HORIZON, family: str = LINEAR
@@ -62,14 +47,15 @@ def trips_to_forecasts(
     whose digest still holds, so it continues after a stop but never builds on a stale stage.
     """
     fit, settings, store = family_named(family).fit, FeatureSettings(horizon), ModelStore(spark, output)
-    prepared = _recipe(fingerprint(spark, trips), settings)
-    fitted = _recipe(prepared, cutoff.isoformat(), family)
+    prepared = recipe_of(fingerprint(spark, trips), settings)
+    fitted = recipe_of(prepared, cutoff.isoformat(), family)
 
     hourly = Table(spark, output, SERIES_TABLE)
-    if not _is_built(hourly, prepared):
-        write_series(HourlySeries.from_events(read_trips(spark, trips)), horizon, hourly, output, {"recipe": prepared})
+    if not is_built(hourly, prepared):
+        counted = HourlySeries.from_events(read_trips(spark, trips))
+        write_series(counted, horizon, hourly, output, notes={"recipe": prepared})
     series = cache(partial(stored_series, hourly))
-    training = _build(Table(spark, output, TRAINING_TABLE), prepared, lambda: training_rows(series(), settings))
+    training = build(Table(spark, output, TRAINING_TABLE), prepared, lambda: training_rows(series(), settings))
     train, test = split_at(training, cutoff, horizon)
 
     def store_model() -> None:
@@ -77,17 +63,66 @@ def trips_to_forecasts(
             store.save(fit(train), key=fitted)
 
     lagged = Table(spark, output, LAG_TABLE)
-    run_together(spark, [store_model, partial(_build, lagged, prepared, lambda: lag_features(series(), settings))])
+    run_together(spark, [store_model, partial(build, lagged, prepared, lambda: lag_features(series(), settings))])
     model = store.load(key=fitted).model
 
     def scores(rows: DataFrame, name: str) -> DataFrame:
         scored = model.score(rows).select("id", "pickup_datetime", LABEL, FORECAST)
-        return _build(Table(spark, output, name), fitted, lambda: scored)
+        return build(Table(spark, output, name), fitted, lambda: scored)
 
     written = run_together(spark, [partial(scores, train, TRAIN_SCORES), partial(scores, test, TEST_SCORES)])
     return stack_splits(*written).select("id", "split", "pickup_datetime", LABEL, FORECAST)
 
 
+def publish_zone_tables(
+    spark: SparkSession,
+    trips: Source,
+    output: str,
+    cutoff: datetime,
+    horizon: int = HORIZON,
+    family: str = LINEAR,
+    series_table: str = f"table:{SERIES_TABLE}",
+    training_table: str = f"table:{TRAINING_TABLE}",
+    train_scores: str = f"table:{TRAIN_SCORES}",
+    test_scores: str = f"table:{TEST_SCORES}",
+) -> DataFrame:
+    """Publish the zones' series, training rows and scores, by default in the catalog, for others to query with SQL.
+
+    Returns what those tables then hold for each zone and date: its rows in each, its pickups, and its scores' error.
+    """
+
+    def publish(name: str, rows: DataFrame) -> DataFrame:
+        return destination(spark, output, name).replace(rows).read()
+
+    fit, settings = family_named(family).fit, FeatureSettings(horizon)
+    series = HourlySeries.from_events(read_trips(spark, trips, by=ZONE), by=ZONE)
+    prepared = (series_table, clean_series(series, horizon)), (training_table, training_rows(series, settings))
+    hourly, training = run_together(spark, [partial(publish, *each) for each in prepared])
+    train, test = split_at(training, cutoff, horizon)
+    model, key = fit(train), [*ZONE, "id"]
+    scored = (train_scores, model.score_table(train, key)), (test_scores, model.score_table(test, key))
+    scores = stack_splits(*run_together(spark, [partial(publish, *each) for each in scored]))
+
+    day = [*ZONE, "pickup_date"]
+    dated_scores = scores.join(training.select(*key, "pickup_date"), key).groupBy(*day)
+    counts = {f"{split}_scores": F.count_if(F.col("split") == split) for split in (TRAIN, TEST)}
+    totals = [
+        hourly.groupBy(*day).agg(F.count("*").alias("series_rows"), F.sum("pickups").alias("pickups")),
+        training.groupBy(*day).agg(F.count("*").alias("training_rows")),
+        dated_scores.agg(*[each.alias(name) for name, each in counts.items()], rmse(error_of(FORECAST)).alias("rmse")),
+    ]
+    return reduce(partial(DataFrame.join, on=day, how="left"), totals).fillna(0, ["training_rows", *counts])
+
+
+def _is_ahead(series: HourlySeries) -> Column:
+    return F.col("target_pickup_datetime") > wall_clock(series.calendar.last_hour)
+
+
+def _forecast_ahead(series: HourlySeries, model: Model, settings: FeatureSettings) -> DataFrame:
+    recent = series.on(series.calendar.dates[-(settings.horizon // HOURS_PER_DAY + 2) :])
+    return model.score(training_rows(recent, settings).where(_is_ahead(series)))
+
+
 def forecast_next_hours(
     spark: SparkSession,
     trips: Source,
@@ -103,13 +138,37 @@ def forecast_next_hours(
     model = fit(training_rows(series, settings))
     ModelStore(spark, output).save(model)
 
-    is_ahead = F.col("target_pickup_datetime") > wall_clock(series.calendar.last_hour)
-    recent = series.on(series.calendar.dates[-(horizon // HOURS_PER_DAY + 2) :])
-    forecasts = model.score(training_rows(recent, settings).where(is_ahead))
+    forecasts = _forecast_ahead(series, model, settings)
     table = Table(spark, output, forecast_table, partition_by=date_of("target_pickup_datetime"))
     key = [*by, "target_pickup_datetime"]
     table.upsert(forecasts.select(*by, "pickup_datetime", "target_pickup_datetime", FORECAST), key)
-    return table.read().where(is_ahead)
+    return table.read().where(_is_ahead(series))
+
+
+def forecast_areas(
+    spark: SparkSession,
+    trips: Source,
+    zones: Source,
+    output: str,
+    horizon: int = HORIZON,
+    family: str = LINEAR,
+    forecast_table: str = "area_forecasts",
+) -> DataFrame:
+    """Forecast the next hours by zone, by district and overall, and upsert figures that add up across the levels.
+
+    Each level has a model of its own, whose forecast is kept as ``base_pickups``.
+    """
+    fit, settings = family_named(family).fit, FeatureSettings(horizon)
+    by_zone = HourlySeries.from_events(read_trips(spark, trips, by=ZONE), by=ZONE)
+    levels = area_series(by_zone, ZONES.read(spark, zones, needed=["zone_id", "district"]))
+
+    def forecast(level: str) -> DataFrame:
+        return _forecast_ahead(levels[level], fit(training_rows(levels[level], settings)), settings)
+
+    base = reduce(DataFrame.unionByName, run_together(spark, [partial(forecast, level) for level in LEVELS]))
+    table = Table(spark, output, forecast_table, partition_by=date_of("target_pickup_datetime"))
+    table.upsert(reconcile(stage(base)), ["level", "area", "target_pickup_datetime"])
+    return table.read().where(_is_ahead(by_zone))
 
 
 def compact_forecasts(

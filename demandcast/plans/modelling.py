@@ -7,28 +7,34 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from demandcast.columns import HORIZON
 from demandcast.models.ensembles import tune_boosted
-from demandcast.models.families import family_named
-from demandcast.models.formula import DEMAND
+from demandcast.models.families import TreeSettings, family_named
+from demandcast.models.formula import DEMAND, Formula
 from demandcast.models.keyed_store import KeyedModelStore
 from demandcast.models.linear import LINEAR
 from demandcast.models.market_boosted import fit_market_boosted, score_market_boosted
 from demandcast.models.market_linear import LEAST_DATES, fit_market_linear, score_market_linear
 from demandcast.models.store import ModelStore
 from demandcast.models.trees import BOOSTED
+from demandcast.operators.profiling import InputProfile, factor_counts
 from demandcast.operators.quality import sound_and_faulty
+from demandcast.operators.repair import repaired_rows
 from demandcast.operators.splits import TEST, TRAIN, split_at, stack_splits
 from demandcast.plans.reports import checked_levels, input_reports, model_reports, report_steps
 from demandcast.session import run_together
-from demandcast.sources.inputs import MODEL_COLUMNS, SAVED_MODELS, TEST_ROWS, TRAIN_ROWS, Input, Source
+from demandcast.sources.database import Database
+from demandcast.sources.folders import staged
+from demandcast.sources.inputs import MODEL_COLUMNS, SAVED_MODELS, TEST_ROWS, TRAIN_ROWS, Input, SchemaError, Source
+from demandcast.sources.outputs import destination
 from demandcast.sources.table import Table
 
 TRAIN_SCORES = "pickups_score_train"
 TEST_SCORES = "pickups_score_test"
 
-_SCORED_COLUMNS = ("id", *DEMAND.columns)
 _PER_MARKET = {LINEAR: (fit_market_linear, score_market_linear), BOOSTED: (fit_market_boosted, score_market_boosted)}
 
 
@@ -50,6 +56,37 @@ def validate_model_input(
     return stack_splits(*run_together(spark, [partial(sort_out, *each) for each in inputs.items()]))
 
 
+def repair_model_rows(
+    spark: SparkSession,
+    train: Source,
+    test: Source,
+    output: str,
+    horizon: int = HORIZON,
+    train_table: str = "repaired_train",
+    test_table: str = "repaired_test",
+) -> DataFrame:
+    """Restore missing lags, labels and calendar values from each market's other rows, and replace a table per split."""
+    train, test = TRAIN_ROWS.read(spark, train), TEST_ROWS.read(spark, test)
+    both = stack_splits(train.select(*MODEL_COLUMNS), test.select(*MODEL_COLUMNS))
+
+    def store(split: str, name: str) -> DataFrame:
+        return destination(spark, output, name).replace(repaired.where(F.col("split") == split).drop("split")).read()
+
+    with staged(repaired_rows(both, ["split", "id"], horizon)) as repaired:
+        stored = run_together(spark, [partial(store, TRAIN, train_table), partial(store, TEST, test_table)])
+    return stack_splits(*stored)
+
+
+def read_model_rows(
+    spark: SparkSession, source: Source, name: str, formula: Formula, besides: Sequence[str] = ()
+) -> DataFrame:
+    """Read a source that must have the formula's columns as numbers and some others, any standard ones as declared."""
+    rows = Input(name, MODEL_COLUMNS).read(spark, source, needed=(*besides, *formula.columns))
+    if unfit := [each for each in formula.columns if not isinstance(rows.schema[each].dataType, NumericType)]:
+        raise SchemaError(f"{name}: {', '.join(unfit)} must be numeric")
+    return rows
+
+
 def fit_and_score(
     spark: SparkSession,
     train: Source,
@@ -58,43 +95,67 @@ def fit_and_score(
     family: str = LINEAR,
     train_scores: str = TRAIN_SCORES,
     test_scores: str = TEST_SCORES,
+    formula: Formula = DEMAND,
+    trees: TreeSettings | None = None,
 ) -> DataFrame:
     """Profile the inputs, fit a model on the train rows, describe it, and replace both score tables."""
-    fit = family_named(family).fit
-    train, test = TRAIN_ROWS.read(spark, train, _SCORED_COLUMNS), TEST_ROWS.read(spark, test, _SCORED_COLUMNS)
-    model, *_ = run_together(spark, [partial(fit, train), *report_steps(spark, output, input_reports(train, test))])
+    fit = family_named(family).fitter(formula, trees)
+    train = read_model_rows(spark, train, TRAIN_ROWS.name, formula, ["id"])
+    test = read_model_rows(spark, test, TEST_ROWS.name, formula, ["id"])
+
+    def profile_inputs() -> int:
+        steps = [partial(InputProfile, rows, formula.label, formula.factors) for rows in (train, test)]
+        profiles = run_together(spark, steps)
+        run_together(spark, report_steps(spark, output, input_reports(*profiles, formula)))
+        return profiles[0].n_rows
 
     def write_scores(rows: DataFrame, name: str) -> DataFrame:
-        return Table(spark, output, name).replace(model.score_table(rows)).read()
+        return destination(spark, output, name).replace(model.score_table(rows)).read()
 
+    model, train_rows = run_together(spark, [partial(fit, train), profile_inputs])
     scores = run_together(spark, [partial(write_scores, train, train_scores), partial(write_scores, test, test_scores)])
-    run_together(spark, report_steps(spark, output, model_reports(model, train, test, train_scores=scores[0])))
+    run_together(spark, report_steps(spark, output, model_reports(model, train, test, train_rows, scores[0])))
     return stack_splits(*scores)
 
 
 def train_and_store(
-    spark: SparkSession, train: Source, store: str, family: str = BOOSTED, key: str | None = None
+    spark: SparkSession,
+    train: Source,
+    store: str,
+    family: str = BOOSTED,
+    key: str | None = None,
+    formula: Formula = DEMAND,
+    trees: TreeSettings | None = None,
 ) -> int:
-    """Fit a model and add it to a store, keeping the earlier ones. Returns its version.
+    """Fit a model and add it to a store with its formula and settings, keeping the earlier ones. Returns its version.
 
     The store's report ``factor_counts`` shows as ``missing`` the rows left out for a value outside the declared levels.
     """
-    fit, train = family_named(family).fit, TRAIN_ROWS.read(spark, train, DEMAND.columns)
-    checks = report_steps(spark, store, {"factor_counts": lambda: checked_levels(train, TRAIN)})
-    model, *_ = run_together(spark, [partial(fit, train), *checks])
+    fit = family_named(family).fitter(formula, trees)
+    train = read_model_rows(spark, train, "the training input", formula)
+    levels = {"factor_counts": lambda: checked_levels(factor_counts(train, formula.factors), TRAIN)}
+    model, *_ = run_together(spark, [partial(fit, train), *report_steps(spark, store, levels)])
     return ModelStore(spark, store).save(model, key)
 
 
 def score_with_stored_model(
-    spark: SparkSession, query: str, store: str, output: str, key: str | None = None, scores: str = TEST_SCORES
+    spark: SparkSession,
+    query: str,
+    store: str,
+    output: str,
+    key: str | None = None,
+    scores: str = TEST_SCORES,
+    keep: Sequence[str] = ("id",),
+    database: Database | None = None,
 ) -> int:
     """Score the rows of a SQL query with the newest stored model, or the one with a key, and append the scores.
 
-    Returns the version used. Earlier scores stay, so scoring the same rows twice lists them twice.
+    A score has the columns to ``keep``, the label and the forecast. Returns the version used. Earlier scores stay, so
+    scoring the same rows twice lists them twice.
     """
     version, model = ModelStore(spark, store).load(key)
-    rows = Input("the query", MODEL_COLUMNS).check(spark.sql(query), needed=("id", *model.formula.columns))
-    Table(spark, output, scores).append(model.score_table(rows))
+    rows = read_model_rows(spark, spark.sql(query), "the query", model.formula, keep)
+    destination(spark, output, scores, database).append(model.score_table(rows, keep))
     return version
 
 

@@ -15,7 +15,8 @@ from demandcast.operators.splits import split_at, split_name
 from demandcast.plans.reports import report_steps
 from demandcast.session import run_together
 from demandcast.sources.inputs import TRAIN_ROWS, TRIPS, Input, Source
-from demandcast.sources.table import MissingTableError, Table
+from demandcast.sources.outputs import Destination, destination
+from demandcast.sources.table import MissingTableError
 
 SERIES_TABLE = "pickups_by_hour"
 LAG_TABLE = "pickups_by_hour_lag"
@@ -27,15 +28,15 @@ def read_trips(spark: SparkSession, trips: Source, time: str = "pickup_datetime"
     return Input(TRIPS.name, {**TRIPS.columns, time: "timestamp_ntz"}).read(spark, trips, needed=[time, *by])
 
 
-def stored_series(table: Table) -> HourlySeries:
+def stored_series(table: Destination) -> HourlySeries:
     """The series that a table of repaired hours holds. Repairing it a second time changes nothing."""
     return HourlySeries.from_events(table.read(), weight="pickups")
 
 
-def write_series(series: HourlySeries, horizon: int, table: Table, output: str, notes: dict | None = None) -> None:
-    """Replace the table of the repaired series, and the reports on its gaps."""
+def write_series(series: HourlySeries, horizon: int, table: Destination, output: str, **options) -> None:
+    """Replace the table of the repaired series, with any options of its own, and the reports on its gaps."""
     reports = {"incomplete_days": lambda: incomplete_days(series), "zero_hours": lambda: zero_hours(series)}
-    steps = [lambda: table.replace(clean_series(series, horizon).drop("counted_pickups"), notes=notes)]
+    steps = [lambda: table.replace(clean_series(series, horizon).drop("counted_pickups"), **options)]
     run_together(table.spark, steps + report_steps(table.spark, output, reports))
 
 
@@ -46,7 +47,7 @@ def build_hourly_series(
 
     The reports ``incomplete_days`` and ``zero_hours`` show what was missing.
     """
-    table = Table(spark, output, series_table)
+    table = destination(spark, output, series_table)
     write_series(HourlySeries.from_events(read_trips(spark, trips)), horizon, table, output)
     return table.read()
 
@@ -62,10 +63,10 @@ def build_training_table(
 ) -> DataFrame:
     """Replace the lag table and the training table from the stored series, building that from the trips if absent."""
     settings = FeatureSettings(horizon)
-    hourly, lagged, training = (Table(spark, output, name) for name in (series_table, lag_table, training_table))
+    hourly, lagged, training = (destination(spark, output, name) for name in (series_table, lag_table, training_table))
     if not hourly.exists():
         if trips is None:
-            raise MissingTableError(f"there is no series at {hourly.path}, and no trips were given to build it from")
+            raise MissingTableError(f"there is no series {series_table}, and no trips were given to build it from")
         build_hourly_series(spark, trips, output, horizon, series_table)
     series = stored_series(hourly)
     run_together(
@@ -94,7 +95,7 @@ def build_zone_series(
     """
     series = HourlySeries.from_events(read_trips(spark, trips, time, by), time, by)
     series = series.without_gaps() if full_calendar else series
-    return Table(spark, output, series_table).replace(clean_series(series, horizon)).read()
+    return destination(spark, output, series_table).replace(clean_series(series, horizon)).read()
 
 
 def build_zone_training_table(
@@ -111,7 +112,7 @@ def build_zone_training_table(
     """Replace the stored lag features, labels and row ids of every zone, or of any other key."""
     settings = FeatureSettings(horizon, hour_lags, date_lags)
     series = HourlySeries.from_events(read_trips(spark, trips, time, by), time, by)
-    return Table(spark, output, training_table).replace(training_rows(series, settings)).read()
+    return destination(spark, output, training_table).replace(training_rows(series, settings)).read()
 
 
 def split_by_time(
@@ -132,8 +133,8 @@ def split_by_time(
     run_together(
         spark,
         [
-            lambda: Table(spark, output, train_table).replace(train),
-            lambda: Table(spark, output, test_table).replace(test),
+            lambda: destination(spark, output, train_table).replace(train),
+            lambda: destination(spark, output, test_table).replace(test),
         ],
     )
     return rows.withColumn("split", split_name(cutoff, horizon))

@@ -9,15 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.columns import LABEL
 from demandcast.functions.factors import TARGET_WEEKDAY
 from demandcast.models.base import Model
 from demandcast.models.ensembles import ensemble_summary, error_curve
+from demandcast.models.formula import Formula
 from demandcast.models.linear import LINEAR
 from demandcast.models.trees import BOOSTED, FOREST
-from demandcast.operators.profiling import MISSING_LEVEL, factor_counts, histogram, numeric_summary, variable_info
+from demandcast.operators.profiling import MISSING_LEVEL, InputProfile
 from demandcast.operators.splits import TEST, TRAIN, stack_splits
-from demandcast.session import small_frame
 from demandcast.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -39,33 +38,37 @@ def report_steps(spark: SparkSession, output: str, reports: Reports) -> list[Cal
     return [partial(write, name) for name in reports]
 
 
-def checked_levels(rows: DataFrame, split: str) -> DataFrame:
-    """The rows per declared level of each factor, after a warning about any that have no such level."""
-    counts = factor_counts(rows).select(F.lit(split).alias("split"), "*")
-    per_level = counts.collect()
-    for row in per_level:
+def checked_levels(counts: DataFrame, split: str) -> DataFrame:
+    """A split's rows per declared level of each factor, after a warning about any that have no such level."""
+    for row in counts.collect():
         if row.level == MISSING_LEVEL and row.n_rows:
             log.warning("%d %s rows have no valid %s and get no forecast", row.n_rows, split, row.variable)
-    return small_frame(rows.sparkSession, per_level, counts.schema)
+    return counts.select(F.lit(split).alias("split"), "*")
 
 
-def input_reports(train: DataFrame, test: DataFrame) -> Reports:
+def input_reports(train: InputProfile, test: InputProfile, formula: Formula) -> Reports:
     """What to look at before trusting a fit. Values outside a factor's levels show in its counts as ``missing``."""
-    return {
-        "variable_info": lambda: stack_splits(variable_info(train), variable_info(test)),
-        "factor_counts": lambda: checked_levels(train, TRAIN).unionByName(checked_levels(test, TEST)),
-        "label_summary": lambda: numeric_summary(train, [LABEL]),
-        "label_histogram": lambda: histogram(train, LABEL),
-        "label_histogram_by_weekday": lambda: histogram(train, LABEL, by=TARGET_WEEKDAY),
+    reports = {
+        "variable_info": lambda: stack_splits(train.variable_info(), test.variable_info()),
+        "factor_counts": lambda: checked_levels(train.factor_counts(), TRAIN).union(
+            checked_levels(test.factor_counts(), TEST)
+        ),
+        "label_summary": train.label_summary,
+        "label_histogram": train.label_histogram,
     }
+    if TARGET_WEEKDAY in formula.factors:
+        reports["label_histogram_by_weekday"] = partial(train.label_histogram, TARGET_WEEKDAY)
+    return reports
 
 
-def model_reports(model: Model, train: DataFrame, test: DataFrame, train_scores: DataFrame) -> Reports:
-    """What describes a fitted model of each family."""
+def model_reports(
+    model: Model, train: DataFrame, test: DataFrame, train_rows: int, train_scores: DataFrame
+) -> Reports:
+    """What describes a fitted model of each family. Only the boosted model's curve reads the inputs again."""
     spark, reports = train.sparkSession, {}
     if model.algorithm == LINEAR:
         reports["coefficients"] = lambda: model.coefficient_table(spark)
-        reports["fit_statistics"] = lambda: model.fit_statistics(spark, train.count())
+        reports["fit_statistics"] = lambda: model.fit_statistics(spark, train_rows)
     if model.algorithm in (BOOSTED, FOREST):
         reports["ensemble_summary"] = lambda: ensemble_summary(model, train_scores)
     if model.algorithm == BOOSTED:

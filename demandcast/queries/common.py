@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,22 @@ VALIDATION_START = datetime(2013, 3, 18)
 SKIPPED_HOUR = datetime(2013, 3, 10, 2)
 
 
+def unused_name(stem: str) -> str:
+    """A name for a view or a database table that no other run has."""
+    return f"{stem}_{uuid.uuid4().hex[:10]}"
+
+
+@contextmanager
+def as_view(rows: DataFrame) -> Iterator[str]:
+    """The name under which SQL finds these rows for the length of a block."""
+    name = unused_name("input_rows")
+    rows.createTempView(name)
+    try:
+        yield name
+    finally:
+        rows.sparkSession.catalog.dropTempView(name)
+
+
 def overall_series(spark: SparkSession, data_dir: str) -> HourlySeries:
     """One series of all trips."""
     return HourlySeries.from_events(TRIPS.load(spark, data_dir))

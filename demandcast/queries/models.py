@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
-import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.columns import FORECAST, NAIVE_FORECAST
+from demandcast.columns import FORECAST, LABEL, NAIVE_FORECAST
 from demandcast.functions.errors import error_of, rmse
 from demandcast.models import ensembles, evaluation
 from demandcast.models.families import family_named
-from demandcast.models.formula import DEMAND
+from demandcast.models.formula import DEMAND, demand_formula
 from demandcast.models.least_squares import LeastSquares
 from demandcast.models.linear import LINEAR, LinearModel, fit_linear
 from demandcast.models.market_linear import score_as_of
 from demandcast.models.poisson import fit_poisson
 from demandcast.models.store import ModelStore
 from demandcast.models.trees import BOOSTED, FOREST, fit_boosted
-from demandcast.plans import modelling
-from demandcast.queries.common import VALIDATION_START, train_and_test
+from demandcast.operators.splits import split_at
+from demandcast.plans import modelling, preparation, serving
+from demandcast.queries.common import TEST_START, VALIDATION_START, as_view, train_and_test
 from demandcast.session import run_together
+from demandcast.sources.database import Database
 from demandcast.sources.folders import new_folder
-from demandcast.sources.inputs import SAVED_MODELS, TEST_ROWS, TRAIN_ROWS
+from demandcast.sources.inputs import SAVED_MODELS, TEST_ROWS, TRAIN_ROWS, TRIPS
 from demandcast.sources.table import Table
 
 
@@ -102,17 +103,50 @@ def score_with_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     (train, test), folder = train_and_test(spark, data_dir), new_folder(spark, "scoring")
     for family in (LINEAR, BOOSTED):
         modelling.train_and_store(spark, train, folder, family)
-    view = f"rows_to_score_{uuid.uuid4().hex}"
-    test.createTempView(view)
-    try:
+    with as_view(test) as view:
         for _ in range(2):
             version = modelling.score_with_stored_model(spark, f"SELECT * FROM {view}", store=folder, output=folder)
-    finally:
-        spark.catalog.dropTempView(view)
     scores = Table(spark, folder, modelling.TEST_SCORES).read()
     return scores.groupBy(*scores.columns).agg(F.count("*").alias("copies"), F.expr(f"{version}L AS model_version"))
 
 
+def append_scores_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score two overlapping periods with a stored linear model into one database table, and count each row's copies."""
+    (train, test), store = train_and_test(spark, data_dir), new_folder(spark, "scoring")
+    modelling.train_and_store(spark, train, store, LINEAR)
+    database, table, keep = Database.of_session(spark), modelling.TEST_SCORES, ["id", "pickup_datetime"]
+    database.create_table(spark, table, f"{FORECAST} double, {LABEL} bigint, id bigint, pickup_datetime timestamp_ntz")
+    with as_view(test) as view:
+        for period in ("< TIMESTAMP_NTZ '2013-03-29'", ">= TIMESTAMP_NTZ '2013-03-28'"):
+            query = f"SELECT * FROM {view} WHERE pickup_datetime {period}"
+            modelling.score_with_stored_model(spark, query, store, store, None, f"database:{table}", keep, database)
+    return database.read_table(spark, table, "id").groupBy(*keep, LABEL, FORECAST).agg(F.count("*").alias("copies"))
+
+
+def train_from_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a linear and a small boosted model to 31 hourly lags that SQL selects, and score with the stored copies."""
+    store = ModelStore(spark, new_folder(spark, "own-formula"))
+    rows = preparation.build_zone_training_table(spark, TRIPS.path_in(data_dir), store.folder, hour_lags=30)
+    formula, trees = demand_formula(hour_lags=30, date_lags=0), {"n_trees": 20, "max_depth": 4, "learning_rate": 0.2}
+    with as_view(rows) as view:
+        query = f"sql:SELECT * FROM {view} WHERE target_pickup_datetime < TIMESTAMP_NTZ '{TEST_START}'"
+        modelling.train_and_store(spark, query, store.folder, LINEAR, key=LINEAR, formula=formula)
+        modelling.train_and_store(spark, query, store.folder, BOOSTED, key=BOOSTED, formula=formula, trees=trees)
+
+    linear, boosted = store.load(LINEAR).model, store.load(BOOSTED).model
+    _, test = split_at(rows, TEST_START)
+    return boosted.score(linear.score(test, "linear_pickups"), "boosted_pickups").selectExpr(
+        "zone_id",
+        "pickup_datetime",
+        LABEL,
+        f"{linear.fit_rows}L AS fit_rows",
+        "linear_pickups",
+        "boosted_pickups",
+        f"{boosted.ensemble.getNumTrees} AS n_trees",
+        f"{max(tree.depth for tree in boosted.ensemble.trees)} AS tree_depth",
+    )
+
+
 def save_and_load_models_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the markets' older models under their keys, and give each request's status and what its key now holds."""
     outcomes = modelling.save_models_by_key(spark, SAVED_MODELS.path_in(data_dir), new_folder(spark, "keyed-store"))
@@ -134,6 +168,12 @@ def market_boosted_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.forecast_markets(spark, *train_and_test(spark, data_dir), new_folder(spark, "markets"), BOOSTED)
 
 
+def promote_market_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit each market's model, and put it into service only where it beats the saved one on the test rows."""
+    inputs = [kind.path_in(data_dir) for kind in (TRAIN_ROWS, TEST_ROWS, SAVED_MODELS)]
+    return serving.promote_market_models(spark, *inputs, new_folder(spark, "serving"), TEST_START)
+
+
 def score_with_market_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test row scored by the saved model that was current for its market at that time."""
     return score_as_of(TEST_ROWS.load(spark, data_dir), SAVED_MODELS.load(spark, data_dir))

@@ -29,6 +29,11 @@ def validate_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.validate_model_input(spark, *train_and_test(spark, data_dir), new_folder(spark, "validation"))
 
 
+def repair_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both inputs with their missing lags, labels and calendar values restored from each market's other rows."""
+    return modelling.repair_model_rows(spark, *train_and_test(spark, data_dir), new_folder(spark, "repair"))
+
+
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history before and from the validation week apart, and give each row's split."""
     split = preparation.split_by_time(spark, TRAIN_ROWS.path_in(data_dir), new_folder(spark, "split"), VALIDATION_START)

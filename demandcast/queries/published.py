@@ -27,3 +27,8 @@ def issued_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_model_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's published model with the lowest error on the same hours."""
     return accuracy.best_models(_errors(spark, data_dir))
+
+
+def blend_issued_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One figure per zone and hour from all published forecasts, trusting each model by its earlier errors there."""
+    return accuracy.blended_forecasts(ISSUED_FORECASTS.load(spark, data_dir), TRIPS.load(spark, data_dir))

@@ -98,6 +98,17 @@ def zone_next_hours_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.forecast_next_hours(spark, TRIPS.path_in(data_dir), new_folder(spark, "zone-forecasts"))
 
 
+def reconcile_area_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the next five hours by zone, by district and overall, adjusted so that the three levels add up."""
+    output = new_folder(spark, "area-forecasts")
+    return forecasting.forecast_areas(spark, TRIPS.path_in(data_dir), ZONES.path_in(data_dir), output)
+
+
+def publish_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the zones' series, training rows and scores in the catalog, and total them by zone and date."""
+    return forecasting.publish_zone_tables(spark, TRIPS.path_in(data_dir), new_folder(spark, "catalog"), TEST_START)
+
+
 def recursive_zone_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zone's next 24 hours, from a one-hour model fed its own forecasts."""
     return recursive_forecasts(zone_series(spark, data_dir))

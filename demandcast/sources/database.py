@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import IntegralType
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType, TimestampNTZType
 
 from demandcast.functions.factors import Factor, apply_factors
-from demandcast.session import is_single_process
+from demandcast.functions.literals import quoted
+from demandcast.session import is_single_process, small_frame
 
 # Rows moved per request to the database.
 ROWS_PER_FETCH = 5000
@@ -18,6 +22,16 @@ ROWS_PER_FETCH = 5000
 URL_SETTING = "spark.demandcast.jdbc.url"
 _WRITE_ATTEMPTS = 3
 
+# SQL that turns text into a wall-clock time, and a time into text. Derby's casts pass through the JVM's zone, so there
+# the time is parsed by a function and spelled out field by field.
+_STANDARD_TIMES = ("CAST({0} AS TIMESTAMP)", "CAST({0} AS CHAR(32))")
+_DERBY_TIMES = (
+    "TIMESTAMP(CAST({0} AS VARCHAR(32)))",
+    "SUBSTR(CHAR(10000 + YEAR({0})), 2, 4) || '-' || TRIM(CHAR(MONTH({0}))) || '-' || TRIM(CHAR(DAY({0}))) || ' ' || "
+    "TRIM(CHAR(HOUR({0}))) || ':' || TRIM(CHAR(MINUTE({0}))) || ':' || "
+    "TRIM(CHAR(CAST(SECOND({0}) + 0.0000005 AS DECIMAL(8, 6))))",
+)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -26,18 +40,19 @@ class Database:
     ``options`` are Spark's JDBC options, such as ``user`` and ``password``. Neither they nor the URL appear in this
     object's text form, so logging it reveals no credentials.
 
-    The session time zone plays no part. For some databases, though, Spark passes wall-clock times through the JVM's own
-    zone, so run the JVMs in UTC.
+    JDBC passes timestamps through the JVM's zone, which moves the hours that daylight saving skips or doubles. So
+    wall-clock times travel as text, and the database converts them. ``time_sql`` replaces the standard casts for that.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     identifier_quote: str = '"'
+    time_sql: tuple[str, str] | None = None
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> Database:
-        """The database that ``spark.demandcast.jdbc.url`` names, or else a new one inside the session's own process.
+        """The database that ``spark.demandcast.jdbc.url`` names, or else the one inside the session's own process.
 
         The latter is the Derby engine that ships with Spark. It needs no server, but executors in other processes
         can't see it, so on a cluster the setting is required.
@@ -48,27 +63,31 @@ class Database:
             raise RuntimeError(f"set {URL_SETTING}: executors can't see a database inside another process")
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(f"jdbc:derby:memory:demandcast_{uuid.uuid4().hex};create=true")
+        return cls("jdbc:derby:memory:demandcast;create=true")
+
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        """Whether the table is there and can be read."""
+        with self._statement(spark) as statement:
+            try:
+                return statement.execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
+            except Py4JJavaError:
+                return False
+
+    def create_table(self, spark: SparkSession, table: str, schema: str | StructType) -> None:
+        """Create an empty table with these columns in this order, in place of any of that name."""
+        self._writer(small_frame(spark, [], schema), table).mode("overwrite").save()
 
     def replace_table(self, rows: DataFrame, table: str) -> None:
-        """Drop the table if it exists and write it afresh, with each row exactly once.
+        """Write the table afresh, with each row exactly once. The old one stays until all rows are in the database."""
+        with self._uploaded(rows) as upload:
+            self.create_table(rows.sparkSession, table, rows.schema.toNullable())
+            self._insert(rows, upload, table)
 
-        Each task commits its rows in one transaction, so an executor lost just after its commit makes the retry insert
-        them again. The row count shows this, and the table is then written anew.
-        """
-        expected = rows.count()
-        writer = (
-            rows.repartition(self.connections)
-            .write.format("jdbc")
-            .options(url=self.url, dbtable=table, batchsize=ROWS_PER_FETCH, **self.options)
-            .mode("overwrite")
-        )
-        for _ in range(_WRITE_ATTEMPTS):
-            writer.save()
-            (found,) = self.read_query(rows.sparkSession, f"SELECT COUNT(*) AS n_rows FROM {table}").first()
-            if found == expected:
-                return
-        raise RuntimeError(f"{table} holds {found} rows after {expected} were written")
+    def append_to_table(self, rows: DataFrame, table: str) -> None:
+        """Add all rows or none, matching their columns by name. A missing table is created."""
+        with self._uploaded(rows) as upload:
+            self._writer(small_frame(rows.sparkSession, [], rows.schema.toNullable()), table).mode("ignore").save()
+            self._insert(rows, upload, table)
 
     def read_table(
         self,
@@ -82,20 +101,70 @@ class Database:
 
         Each reader takes a range of the integer column ``split_by``, by default the table's first integer column.
         """
-        reader = self._reader(spark).options(dbtable=table, fetchsize=rows_per_fetch)
-        if split_by is None:
-            integers = [column.name for column in reader.load().schema if isinstance(column.dataType, IntegralType)]
-            split_by = integers[0] if integers else None
-        return apply_factors(reader.options(**self._ranges(spark, table, split_by)).load(), factors)
+        schema = self._reader(spark).option("dbtable", table).load().schema
+        split_by = split_by or next((each.name for each in schema if isinstance(each.dataType, IntegralType)), None)
+        as_text = f"(SELECT {self._select_list(schema, self._time_templates()[1])} FROM {table}) stored_rows"
+        ranges = self._ranges(spark, table, split_by)
+        rows = self._reader(spark).options(dbtable=as_text, fetchsize=rows_per_fetch, **ranges).load()
+        return apply_factors(_times_as(rows, schema, "timestamp_ntz"), factors)
 
     def read_query(self, spark: SparkSession, query: str) -> DataFrame:
         """The result of a query that the database runs, through one connection."""
         return self._reader(spark).options(query=query, fetchsize=ROWS_PER_FETCH).load()
 
+    @contextmanager
+    def _uploaded(self, rows: DataFrame) -> Iterator[str]:
+        """The name of a new table that holds each row exactly once, and is dropped when the block ends.
+
+        Each task commits its rows in one transaction, so an executor lost just after its commit makes the retry insert
+        them again. The row count shows this, and the table is then written anew.
+        """
+        spark, upload, expected = rows.sparkSession, f"upload_{uuid.uuid4().hex[:20]}", rows.count()
+        writer = self._writer(_times_as(rows, rows.schema, "string").repartition(self.connections), upload)
+        try:
+            for _ in range(_WRITE_ATTEMPTS):
+                writer.mode("overwrite").save()
+                (found,) = self.read_query(spark, f"SELECT COUNT(*) AS n_rows FROM {upload}").first()
+                if found == expected:
+                    yield upload
+                    return
+            raise RuntimeError(f"the database holds {found} rows after {expected} were written")
+        finally:
+            if self.has_table(spark, upload):
+                with self._statement(spark) as statement:
+                    statement.execute(f"DROP TABLE {upload}")
+
+    def _insert(self, rows: DataFrame, upload: str, table: str) -> None:
+        """Copy uploaded rows in one statement, which the database carries out whole or not at all."""
+        values = self._select_list(rows.schema, self._time_templates()[0])
+        with self._statement(rows.sparkSession) as statement:
+            columns = ", ".join(map(self._quoted, rows.columns))
+            statement.execute(f"INSERT INTO {table} ({columns}) SELECT {values} FROM {upload}")
+
+    @contextmanager
+    def _statement(self, spark: SparkSession) -> Iterator:
+        if "driver" in self.options:
+            spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self.options["driver"])
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(dict(self.options))
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            yield connection.createStatement()
+
+    def _time_templates(self) -> tuple[str, str]:
+        return self.time_sql or (_DERBY_TIMES if self.url.startswith("jdbc:derby:") else _STANDARD_TIMES)
+
+    def _select_list(self, schema: StructType, time_template: str) -> str:
+        templates = dict.fromkeys(_time_columns(schema), time_template + " AS {0}")
+        return ", ".join(templates.get(name, "{0}").format(self._quoted(name)) for name in schema.names)
+
+    def _quoted(self, column: str) -> str:
+        quote = self.identifier_quote
+        return quote + column.replace(quote, 2 * quote) + quote
+
     def _ranges(self, spark: SparkSession, table: str, column: str | None) -> dict:
         if column is None:
             return {}
-        name = f"{self.identifier_quote}{column}{self.identifier_quote}"
+        name = self._quoted(column)
         ends = self.read_query(spark, f"SELECT MIN({name}) AS low_end, MAX({name}) AS high_end FROM {table}")
         low, high = ends.first()
         if low is None:
@@ -104,3 +173,14 @@ class Database:
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(url=self.url, preferTimestampNTZ=True, **self.options)
+
+    def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
+        return rows.write.format("jdbc").options(url=self.url, dbtable=table, batchsize=ROWS_PER_FETCH, **self.options)
+
+
+def _time_columns(schema: StructType) -> list[str]:
+    return [each.name for each in schema if isinstance(each.dataType, TimestampNTZType)]
+
+
+def _times_as(rows: DataFrame, schema: StructType, sql_type: str) -> DataFrame:
+    return rows.withColumns({name: F.col(quoted(name)).cast(sql_type) for name in _time_columns(schema)})

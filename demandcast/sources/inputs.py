@@ -19,6 +19,7 @@ Source = DataFrame | str
 
 CATALOG_PREFIX = "table:"
 DATABASE_PREFIX = "database:"
+SQL_PREFIX = "sql:"
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 # A stream takes a backlog in batches of this many files, so that a stop loses a bounded amount of work.
@@ -36,11 +37,14 @@ def read_source(spark: SparkSession, source: Source) -> DataFrame:
     """The rows of any kind of source.
 
     A source is a DataFrame, ``table:NAME`` for a table or view in the catalog, ``database:NAME`` for a table in the
-    session's relational database, or the path of a stored table or of Parquet data.
+    session's relational database, ``sql:QUERY`` for the result of Spark SQL, or the path of a stored table or of
+    Parquet data.
     """
     if isinstance(source, DataFrame):
         return source
     source = str(source)
+    if source.startswith(SQL_PREFIX):
+        return spark.sql(source.removeprefix(SQL_PREFIX))
     if source.startswith(CATALOG_PREFIX):
         return spark.table(source.removeprefix(CATALOG_PREFIX))
     if source.startswith(DATABASE_PREFIX):
@@ -54,7 +58,7 @@ def fingerprint(spark: SparkSession, source: Source) -> str:
 
     Any source but a path can change unnoticed, so it gets a new fingerprint every time.
     """
-    if isinstance(source, DataFrame) or str(source).startswith((CATALOG_PREFIX, DATABASE_PREFIX)):
+    if isinstance(source, DataFrame) or str(source).startswith((CATALOG_PREFIX, DATABASE_PREFIX, SQL_PREFIX)):
         return uuid.uuid4().hex
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(source))
     count, checksum = files.select(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
