@@ -54,3 +54,16 @@ def rmse(forecasts, rows: pd.DataFrame) -> float:
 
 def naive_rmse(rows: pd.DataFrame) -> float:
     return rmse(fittable(rows).pickups_hour_lag_0, fittable(rows))
+
+
+def training_rows(series: pd.DataFrame, hour_lags: int = 7) -> pd.DataFrame:
+    """The lags, target calendar and label of each ``area``'s hourly ``pickups``, from its eighth date on."""
+    parts = []
+    for _, rows in series.sort_values(["area", "pickup_datetime"]).groupby("area"):
+        dates, target = rows.pickup_datetime.dt.date, rows.pickup_datetime + pd.Timedelta(hours=5)
+        daily = rows.pickups.groupby(dates).sum()
+        columns = {f"pickups_hour_lag_{lag}": rows.pickups.shift(lag) for lag in range(hour_lags + 1)}
+        columns |= {f"pickups_date_lag_{lag}": dates.map(daily.shift(lag)) for lag in range(1, 8)}
+        columns |= {"target_pickup_hour": target.dt.hour, "target_pickup_dw": (target.dt.dayofweek + 1) % 7 + 1}
+        parts.append(rows.assign(**columns, **{LABEL: target.map(rows.set_index("pickup_datetime").pickups)}))
+    return pd.concat(parts).dropna(subset="pickups_date_lag_7")

@@ -95,6 +95,13 @@ def test_fitting_writes_its_reports_and_replaces_the_scores(spark, train, test_r
     assert_same(Table(spark, output, "pickups_score_test").read(), fit_linear(train).score_table(test_rows))
     for name in ("variable_info", "label_histogram"):
         assert_same(report_table(spark, output, name).read(), expected(name, odd_dir))
+    by_weekday = report_table(spark, output, "label_histogram_by_weekday").read()
+    wanted = expected("label_histogram_by_weekday", odd_dir)
+    assert_same(by_weekday.withColumnRenamed("target_pickup_dw", "weekday_name"), wanted)
+    levels = report_table(spark, output, "factor_counts").read().where("split = 'train'").drop("split")
+    assert_same(levels, expected("factor_counts", odd_dir))
+    label = to_spark(spark, expected("numeric_summary", odd_dir)).where("variable = 'target_pickups'")
+    assert_same(report_table(spark, output, "label_summary").read(), label)
     sizes = {"factor_counts": 66, "label_summary": 1, "linear_coefficients": 45, "linear_fit_statistics": 1}
     assert {name: report_table(spark, output, name).read().count() for name in sizes} == sizes
     with pytest.raises(NothingToFitError):

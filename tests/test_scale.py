@@ -15,7 +15,9 @@ from demandcast.operators.features import latest_features, training_rows
 from demandcast.operators.series import HourlySeries
 from demandcast.operators.skew import PART, HotKeys, running, spread_join, task_slots
 from demandcast.operators.splits import split_at
+from demandcast.plans.feeds import CurrentTrips, TripFeed
 from demandcast.plans.incremental import StoredSeries
+from demandcast.plans.modelling import fit_and_score
 from demandcast.queries.common import VALIDATION_START
 from demandcast.sources.inputs import TRAIN_ROWS, TRIPS
 from demandcast.sources.table import Batch
@@ -66,6 +68,38 @@ def test_the_latest_features_open_only_the_last_dates(spark, odd_dir, output):
     assert opened == {f"2013-03-{day}" for day in range(20, 29)}
 
 
+def test_the_linear_job_reads_its_training_rows_four_times(spark, odd_dir, output, rows_read):
+    train = TRAIN_ROWS.load(spark, odd_dir)
+    assert rows_read(lambda: fit_and_score(spark, train, train.limit(0), output)) == 4 * train.count()
+
+
+@pytest.mark.parametrize("trip_id", ["id", "xxhash64(id)"], ids=["rising ids", "random ids"])
+def test_scattered_corrections_read_a_small_share_of_the_stored_trips(spark, output, rows_read, trip_id):
+    def reports(numbers, zone: int):
+        return numbers.selectExpr(f"{trip_id} AS trip_id", f"{zone} AS zone_id")
+
+    def correct() -> None:
+        with current.winners(reports(spark.range(7, 400_000, 20_000).union(spark.range(400_000, 400_005)), 2)) as found:
+            assert found.agg(F.count("*"), F.count("superseded")).first() == (25, 20)
+            current.put(found.drop("superseded"))
+
+    current = CurrentTrips(spark, output, precedence=["zone_id"])
+    current.put(reports(spark.range(400_000), 1))
+    assert 0 < rows_read(correct) < 400_000 / 10
+    assert dict(current.read().groupBy("zone_id").count().collect()) == {1: 400_000 - 20, 2: 25}
+
+
+def test_a_repeated_file_reads_a_small_share_of_the_journal(spark, output, rows_read):
+    def lines(start: int, end: int):
+        columns = "string(id div 100) AS file_name", "id % 100 AS line_no", "'trip_id' AS line_text"
+        return spark.range(start, end).selectExpr(*columns, "TIMESTAMP_NTZ '2013-04-01' AS received_at")
+
+    feed = TripFeed(spark, output)
+    feed.load(lines(0, 100_050))
+    assert 0 < rows_read(lambda: feed.load(lines(100_000, 100_100))) < 100_000 / 10
+    assert dict(feed.files().groupBy("header_lines").count().collect()) == {100: 1001}
+
+
 def test_hot_keys_are_cut_to_about_one_share_each(spark, skewed):
     hot = HotKeys.find(skewed, ["key"])
     (largest,) = hot.split(skewed, unique="id").groupBy("key", PART).count().agg(F.max("count")).first()

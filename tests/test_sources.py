@@ -16,6 +16,7 @@ from demandcast.session import small_frame
 from demandcast.sources import folders
 from demandcast.sources.database import URL_SETTING, Database
 from demandcast.sources.inputs import TEST_ROWS, ZONES, SchemaError, read_source
+from demandcast.sources.outputs import destination
 from demandcast.sources.table import Batch, MissingTableError, Table
 from demandcast.sources.text_files import read_numbered_lines
 from tests.compare import assert_same
@@ -71,6 +72,20 @@ def test_upsert_rewrites_only_the_partitions_that_change(table, frame):
     assert table.upsert(changes, ["id"]).version().number == 2
 
 
+def test_compaction_keeps_folders_few_and_rows_whole_over_fifty_batches(table, frame, stop_before):
+    rows, most_folders = [("a" if number % 10 else "b", number, 1) for number in range(50)], 0
+    for number, row in enumerate(rows):
+        table.append(frame(row), Batch("feed", number))
+        if number == 8:
+            stop_before("numbers")
+            with pytest.raises(InterruptedError):
+                table.compact()
+        else:
+            most_folders = max(most_folders, len(table.compact().version().paths(["a"])))
+    assert most_folders <= 11
+    assert _rows(table.append(frame(rows[-1]), Batch("feed", 49)).read()) == sorted(rows, key=str)
+
+
 def test_a_version_is_never_overwritten(spark, output):
     folders.publish_text(spark, f"{output}/note", "first é")
     with pytest.raises(FileExistsError):
@@ -102,7 +117,8 @@ def test_sources_may_be_paths_stored_tables_or_views(spark, table, frame, output
     rows = frame(("a", 1, 1))
     rows.write.parquet(f"{output}/plain")
     rows.createOrReplaceTempView("some_numbers")
-    for source in (rows, f"{output}/plain", table.replace(rows).path, "table:some_numbers"):
+    paths = f"{output}/plain", table.replace(rows).path
+    for source in (rows, *paths, "table:some_numbers", "sql:TABLE some_numbers"):
         assert _rows(read_source(spark, source)) == [("a", 1, 1)]
 
 
@@ -132,6 +148,35 @@ def test_a_database_table_is_replaced_and_read_back_whole(spark, odd_dir, output
     assert_same(import_from_database(spark, "scores", output, database, rows_per_fetch=7), rows)
 
 
+@pytest.mark.parametrize("zone", ["America/New_York", "America/Sao_Paulo"])
+def test_skipped_and_doubled_hours_survive_in_any_zone_of_the_jvm(spark, zone):
+    times = [datetime(2013, 3, 10, 2, 30), datetime(2013, 10, 20), datetime(1, 1, 1, 0, 0, 59, 999_999), None]
+    times += [datetime(2013, 11, 3, hour, 30, 1, 290_000 + hour) for hour in range(8)]
+    rows, database = small_frame(spark, enumerate(times), "id int, time timestamp_ntz"), Database.of_session(spark)
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(zone))
+    try:
+        assert_same(export_to_database(spark, rows, "clock_changes", database), rows)
+        assert database.read_query(spark, 'SELECT HOUR("time") AS h FROM clock_changes WHERE "id" = 0').first() == (2,)
+    finally:
+        zones.setDefault(usual)
+
+
+@pytest.mark.parametrize("name", ["published", "table:published", "database:published"])
+def test_every_destination_replaces_and_appends_by_name_or_not_at_all(spark, frame, output, name):
+    table = destination(spark, output, name)
+    assert not table.exists()
+    table.append(frame(("a", 0, 0))).replace(frame(("b", 1, 2))).append(frame((None, 3, 4)).select("n", "id", "part"))
+    failing = spark.range(10, numPartitions=2).selectExpr("'c' AS part", "int(id) AS id", "1 div (9 - id) AS n")
+    for write in (table.append, table.replace):
+        with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+            write(failing)
+    with pytest.raises(Exception, match="stray"):
+        table.append(frame(("d", 5, 6)).withColumnRenamed("n", "stray"))
+    assert table.exists() and _rows(table.read()) == [("b", 1, 2), (None, 3, 4)]
+
+
 def test_a_job_can_read_its_input_from_the_sessions_database(spark, odd_dir):
     session, rows = spark.newSession(), TEST_ROWS.load(spark, odd_dir)
     session.conf.set(URL_SETTING, Database.of_session(spark).url)

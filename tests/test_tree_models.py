@@ -16,10 +16,13 @@ from demandcast.models.ensembles import bootstrap_draws, error_curve, out_of_bag
 from demandcast.models.flat_trees import FlatTrees, grow
 from demandcast.models.formula import DEMAND, NothingToFitError
 from demandcast.models.market_boosted import fit_market_boosted, score_market_boosted
+from demandcast.models.market_linear import score_market_linear
 from demandcast.models.store import ModelStore
 from demandcast.models.trees import Boosting, Forest, fit_boosted, fit_forest
-from demandcast.plans.modelling import tune_and_store
+from demandcast.plans.modelling import fit_and_score, forecast_markets, tune_and_store
+from demandcast.plans.reports import report_table
 from demandcast.sources.inputs import TEST_ROWS, TRAIN_ROWS
+from demandcast.sources.table import Table
 from tests import brute_force as plain
 from tests.compare import assert_same, started_queries, to_pandas
 
@@ -164,6 +167,31 @@ def test_curve_ends_at_the_models_own_error_and_is_null_without_test_rows(train)
     assert (last.test_rows, last.test_mse) == (0, None)
 
 
+def test_the_job_reports_the_ensemble_and_its_error_by_trees(spark, train, odd_dir, output):
+    small = {"n_trees": 3, "max_depth": 1}
+    scores = to_pandas(fit_and_score(spark, train, TEST_ROWS.path_in(odd_dir), output, "boosted", trees=small)).dropna()
+    squares = ((scores[FORECAST] - scores[LABEL]) ** 2).groupby(scores.split)
+    curve = sorted(report_table(spark, output, "boosted_error_by_trees").read().collect())
+    assert [row.n_trees for row in curve] == [1, 2, 3]
+    assert curve[-1][1:] == pytest.approx([*squares.size()[["train", "test"]], *squares.mean()[["train", "test"]]])
+
+    summary = report_table(spark, output, "boosted_ensemble_summary").read().collect()
+    # The made-up label follows these two predictors most, and three stumps have nine nodes.
+    assert len(summary) == 17
+    assert {row.predictor for row in summary if row.importance} == {"pickups_date_lag_7", "target_pickup_hour"}
+    assert summary[0][3:] == pytest.approx((squares.size()["train"], 3, 9, squares.mean()["train"] ** 0.5))
+
+
+@pytest.mark.parametrize("family, score", [("linear", score_market_linear), ("boosted", score_market_boosted)])
+def test_stored_market_models_give_the_stored_scores(spark, train, odd_dir, output, family, score):
+    scores = forecast_markets(spark, train, TEST_ROWS.path_in(odd_dir), output, family)
+    later = spark.newSession()
+    models = Table(later, output, f"market_{family}_models").read()
+    sizes = plain.fittable(plain.read(odd_dir, "model_train_rows")).market_id.value_counts().drop(-4)
+    assert dict(models.select("market_id", "fit_rows").collect()) == sizes.to_dict()
+    assert_same(score(TEST_ROWS.load(later, odd_dir), models), scores, tolerance=0)
+
+
 def test_tuning_stores_a_model_of_the_chosen_size(spark, train, output):
     cutoff = datetime(2013, 3, 18)
     noise = train.withColumn(LABEL, F.expr("pmod(xxhash64(id), 100)"))
