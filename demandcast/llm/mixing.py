@@ -46,10 +46,10 @@ def schedule_sources(
     has no block left. Later blocks are surplus: they keep the slots they would have had, and are not selected.
 
     Without ``weights``, a source weighs its number of documents to the power 1 / ``temperature``. A source with no
-    positive weight gets no slots and is not selected; the weight of a source without documents goes to the others.
-    A null source is a source like any other, and a source's last block may be short. Texts are never read. Every row
-    counts, also with a null or repeated id, and equal deadlines go to the first source by name. Columns named like the
-    new ones are replaced, and an empty table stays empty.
+    positive weight gets no slots and is not selected; the weight of a source without documents goes to the others. A
+    null source is a source like any other, and a source's last block may be short. Null, empty and long texts count
+    alike. Every row counts, also with a null or repeated id, and equal deadlines go to the first source by name.
+    Columns named like the new ones are replaced, and an empty table stays empty.
     """
     if block_rows < 1 or temperature <= 0 or not all(0 <= weight < math.inf for weight in (weights or {}).values()):
         raise ValueError("block_rows and temperature must be positive, and weights finite and not negative")
@@ -137,6 +137,8 @@ def _number_within_lanes(records: DataFrame, largest: int) -> DataFrame:
     ranged = records.withColumn("range", F.shiftright("draw", 64 - range_bits))
     before = F.sum("count").over(Window.partitionBy("lane").orderBy("range")) - F.col("count")
     offsets = stage(ranged.groupBy("lane", "range").count().select("lane", "range", before.alias("offset")))
-    within = F.row_number().over(Window.partitionBy("lane", "range").orderBy("draw"))
+    # Content settles ties, so that a task which runs again numbers the rows of a repeated id as before.
+    content = F.xxhash64(F.col("record").cast("string"))
+    within = F.row_number().over(Window.partitionBy("lane", "range").orderBy("draw", content))
     numbered = ranged.withColumn("within", within).join(offsets, ["lane", "range"])
     return numbered.withColumn("number", F.col("offset") + F.col("within") - 1)
