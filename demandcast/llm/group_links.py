@@ -72,15 +72,16 @@ def link_within_groups(
     ``members`` has ``group``, ``node`` and the ``size`` of the node's set. ``sets`` has each ``node`` and its
     ``values``.
     """
-    blocks = _blocks_needed(block_sets)
-    blocked = members.join(members.groupBy("group").agg(blocks.alias("blocks")), "group")
+    # Spark splits a large group's join only if the other side is a table, not an aggregate on the same key.
+    lots = members.groupBy("group", _lot(F.lit(ANCHORS))).agg(F.min("node").alias("anchor"), *_totals())
+    blocks = _blocks_needed(F.sum("sets"), F.sum("values"), block_sets)
+    groups = write(lots.groupBy("group").agg(blocks.alias("blocks"), F.collect_list("anchor").alias("anchors")))
     anchors = (
-        blocked.where(F.col("blocks") > 1)
-        .groupBy("group", "blocks", _lot(F.lit(ANCHORS)))
-        .agg(F.min("node").alias("node"))
-        .select("group", "blocks", "node", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("tile"))
+        groups.where(F.col("blocks") > 1)
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("group", "blocks", F.explode("anchors").alias("node"), "tile")
     )
-    placed = blocked.select("group", "blocks", "node", _lot(F.col("blocks")).alias("tile"))
+    placed = members.join(groups, "group").select("group", "blocks", "node", _lot(F.col("blocks")).alias("tile"))
     placed = placed.withColumn("is_anchor", F.lit(False)).unionByName(anchors.withColumn("is_anchor", F.lit(True)))
     first = write(_roots_in_tiles(placed, sets, test))
 
@@ -92,7 +93,7 @@ def link_within_groups(
     if unsettled.isEmpty():
         return first.select("node", "root")
     sides = split.join(unsettled, "group").select("group", "node", "size", F.expr("root = main").alias("is_settled"))
-    second = _roots_in_tiles(_tiles_with_unsettled(write(sides), blocks), sets, test)
+    second = _roots_in_tiles(_tiles_with_unsettled(write(sides), block_sets, write), sets, test)
     return first.unionByName(second).select("node", "root")
 
 
@@ -110,20 +111,25 @@ def roots_of(sets: Sets, test: LinkTest, order: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _blocks_needed(block_sets: int) -> Column:
-    return F.least(F.count("*"), F.ceil(F.greatest(F.count("*") / block_sets, F.sum("size") / BLOCK_VALUES)))
+def _totals() -> list[Column]:
+    return [F.count("*").alias("sets"), F.sum("size").alias("values")]
+
+
+def _blocks_needed(sets: Column, values: Column, block_sets: int) -> Column:
+    return F.least(sets, F.ceil(F.greatest(sets / block_sets, values / BLOCK_VALUES)))
 
 
 def _lot(lots: Column) -> Column:
     return F.pmod(F.xxhash64("node"), lots)
 
 
-def _tiles_with_unsettled(sides: DataFrame, blocks: Column) -> DataFrame:
+def _tiles_with_unsettled(sides: DataFrame, block_sets: int, write: Write) -> DataFrame:
     """A tile for every two blocks of a group that aren't both settled. The unsettled blocks are numbered first."""
     is_settled, block, partner = F.col("is_settled"), F.col("block"), F.col("partner")
-    layout = (
+    layout = write(
         sides.groupBy("group", "is_settled")
-        .agg(blocks.alias("needed"))
+        .agg(*_totals())
+        .withColumn("needed", _blocks_needed(F.col("sets"), F.col("values"), block_sets))
         .groupBy("group")
         .agg(F.sum("needed").alias("blocks"), F.sum(F.when(~is_settled, F.col("needed"))).alias("open"))
     )
