@@ -15,10 +15,10 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.llm.relations import collect_at_most, with_draws
+from demandcast.llm.relations import collect_at_most, fields_but, with_draws
 from demandcast.session import small_frame
 from demandcast.sources.folders import stage
 
@@ -37,7 +37,12 @@ Weights = Mapping[str | None, float]
 
 
 def schedule_sources(
-    documents: DataFrame, weights: Weights | None = None, block_rows: int = 4, temperature: float = 2.0, seed: int = 0
+    documents: DataFrame,
+    weights: Weights | None = None,
+    size: Column | None = None,
+    block_size: int = 4,
+    temperature: float = 2.0,
+    seed: int = 0,
 ) -> DataFrame:
     """Add each document's place in the mix of its ``source`` with the others.
 
@@ -45,29 +50,34 @@ def schedule_sources(
     ``slot``; ``position``, which orders all documents; and ``selected``. The mix ends at the first slot whose source
     has no block left. Later blocks are surplus: they keep the slots they would have had, and are not selected.
 
-    Without ``weights``, a source weighs its number of documents to the power 1 / ``temperature``. A source with no
-    positive weight gets no slots and is not selected; the weight of a source without documents goes to the others. A
-    null source is a source like any other, and a source's last block may be short. Null, empty and long texts count
-    alike. Every row counts, also with a null or repeated id, and equal deadlines go to the first source by name.
-    Columns named like the new ones are replaced, and an empty table stays empty.
+    Blocks, positions and shares count documents, or the units of ``size``, such as tokens. A document then has at least
+    one unit, belongs to the block in which it starts, and runs on into its source's next blocks. Without ``weights``, a
+    source weighs its units to the power 1 / ``temperature``. A source with no positive weight gets no slots and is not
+    selected; the weight of a source without documents goes to the others.
+
+    A null source is a source like any other, and a source's last block may be short. Every row counts, whatever its
+    text and also with a null or repeated id, and equal deadlines go to the first source by name. Columns named like the
+    new ones are replaced, and an empty table stays empty.
     """
-    if block_rows < 1 or temperature <= 0 or not all(0 <= weight < math.inf for weight in (weights or {}).values()):
-        raise ValueError("block_rows and temperature must be positive, and weights finite and not negative")
-    spark = documents.sparkSession
-    sizes = _source_sizes(documents)
-    wanted = [size ** (1 / temperature) if weights is None else weights.get(name, 0) for name, size in sizes.items()]
-    parts = whole_parts(wanted)
+    if block_size < 1 or temperature <= 0 or not all(0 <= weight < math.inf for weight in (weights or {}).values()):
+        raise ValueError("block_size and temperature must be positive, and weights finite and not negative")
+    spark, units = documents.sparkSession, F.lit(1) if size is None else F.greatest(size.cast("long"), F.lit(1))
+    name, document = F.col("source").cast("string").alias("name"), F.struct("*").alias("document")
+    measured = documents.select("doc_id", name, units.alias("units"), document)
+    sources = measured.groupBy("name").agg(F.sum("units"), F.count("*"))
+    names, totals, counts = collect_at_most(sources, MOST_SOURCES, "sources").sort_by("name").to_pydict().values()
+
+    tempered = {name: total ** (1 / temperature) for name, total in zip(names, totals)}
+    parts = whole_parts([(tempered if weights is None else weights).get(name, 0) for name in names])
     period, turns = sum(parts), list(earliest_deadline_first(parts))
-    end = _first_unfilled_slot(turns, parts, [math.ceil(size / block_rows) for size in sizes.values()])
+    end = _first_unfilled_slot(turns, parts, [-(-total // block_size) for total in totals])
 
-    lanes = small_frame(spark, zip(range(len(parts)), sizes, parts), "lane int, name string, part long")
+    lanes = small_frame(spark, zip(range(len(parts)), names, parts), "lane int, name string, part long")
     one_period = small_frame(spark, [(*turn, at) for at, turn in enumerate(turns)], "lane int, turn long, at long")
-    records = with_draws(documents, seed).join(
-        F.broadcast(lanes), F.col("record.source").cast("string").eqNullSafe(F.col("name"))
-    )
+    records = with_draws(measured, seed).join(F.broadcast(lanes), F.col("record.name").eqNullSafe(F.col("name")))
     scheduled = (
-        _number_within_lanes(records, max(sizes.values(), default=0))
-        .withColumns({"block": F.expr(f"number div {block_rows}"), "part": F.nullif("part", F.lit(0))})
+        _with_starts(records, max(counts, default=0))
+        .withColumns({"block": F.expr(f"start div {block_size}"), "part": F.nullif("part", F.lit(0))})
         .withColumn("turn", F.col("block") % F.col("part"))
         .join(F.broadcast(one_period), ["lane", "turn"], "left")
         .withColumn("slot", F.expr(f"(block div part) * {period} + at"))
@@ -76,19 +86,22 @@ def schedule_sources(
                 "target_weight": F.coalesce(F.col("part") / max(period, 1), F.lit(0.0)),
                 "release": F.expr(f"block * {period} div part"),
                 "deadline": F.expr(f"((block + 1) * {period} + part - 1) div part"),
-                "position": F.col("slot") * block_rows + F.col("number") % block_rows,
+                "position": F.col("slot") * block_size + F.col("start") % block_size,
                 "selected": F.coalesce(F.col("slot") < end, F.lit(False)),
             }
         )
     )
-    others = [F.col("record")[name].alias(name) for name in documents.columns if name.lower() not in SCHEDULE_COLUMNS]
-    return scheduled.select(*others, *SCHEDULE_COLUMNS)
+    return scheduled.select(*fields_but(F.col("record.document"), documents, SCHEDULE_COLUMNS), *SCHEDULE_COLUMNS)
 
 
-def mix_sources(documents: DataFrame, weights: Weights | None = None, **settings) -> DataFrame:
+def mix_sources(
+    documents: DataFrame, weights: Weights | None = None, size: Column | None = None, **settings
+) -> DataFrame:
     """The documents that :func:`schedule_sources` selects, in the order of the mix and with just their own columns."""
-    wrapped = documents.select("doc_id", "source", F.struct("*").alias("document"))
-    return schedule_sources(wrapped, weights, **settings).where("selected").orderBy("position").select("document.*")
+    units = F.lit(1) if size is None else size
+    wrapped = documents.select("doc_id", "source", units.alias("units"), F.struct("*").alias("document"))
+    scheduled = schedule_sources(wrapped, weights, F.col("units"), **settings)
+    return scheduled.where("selected").orderBy("position").select("document.*")
 
 
 def whole_parts(weights: Sequence[float]) -> list[int]:
@@ -116,12 +129,6 @@ def earliest_deadline_first(parts: Sequence[int]) -> Iterator[tuple[int, int]]:
         yield lane, turn
 
 
-def _source_sizes(documents: DataFrame) -> dict[str | None, int]:
-    counts = documents.groupBy(F.col("source").cast("string").alias("name")).count()
-    table = collect_at_most(counts, MOST_SOURCES, "sources").sort_by("name")
-    return dict(zip(table["name"].to_pylist(), table["count"].to_pylist()))
-
-
 def _first_unfilled_slot(turns: Sequence[tuple[int, int]], parts: Sequence[int], blocks: Sequence[int]) -> int:
     missed = (
         blocks[lane] // parts[lane] * len(turns) + at
@@ -131,14 +138,18 @@ def _first_unfilled_slot(turns: Sequence[tuple[int, int]], parts: Sequence[int],
     return min(missed, default=0)
 
 
-def _number_within_lanes(records: DataFrame, largest: int) -> DataFrame:
-    """Add ``number``, each record's rank by draw in its source, from ranks in ranges of draws and the ranges' sizes."""
-    range_bits = min(max(1, largest // ROWS_PER_RANGE), MOST_RANGES - 1).bit_length()
-    ranged = records.withColumn("range", F.shiftright("draw", 64 - range_bits))
-    before = F.sum("count").over(Window.partitionBy("lane").orderBy("range")) - F.col("count")
-    offsets = stage(ranged.groupBy("lane", "range").count().select("lane", "range", before.alias("offset")))
-    # Content settles ties, so that a task which runs again numbers the rows of a repeated id as before.
-    content = F.xxhash64(F.col("record").cast("string"))
-    within = F.row_number().over(Window.partitionBy("lane", "range").orderBy("draw", content))
-    numbered = ranged.withColumn("within", within).join(offsets, ["lane", "range"])
-    return numbered.withColumn("number", F.col("offset") + F.col("within") - 1)
+def _with_starts(records: DataFrame, most_rows: int) -> DataFrame:
+    """Add ``start``, the units before each record in its source's order of draws, from running sums within ranges."""
+    range_bits = min(max(1, most_rows // ROWS_PER_RANGE), MOST_RANGES - 1).bit_length()
+    ranged = records.withColumns({"range": F.shiftright("draw", 64 - range_bits), "units": F.col("record.units")})
+
+    def units_before(group: list[str], *order: Column | str) -> Column:
+        so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum("units").over(so_far) - F.col("units")
+
+    totals = ranged.groupBy("lane", "range").agg(F.sum("units").alias("units"))
+    offsets = stage(totals.select("lane", "range", units_before(["lane"], "range").alias("offset")))
+    # Content settles ties, so that a task which runs again places the rows of a repeated id as before.
+    within = units_before(["lane", "range"], "draw", F.xxhash64(F.col("record").cast("string")))
+    placed = ranged.withColumn("within", within).join(offsets, ["lane", "range"])
+    return placed.withColumn("start", F.col("offset") + F.col("within"))

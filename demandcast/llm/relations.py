@@ -85,6 +85,11 @@ def total_counts(
     return rows.mapInArrow(tally, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
 
 
+def fields_but(record: Column, rows: DataFrame, replaced: Sequence[str]) -> list[Column]:
+    """The columns of ``rows`` out of the struct that has kept them clear of working columns, but for the replaced."""
+    return [record[name].alias(name) for name in rows.columns if name.lower() not in replaced]
+
+
 def valid_text() -> Column:
     """The ``text`` column with null as empty, and with U+FFFD in place of bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
@@ -107,5 +112,4 @@ def with_computed(
     # Marked so that the optimizer doesn't run the function again for each field or filter that reads its result.
     function = F.arrow_udf(as_structs, struct).asNondeterministic()
     both = rows.select(F.struct("*").alias("record"), function(source).alias("computed"))
-    others = [F.col("record")[name].alias(name) for name in rows.columns if name.lower() not in names]
-    return both.select(*others, "computed.*")
+    return both.select(*fields_but(F.col("record"), rows, names), "computed.*")

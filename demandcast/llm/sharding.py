@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.llm.relations import with_draws
+from demandcast.llm.relations import fields_but, with_draws
 
 BUCKET_BYTES = 32 << 20
 
@@ -56,7 +56,7 @@ def shuffle_into_shards(
         .withColumn("shard", F.expr(f"(offset + place) * {shards} div {max(rows, 1)}"))
         .withColumn("slot", F.expr(f"offset + place - (shard * {rows} + {shards - 1}) div {shards}"))
     )
-    others = [F.col("record")[name].alias(name) for name in documents.columns if name.lower() not in ("shard", "slot")]
+    others = fields_but(F.col("record"), documents, ("shard", "slot"))
     return placed.select(*others, F.col("shard").cast("int"), "slot")
 
 

@@ -9,6 +9,7 @@ from fractions import Fraction
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from demandcast.llm import mixing, queries
 from tests.llm.corpus import Document, as_documents, frame, in_order, odd_documents
@@ -50,7 +51,7 @@ def test_the_mix_follows_the_schedule_until_a_source_runs_out(spark, monkeypatch
     documents = [Document(n, "", source=name) for name, size in sizes.items() for n in range(size)]
     documents += [*odd_documents(), *[Document(5, "hot")] * 200]
     weights = {"books": 3, "web": 5, None: 2, "absent": 7}
-    scheduled = mixing.schedule_sources(frame(spark, documents), weights, block_rows=3)
+    scheduled = mixing.schedule_sources(frame(spark, documents), weights, block_size=3)
     rows = scheduled.select(*Document._fields, *mixing.SCHEDULE_COLUMNS).collect()
     assert in_order(row[:4] for row in rows) == in_order(documents)
     assert {row[4:] for row in rows if row.source == "spam" and row.block == 0} == {(0, 0, *[None] * 4, False)}
@@ -66,11 +67,20 @@ def test_the_mix_follows_the_schedule_until_a_source_runs_out(spark, monkeypatch
 
 def test_mixed_documents_keep_their_columns_and_come_in_order(spark):
     documents = frame(spark, [Document(n, "", source="big" if n >= 10 else "small") for n in range(50)])
-    mixed = mixing.mix_sources(documents, block_rows=1)
+    mixed = mixing.mix_sources(documents, block_size=1)
     assert mixed.dtypes == documents.dtypes
     assert [row.source for row in mixed.collect()] == ["big", "big", "small"] * 10 + ["big", "big"]
 
 
+def test_shares_can_count_tokens_rather_than_documents(spark):
+    texts = {"long": "a b c d e f", "short": "a b", "void": None}
+    documents = frame(spark, [Document(n, text, source=name) for name, text in texts.items() for n in range(60)])
+    tokens = F.size(F.split("text", " "))
+    mixed = mixing.mix_sources(documents, dict.fromkeys(texts, 1), tokens, block_size=6)
+    turn = ["long", *["short"] * 3, *["void"] * 6]
+    assert [row.source for row in mixed.collect()] == turn * 10 + turn[:4]
+
+
 def test_an_empty_table_stays_empty_and_bad_weights_are_refused(spark):
     assert as_documents(mixing.schedule_sources(frame(spark, []))) == []
     with pytest.raises(ValueError, match="weights"):
