@@ -15,6 +15,8 @@ SLICE_BYTES = 1 << 20
 # A task counts this many keys at a time before it hands partial counts to Spark.
 KEYS_PER_TALLY = 1 << 22
 
+_ESCAPE = 255
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
@@ -87,6 +89,25 @@ def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def squeeze(symbols: np.ndarray) -> bytes:
+    """Compress 16-bit symbols to near their entropy: the 255 commonest become one byte, and the others follow them."""
+    common = np.argsort(-np.bincount(symbols, minlength=_ESCAPE))[:_ESCAPE].astype(np.uint16)
+    codes = np.full(1 << 16, _ESCAPE, np.uint8)
+    codes[common] = np.arange(_ESCAPE)
+    coded = codes[symbols]
+    data = coded.tobytes() + np.append(common, symbols[coded == _ESCAPE]).view(np.uint8).reshape(-1, 2).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unsqueeze(squeezed: bytes, count: int) -> np.ndarray:
+    """The ``count`` symbols that :func:`squeeze` was given."""
+    data = np.frombuffer(pa.decompress(squeezed[8:], int.from_bytes(squeezed[:8], "little"), "zstd"), np.uint8)
+    coded, spelled = data[:count], data[count:].reshape(2, -1).T.flatten().view(np.uint16)
+    symbols = spelled.take(coded, mode="clip")
+    symbols[coded == _ESCAPE] = spelled[_ESCAPE:]
+    return symbols
+
+
 def tallies(parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Partial counts of 64-bit keys as batches of ``key`` and ``count``, made in bounded memory."""
 

@@ -22,7 +22,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.llm.arrays import list_array, offsets_of, owners_of, places_within, tallies, text_slices
+from demandcast.llm.arrays import (
+    list_array,
+    offsets_of,
+    owners_of,
+    places_within,
+    squeeze,
+    tallies,
+    text_slices,
+    unsqueeze,
+)
 from demandcast.llm.relations import Write, document_key, scratch_tables, total_counts, valid_text
 from demandcast.llm.words import Words
 from demandcast.sources.folders import stage
@@ -227,13 +236,12 @@ def _requests(keys: np.ndarray, symbols: np.ndarray, owners: np.ndarray, shards:
         if len(route):
             lengths = np.bincount(owners[route], minlength=len(keys)).astype(np.int32)
             asking = np.flatnonzero(lengths)
-            byte_planes = symbols.take(route, axis=1).view(np.uint8).reshape(len(symbols), -1, 2).swapaxes(1, 2)
             yield pa.record_batch(
                 {
                     "shard": [shard],
                     "keys": list_array(keys[asking], [len(asking)]),
                     "lengths": list_array(lengths[asking], [len(asking)]),
-                    "grams": [pa.compress(byte_planes.tobytes(), "zstd", asbytes=True)],
+                    "grams": [squeeze(symbols.take(route, axis=1).ravel())],
                 }
             )
 
@@ -245,9 +253,7 @@ def _partial_sums(requests: pa.Table, shard: pa.Table, symbol_weights: np.ndarra
     sums = []
     for keys, lengths, grams in zip(requests["keys"], requests["lengths"], requests["grams"]):
         offsets = offsets_of(lengths.values.to_numpy())
-        planes = np.frombuffer(pa.decompress(grams.as_buffer(), 2 * order * offsets[-1], "zstd"), np.uint8)
-        low, high = planes.reshape(order, 2, -1).astype(np.int64).swapaxes(0, 1)
-        symbols = high << 8 | low
+        symbols = unsqueeze(grams.as_py(), order * offsets[-1]).reshape(order, -1)
         starts, packed = symbols[0] == BEGIN, _packed(symbols)
         total = symbol_weights[symbols[0]] + np.where(starts, 0, symbol_weights[0])
         for length in range(2, order + 1):

@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from demandcast.llm.arrays import binary_array, binary_runs, text_slices
+from demandcast.llm.arrays import binary_array, binary_runs, squeeze, text_slices, unsqueeze
 from demandcast.llm.words import Words
 
 TEXTS = st.lists(st.none() | st.text("ab\x00é\U0001f695 \n", max_size=60), min_size=1, max_size=8)
@@ -38,3 +38,9 @@ def test_slices_keep_every_text_whole(texts, most):
 def test_runs_of_numbers_survive_as_binaries():
     numbers, lengths = binary_runs(binary_array(np.arange(6, dtype=np.uint16), np.array([1, 0, 5]))[1:], np.uint16)
     assert (numbers.tolist(), lengths.tolist()) == ([1, 2, 3, 4, 5], [0, 5])
+
+
+@given(st.integers(0, 3000), st.integers(1, 2**16))
+def test_squeezed_symbols_come_back(count, alphabet):
+    symbols = np.random.default_rng(count).integers(0, alphabet, count, np.uint16)
+    assert unsqueeze(squeeze(symbols), count).tolist() == symbols.tolist()
