@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.relations import Write
+from demandcast.llm.relations import Write, unpinned
 
 
 def smallest_reachable(links: DataFrame, write: Write) -> DataFrame:
@@ -17,25 +17,24 @@ def smallest_reachable(links: DataFrame, write: Write) -> DataFrame:
     ordered = links.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
     links = write(ordered.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(links):
-        links = write(_small_star(write(_large_star(links, write)), write))
+        links = write(_small_star(_large_star(links)))
     return links.unionByName(links.select(F.col("root").alias("node"), "root").distinct())
 
 
-def _least_neighbours(links: DataFrame, of: str, write: Write) -> DataFrame:
-    """It is written, because Spark splits the join of a node with many links only if the other side is a table."""
-    return write(links.groupBy(F.col("node").alias(of)).agg(F.min("root").alias("least")))
+def _least_neighbours(links: DataFrame, of: str) -> DataFrame:
+    return unpinned(links.groupBy(F.col("node").alias(of)).agg(F.min("root").alias("least")))
 
 
-def _large_star(links: DataFrame, write: Write) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the least of its neighbourhood."""
-    joined = links.join(_least_neighbours(links, "root", write), "root", "left")
+    joined = links.join(_least_neighbours(links, "root"), "root", "left")
     return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(links: DataFrame, write: Write) -> DataFrame:
+def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = links.join(_least_neighbours(links, "node", write), "node")
+    joined = links.join(_least_neighbours(links, "node"), "node")
     return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 

@@ -8,7 +8,7 @@ lost.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.llm.arrays import owners_of, places_within
-from demandcast.llm.relations import Write
+from demandcast.llm.relations import Write, unpinned
 
 # A block holds about this many sets, or fewer if their values would be more than this.
 BLOCK_SETS = 400
@@ -72,7 +72,6 @@ def link_within_groups(
     ``members`` has ``group``, ``node`` and the ``size`` of the node's set. ``sets`` has each ``node`` and its
     ``values``.
     """
-    # Spark splits a large group's join only if the other side is a table, not an aggregate on the same key.
     lots = members.groupBy("group", _lot(F.lit(ANCHORS))).agg(F.min("node").alias("anchor"), *_totals())
     blocks = _blocks_needed(F.sum("sets"), F.sum("values"), block_sets)
     groups = write(lots.groupBy("group").agg(blocks.alias("blocks"), F.collect_list("anchor").alias("anchors")))
@@ -93,7 +92,7 @@ def link_within_groups(
     if unsettled.isEmpty():
         return first.select("node", "root")
     sides = split.join(unsettled, "group").select("group", "node", "size", F.expr("root = main").alias("is_settled"))
-    second = _roots_in_tiles(_tiles_with_unsettled(write(sides), block_sets, write), sets, test)
+    second = _roots_in_tiles(_tiles_with_unsettled(sides, block_sets), sets, test)
     return first.unionByName(second).select("node", "root")
 
 
@@ -123,10 +122,10 @@ def _lot(lots: Column) -> Column:
     return F.pmod(F.xxhash64("node"), lots)
 
 
-def _tiles_with_unsettled(sides: DataFrame, block_sets: int, write: Write) -> DataFrame:
+def _tiles_with_unsettled(sides: DataFrame, block_sets: int) -> DataFrame:
     """A tile for every two blocks of a group that aren't both settled. The unsettled blocks are numbered first."""
     is_settled, block, partner = F.col("is_settled"), F.col("block"), F.col("partner")
-    layout = write(
+    layout = unpinned(
         sides.groupBy("group", "is_settled")
         .agg(*_totals())
         .withColumn("needed", _blocks_needed(F.col("sets"), F.col("values"), block_sets))
@@ -145,26 +144,10 @@ def _tiles_with_unsettled(sides: DataFrame, block_sets: int, write: Write) -> Da
 
 
 def _roots_in_tiles(placed: DataFrame, sets: DataFrame, test: LinkTest) -> DataFrame:
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tiles, members = batch["members"].value_parent_indices(), batch["members"].flatten()
-            yield pa.record_batch(
-                {
-                    **{name: batch[name].take(tiles) for name in ("group", "blocks")},
-                    **{name: members.field(name) for name in ("node", "is_anchor")},
-                    "size": members.field("values").value_lengths(),
-                    "root": np.concatenate([_root_nodes(tile.values, test) for tile in batch["members"]]),
-                }
-            )
+    def solve(tile: pa.Table) -> pa.Table:
+        nodes, own = tile["node"].to_numpy(), Sets.of(tile["values"].combine_chunks())
+        roots = nodes[roots_of(own, test, np.lexsort((nodes, ~tile["is_anchor"].to_numpy())))]
+        return tile.drop_columns(["tile", "values"]).append_column("size", [own.sizes]).append_column("root", [roots])
 
-    return (
-        placed.join(sets, "node")
-        .groupBy("group", "blocks", "tile")
-        .agg(F.collect_list(F.struct("node", "is_anchor", "values")).alias("members"))
-        .mapInArrow(solve, "group long, blocks long, node long, is_anchor boolean, size int, root long")
-    )
-
-
-def _root_nodes(members: pa.StructArray, test: LinkTest) -> np.ndarray:
-    nodes, is_anchor = (members.field(name).to_numpy(zero_copy_only=False) for name in ("node", "is_anchor"))
-    return nodes[roots_of(Sets.of(members.field("values")), test, np.lexsort((nodes, ~is_anchor)))]
+    tiles = placed.join(sets, "node").groupBy("group", "tile")
+    return tiles.applyInArrow(solve, "node long, group long, blocks long, is_anchor boolean, size long, root long")

@@ -34,6 +34,7 @@ from demandcast.llm.relations import (
     document_key,
     join_by_key,
     scratch_tables,
+    unpinned,
     valid_text,
     with_computed,
 )
@@ -87,7 +88,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """The documents, with just their own columns, of which each component keeps one row: one with its least id."""
     labelled = _label_components(documents, similarity)
     leaders = labelled.where("kept")
-    contested = stage(leaders.groupBy("component").count().where(F.col("count") > 1))
+    contested = unpinned(leaders.groupBy("component").count().where(F.col("count") > 1))
     tied = stage(leaders.join(contested, "component", "semi").select("doc_id", "key", "component").distinct())
     leaving = labelled.where(~F.col("kept")).select("doc_id", "key").distinct().unionByName(tied.drop("component"))
     staying = join_by_key(documents, leaving, "anti")
@@ -154,7 +155,7 @@ def _label_components(documents: DataFrame, similarity: Similarity) -> DataFrame
 
         rooted = sets.join(smallest_reachable(links, write), "node", "left")
         placed = write(rooted.select("digest", "least_id", F.coalesce("root", "node").alias("component")))
-        named = placed.join(write(placed.groupBy("component").agg(F.min("least_id").alias("name"))), "component")
+        named = placed.join(unpinned(placed.groupBy("component").agg(F.min("least_id").alias("name"))), "component")
         component_id = F.coalesce("name", "doc_id")
         labels = [component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")]
         return stage(rows.join(named, "digest", "left").select("doc_id", "n_shingles", *labels, "key", "component"))

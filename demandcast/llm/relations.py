@@ -46,6 +46,11 @@ def broadcast_if_small(numbers: DataFrame) -> DataFrame:
     return F.broadcast(numbers) if numbers.count() <= MOST_BROADCAST_ROWS else numbers
 
 
+def unpinned(aggregate: DataFrame) -> DataFrame:
+    """An aggregate, dealt out anew. A join on its own key would keep its partitions, and no hot key could be split."""
+    return aggregate.hint("rebalance")
+
+
 def collect_at_most(rows: DataFrame, most: int, what: str) -> pa.Table:
     """Collect a table that is meant to be small, and fail rather than cut it if it has over ``most`` rows."""
     table = rows.limit(most + 1).toArrow()
