@@ -83,7 +83,7 @@ def test_discounts_follow_the_counts_of_counts():
 
 
 def test_limits_are_each_languages_quantiles_or_else_the_pooled_ones(spark):
-    settings = QualitySettings(tail=0.1, tolerance=1, allowance=0, order=2)
+    settings = QualitySettings(lower_quantile=0.1, tolerance=1, allowance=0, order=2)
     rated = rate_quality(frame(spark, GOOD + odd_documents()), spark.range(200).toDF("doc_id"), settings).toPandas()
     assert len(rated) == len(GOOD + odd_documents()) and rated.perplexity.notna().all()
     trusted = rated[rated.doc_id.between(0, 199)]
@@ -95,10 +95,12 @@ def test_limits_are_each_languages_quantiles_or_else_the_pooled_ones(spark):
 
 
 def test_junk_and_empty_texts_go_and_all_other_rows_stay_unchanged(spark):
-    documents = frame(spark, GOOD + JUNK + odd_documents())
-    kept = keep_good(documents, spark.range(150).toDF("doc_id"))
+    much_copied = [Document(n, f"{GOOD[0].text} {prose(n, 3)}") for n in range(200, 240)]
+    sound = GOOD + much_copied + odd_documents()
+    documents = frame(spark, sound + JUNK)
+    kept = keep_good(documents, spark.range(50, 230).toDF("doc_id"))
     assert kept.dtypes == documents.dtypes
-    assert as_documents(kept) == in_order(each for each in GOOD + odd_documents() if (each.text or "").split())
+    assert as_documents(kept) == in_order(each for each in sound if (each.text or "").split())
 
 
 @pytest.mark.parametrize("documents", [[], [*JUNK, Document(5, None)]], ids=["empty", "untrusted"])
