@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from array import array
 from collections.abc import Iterator
+from contextlib import closing
 from functools import cache, lru_cache
 from itertools import groupby, pairwise
 
@@ -41,9 +42,7 @@ def encode(documents: DataFrame, model: PieceModel, add_end: bool = True) -> Dat
     """
 
     def compute(arrays: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
-        encoder = _Encoder(model)
-        for texts in text_slices(arrays, 2 << 20):
-            yield [encoder.encode(texts, add_end)]
+        return ([ids] for ids in _encode_all(arrays, model, add_end))
 
     return with_computed(documents, valid_text(), "ids array<int>", compute)
 
@@ -64,6 +63,22 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return with_computed(encoded, F.col("ids"), "decoded string", compute)
 
 
+def round_trip(documents: DataFrame, model: PieceModel, add_end: bool = True) -> DataFrame:
+    """The result of :func:`encode` followed by :func:`decode`, from one Python worker per task instead of two."""
+
+    def compute(arrays: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
+        decoder = _Decoder(model)
+        return ([ids, decoder.decode(ids)] for ids in _encode_all(arrays, model, add_end))
+
+    return with_computed(documents, valid_text(), "ids array<int>, decoded string", compute)
+
+
+def _encode_all(arrays: Iterator[pa.Array], model: PieceModel, add_end: bool) -> Iterator[pa.ListArray]:
+    with closing(_Encoder(model)) as encoder:
+        for texts in text_slices(arrays):
+            yield encoder.encode(texts, add_end)
+
+
 class _Encoder:
     """One task's automaton and caches."""
 
@@ -88,6 +103,10 @@ class _Encoder:
         self.compatible = lru_cache(REMEMBERED)(self._compatible)
         self.segment_ids = lru_cache(REMEMBERED)(self._segment_ids)
 
+    def close(self) -> None:
+        """Free the caches now. They refer back to the encoder, so a reused worker would keep them for later tasks."""
+        del self.history, self.compatible, self.segment_ids
+
     def encode(self, texts: pa.Array, add_end: bool) -> pa.ListArray:
         """Cut the texts into independent segments, and encode each distinct segment once."""
         spaced = [text and " " + text.replace(SPACE_MARK, " ") for text in texts.to_pylist()]

@@ -43,9 +43,7 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text encoded to pieces and decoded again, as its number of ids and a digest of either form."""
-    documents, model = read_table(spark, data_dir, "documents"), standard_piece_model()
-    decoded = pieces.decode(pieces.encode(documents, model).select("doc_id", "ids"), model)
-    return decoded.select(
+    return pieces.round_trip(read_table(spark, data_dir, "documents"), standard_piece_model()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
