@@ -60,7 +60,7 @@ def upsert_monthly_arrivals(spark: SparkSession, trips: Source, output: str, by:
     progress = ["count(*) AS n_rows", "count_if(NOT is_new) AS earlier", "string(max(received_at)) AS latest"]
     months = sorted(arrivals.groupBy("month").agg(*map(F.expr, progress)).collect())
     for each in months:
-        if each.earlier != stored.batches.get(each.month, 0):
+        if each.month in stored.batches and not 0 < each.earlier == stored.batches[each.month]:
             raise ValueError(
                 f"{table.path} holds {stored.batches[each.month]} rows of {each.month}, received up to "
                 f"{stored.notes.get(each.month)}, but the input has {each.earlier} such rows"

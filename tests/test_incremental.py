@@ -112,6 +112,13 @@ def test_rows_that_appear_behind_a_months_recorded_time_fail_clearly(spark, odd_
     assert count_table(spark, output).version() == version
 
 
+def test_a_month_that_came_as_a_named_batch_is_not_counted_again(spark, odd_dir, output):
+    march = TRIPS.load(spark, odd_dir).where("month(received_at) = 3")
+    upsert_hourly_counts(spark, march, output, batch="201303")
+    with pytest.raises(ValueError, match="rows of 201303"):
+        upsert_monthly_arrivals(spark, march, output)
+
+
 def test_batches_of_counts_may_come_in_any_order_and_more_than_once(spark, odd_dir, output):
     for month in (4, 3, 4):
         arrivals = TRIPS.load(spark, odd_dir).where(F.month("received_at") == month)

@@ -177,6 +177,13 @@ def test_every_destination_replaces_and_appends_by_name_or_not_at_all(spark, fra
     assert table.exists() and _rows(table.read()) == [("b", 1, 2), (None, 3, 4)]
 
 
+def test_a_managed_table_is_never_dropped(spark, frame, output):
+    frame(("a", 1, 1)).write.saveAsTable("precious")
+    with pytest.raises(ValueError, match="managed table"):
+        destination(spark, output, "table:precious").replace(frame())
+    assert _rows(spark.table("precious")) == [("a", 1, 1)]
+
+
 def test_a_job_can_read_its_input_from_the_sessions_database(spark, odd_dir):
     session, rows = spark.newSession(), TEST_ROWS.load(spark, odd_dir)
     session.conf.set(URL_SETTING, Database.of_session(spark).url)
