@@ -99,10 +99,11 @@ def bridged_series(events: DataFrame, time: str = "pickup_datetime", longest: in
     line = "(pickups * (gap + 1 - step) + next_pickups * step) div (gap + 1)"
     bridged = f"CASE WHEN step = 0 THEN pickups WHEN step > 0 AND gap <= {longest} THEN {line} END"
     # A busy hour unfolds into itself, as step 0, and the empty hours after it; the first also into those before it.
-    # A stray date can open a gap of centuries, so the steps are generated a piece at a time.
+    # A stray date can open a gap of centuries, so the steps are generated in pieces, dealt over all cores.
     return (
         _busy_hours(HourlySeries.from_events(events, time))
         .selectExpr("*", f"explode(sequence(if(is_first, -pickup_hour, 0), gap, {_PIECE_HOURS})) AS piece")
+        .repartition(events.sparkSession.sparkContext.defaultParallelism, "pickup_datetime", "piece")
         .selectExpr("*", f"explode(sequence(piece, least(piece + {_PIECE_HOURS} - 1, gap))) AS step")
         .select(
             add_hours("pickup_datetime", "step").alias("pickup_datetime"),

@@ -54,7 +54,7 @@ def stream_training(labelled: DataFrame, store: str, family: str = LINEAR, every
 
     def refitted(arrived: DataFrame, batch: Batch, newest: Model | None) -> Model:
         if family != LINEAR:
-            return fit(history.append(DEMAND.fittable(arrived), batch).read())
+            return fit(history.append(DEMAND.fittable(arrived), batch).compact().read())
         if newest is not None and not isinstance(newest, LinearModel):
             raise ValueError(f"the newest model in {store} is {newest.algorithm}, so it can't be extended")
         return newest.extended_by(arrived) if newest else fit(arrived)
