@@ -14,7 +14,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from demandcast.llm import queries
+from demandcast.llm import queries, relations
 from demandcast.llm.components import smallest_reachable
 from demandcast.llm.group_links import Sets
 from demandcast.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates, passes_estimate
@@ -83,7 +83,8 @@ def test_components_equal_brute_force_when_groups_are_split(spark):
     assert in_order(map(tuple, found.collect())) == _labelled(_documents(), "0.85")
 
 
-def test_one_row_of_each_component_stays_with_its_own_columns(spark):
+def test_one_row_of_each_component_stays_with_its_own_columns(spark, monkeypatch):
+    monkeypatch.setattr(relations, "MOST_BROADCAST_ROWS", 0)
     documents = frame(spark, _documents())
     kept = drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes
