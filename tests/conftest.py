@@ -7,6 +7,7 @@ import uuid
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from demandcast.operators.skew import LEAST_HOT_ROWS_SETTING
 from demandcast.session import start_session
@@ -77,6 +78,14 @@ def rows_read(spark):
     """Runs an action, and gives the number of rows that its tasks read from files."""
     context = spark.sparkContext._jsc.sc()
 
+    def read_in(stage: int) -> int:
+        try:
+            return context.statusStore().lastStageAttempt(stage).inputRecords()
+        except Py4JJavaError as error:
+            # A long session forgets skipped stages first, and those read nothing.
+            assert "NoSuchElementException" in str(error)
+            return 0
+
     def read_by(action) -> int:
         group = uuid.uuid4().hex
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
@@ -85,7 +94,7 @@ def rows_read(spark):
         context.listenerBus().waitUntilEmpty()
         tracker = spark.sparkContext.statusTracker()
         stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-        return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+        return sum(map(read_in, stages))
 
     return read_by
 
