@@ -2,8 +2,8 @@
 
 Tasks get tiles of a bounded number of sets, and give back only each set's root in its tile. A large group is first cut
 into blocks that all hold the same few anchors. That settles a group of near copies in linear work, since its members
-reach the same anchor. Only the members that don't are then compared, tile by tile, with all the others, so no link is
-lost.
+reach the same anchor. Only the members that don't are then compared further, tile by tile, with every member that a
+bound on their overlap doesn't rule out. So no link is lost, and pages that merely share a template don't meet.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.llm.arrays import owners_of, places_within
@@ -23,7 +23,8 @@ from demandcast.llm.relations import Write, unpinned
 BLOCK_SETS = 400
 BLOCK_VALUES = 1 << 19
 
-ANCHORS = 6
+# So many anchors are drawn by lot. The most typical member and the one with the widest margin join them.
+DRAWN_ANCHORS = 6
 
 _COLUMNS_PER_PRODUCT = 4096
 
@@ -69,12 +70,11 @@ def link_within_groups(
 ) -> DataFrame:
     """Links between ``node`` and ``root`` that connect what a symmetric test connects inside each group.
 
-    ``members`` has ``group``, ``node`` and the ``size`` of the node's set. ``sets`` has each ``node`` and its
-    ``values``.
+    ``members`` has ``group``, ``node``, the ``size`` of the node's set, its ``margin`` and its ``typicality``. The test
+    must fail for any two members whose margins add up to less than zero. Typicality only helps to choose anchors.
+    ``sets`` has each ``node`` and its ``values``.
     """
-    lots = members.groupBy("group", _lot(F.lit(ANCHORS))).agg(F.min("node").alias("anchor"), *_totals())
-    blocks = _blocks_needed(F.sum("sets"), F.sum("values"), block_sets)
-    groups = write(lots.groupBy("group").agg(blocks.alias("blocks"), F.collect_list("anchor").alias("anchors")))
+    groups = write(_blocks_and_anchors(members, block_sets))
     anchors = (
         groups.where(F.col("blocks") > 1)
         .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -91,11 +91,47 @@ def link_within_groups(
     )
     if unsettled.isEmpty():
         return first.select("node", "root")
-    sides = split.join(unsettled, "group").select("group", "node", "size", F.expr("root = main").alias("is_settled"))
-    second = _roots_in_tiles(_tiles_with_unsettled(sides, block_sets), sets, test)
+    sides = (
+        split.join(unsettled, "group")
+        .select("group", "node", "blocks", F.expr("root = main").alias("is_settled"))
+        .join(members, ["group", "node"])
+    )
+    second = _roots_in_tiles(tiles_with_unsettled(write(sides), block_sets, write), sets, test)
     return first.unionByName(second).select("node", "root")
 
 
+def in_large_groups(members: DataFrame, block_sets: int) -> DataFrame:
+    """The members of the groups that fill more than one block. Only their margins are ever used."""
+    totals = members.groupBy("group").agg(*_totals())
+    large = totals.where(_blocks_needed(F.col("sets"), F.col("values"), block_sets) > 1)
+    return members.join(unpinned(large), "group", "semi")
+
+
+def tiles_with_unsettled(sides: DataFrame, block_sets: int, write: Write) -> DataFrame:
+    """Tiles in which every two members meet that aren't both settled and whose margins add up to zero or more.
+
+    The open and the settled members of a group are each cut into blocks in falling order of their margins. A member's
+    possible partners on either side are then in the first so many blocks, and it goes to one tile for each of those.
+    """
+    is_settled, block, partner = F.col("is_settled"), F.col("block"), F.col("partner")
+
+    def own_block(side: str, parity: int) -> Column:
+        return 2 * F.floor((F.col(f"{side}_through") - 1 - _lot(F.col(side))) / BLOCK_VALUES) + parity
+
+    def blocks_in_reach(side: str, parity: int, wanted: Column) -> Column:
+        count = F.when(wanted, F.ceil(F.col(f"{side}_reach") / BLOCK_VALUES)).otherwise(0).cast("int")
+        return F.transform(F.array_repeat(F.lit(parity), count), lambda first, index: first + 2 * index)
+
+    own = F.when(is_settled, own_block("settled", 1)).otherwise(own_block("open", 0))
+    partners = F.concat(blocks_in_reach("open", 0, F.lit(True)), blocks_in_reach("settled", 1, ~is_settled))
+    tile = F.shiftleft(F.least(block, partner), 32) + F.greatest(block, partner)
+    return (
+        sides.join(_loads_by_margin(sides, block_sets, write), ["group", "margin"])
+        .select("group", "blocks", "node", own.alias("block"), F.explode(partners).alias("partner"))
+        .select("group", "blocks", "node", tile.alias("tile"), F.lit(False).alias("is_anchor"))
+    )
+
+
 def roots_of(sets: Sets, test: LinkTest, order: np.ndarray) -> np.ndarray:
     """For each set, the first in ``order`` that it is connected with. Sets already connected are not tested."""
     overlaps, roots = sets.overlaps(), np.full(len(order), -1)
@@ -122,25 +158,34 @@ def _lot(lots: Column) -> Column:
     return F.pmod(F.xxhash64("node"), lots)
 
 
-def _tiles_with_unsettled(sides: DataFrame, block_sets: int) -> DataFrame:
-    """A tile for every two blocks of a group that aren't both settled. The unsettled blocks are numbered first."""
-    is_settled, block, partner = F.col("is_settled"), F.col("block"), F.col("partner")
-    layout = unpinned(
-        sides.groupBy("group", "is_settled")
-        .agg(*_totals())
-        .withColumn("needed", _blocks_needed(F.col("sets"), F.col("values"), block_sets))
-        .groupBy("group")
-        .agg(F.sum("needed").alias("blocks"), F.sum(F.when(~is_settled, F.col("needed"))).alias("open"))
-    )
-    own = F.when(is_settled, F.col("open") + _lot(F.col("blocks") - F.col("open"))).otherwise(_lot(F.col("open")))
-    partners = F.sequence(F.lit(0), F.when(is_settled, F.col("open")).otherwise(F.col("blocks")) - 1)
-    tile = F.least(block, partner) * F.col("blocks") + F.greatest(block, partner)
-    return (
-        sides.join(layout, "group")
-        .select("group", "blocks", "node", own.alias("block"), F.explode(partners).alias("partner"))
-        .where(block != partner)
-        .select("group", "blocks", "node", tile.alias("tile"), F.lit(False).alias("is_anchor"))
+def _blocks_and_anchors(members: DataFrame, block_sets: int) -> DataFrame:
+    merits = ("typicality", "margin")
+    leaders = [F.max(F.struct(merit, "node")).alias(merit) for merit in merits]
+    lots = members.groupBy("group", _lot(F.lit(DRAWN_ANCHORS))).agg(F.min("node").alias("drawn"), *leaders, *_totals())
+    anchors = F.array_union(F.collect_list("drawn"), F.array(*[F.max(merit)["node"] for merit in merits]))
+    blocks = _blocks_needed(F.sum("sets"), F.sum("values"), block_sets)
+    return lots.groupBy("group").agg(blocks.alias("blocks"), anchors.alias("anchors"))
+
+
+def _loads_by_margin(sides: DataFrame, block_sets: int, write: Write) -> DataFrame:
+    """For each margin of a group, the room in blocks that its ``open`` and its ``settled`` members take.
+
+    ``*_through`` adds that of all wider margins, and ``*_reach`` is the room of all margins that could make up for it.
+    The window holds a row for each different margin, not for each member.
+    """
+    load, margin = F.least(F.greatest("size", F.lit(BLOCK_VALUES // block_sets)), F.lit(BLOCK_VALUES)), F.col("margin")
+    belongs = {"open": ~F.col("is_settled"), "settled": F.col("is_settled")}
+    loads = sides.select("group", margin, *[F.when(it, load).otherwise(0).alias(side) for side, it in belongs.items()])
+    opposites = sides.select("group", -margin, *[F.lit(0) for _ in belongs])
+    so_far = Window.partitionBy("group").orderBy(margin.desc())
+    levels = write(
+        loads.union(opposites)
+        .groupBy("group", "margin")
+        .agg(*[F.sum(side).alias(side) for side in belongs])
+        .withColumns({f"{side}_through": F.sum(side).over(so_far) for side in belongs})
     )
+    reaches = levels.selectExpr("group", "-margin AS margin", *[f"{side}_through AS {side}_reach" for side in belongs])
+    return unpinned(levels.join(reaches, ["group", "margin"]))
 
 
 def _roots_in_tiles(placed: DataFrame, sets: DataFrame, test: LinkTest) -> DataFrame:

@@ -7,6 +7,9 @@
 3. Inside a list, two texts are candidates if enough of the k least values of their union lie in both. Texts connected
    by candidates form a family.
 4. Inside a family, links are decided by the exact Jaccard similarity of the full sets.
+
+Values that a text shares with no other count against every pair that it is in. From them, steps 3 and 4 each give it a
+margin, and two texts whose margins add up to less than zero needn't be compared.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 
 from demandcast.llm.arrays import distinct, list_array, mix, offsets_of, owners_of, places_within, text_slices
 from demandcast.llm.components import smallest_reachable
-from demandcast.llm.group_links import BLOCK_SETS, Sets, link_within_groups
+from demandcast.llm.group_links import BLOCK_SETS, Sets, in_large_groups, link_within_groups
 from demandcast.llm.relations import (
     Write,
     broadcast_if_small,
@@ -143,13 +146,15 @@ def _label_components(documents: DataFrame, similarity: Similarity) -> DataFrame
             return rows.join(broadcast_if_small(nodes.select("node")), "node", "semi")
 
         lists = write(_inverted_lists(rows_of(sets), similarity, write))
-        sketches = write(rows_of(lists.select("node").distinct()).select("node", F.col("sketch").alias("values")))
+        listed = lists.select("node", "typicality").distinct()
+        sketches = write(rows_of(listed).select("node", F.col("sketch").alias("values")))
         estimate = partial(passes_estimate, size=similarity.sketch_size, least_hits=similarity.least_hits)
         candidates = link_within_groups(lists, sketches, estimate, write, similarity.block_sets)
 
-        families = smallest_reachable(candidates, write).join(rows, "node")
-        members = write(families.selectExpr("root AS group", "node", "n_shingles AS size", "doc_id", "key"))
-        full_sets = write(_full_sets(documents, members, similarity.shingle_words))
+        families = smallest_reachable(candidates, write).join(rows, "node").join(listed, "node")
+        kin = write(families.selectExpr("root AS group", "node", "n_shingles AS size", "typicality", "doc_id", "key"))
+        full_sets = write(_full_sets(documents, kin, similarity.shingle_words))
+        members = write(_with_exact_margins(kin, full_sets, similarity))
         exact = partial(is_similar, ratio=similarity.ratio)
         links = link_within_groups(members, full_sets, exact, write, similarity.block_sets)
 
@@ -177,28 +182,52 @@ def _sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _inverted_lists(sketches: DataFrame, similarity: Similarity, write: Write) -> DataFrame:
-    """The ``group``, ``node`` and sketch ``size`` of each list's members. Lists with the same members count once.
+    """The members of each list, as :func:`link_within_groups` takes them.
 
     A sketch that must share m of its s values with a partner shares one of its s - m + 1 rarest, and that value is
     among the partner's rarest too. Short texts and their partners are wholly in their sketches, so m is exact there.
+
+    A sketch's private values below the last hit that it needs are misses of every estimate. Its margin is what twice
+    their number leaves of the misses that a pair may have. Its typicality is how many sketches hold its average value.
+
+    Near copies fill dozens of lists with nearly the same members. Lists whose members have the same least hash are
+    therefore merged, which loses no pair and befalls two lists only as often as they overlap.
     """
     size, (numerator, denominator) = similarity.sketch_size, similarity.ratio.as_integer_ratio()
-    entries = sketches.select("node", F.size("sketch").alias("size"), F.explode("sketch").alias("group"))
+    entries = sketches.select("node", F.size("sketch").alias("size"), F.posexplode("sketch").alias("place", "group"))
     shared = write(entries.groupBy("group").count().where(F.col("count") > 1))
     needed = F.when(
         F.col("size") * denominator < size * numerator, F.ceil(F.col("size") * numerator / denominator)
     ).otherwise(F.ceil(F.col("size") * similarity.least_hits / size))
-    commonness = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), F.desc("group")))
+    own = Window.partitionBy("node")
+    shared_below = F.row_number().over(own.orderBy("place")) - 1
+    misses = F.max(F.when(F.col("shared_below") < similarity.least_hits, F.expr("place - shared_below"))).over(own)
     listed = write(
         entries.join(shared, "group")
-        .withColumn("commonness", commonness)
+        .withColumn("shared_below", shared_below)
+        .withColumn("margin", size - similarity.least_hits - 2 * misses)
+        .withColumn("typicality", F.sum("count").over(own) / F.col("size"))
+        .withColumn("commonness", F.row_number().over(own.orderBy(F.desc("count"), F.desc("group"))))
         .where(F.col("commonness") >= needed)
-        .select("group", "node", "size")
+        .select("group", "node", "size", "margin", "typicality")
     )
-    checksums = [F.bit_xor(F.xxhash64(F.lit(seed), "node")).alias(f"checksum_{seed}") for seed in (1, 2)]
-    contents = listed.groupBy("group").agg(F.count("*").alias("members"), *checksums).where(F.col("members") > 1)
-    different = contents.groupBy("members", "checksum_1", "checksum_2").agg(F.min("group").alias("group"))
-    return listed.join(different, "group", "semi")
+    contents = listed.groupBy("group").agg(F.count("*").alias("members"), F.min(F.xxhash64("node")).alias("merged"))
+    merged = listed.join(unpinned(contents.where(F.col("members") > 1)), "group")
+    return merged.selectExpr("merged AS group", "node", "size", "margin", "typicality").distinct()
+
+
+def _with_exact_margins(members: DataFrame, full_sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add ``margin``: how many more of a set's values may be shared than 2t / (1 + t) of them, rounded up.
+
+    Two sets of similarity t share t / (1 + t) of the sum of their sizes, so their margins add up to zero or more.
+    """
+    numerator, denominator = similarity.ratio.as_integer_ratio()
+    crowded = broadcast_if_small(in_large_groups(members, similarity.block_sets).select("node"))
+    values = full_sets.join(crowded, "node", "semi").select("node", F.explode("values").alias("value"))
+    holders = values.groupBy("value").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+    private = holders.where(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("private"))
+    margin = F.expr(f"size - coalesce(private, 0) - size * {2 * numerator} div {numerator + denominator}")
+    return members.join(private, "node", "left").select("group", "node", "size", "typicality", margin.alias("margin"))
 
 
 def _full_sets(documents: DataFrame, members: DataFrame, width: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -14,9 +14,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from demandcast.llm import queries, relations
+from demandcast.llm import group_links, queries, relations
 from demandcast.llm.components import smallest_reachable
-from demandcast.llm.group_links import Sets
+from demandcast.llm.group_links import Sets, tiles_with_unsettled
 from demandcast.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates, passes_estimate
 from demandcast.session import small_frame
 from demandcast.sources.folders import stage
@@ -27,6 +27,10 @@ def _numbered(name: str, start: int, end: int) -> str:
     return " ".join(f"{name}{n}" for n in range(start, end))
 
 
+def _page(number: int, own_words: int) -> str:
+    return f"{_numbered('template', 0, 200)} {_numbered(f'page{number}x', 0, own_words)}"
+
+
 def _texts() -> list[str]:
     chance, base = random.Random(0), prose(1, 300).split()
 
@@ -45,6 +49,9 @@ def _texts() -> list[str]:
         *(_numbered("miss", 0, end) for end in (37, 43)),
         # A passage that makes up more or less of otherwise unrelated texts.
         *(f"{_numbered('passage', 0, 60)} {prose(100 + n, 1 + n)}" for n in range(40)),
+        # A template longer than a sketch, with tails around both thresholds, some of which come in near pairs.
+        *(_page(n, 4 + 2 * n) for n in range(45)),
+        *(_page(n, 5 + 2 * n) for n in range(20, 45, 6)),
         *("a b", "A  B", "b a", "a b c", "a", "a a a a a", "a a a a a a a", "a a a a", "é", "É"),
     ]
 
@@ -91,6 +98,38 @@ def test_one_row_of_each_component_stays_with_its_own_columns(spark, monkeypatch
     assert as_documents(kept) == in_order(in_order(members)[0] for members in _components(_documents(), "0.8"))
 
 
+def test_pages_of_one_template_take_linear_work(spark, monkeypatch):
+    solve, sent = group_links._roots_in_tiles, []
+
+    def counted(placed, *arguments):
+        sent.append(placed.count())
+        return solve(placed, *arguments)
+
+    monkeypatch.setattr(group_links, "_roots_in_tiles", counted)
+    tails = [10 + number % 50 for number in range(2000)]
+    pages = frame(spark, [Document(number, _page(number, tail)) for number, tail in enumerate(tails)])
+    found = find_near_duplicates(pages, Similarity(0.85, block_sets=40)).collect()
+    # The template has 196 shingles, so two pages are linked if their tails have at most 34 words together.
+    wanted = {number: 0 if tail + min(tails) <= 34 else number for number, tail in enumerate(tails)}
+    assert {row.doc_id: row.component_id for row in found} == wanted
+    assert sum(sent) < 10 * len(tails)
+
+
+def test_members_meet_unless_both_are_settled_or_their_margins_rule_it_out(spark):
+    chance = random.Random(0)
+    sizes = (1, 200_000, 10**7)
+    rows = [(n % 2, n, chance.random() < 0.5, chance.choice(sizes), chance.randint(-12, 6), 2) for n in range(200)]
+    sides = small_frame(spark, rows, "group long, node long, is_settled boolean, size long, margin long, blocks long")
+    tiles = defaultdict(set)
+    for row in tiles_with_unsettled(sides, 5, stage).collect():
+        tiles[row.node].add((row.group, row.tile))
+    members = sides.collect()
+    assert not any(tiles[each.node] for each in members if each.margin < -6)
+    for a, b in combinations(members, 2):
+        if a.group == b.group and not (a.is_settled and b.is_settled) and a.margin + b.margin >= 0:
+            assert tiles[a.node] & tiles[b.node]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(frame(spark, [])).collect() == []
 
