@@ -4,12 +4,18 @@ Tasks get tiles of a bounded number of sets, and give back only each set's root
 into blocks that all hold the same few anchors. That settles a group of near copies in linear work, since its members
 reach the same anchor. Only the members that don't are then compared further, tile by tile, with every member that a
 bound on their overlap doesn't rule out. So no link is lost, and pages that merely share a template don't meet.
+
+The members that reach one root are its following. If the largest following of a group has a rival, as when two texts
+that just miss each other both have many near copies, the other members start again as a group of their own. Only those
+that share enough values with the other side are then compared across it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +32,10 @@ BLOCK_VALUES = 1 << 19
 # So many anchors are drawn by lot. The most typical member and the one with the widest margin join them.
 DRAWN_ANCHORS = 6
 
+# A following is a rival if it holds this share of its group, and would fill this many blocks.
+RIVAL_SHARE = 1 / 16
+RIVAL_BLOCKS = 2
+
 _COLUMNS_PER_PRODUCT = 4096
 
 
@@ -65,39 +75,43 @@ class Sets:
 LinkTest = Callable[[Sets, int, np.ndarray, np.ndarray], np.ndarray]
 
 
-def link_within_groups(
+def link_candidates(
     members: DataFrame, sets: DataFrame, test: LinkTest, write: Write, block_sets: int = BLOCK_SETS
 ) -> DataFrame:
-    """Links between ``node`` and ``root`` that connect what a symmetric test connects inside each group.
+    """Links between ``node`` and ``root`` that connect at least what a symmetric test connects inside each group.
 
     ``members`` has ``group``, ``node``, the ``size`` of the node's set, its ``margin`` and its ``typicality``. The test
     must fail for any two members whose margins add up to less than zero. Typicality only helps to choose anchors.
-    ``sets`` has each ``node`` and its ``values``.
+    ``sets`` has each ``node`` and its ``values``. Rival followings are linked untested, for a stricter test to part.
     """
-    groups = write(_blocks_and_anchors(members, block_sets))
-    anchors = (
-        groups.where(F.col("blocks") > 1)
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("group", "blocks", F.explode("anchors").alias("node"), "tile")
-    )
-    placed = members.join(groups, "group").select("group", "blocks", "node", _lot(F.col("blocks")).alias("tile"))
-    placed = placed.withColumn("is_anchor", F.lit(False)).unionByName(anchors.withColumn("is_anchor", F.lit(True)))
-    first = write(_roots_in_tiles(placed, sets, test))
+    first = _roots_around_anchors(members, sets, test, write, block_sets)
+    leaders = write(_leaders(first))
+    if leaders.isEmpty():
+        return _links(first)
+    sides = write(_sides(members, first, leaders))
+    second = _roots_in_tiles(tiles_with_unsettled(sides, block_sets, write), sets, test)
+    return _links(first, second, leaders.withColumnRenamed("main", "node"))
 
-    split = first.where((F.col("blocks") > 1) & ~F.col("is_anchor"))
-    followings = split.groupBy("group", "root").count().groupBy("group")
-    unsettled = write(
-        followings.agg(F.max_by("root", "count").alias("main"), F.count("*").alias("roots")).where(F.col("roots") > 1)
-    )
-    if unsettled.isEmpty():
-        return first.select("node", "root")
-    sides = (
-        split.join(unsettled, "group")
-        .select("group", "node", "blocks", F.expr("root = main").alias("is_settled"))
-        .join(members, ["group", "node"])
-    )
-    second = _roots_in_tiles(tiles_with_unsettled(write(sides), block_sets, write), sets, test)
-    return first.unionByName(second).select("node", "root")
+
+def link_exactly(
+    members: DataFrame, sets: DataFrame, test: LinkTest, share: Fraction, write: Write, block_sets: int = BLOCK_SETS
+) -> DataFrame:
+    """Like :func:`link_candidates`, but connecting no more than the test does.
+
+    The test must also fail for any two sets whose overlap is less than ``share`` of the sum of their sizes.
+    """
+    first = _roots_around_anchors(members, sets, test, write, block_sets)
+    leaders = write(_leaders(first))
+    if leaders.isEmpty():
+        return _links(first)
+    found, rivals = [first], leaders.where("root <> main")
+    sides = write(_sides(members, first, leaders.where("root = main")))
+    if not rivals.isEmpty():
+        divided, undivided = (sides.join(rivals, "group", how) for how in ("semi", "anti"))
+        others = write(divided.where(~F.col("is_settled")).select(*members.columns))
+        found.append(link_exactly(others, sets, test, share, write, block_sets))
+        sides = write(undivided.unionByName(_within_reach_of_other_side(divided, sets, share)))
+    return _links(*found, _roots_in_tiles(tiles_with_unsettled(sides, block_sets, write), sets, test))
 
 
 def in_large_groups(members: DataFrame, block_sets: int) -> DataFrame:
@@ -146,6 +160,67 @@ def roots_of(sets: Sets, test: LinkTest, order: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _links(*parts: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, [part.select("node", "root") for part in parts])
+
+
+def _roots_around_anchors(
+    members: DataFrame, sets: DataFrame, test: LinkTest, write: Write, block_sets: int
+) -> DataFrame:
+    groups = write(_blocks_and_anchors(members, block_sets))
+    anchors = (
+        groups.where(F.col("blocks") > 1)
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("group", "blocks", F.explode("anchors").alias("node"), "tile")
+    )
+    placed = members.join(groups, "group").select("group", "blocks", "node", _lot(F.col("blocks")).alias("tile"))
+    placed = placed.withColumn("is_anchor", F.lit(False)).unionByName(anchors.withColumn("is_anchor", F.lit(True)))
+    return write(_roots_in_tiles(placed, sets, test))
+
+
+def _followers(first: DataFrame) -> DataFrame:
+    """The roots of the members of groups that were cut. An anchor that follows another in any tile yields to it."""
+    anchors = first.where("is_anchor").groupBy("group", F.col("node").alias("root")).agg(F.min("root").alias("least"))
+    split = first.where((F.col("blocks") > 1) & ~F.col("is_anchor")).join(unpinned(anchors), ["group", "root"], "left")
+    return split.select("group", "blocks", "node", F.coalesce("least", "root").alias("root"))
+
+
+def _leaders(first: DataFrame) -> DataFrame:
+    """For each group with several roots, the ``main`` one beside each ``root`` that is that one or a rival to it."""
+    followings = _followers(first).groupBy("group", "blocks", "root").count()
+    main = F.max(F.struct("count", "root"))["root"].alias("main")
+    groups = followings.groupBy("group").agg(main, F.count("*").alias("roots"), F.sum("count").alias("members"))
+    is_large = F.col("count") / F.col("members") >= F.greatest(F.lit(RIVAL_SHARE), RIVAL_BLOCKS / F.col("blocks"))
+    compared = followings.join(unpinned(groups.where(F.col("roots") > 1)), "group")
+    return compared.where(is_large | (F.col("root") == F.col("main"))).select("group", "root", "main")
+
+
+def _sides(members: DataFrame, first: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The members of the leaders' groups, with ``blocks`` and whether each ``is_settled`` by following a leader."""
+    return (
+        _followers(first)
+        .join(leaders.select("group"), "group", "semi")
+        .join(leaders, ["group", "root"], "left")
+        .select("group", "node", "blocks", F.col("main").isNotNull().alias("is_settled"))
+        .join(members, ["group", "node"])
+    )
+
+
+def _within_reach_of_other_side(sides: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
+    """The members with enough values that the other side holds too, were their partner the smallest set there."""
+    is_settled, common = F.col("is_settled"), F.col("common")
+    values = sides.join(sets, "node").select("group", "node", "is_settled", F.explode("values").alias("value"))
+    held = values.groupBy("group", "value").agg((F.bool_or(is_settled) & F.bool_or(~is_settled)).alias("by_both"))
+    shared = values.join(unpinned(held.where("by_both")), ["group", "value"], "semi")
+    opposite = sides.groupBy("group", (~is_settled).alias("is_settled")).agg(F.min("size").alias("smallest"))
+    return (
+        sides.join(shared.groupBy("group", "node").agg(F.count("*").alias("common")), ["group", "node"])
+        .join(unpinned(opposite), ["group", "is_settled"])
+        .where(common * share.denominator >= (F.col("size") + F.greatest("smallest", common)) * share.numerator)
+        .select(*sides.columns)
+    )
+
+
 def _totals() -> list[Column]:
     return [F.count("*").alias("sets"), F.sum("size").alias("values")]
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from demandcast.llm.arrays import distinct, list_array, mix, offsets_of, owners_of, places_within, text_slices
 from demandcast.llm.components import smallest_reachable
-from demandcast.llm.group_links import BLOCK_SETS, Sets, in_large_groups, link_within_groups
+from demandcast.llm.group_links import BLOCK_SETS, Sets, in_large_groups, link_candidates, link_exactly
 from demandcast.llm.relations import (
     Write,
     broadcast_if_small,
@@ -149,14 +149,14 @@ def _label_components(documents: DataFrame, similarity: Similarity) -> DataFrame
         listed = lists.select("node", "typicality").distinct()
         sketches = write(rows_of(listed).select("node", F.col("sketch").alias("values")))
         estimate = partial(passes_estimate, size=similarity.sketch_size, least_hits=similarity.least_hits)
-        candidates = link_within_groups(lists, sketches, estimate, write, similarity.block_sets)
+        candidates = link_candidates(lists, sketches, estimate, write, similarity.block_sets)
 
         families = smallest_reachable(candidates, write).join(rows, "node").join(listed, "node")
         kin = write(families.selectExpr("root AS group", "node", "n_shingles AS size", "typicality", "doc_id", "key"))
         full_sets = write(_full_sets(documents, kin, similarity.shingle_words))
         members = write(_with_exact_margins(kin, full_sets, similarity))
-        exact = partial(is_similar, ratio=similarity.ratio)
-        links = link_within_groups(members, full_sets, exact, write, similarity.block_sets)
+        exact, share = partial(is_similar, ratio=similarity.ratio), similarity.ratio / (1 + similarity.ratio)
+        links = link_exactly(members, full_sets, exact, share, write, similarity.block_sets)
 
         rooted = sets.join(smallest_reachable(links, write), "node", "left")
         placed = write(rooted.select("digest", "least_id", F.coalesce("root", "node").alias("component")))
@@ -182,7 +182,7 @@ def _sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _inverted_lists(sketches: DataFrame, similarity: Similarity, write: Write) -> DataFrame:
-    """The members of each list, as :func:`link_within_groups` takes them.
+    """The members of each list, as :func:`link_candidates` takes them.
 
     A sketch that must share m of its s values with a partner shares one of its s - m + 1 rarest, and that value is
     among the partner's rarest too. Short texts and their partners are wholly in their sketches, so m is exact there.

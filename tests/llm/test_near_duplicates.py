@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -16,8 +17,14 @@ from hypothesis import strategies as st
 
 from demandcast.llm import group_links, queries, relations
 from demandcast.llm.components import smallest_reachable
-from demandcast.llm.group_links import Sets, tiles_with_unsettled
-from demandcast.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates, passes_estimate
+from demandcast.llm.group_links import Sets, link_exactly, tiles_with_unsettled
+from demandcast.llm.near_duplicates import (
+    Similarity,
+    drop_near_duplicates,
+    find_near_duplicates,
+    is_similar,
+    passes_estimate,
+)
 from demandcast.session import small_frame
 from demandcast.sources.folders import stage
 from tests.llm.corpus import Document, as_documents, frame, in_order, odd_documents, prose, words_of
@@ -98,14 +105,41 @@ def test_one_row_of_each_component_stays_with_its_own_columns(spark, monkeypatch
     assert as_documents(kept) == in_order(in_order(members)[0] for members in _components(_documents(), "0.8"))
 
 
-def test_pages_of_one_template_take_linear_work(spark, monkeypatch):
-    solve, sent = group_links._roots_in_tiles, []
+@pytest.fixture
+def sent(monkeypatch) -> list[int]:
+    """How many sets each pass sends to its tiles."""
+    solve, counts = group_links._roots_in_tiles, []
 
     def counted(placed, *arguments):
-        sent.append(placed.count())
+        counts.append(placed.count())
         return solve(placed, *arguments)
 
     monkeypatch.setattr(group_links, "_roots_in_tiles", counted)
+    return counts
+
+
+def test_large_groups_that_just_miss_each_other_take_linear_work(spark, sent):
+    # Two editions share 196 of their 214 shingles, a similarity of 0.845.
+    copies = [Document(number, f"{_page(number % 2, 17)} copy{number}") for number in range(3000)]
+    found = find_near_duplicates(frame(spark, copies), Similarity(0.85, block_sets=40)).collect()
+    assert {row.doc_id: row.component_id for row in found} == {each.doc_id: each.doc_id % 2 for each in copies}
+    assert sum(sent) < 5 * len(copies)
+
+
+def test_a_single_link_between_two_of_three_large_followings_is_found(spark):
+    sets = {node: [*range(196), *range(1000 * (1 + node % 3), 1000 * (1 + node % 3) + 18)] for node in range(300)}
+    for bridge in (298, 299):
+        sets[bridge] += range(9000, 9010)
+    rows = [(0, node, len(values), 100 - node // 298, 1.0 - node // 298, values) for node, values in sets.items()]
+    schema = "group long, node long, size long, margin long, typicality double, values array<long>"
+    table = small_frame(spark, rows, schema)
+    members, values = stage(table.drop("values")), stage(table.select("node", "values"))
+    links = link_exactly(members, values, partial(is_similar, ratio=Fraction(17, 20)), Fraction(17, 37), stage, 10)
+    found = smallest_reachable(links, stage).collect()
+    assert {row.node: row.root for row in found} == {node: min(node % 3, 1) for node in sets}
+
+
+def test_pages_of_one_template_take_linear_work(spark, sent):
     tails = [10 + number % 50 for number in range(2000)]
     pages = frame(spark, [Document(number, _page(number, tail)) for number, tail in enumerate(tails)])
     found = find_near_duplicates(pages, Similarity(0.85, block_sets=40)).collect()
