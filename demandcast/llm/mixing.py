@@ -15,10 +15,11 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.llm.relations import collect_at_most, fields_but, with_draws
+from demandcast.llm.relations import broadcast_if_small, collect_at_most, fields_but, with_draws
 from demandcast.session import small_frame
 from demandcast.sources.folders import stage
 
@@ -104,6 +105,25 @@ def mix_sources(
     return scheduled.where("selected").orderBy("position").select("document.*")
 
 
+def with_stored_position(documents: DataFrame) -> DataFrame:
+    """Add ``position``, gapless from 0: the order in which a mix that was read back from Parquet had been written.
+
+    Spark reads files by size, not by name, so that order is otherwise lost. It follows from each row's file and its
+    index there, and no text is shuffled. Rows that don't come straight from Parquet are written first. Every row gets
+    its own position, a column of that name is replaced, and an empty table stays empty.
+    """
+    try:
+        located = _with_file_places(documents)
+    except AnalysisException:
+        located = _with_file_places(stage(documents))
+    # The window holds one row for each file. Part numbers outgrow their padding, so shorter names come first.
+    before = F.sum("count").over(Window.orderBy(F.length("file"), "file")) - F.col("count")
+    offsets = stage(located.groupBy("file").count().select(F.xxhash64("file").alias("key"), before.alias("offset")))
+    position = (F.col("offset") + F.col("index")).alias("position")
+    placed = located.join(broadcast_if_small(offsets), F.xxhash64("file") == F.col("key"))
+    return placed.select(*fields_but(F.col("record"), documents, ["position"]), position)
+
+
 def whole_parts(weights: Sequence[float]) -> list[int]:
     """The weights as whole numbers of slots in the shortest period. A positive weight gets at least one."""
     total = sum(weights)
@@ -129,6 +149,12 @@ def earliest_deadline_first(parts: Sequence[int]) -> Iterator[tuple[int, int]]:
         yield lane, turn
 
 
+def _with_file_places(documents: DataFrame) -> DataFrame:
+    origin = documents.metadataColumn("_metadata")
+    file, index = origin["file_path"].alias("file"), origin["row_index"].alias("index")
+    return documents.select(F.struct("*").alias("record"), file, index)
+
+
 def _first_unfilled_slot(turns: Sequence[tuple[int, int]], parts: Sequence[int], blocks: Sequence[int]) -> int:
     missed = (
         blocks[lane] // parts[lane] * len(turns) + at

@@ -92,3 +92,19 @@ def test_the_query_keeps_every_source_within_a_block_of_its_weight(spark, sample
     slots, order = zip(*sorted({(row.slot, row.source) for row in rows}))
     assert slots == tuple(range(len(slots)))
     assert _largest_deviation(order, {row.source: row.target_weight for row in rows}) < 1
+
+
+def test_the_order_of_a_written_mix_is_recovered_however_its_files_are_read(spark, output):
+    growing = spark.range(0, 600, numPartitions=12).selectExpr("id AS doc_id", "sequence(0, id) AS payload")
+    growing.write.parquet(output)
+    stored = spark.read.parquet(output)
+    assert [row.doc_id for row in stored.select("doc_id").collect()] != list(range(600))
+    numbered = mixing.with_stored_position(stored).select("doc_id", "position").collect()
+    assert sorted(map(tuple, numbered)) == [(number, number) for number in range(600)]
+
+
+@pytest.mark.parametrize("documents", [odd_documents(), []], ids=["odd", "empty"])
+def test_rows_that_were_never_written_get_a_position_each(spark, documents):
+    numbered = mixing.with_stored_position(frame(spark, documents))
+    assert as_documents(numbered) == in_order(documents)
+    assert sorted(row.position for row in numbered.select("position").collect()) == list(range(len(documents)))
