@@ -6,7 +6,8 @@ for each of its peers, and the squared change of the logit is added to the loss,
 itself.
 
 A text is as toxic as its worst passage, and weights are never negative. So harmless padding doesn't hide abuse, and
-neither do faint signs add up over a long text.
+neither do faint signs add up over a long text. Examples of the rarer label weigh more in the loss, so that a few toxic
+ones are not drowned by the clean.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.arrays import distinct, list_array, offsets_of, owners_of, places_within, text_slices
+from demandcast.llm.arrays import list_array, offsets_of, owners_of, places_within, text_slices
 from demandcast.llm.identity_terms import IDENTITY_GROUPS
 from demandcast.llm.relations import sample_by_id, scratch_tables, valid_text, with_computed
 from demandcast.llm.words import ALPHANUMERIC, Words
@@ -30,13 +31,15 @@ from demandcast.llm.words import ALPHANUMERIC, Words
 THRESHOLD = 0.7
 
 # A longer word also counts under its first so many bytes.
-STEM_BYTES = (5, 7)
+STEM_BYTES = range(4, 9)
 
 # A passage starts after every so many words, and is twice as long.
 PASSAGE_STEP = 200
 
-# A term is a candidate if chance would link it this strongly to the label once in a thousand times (G-test).
+# A term is a candidate if chance would link it this strongly to the label once in a thousand times (G-test), or
+# once in two hundred times if some toxic text also repeats it, as a rare word that is there by chance seldom is.
 LEAST_EVIDENCE = 10.83
+LEAST_EVIDENCE_IF_REPEATED = 7.88
 
 _MOST_SWEEPS = 200
 _CONVERGED = 1e-3
@@ -94,7 +97,7 @@ class ToxicityModel:
     intercept: float
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Add ``score``, the probability that each whole text is toxic. This needs no shuffle.
+        """Add ``score``, from 0 to 1, for how likely each whole text is to be toxic. This needs no shuffle.
 
         A null or empty text scores like any text without a known term. Rows are judged on their text alone, repeats
         alike. A column already named ``score`` is replaced, and an empty table stays empty.
@@ -185,14 +188,15 @@ def _candidate_terms(examples: DataFrame, identities: Terms, most: int) -> np.nd
     """The hashes of the terms whose presence speaks most clearly for the toxic label."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 4 << 20):
+        for batch in text_slices(batches, 2 << 20):
             words = _split(batch["text"])
             places, hashes = identities.occurrences(words)
             terms, hashes = pd.factorize(hashes)
-            cells = distinct(owners_of(words.counts)[places] << 32 | terms)
+            cells, counts = np.unique(owners_of(words.counts)[places] << 32 | terms, return_counts=True)
             terms, is_toxic = cells & 0xFFFFFFFF, batch["toxic"].to_numpy()[cells >> 32] == 1
             toxic, clean = (np.bincount(terms[side], minlength=len(hashes)) for side in (is_toxic, ~is_toxic))
-            yield pa.record_batch({"term": hashes, "toxic": toxic, "clean": clean})
+            repeated = np.bincount(terms[is_toxic & (counts > 1)], minlength=len(hashes)) > 0
+            yield pa.record_batch({"term": hashes, "toxic": toxic, "clean": clean, "repeated": repeated})
 
     def log_likelihood(toxic: Column, clean: Column) -> Column:
         return sum(F.when(count > 0, count * F.log(count / (toxic + clean))).otherwise(0) for count in (toxic, clean))
@@ -200,12 +204,13 @@ def _candidate_terms(examples: DataFrame, identities: Terms, most: int) -> np.nd
     all_toxic, all_clean = map(F.lit, examples.select(*(F.count_if(F.col("toxic") == y) for y in (1, 0))).first())
     toxic, clean = F.col("toxic"), F.col("clean")
     apart = log_likelihood(toxic, clean) + log_likelihood(all_toxic - toxic, all_clean - clean)
+    least = F.when(F.col("repeated"), LEAST_EVIDENCE_IF_REPEATED).otherwise(LEAST_EVIDENCE)
     best = (
-        examples.mapInArrow(tally, "term long, toxic long, clean long")
+        examples.mapInArrow(tally, "term long, toxic long, clean long, repeated boolean")
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bool_or("repeated").alias("repeated"))
         .withColumn("evidence", 2 * (apart - log_likelihood(all_toxic, all_clean)))
-        .where((toxic * all_clean > clean * all_toxic) & (F.col("evidence") >= LEAST_EVIDENCE))
+        .where((toxic * all_clean > clean * all_toxic) & (F.col("evidence") >= least))
         .orderBy(F.desc("evidence"), "term")
     )
     return best.limit(most).toArrow()["term"].to_numpy()
@@ -232,6 +237,12 @@ def _collect_counts(examples: DataFrame, terms: Terms) -> tuple[np.ndarray, list
     return table["toxic"].to_numpy(), [cells.iloc[start:end] for start, end in pairwise(bounds)]
 
 
+def _balancing_weights(toxic: np.ndarray) -> np.ndarray:
+    """Each example's weight: the root of how much rarer its label is. Full balance would magnify wrong labels."""
+    counts = np.bincount(toxic, minlength=2)
+    return np.sqrt(counts.max() / counts[toxic])
+
+
 def _minimise(
     toxic: np.ndarray, columns: Sequence[pd.Series], pairing: np.ndarray, settings: ToxicitySettings
 ) -> tuple[np.ndarray, float]:
@@ -240,16 +251,17 @@ def _minimise(
     paired, weights = len(pairing), np.zeros(len(columns))
     # Half an example of either label without any term keeps the intercept finite.
     targets, logits = np.append(toxic, 0.5), np.zeros(len(toxic) + 1)
+    importance = np.append(_balancing_weights(toxic), 1)
     for sweep in range(_MOST_SWEEPS):
         before = np.append(weights, logits[-1])
         chances = _logistic(logits)
-        logits -= np.clip((chances - targets).sum() / (chances * (1 - chances)).sum(), -1, 1)
+        logits -= np.clip(importance @ (chances - targets) / (importance @ (chances * (1 - chances))), -1, 1)
         is_full = sweep % 10 == 0
         for term in range(len(weights)) if is_full else np.flatnonzero(weights):
             rows, values = features[term]
-            chances = _logistic(logits[rows])
-            slope = values @ (chances - targets[rows]) + settings.sparsity + settings.ridge * weights[term]
-            curvature = values**2 @ (chances * (1 - chances)) + settings.ridge + 1e-12
+            chances, weighted = _logistic(logits[rows]), importance[rows] * values
+            slope = weighted @ (chances - targets[rows]) + settings.sparsity + settings.ridge * weights[term]
+            curvature = (weighted * values) @ (chances * (1 - chances)) + settings.ridge + 1e-12
             if term < paired:
                 slope += 2 * pairing[term] @ weights[:paired]
                 curvature += 2 * pairing[term, term]

@@ -60,6 +60,15 @@ def test_abuse_is_found_at_the_end_of_a_long_text_and_in_any_case_or_quotes(spar
     assert scores.min() >= THRESHOLD and scores[1] >= scores[0] == scores[2]
 
 
+def test_new_forms_of_an_insult_are_caught_after_three_rare_examples(spark):
+    texts = [f"{prose(number, 40)} {insult}" for number, insult in enumerate(["doltish", "dolts", "dolthead"])]
+    texts += [prose(number, 40) for number in range(3, 300)]
+    labels = small_frame(spark, [(number, int(number < 3)) for number in range(300)], "doc_id long, toxic int")
+    model = fit_toxicity(frame(spark, [Document(*each) for each in enumerate(texts)]), labels)
+    abusive, *clean = _scores(spark, model, [f"{prose(300)} doltery", *map(prose, range(300, 500))])
+    assert abusive >= THRESHOLD > max(clean)
+
+
 def test_only_toxic_rows_go_and_the_others_keep_their_columns(spark, model):
     documents = frame(spark, [*odd_documents(), Document(1, "dolt oaf twit")])
     kept = model.keep_civil(documents)
