@@ -4,23 +4,30 @@ Each source's documents are put in seeded random order and cut into blocks. Bloc
 released at slot floor(j / w) and is due before slot ceil((j + 1) / w). Filling each slot with the released block that
 is due first meets every deadline, so after any number of slots each source is less than one block from its share.
 
-With weights in whole parts of a period, the order repeats every period. Only one period is worked out, and every block
-finds its slot by a join with it.
+When a source's share reaches all that it has, the weights are renormalised over the other sources, and their releases
+and deadlines follow the new weights. So every block gets a slot, and the bound holds to the end of the mix.
+
+With weights in whole parts of a period, every source is exactly at its share when a period ends. Periods are therefore
+independent, and repeat until a source runs out. Tasks work out one period of each stretch of equal ones, and every
+block finds its slot by a join with those.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast.llm.relations import broadcast_if_small, collect_at_most, fields_but, with_draws
-from demandcast.session import small_frame
+from demandcast.session import partitions_for, small_frame
 from demandcast.sources.folders import stage
 
 MOST_SOURCES = 100_000
@@ -28,6 +35,8 @@ MOST_SOURCES = 100_000
 # Weights that are no whole parts of a period of this many slots or fewer are rounded to such parts.
 RESOLUTION = 100_000
 
+MOST_PERIODS_PER_TASK = 64
+
 # A source is numbered in ranges of about this many rows, each in a task of its own.
 ROWS_PER_RANGE = 2_000
 MOST_RANGES = 1 << 16
@@ -48,8 +57,9 @@ def schedule_sources(
     """Add each document's place in the mix of its ``source`` with the others.
 
     The new columns are its source's ``target_weight``; its ``block`` with that block's ``release``, ``deadline`` and
-    ``slot``; ``position``, which orders all documents; and ``selected``. The mix ends at the first slot whose source
-    has no block left. Later blocks are surplus: they keep the slots they would have had, and are not selected.
+    ``slot``; ``position``, which orders all documents; and ``selected``, true for every document of a source with a
+    positive weight. ``target_weight`` is the share while all sources last; as they run out, the others' shares grow in
+    proportion.
 
     Blocks, positions and shares count documents, or the units of ``size``, such as tokens. A document then has at least
     one unit, belongs to the block in which it starts, and runs on into its source's next blocks. Without ``weights``, a
@@ -70,25 +80,25 @@ def schedule_sources(
 
     tempered = {name: total ** (1 / temperature) for name, total in zip(names, totals)}
     parts = whole_parts([(tempered if weights is None else weights).get(name, 0) for name in names])
-    period, turns = sum(parts), list(earliest_deadline_first(parts))
-    end = _first_unfilled_slot(turns, parts, [-(-total // block_size) for total in totals])
+    blocks = [-(-total // block_size) for total in totals]
+    stretches = _stretch_starts(parts, blocks)
+    turns = broadcast_if_small(stage(_turns(spark, stretches, parts, blocks)))
+    passed = (F.col("period") - F.col("stretch")) * F.col("period_slots")
 
     lanes = small_frame(spark, zip(range(len(parts)), names, parts), "lane int, name string, part long")
-    one_period = small_frame(spark, [(*turn, at) for at, turn in enumerate(turns)], "lane int, turn long, at long")
     records = with_draws(measured, seed).join(F.broadcast(lanes), F.col("record.name").eqNullSafe(F.col("name")))
     scheduled = (
         _with_starts(records, max(counts, default=0))
         .withColumns({"block": F.expr(f"start div {block_size}"), "part": F.nullif("part", F.lit(0))})
-        .withColumn("turn", F.col("block") % F.col("part"))
-        .join(F.broadcast(one_period), ["lane", "turn"], "left")
-        .withColumn("slot", F.expr(f"(block div part) * {period} + at"))
+        .withColumns({"period": F.expr("block div part"), "turn": F.col("block") % F.col("part")})
+        .withColumn("stretch", _last_reached(stretches, F.col("period")))
+        .join(turns, ["stretch", "lane", "turn"], "left")
+        .withColumns({name: F.col(name) + passed for name in ("release", "deadline", "slot")})
         .withColumns(
             {
-                "target_weight": F.coalesce(F.col("part") / max(period, 1), F.lit(0.0)),
-                "release": F.expr(f"block * {period} div part"),
-                "deadline": F.expr(f"((block + 1) * {period} + part - 1) div part"),
+                "target_weight": F.coalesce(F.col("part") / max(sum(parts), 1), F.lit(0.0)),
                 "position": F.col("slot") * block_size + F.col("start") % block_size,
-                "selected": F.coalesce(F.col("slot") < end, F.lit(False)),
+                "selected": F.col("slot").isNotNull(),
             }
         )
     )
@@ -136,32 +146,80 @@ def whole_parts(weights: Sequence[float]) -> list[int]:
     return [max(1, round(period * weight / total)) if weight else 0 for weight in weights]
 
 
-def earliest_deadline_first(parts: Sequence[int]) -> Iterator[tuple[int, int]]:
-    """For each slot of one period, which source fills it and the how-manieth time (from 0) that is."""
-    period = sum(parts)
-    waiting, released = [(0, lane, 0) for lane, part in enumerate(parts) if part], []
-    for slot in range(period):
+def earliest_deadline_first(parts: Sequence[int], blocks: Sequence[int] | None = None) -> Iterator[tuple[int, int]]:
+    """For each slot of one period, which source fills it and the how-manieth time (from 0) that is.
+
+    ``blocks`` is what each source supplies in this period: at most its part, and by default all of it.
+    """
+    blocks = parts if blocks is None else blocks
+    window = _windows(parts, blocks)
+    waiting, released = [(*window(lane, 0), lane, 0) for lane, count in enumerate(blocks) if count], []
+    heapq.heapify(waiting)
+    for slot in range(sum(blocks)):
         while waiting and waiting[0][0] <= slot:
-            _, lane, turn = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(turn + 1) * period // parts[lane]), lane, turn))
+            heapq.heappush(released, heapq.heappop(waiting)[1:])
         _, lane, turn = heapq.heappop(released)
-        heapq.heappush(waiting, ((turn + 1) * period // parts[lane], lane, turn + 1))
+        if turn + 1 < blocks[lane]:
+            heapq.heappush(waiting, (*window(lane, turn + 1), lane, turn + 1))
         yield lane, turn
 
 
+def _windows(parts: Sequence[int], blocks: Sequence[int]) -> Callable[[int, int], tuple[int, int]]:
+    """The release and the deadline of a source's turn, in a period to which the sources supply so many blocks."""
+    sources = sorted((count / part, count, part) for count, part in zip(blocks, parts) if count)
+    ends, counts, weights = ([source[field] for source in sources] for field in range(3))
+    spent, gone = [0, *accumulate(counts)], [0, *accumulate(weights)]
+
+    def scaled_time(sent: int, part: int) -> int:
+        """``part`` times the number of slots after which a source with that part has a share of ``sent`` blocks."""
+        ended = bisect_left(ends, sent / part)
+        return spent[ended] * part + sent * (gone[-1] - gone[ended])
+
+    def window(lane: int, turn: int) -> tuple[int, int]:
+        part = parts[lane]
+        return scaled_time(turn, part) // part, -(-scaled_time(turn + 1, part) // part)
+
+    return window
+
+
 def _with_file_places(documents: DataFrame) -> DataFrame:
     origin = documents.metadataColumn("_metadata")
     file, index = origin["file_path"].alias("file"), origin["row_index"].alias("index")
     return documents.select(F.struct("*").alias("record"), file, index)
 
 
-def _first_unfilled_slot(turns: Sequence[tuple[int, int]], parts: Sequence[int], blocks: Sequence[int]) -> int:
-    missed = (
-        blocks[lane] // parts[lane] * len(turns) + at
-        for at, (lane, turn) in enumerate(turns)
-        if turn == blocks[lane] % parts[lane]
-    )
-    return min(missed, default=0)
+def _stretch_starts(parts: Sequence[int], blocks: Sequence[int]) -> list[int]:
+    """The periods that differ from the one before: where a source first falls short, and where it first is absent."""
+    supplies = [(count, part) for count, part in zip(blocks, parts) if part]
+    return sorted({0, *(period for count, part in supplies for period in (count // part, -(-count // part)))})
+
+
+def _last_reached(starts: Sequence[int], value: Column) -> Column:
+    """The last of some ascending numbers that is not above the value, by binary search."""
+    listed = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")
+    steps = F.lit([1 << bit for bit in reversed(range(len(starts).bit_length()))])
+    found = F.aggregate(steps, F.lit(0), lambda at, by: F.when(F.get(listed, at + by) <= value, at + by).otherwise(at))
+    return F.get(listed, found)
+
+
+def _turns(spark: SparkSession, stretches: Sequence[int], parts: Sequence[int], blocks: Sequence[int]) -> DataFrame:
+    """The schedule of the first period of each stretch, with at most one row for each block."""
+    names = ["stretch", "period_slots", "lane", "turn", "release", "deadline", "slot"]
+
+    def work_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in (stretches[index] for batch in batches for index in batch["id"].to_pylist()):
+            sent = [min(count, stretch * part) for count, part in zip(blocks, parts)]
+            supplied = [min(count - earlier, part) for count, earlier, part in zip(blocks, sent, parts)]
+            first, slots, window = sum(sent), sum(supplied), _windows(parts, supplied)
+            rows = [
+                (stretch, slots, *turn, *(first + slot for slot in (*window(*turn), at)))
+                for at, turn in enumerate(earliest_deadline_first(parts, supplied))
+            ]
+            if rows:
+                yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*rows)], names)
+
+    tasks = partitions_for(spark, len(stretches), 1, MOST_PERIODS_PER_TASK)
+    return spark.range(0, len(stretches), 1, tasks).mapInArrow(work_out, ", ".join(f"{name} long" for name in names))
 
 
 def _with_starts(records: DataFrame, most_rows: int) -> DataFrame:

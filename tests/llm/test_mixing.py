@@ -32,6 +32,49 @@ def _largest_deviation(order: list, weights: dict) -> float:
     return largest
 
 
+def _renormalised_shares(weights: dict, blocks: dict) -> list[dict]:
+    """Each source's share after 0, 1, 2, ... slots, if what a source cannot supply goes to the others by weight."""
+    shares, lasting = [], set(blocks)
+    for slots in range(sum(blocks.values()) + 1):
+        while True:
+            free = slots - sum(count for each, count in blocks.items() if each not in lasting)
+            rate = free / sum(Fraction(weights[each]) for each in lasting)
+            if not (short := {each for each in lasting if rate * Fraction(weights[each]) > blocks[each]}):
+                break
+            lasting -= short
+        shares.append({each: min(count, rate * Fraction(weights[each])) for each, count in blocks.items()})
+    return shares
+
+
+def _largest_renormalised_deviation(order: list, weights: dict) -> Fraction:
+    shares = enumerate(_renormalised_shares(weights, Counter(order)))
+    return max(abs(order[:slots].count(each) - share) for slots, due in shares for each, share in due.items())
+
+
+def _whole_schedule(weights: dict, blocks: dict) -> list[tuple]:
+    """The source, block, release and deadline of every slot, worked out one slot at a time."""
+    shares, sent, schedule = _renormalised_shares(weights, blocks), Counter(), []
+
+    def next_block(source) -> tuple:
+        release = max(slot for slot, due in enumerate(shares) if due[source] <= sent[source])
+        deadline = min(slot for slot, due in enumerate(shares) if due[source] >= sent[source] + 1)
+        return source, sent[source], release, deadline
+
+    for slot in range(sum(blocks.values())):
+        offered = [next_block(source) for source in blocks if sent[source] < blocks[source]]
+        schedule.append(min((each for each in offered if each[2] <= slot), key=lambda each: each[3]))
+        sent[schedule[-1][0]] += 1
+    return schedule
+
+
+@given(st.lists(st.tuples(st.integers(1, 12), st.integers(1, 12)), min_size=1, max_size=6))
+def test_a_period_in_which_sources_run_out_deviates_by_less_than_a_block(sources):
+    blocks, parts = zip(*map(sorted, sources))
+    order = [lane for lane, _ in mixing.earliest_deadline_first(parts, blocks)]
+    assert Counter(order) == dict(enumerate(blocks))
+    assert _largest_renormalised_deviation(order, dict(enumerate(parts))) < 1
+
+
 @given(st.lists(st.integers(0, 12), min_size=1, max_size=6).filter(any))
 def test_the_period_repeats_and_deviates_by_less_than_a_block(parts):
     order = [lane for lane, _ in mixing.earliest_deadline_first(parts)] * 2
@@ -45,7 +88,7 @@ def test_weights_become_the_shortest_period():
     assert mixing.whole_parts([0, 0]) == [0, 0]
 
 
-def test_the_mix_follows_the_schedule_until_a_source_runs_out(spark, monkeypatch):
+def test_the_mix_follows_the_schedule_before_and_after_sources_run_out(spark, monkeypatch):
     monkeypatch.setattr(mixing, "ROWS_PER_RANGE", 50)
     sizes = {"books": 90, "spam": 10, "web": 400, None: 80}
     documents = [Document(n, "", source=name) for name, size in sizes.items() for n in range(size)]
@@ -60,16 +103,29 @@ def test_the_mix_follows_the_schedule_until_a_source_runs_out(spark, monkeypatch
     assert len({row.position for row in placed}) == len(placed)
     assert all(row.release <= row.slot < row.deadline for row in placed)
     order = [["books", "web", None][lane] for lane in _slot_by_slot([3, 5, 2], 600)]
-    assert all(order[row.slot] == row.source for row in placed)
     end = [slot for slot, source in enumerate(order) if source == "books"][30]
-    assert [row.position for row in placed if row.selected] == list(range(3 * end))
+    assert all(order[row.slot] == row.source for row in placed if row.slot < end)
+    assert [row.position for row in placed if row.slot < end] == list(range(3 * end))
+
+    counts = Counter(row.source for row in placed)
+    whole = _whole_schedule(weights, {name: math.ceil(counts[name] / 3) for name in ("books", "web", None)})
+    assert all(row.selected and whole[row.slot] == (row.source, row.block, row.release, row.deadline) for row in placed)
+
+
+@pytest.mark.parametrize("stray", ["stray", None])
+def test_a_source_of_one_document_does_not_cap_a_large_corpus(spark, stray):
+    source = F.when(F.col("id") < 10_000, (F.col("id") % 20).cast("string")).otherwise(stray)
+    documents = spark.range(10_001).select(F.col("id").alias("doc_id"), source.alias("source"))
+    mixed = [row.doc_id for row in mixing.mix_sources(documents).collect()]
+    assert len(mixed) == 10_001
+    assert set(mixed) == set(range(10_001))
 
 
 def test_mixed_documents_keep_their_columns_and_come_in_order(spark):
     documents = frame(spark, [Document(n, "", source="big" if n >= 10 else "small") for n in range(50)])
     mixed = mixing.mix_sources(documents, block_size=1)
     assert mixed.dtypes == documents.dtypes
-    assert [row.source for row in mixed.collect()] == ["big", "big", "small"] * 10 + ["big", "big"]
+    assert [row.source for row in mixed.collect()] == ["big", "big", "small"] * 10 + ["big"] * 20
 
 
 def test_shares_can_count_tokens_rather_than_documents(spark):
@@ -78,7 +134,7 @@ def test_shares_can_count_tokens_rather_than_documents(spark):
     tokens = F.size(F.split("text", " "))
     mixed = mixing.mix_sources(documents, dict.fromkeys(texts, 1), tokens, block_size=6)
     turn = ["long", *["short"] * 3, *["void"] * 6]
-    assert [row.source for row in mixed.collect()] == turn * 10 + turn[:4]
+    assert [row.source for row in mixed.collect()] == turn * 10 + turn[:4] * 10 + ["long"] * 40
 
 
 def test_an_empty_table_stays_empty_and_bad_weights_are_refused(spark):
@@ -88,10 +144,14 @@ def test_an_empty_table_stays_empty_and_bad_weights_are_refused(spark):
 
 
 def test_the_query_keeps_every_source_within_a_block_of_its_weight(spark, sample_dir):
-    rows = queries.source_mix(spark, sample_dir).where("selected").collect()
+    rows = queries.source_mix(spark, sample_dir).collect()
+    assert all(row.selected for row in rows)
     slots, order = zip(*sorted({(row.slot, row.source) for row in rows}))
     assert slots == tuple(range(len(slots)))
-    assert _largest_deviation(order, {row.source: row.target_weight for row in rows}) < 1
+    weights, blocks = {row.source: row.target_weight for row in rows}, Counter(order)
+    while_all_last = math.floor(min(blocks[source] / weight for source, weight in weights.items()))
+    assert _largest_deviation(order[:while_all_last], weights) < 1
+    assert _largest_renormalised_deviation(order, weights) < 1
 
 
 def test_the_order_of_a_written_mix_is_recovered_however_its_files_are_read(spark, output):
