@@ -49,12 +49,11 @@ _CONVERGED = 1e-3
 class ToxicitySettings:
     """The bounds and penalties of a fit.
 
-    It takes a seeded sample of at most ``most_examples`` labelled documents, and the ``most_terms`` best candidates.
+    It takes a seeded sample of at most ``most_examples`` distinct labelled texts, and every candidate term in them.
     ``pairing`` weighs the squared logit changes of swaps; ``sparsity`` and ``ridge`` are the L1 and L2 penalties.
     """
 
     most_examples: int = 50_000
-    most_terms: int = 2_000
     identity_groups: Sequence[Sequence[str]] = IDENTITY_GROUPS
     pairing: float = 5.0
     sparsity: float = 0.1
@@ -126,22 +125,26 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts of the documents that ``labels`` marks as ``toxic`` 0 or 1.
 
-    Spark counts and tests all terms of the sampled texts; only their counts of the chosen terms are collected. Other
-    labels are ignored, an id labelled both ways is toxic, and an id with several texts is read as its least one.
+    Spark counts and tests all terms of the sampled texts; only their counts of the terms that pass are collected. Other
+    labels are ignored, an id labelled both ways is toxic, and its label holds for all its texts. Equal texts become one
+    example before the sample is drawn, which is toxic if at least half of the labelled copies are.
     Without labels every text scores 0.5.
     """
     identities = _identity_terms(settings.identity_groups)
     with scratch_tables() as write:
         labelled = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-        present = write(labelled.join(documents.select("doc_id").distinct(), "doc_id", "semi"))
-        sample = sample_by_id(present, settings.most_examples, settings.seed)
-        examples = write(
-            documents.select("doc_id", valid_text().alias("text"))
-            .join(F.broadcast(sample), "doc_id")
+        texts = documents.select(F.col("doc_id").alias("owner"), valid_text().alias("text"))
+        # From here on, the id of an example is the hash of its text.
+        texts = texts.withColumn("doc_id", F.xxhash64("text"))
+        present = write(
+            texts.drop("text")
+            .join(labelled.withColumnRenamed("doc_id", "owner"), "owner")
             .groupBy("doc_id")
-            .agg(F.min("text").alias("text"), F.max("toxic").cast("long").alias("toxic"))
+            .agg(F.min("owner").alias("owner"), (F.avg("toxic") >= 0.5).cast("long").alias("toxic"))
         )
-        candidates = pd.Index(_candidate_terms(examples, identities, settings.most_terms))
+        sample = sample_by_id(present, settings.most_examples, settings.seed)
+        examples = write(texts.join(F.broadcast(sample), ["doc_id", "owner"]).drop("owner").distinct())
+        candidates = pd.Index(_candidate_terms(examples, identities))
         terms = Terms(identities.hashes.append(candidates).unique(), identities.identities)
         toxic, columns = _collect_counts(examples, terms)
     swaps = swap_penalty(columns, [len(group) for group in settings.identity_groups])
@@ -184,8 +187,8 @@ def _identity_terms(groups: Sequence[Sequence[str]]) -> Terms:
     return Terms(hashes, len(hashes))
 
 
-def _candidate_terms(examples: DataFrame, identities: Terms, most: int) -> np.ndarray:
-    """The hashes of the terms whose presence speaks most clearly for the toxic label."""
+def _candidate_terms(examples: DataFrame, identities: Terms) -> np.ndarray:
+    """The hashes of all terms whose presence speaks clearly for the toxic label, the clearest first."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 2 << 20):
@@ -213,7 +216,7 @@ def _candidate_terms(examples: DataFrame, identities: Terms, most: int) -> np.nd
         .where((toxic * all_clean > clean * all_toxic) & (F.col("evidence") >= least))
         .orderBy(F.desc("evidence"), "term")
     )
-    return best.limit(most).toArrow()["term"].to_numpy()
+    return best.toArrow()["term"].to_numpy()
 
 
 def _collect_counts(examples: DataFrame, terms: Terms) -> tuple[np.ndarray, list[pd.Series]]:
@@ -227,8 +230,7 @@ def _collect_counts(examples: DataFrame, terms: Terms) -> tuple[np.ndarray, list
             found, counts = (list_array(part.astype(np.int32), lengths) for part in cells)
             yield batch.select(["doc_id", "toxic"]).append_column("terms", found).append_column("counts", counts)
 
-    id_type = examples.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, toxic long, terms array<int>, counts array<int>"
+    schema = "doc_id long, toxic long, terms array<int>, counts array<int>"
     table = examples.mapInArrow(count, schema).toArrow().sort_by("doc_id")
     found, counts = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts"))
     rows = owners_of(pc.list_value_length(table["terms"]).to_numpy())

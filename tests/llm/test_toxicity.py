@@ -69,6 +69,29 @@ def test_new_forms_of_an_insult_are_caught_after_three_rare_examples(spark):
     assert abusive >= THRESHOLD > max(clean)
 
 
+def _fit_with_long_toxic_texts(spark, endings, settings=SETTINGS):
+    """Short examples, one in ten with an insult, and a toxic text of 2,500 different words for each ending."""
+    rows = [(f"{prose(n, 20)} {'' if n % 10 else 'dolt'}", int(n % 10 == 0)) for n in range(600)]
+    rows += [(" ".join([*(f"w{n}" for n in range(2500)), ending]), 1) for ending in endings]
+    labels = small_frame(spark, [(n, toxic) for n, (_, toxic) in enumerate(rows)], "doc_id long, toxic int")
+    return fit_toxicity(frame(spark, [Document(n, text) for n, (text, _) in enumerate(rows)]), labels, settings)
+
+
+def test_hundreds_of_copies_of_a_long_toxic_text_count_once(spark):
+    settings = replace(SETTINGS, most_examples=700)
+    once, copied = (_fit_with_long_toxic_texts(spark, ["oaf"] * copies, settings) for copies in (1, 500))
+    abusive, clean = _scores(spark, copied, [f"{prose(900)} dolt", prose(900)])
+    assert abusive >= THRESHOLD > clean
+    assert copied.terms.hashes.equals(once.terms.hashes) and copied.weights == pytest.approx(once.weights)
+
+
+def test_thousands_of_stronger_candidates_do_not_push_out_an_insult(spark):
+    model = _fit_with_long_toxic_texts(spark, [f"oaf {n}" for n in range(200)])
+    abusive, clean = _scores(spark, model, [f"{prose(900)} dolt", prose(900)])
+    assert abusive >= THRESHOLD > clean
+    assert len(model.terms.hashes) > 2500
+
+
 def test_only_toxic_rows_go_and_the_others_keep_their_columns(spark, model):
     documents = frame(spark, [*odd_documents(), Document(1, "dolt oaf twit")])
     kept = model.keep_civil(documents)
