@@ -1,13 +1,14 @@
 """Language-model scoring with a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
-Tokens are the words between ASCII white space, with A-Z in lower case, then an end mark. The tree predicts symbols: a
-common word is its own symbol, and the other words share symbols by their endings. A word's probability is that of its
-symbol after the longest context in the tree, times the word's smoothed share of that symbol.
-
-The tree grows a level at a time. A context is a candidate if it is frequent, and is retained if its next-symbol
-distribution diverges from that of its suffix, or if a longer retained context needs it. Since frequent means a share of
-all tokens, the tree has a bounded size and is broadcast. The word counts grow with the corpus and stay in a table: the
-commonest words are looked up inside tasks, and all others by a join, which therefore has no hot key from training.
+Tokens are the words between ASCII white space, with A-Z in lower case, then an end mark. A token's probability is that
+after the longest context in the tree, which is interpolated with that after the context's suffix.
+
+The tree grows a level at a time, in tables. A context is a candidate if it has been seen twice, and is retained with
+all its continuations if their distribution diverges from that of its suffix, or if a longer retained context needs it.
+
+A text's log probability is a sum over its n-grams: a retained context adds the log of the weight of its suffix, and a
+continuation what it gains over that. So the path to the longest suffix is a set of lookups. The commonest n-grams are
+looked up inside tasks, and all others by a join, which therefore has no hot key from training.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,100 +25,77 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.llm.arrays import binary_array, binary_runs, list_array, owners_of, tallies, text_slices
+from demandcast.llm.arrays import list_array, owners_of, places_within, tallies, text_slices
 from demandcast.llm.relations import Write, scratch_tables, total_counts, valid_text
 from demandcast.llm.words import Words
-from demandcast.session import small_frame
 from demandcast.sources.folders import stage
 
 # Added to every word's count, also to that of an unseen word.
 PSEUDO_COUNT = 0.5
 
-# The share of all tokens from which a word is its own symbol (at most 10,000 are), and from which its count is
-# broadcast (at most a million are).
-OWN_SYMBOL_SHARE = 1e-4
+# The share of all tokens from which an n-gram is broadcast (at most a million of each length are).
 BROADCAST_SHARE = 1e-6
 
-START, END, _FIRST_ENDING = 1, 2, 3
-ENDINGS = 512
-_FIRST_WORD = _FIRST_ENDING + ENDINGS
-_BASE = 1 << 14
+START, END = 1, 2
+
+_MOST_SIEVE_CELLS = 1 << 20
+_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """What the tree retains and how it smooths.
 
-    A context has up to ``depth`` symbols and at least ``least_context_share`` of all tokens. Its Kullback-Leibler
-    divergence from its suffix, estimated by leaving each token out in turn, must reach ``least_divergence`` nats. The
-    suffix's distribution counts as ``smoothing`` observations for each different symbol seen after the context, and
-    also takes the mass of continuations below ``least_continuation_share`` of all tokens.
+    A context has up to ``depth`` words and is seen at least ``least_context_count`` times. Its Kullback-Leibler
+    divergence from its suffix, estimated by leaving each token out in turn, must reach ``least_divergence`` nats; that
+    of a context seen once is zero. The suffix's distribution counts as ``smoothing`` observations for each different
+    token seen after the context.
     """
 
     depth: int = 3
-    least_context_share: float = 1e-4
-    least_continuation_share: float = 5e-7
+    least_context_count: int = 2
     least_divergence: float = 0.01
     smoothing: float = 2.0
 
 
 @dataclass(frozen=True)
-class Level:
-    """The contexts of one length with the weights of their suffixes, and their continuations with their own weights."""
-
-    contexts: pd.Index
-    suffix_weights: np.ndarray
-    continuations: pd.Index
-    own_weights: np.ndarray
-
-
-@dataclass(frozen=True)
-class Alphabet:
-    """The commonest words in descending order of their counts. The first ``own_symbols`` are symbols themselves."""
-
-    words: pd.Index
-    counts: np.ndarray
-    own_symbols: int
+class Sieve:
+    """A bitmap that lets all keys of a table pass, and some others. It spares shuffles and changes no result."""
 
-    def symbols(self, words: Words, keys: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-        """The symbols of some texts, each between a start and an end, given each word's key and its rank or -1."""
-        is_own = (ranks >= 0) & (ranks < self.own_symbols)
-        return words.framed(np.where(is_own, _FIRST_WORD + ranks, _FIRST_ENDING + keys % ENDINGS), [START], [END])
+    cells: np.ndarray
 
+    @classmethod
+    def of(cls, rows: DataFrame) -> Sieve:
+        """The sieve for the ``key`` column of a table."""
+        cells = np.zeros(min(1 << rows.count().bit_length(), _MOST_SIEVE_CELLS), np.int64)
+        cell = F.shiftright("key", 6).bitwiseAND(len(cells) - 1).alias("cell")
+        filled = rows.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, int(key & 63))) AS bits")).toArrow()
+        cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+        return cls(cells)
 
-@dataclass(frozen=True)
-class SuffixTree:
-    """Each symbol's smoothed count, and the levels below the root."""
-
-    masses: np.ndarray
-    levels: tuple[Level, ...]
-
-    def probabilities(self, symbols: np.ndarray) -> np.ndarray:
-        """Each symbol's probability in the state of the longest suffix of what precedes it; meaningless at a start."""
-        chances = (self.masses / self.masses.sum())[symbols]
-        places = np.flatnonzero(symbols != START)
-        contexts = np.zeros(len(places), np.int64)
-        for back, level in enumerate(self.levels):
-            contexts = contexts + symbols[places - back - 1] * _BASE**back
-            states = level.contexts.get_indexer(contexts)
-            places, contexts, states = (values[states >= 0] for values in (places, contexts, states))
-            seen = level.continuations.get_indexer(contexts * _BASE + symbols[places])
-            chances[places] *= level.suffix_weights[states]
-            chances[places[seen >= 0]] += level.own_weights[seen[seen >= 0]]
-        return chances
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key may be in the table."""
+        return (self.cells[(keys >> 6) & (len(self.cells) - 1)] >> (keys & 63)) & 1 == 1
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The tree, the counts of all training words, and the training's numbers of texts, tokens and distinct tokens."""
+    """The tree as a table, the count from which its entries are broadcast, and the training's numbers of tokens.
 
-    tree: SuffixTree
-    alphabet: Alphabet
-    rare_words: DataFrame
-    texts: int
+    An entry is a word, a context or a continuation (``kind``), with its n-gram's ``key``, ``length`` and ``count``, and
+    the ``weight`` that it adds to a text's log10 probability.
+    """
+
+    entries: DataFrame
+    least_broadcast: float
     tokens: int
     distinct_tokens: int
 
+    @property
+    def rare_words(self) -> DataFrame:
+        """The words whose counts are joined."""
+        return self.entries.where((F.col("kind") == "word") & (F.col("count") < self.least_broadcast))
+
     def score(self, documents: DataFrame) -> DataFrame:
         """Each whole text's ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
@@ -124,162 +103,170 @@ class SuffixTreeModel:
         tokens occur in the training. A null or empty text has one token, the end. Every row gets its own result, also
         with a null or repeated id. Other columns are ignored, and an empty table gives no rows.
         """
-        tree, alphabet, texts = self.tree, self.alphabet, self.texts
+        is_word, is_common = (F.col("kind") == "word").cast("double"), F.col("count") >= self.least_broadcast
+        parts = {"known": is_word, "base": is_word * F.col("weight"), "whole": F.col("weight")}
+        sums = [F.sum(part).alias(name) for name, part in parts.items()]
+        common = self.entries.where(is_common).groupBy("key").agg(*sums).toArrow().to_pandas().set_index("key")
+        rare = self.entries.where(~is_common)
+        sieve, longest = Sieve.of(rare), self.entries.select(F.max("length")).first()[0] or 1
 
         def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_score_without_rare_counts(batch, tree, alphabet) for batch in text_slices(batches))
+            return (_score_without_rare_entries(batch, common, sieve, longest) for batch in text_slices(batches))
 
         id_type = documents.schema["doc_id"].dataType.simpleString()
-        schema = f"doc_id {id_type}, words long, rare array<long>, log_counts double, log_rates double"
+        schema = f"doc_id {id_type}, n_tokens long, rare array<long>, known double, base double, whole double"
         partial = stage(
             documents.select("doc_id", valid_text().alias("text"))
             .mapInArrow(score_common, schema)
-            .withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")})
+            .withColumn("row", F.monotonically_increasing_id())
         )
         found = (
             partial.select("row", F.explode("rare").alias("key"))
-            .join(self.rare_words, "key")
+            .join(rare.hint("merge"), "key")
             .groupBy("row")
-            .agg(F.count("*").alias("n_found"), F.sum(F.log10(1 + F.col("count") / PSEUDO_COUNT)).alias("gain"))
+            .agg(F.struct(*sums).alias("found"))
         )
-        n_tokens = F.col("words") + 1
-        log_counts = F.col("log_counts") + F.col("gain") + math.log10(1 + texts / PSEUDO_COUNT)
-        log_total = math.log10(self.tokens / PSEUDO_COUNT + self.distinct_tokens + 1)
-        return (
-            partial.join(found, "row", "left")
-            .fillna(0, ["n_found", "gain"])
-            .select(
-                "doc_id",
-                n_tokens.alias("n_tokens"),
-                (F.col("words") - F.col("n_rare") + F.col("n_found") + int(texts > 0)).alias("n_known"),
-                F.lit(self.tokens).cast("long").alias("train_tokens"),
-                (log_counts - n_tokens * log_total).alias("base_score"),
-                (log_counts + F.col("log_rates")).alias("score"),
-            )
+        known, base, whole = (F.col(name) + F.coalesce(F.col("found")[name], F.lit(0.0)) for name in parts)
+        total = self.tokens / PSEUDO_COUNT + self.distinct_tokens + 1
+        return partial.join(found, "row", "left").select(
+            "doc_id",
+            "n_tokens",
+            known.cast("long").alias("n_known"),
+            F.lit(self.tokens).cast("long").alias("train_tokens"),
+            (base - F.col("n_tokens") * math.log10(total)).alias("base_score"),
+            # Even a tree that has seen nothing tells two outcomes apart: a word and the end.
+            (whole - F.col("n_tokens") * math.log10(max(total, 2))).alias("score"),
         )
 
 
 def fit_suffix_tree(
     documents: DataFrame, settings: TreeSettings = TreeSettings(), broadcast_share: float = BROADCAST_SHARE
 ) -> SuffixTreeModel:
-    """Learn from all whole texts. A null text counts as empty and repeats each count. Words are told apart by a hash.
+    """Learn from all whole texts. A null text counts as empty and repeats each count. N-grams are told apart by a hash.
 
-    ``broadcast_share`` only decides which counts are joined rather than broadcast, and changes no result.
+    ``broadcast_share`` only decides which entries are joined rather than broadcast, and changes no result.
     """
-    if not 0 <= settings.depth <= 3 or not 0 < broadcast_share <= OWN_SYMBOL_SHARE:
-        raise ValueError(f"the depth must be at most 3, and broadcast_share positive and at most {OWN_SYMBOL_SHARE}")
-    texts = documents.select(valid_text().alias("text"))
-    word_counts = stage(total_counts(texts, lambda batches: tallies(_keyed(part)[1] for part in text_slices(batches))))
-    words, distinct_words = word_counts.select(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    n_texts = texts.count()
-    tokens, distinct_tokens = words + n_texts, distinct_words + (n_texts > 0)
-
-    is_common, least_own = F.col("count") >= broadcast_share * tokens, max(2, OWN_SYMBOL_SHARE * tokens)
-    common = word_counts.where(is_common).toArrow().sort_by([("count", "descending"), ("key", "ascending")])
-    counts = common["count"].to_numpy()
-    alphabet = Alphabet(pd.Index(common["key"].to_numpy()), counts, int((counts >= least_own).sum()))
-
-    # Besides its rare words, each ending stands for one unseen word.
-    symbol_counts = np.concatenate([[0, 0, n_texts], np.zeros(ENDINGS, np.int64), counts[: alphabet.own_symbols]])
-    symbol_words = (np.arange(len(symbol_counts)) >= END).astype(np.int64)
-    by_ending = word_counts.where(F.col("count") < least_own).groupBy(F.pmod("key", F.lit(ENDINGS)))
-    for ending, count, different in by_ending.agg(F.sum("count"), F.count("*")).collect():
-        symbol_counts[_FIRST_ENDING + ending] = count
-        symbol_words[_FIRST_ENDING + ending] += different
-
-    with scratch_tables() as write:
-        levels = _grow(write(_spell(texts, alphabet)), symbol_counts, settings, write)
-    tree = SuffixTree(symbol_counts + PSEUDO_COUNT * symbol_words, levels)
-    return SuffixTreeModel(tree, alphabet, word_counts.where(~is_common), n_texts, tokens, distinct_tokens)
+    if settings.depth < 0 or settings.smoothing <= 0 or broadcast_share <= 0:
+        raise ValueError("the depth must not be negative, and smoothing and broadcast_share must be positive")
 
+    def tokens_of(batch: pa.RecordBatch) -> np.ndarray:
+        sizes, (symbols,) = _ngrams(batch, 1)
+        return symbols[places_within(sizes) > 0]
 
-def _keyed(batch: pa.RecordBatch) -> tuple[Words, np.ndarray]:
-    """The words of some texts, and a hash of each whose lowest bits follow from the word's last two bytes."""
+    texts, count = documents.select(valid_text().alias("text")), F.col("count")
+    with scratch_tables() as write:
+        words = write(total_counts(texts, lambda batches: tallies(map(tokens_of, text_slices(batches)))))
+        tokens, distinct_tokens = words.select(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        chance = (count + PSEUDO_COUNT) / (tokens + PSEUDO_COUNT * (distinct_tokens + 1))
+        levels = [words.withColumns({"context": F.lit(0), "total": F.lit(tokens), "chance": chance})]
+        for length in range(1, settings.depth + 1):
+            levels.append(_grow(texts, levels[-1], length, settings, write))
+        counted = _entries(words.withColumn("weight", F.log10(1 + count / PSEUDO_COUNT)), "word", 1)
+        entries = stage(reduce(DataFrame.union, _retained(levels[1:], settings, write), counted))
+    return SuffixTreeModel(entries, broadcast_share * tokens, tokens, distinct_tokens)
+
+
+def _ngrams(batch: pa.RecordBatch, longest: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The size of each text with its start and end, and for each length the key of the n-gram that ends at each place.
+
+    A key is the hash of the keys of the n-gram without its last and without its first word. It is meaningless where
+    the n-gram would begin before the start.
+    """
     words = Words.split(pc.ascii_lower(batch["text"]))
-    endings = (words.byte_at(-2).astype(np.int64) * 89 + words.byte_at(-1)) % ENDINGS
-    return words, words.hashes().view(np.int64) & -ENDINGS | endings
-
-
-def _spell(texts: DataFrame, alphabet: Alphabet) -> DataFrame:
-    """The corpus as two bytes a symbol, so that the passes that grow the tree needn't read the texts."""
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, keys in map(_keyed, text_slices(batches)):
-            symbols = alphabet.symbols(words, keys, alphabet.words.get_indexer(keys))
-            yield pa.record_batch({"text": binary_array(symbols.astype(np.uint16), words.counts + 2)})
-
-    return texts.mapInArrow(spell, "text binary")
-
-
-def _grow(spelled: DataFrame, symbol_counts: np.ndarray, settings: TreeSettings, write: Write) -> tuple[Level, ...]:
-    tokens = int(symbol_counts.sum())
-    least_context = max(2, settings.least_context_share * tokens)
-    shorter = small_frame(spelled.sparkSession, enumerate(symbol_counts.tolist()), "key long, count long")
-    candidates, grown = np.append(np.flatnonzero(symbol_counts >= least_context), START), []
-    is_listed = F.col("count") >= settings.least_continuation_share * tokens
-    for length in range(1, settings.depth + 1):
-        counts = write(_count_continuations(spelled, pd.Index(candidates), length))
-        listed = F.sum(F.when(is_listed, F.col("count")).otherwise(0)).alias("listed")
-        tests = _with_divergence(counts, shorter, length, settings.smoothing).groupBy("context")
-        contexts = tests.agg(F.sum("divergence").alias("divergence"), F.max("smoothed_total").alias("total"), listed)
-        grown.append((contexts.toArrow().to_pandas(), counts.where(is_listed).toArrow().to_pandas()))
-        candidates, shorter = counts.where(F.col("count") >= least_context).toArrow()["key"].to_numpy(), counts
-
-    levels, longer = [], np.array([], np.int64)
-    for length, (contexts, continuations) in reversed(list(enumerate(grown, 1))):
-        is_needed = contexts["context"].isin(longer % _BASE**length)
-        retained = contexts[(contexts["divergence"] >= settings.least_divergence) | is_needed]
-        longer, totals = retained["context"].to_numpy(), retained["total"].to_numpy()
-        states = pd.Index(longer).get_indexer(continuations["key"] // _BASE)
-        keys, counts = (continuations[name].to_numpy()[states >= 0] for name in ("key", "count"))
-        suffix_weights = 1 - retained["listed"].to_numpy() / totals
-        levels.insert(0, Level(pd.Index(longer), suffix_weights, pd.Index(keys), counts / totals[states[states >= 0]]))
-    return tuple(levels)
-
-
-def _count_continuations(spelled: DataFrame, candidates: pd.Index, length: int) -> DataFrame:
-    """How often each symbol follows each candidate. A key holds both, the newest symbol in its lowest bits."""
-
-    def keys(batch: pa.RecordBatch) -> np.ndarray:
-        symbols = binary_runs(batch["text"], np.uint16)[0].astype(np.int64)
-        contexts = sum(np.roll(symbols, back + 1) * _BASE**back for back in range(length))
-        return (contexts * _BASE + symbols)[(symbols != START) & (candidates.get_indexer(contexts) >= 0)]
-
-    return total_counts(spelled, lambda batches: tallies(map(keys, text_slices(batches))))
-
-
-def _with_divergence(counts: DataFrame, shorter: DataFrame, length: int, smoothing: float) -> DataFrame:
-    """Each continuation's part in its context's divergence. A window holds at most one row for each symbol."""
-    context, count = F.expr(f"key div {_BASE}"), F.col("count")
-    same_context = Window.partitionBy("context")
-    total = F.sum("count").over(same_context)
-    left_out = (count - PSEUDO_COUNT) / (total - PSEUDO_COUNT)
-    suffixes = shorter.withColumn("context", context).select(F.col("key").alias("suffix"), left_out.alias("expected"))
-    strength = smoothing * F.count("*").over(same_context)
-    ratio = ((count - 1) / F.col("expected") + strength) / (total - 1 + strength)
-    return (
-        counts.join(suffixes, F.col("key") % _BASE**length == F.col("suffix"))
-        .withColumn("context", context)
-        .withColumns({"divergence": count / total * F.log(ratio), "smoothed_total": total + strength})
+    keys = [words.framed(words.hashes().view(np.int64), [START], [END])]
+    while len(keys) < longest:
+        keys.append(_xxhash64(np.roll(keys[-1], 1), keys[-1]))
+    return words.counts + 2, keys
+
+
+def _xxhash64(*columns: np.ndarray) -> np.ndarray:
+    """What Spark's ``xxhash64`` gives for 64-bit integers, so that tables can derive keys and needn't carry them."""
+    hashes = np.full(len(columns[0]), 42, np.uint64)
+    for column in columns:
+        lane = column.view(np.uint64) * _PRIMES[1]
+        hashes = (hashes + _PRIMES[4] + 8) ^ ((lane << 31 | lane >> 33) * _PRIMES[0])
+        hashes = (hashes << 27 | hashes >> 37) * _PRIMES[0] + _PRIMES[3]
+        hashes = (hashes ^ (hashes >> 33)) * _PRIMES[1]
+        hashes = (hashes ^ (hashes >> 29)) * _PRIMES[2]
+        hashes ^= hashes >> 32
+    return hashes.view(np.int64)
+
+
+def _grow(texts: DataFrame, shorter: DataFrame, length: int, settings: TreeSettings, write: Write) -> DataFrame:
+    """All continuations of the candidates of one length. A window holds at most one row for each different token."""
+    count, total, same_context = F.col("count"), F.col("total"), Window.partitionBy("context")
+    candidates = Sieve.of(shorter.where(count >= settings.least_context_count))
+    suffixes = shorter.select(
+        F.col("key").alias("suffix"),
+        *(F.col(name).alias(f"suffix_{name}") for name in ("context", "count", "total", "chance")),
     )
-
-
-def _score_without_rare_counts(batch: pa.RecordBatch, tree: SuffixTree, alphabet: Alphabet) -> pa.RecordBatch:
-    """Each text's summed logs of its words' smoothed counts, and of its symbols' probabilities per count.
-
-    Counts are in units of the pseudo-count, so a rare word adds nothing until the join finds it.
-    """
-    words, keys = _keyed(batch)
-    ranks, owners = alphabet.words.get_indexer(keys), owners_of(words.counts)
-    symbols, is_rare = alphabet.symbols(words, keys, ranks), ranks < 0
-    counts = 1 + alphabet.counts[ranks[~is_rare]] / PSEUDO_COUNT
-    rates = tree.probabilities(symbols)[symbols != START] * PSEUDO_COUNT / tree.masses[symbols[symbols != START]]
-    return pa.record_batch(
+    level = write(
+        _count_continuations(texts, candidates, length)
+        .withColumns({"total": F.sum("count").over(same_context), "different": F.count("*").over(same_context)})
+        .where(total >= settings.least_context_count)
+        .join(suffixes, "suffix")
+    )
+    strength = settings.smoothing * F.col("different")
+    expected = (F.col("suffix_count") - PSEUDO_COUNT) / (F.col("suffix_total") - PSEUDO_COUNT)
+    return level.withColumns(
         {
-            "doc_id": batch["doc_id"],
-            "words": words.counts,
-            "rare": list_array(keys[is_rare], np.bincount(owners[is_rare], minlength=len(batch))),
-            "log_counts": np.bincount(owners[~is_rare], np.log10(counts), len(batch)).astype(np.float64),
-            "log_rates": np.bincount(owners_of(words.counts + 1), np.log10(rates)),
+            "key": F.xxhash64("context", "suffix"),
+            "chance": (count + strength * F.col("suffix_chance")) / (total + strength),
+            "divergence": count / total * F.log(((count - 1) / expected + strength) / (total - 1 + strength)),
+            "backoff": F.log10(strength / (total + strength)),
+            "weight": F.log10(1 + count / (strength * F.col("suffix_chance"))),
         }
     )
+
+
+def _count_continuations(texts: DataFrame, candidates: Sieve, length: int) -> DataFrame:
+    """How often each token follows each candidate. ``suffix`` is the key of both without the context's first word."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 4 << 20):
+            sizes, (*_, keys) = _ngrams(batch, length)
+            contexts = np.roll(keys, 1)
+            wanted = (places_within(sizes) >= length) & (candidates.passes(contexts) | (contexts == START))
+            pairs = pa.table({"context": contexts[wanted], "suffix": keys[wanted]})
+            counts = pairs.group_by(pairs.column_names, use_threads=False).aggregate([([], "count_all")])
+            yield from counts.select(["context", "suffix", "count_all"]).to_batches()
+
+    partial = texts.mapInArrow(tally, "context long, suffix long, count_all long")
+    return partial.groupBy("context", "suffix").agg(F.sum("count_all").alias("count"))
+
+
+def _retained(levels: list[DataFrame], settings: TreeSettings, write: Write) -> Iterator[DataFrame]:
+    """The entries of the contexts that diverge or that longer ones need, and those of all their continuations."""
+    columns, needed = ["context", "suffix_context", "total", "backoff"], None
+    for length, level in reversed(list(enumerate(levels, 1))):
+        shared = [F.max(name).alias(name) for name in columns[1:]]
+        tested = level.groupBy("context").agg(*shared, F.sum("divergence").alias("divergence"))
+        is_retained = F.col("divergence") >= settings.least_divergence
+        if needed is not None:
+            tested = tested.join(needed, F.col("context") == F.col("needed"), "left")
+            is_retained |= F.col("needed").isNotNull()
+        contexts = write(tested.where(is_retained).select(*columns))
+        needed = contexts.select(F.col("suffix_context").alias("needed")).distinct()
+        yield _entries(contexts.selectExpr("context AS key", "total AS count", "backoff AS weight"), "context", length)
+        yield _entries(level.join(contexts.hint("merge"), "context", "semi"), "continuation", length + 1)
+
+
+def _entries(rows: DataFrame, kind: str, length: int) -> DataFrame:
+    return rows.select("key", F.lit(kind).alias("kind"), F.lit(length).alias("length"), "count", "weight")
+
+
+def _score_without_rare_entries(
+    batch: pa.RecordBatch, common: pd.DataFrame, sieve: Sieve, longest: int
+) -> pa.RecordBatch:
+    """Each text's sums over its common n-grams, and the keys of the others that the join may find."""
+    sizes, by_length = _ngrams(batch, longest)
+    places, lengths = np.nonzero(places_within(sizes)[:, None] >= np.arange(longest))
+    keys, owners = np.column_stack(by_length)[places, lengths], owners_of(sizes)[places]
+    ranks = common.index.get_indexer(keys)
+    is_common, is_rare = ranks >= 0, (ranks < 0) & sieve.passes(keys)
+    sums = {
+        name: np.bincount(owners[is_common], values.to_numpy()[ranks[is_common]], len(batch)).astype(np.float64)
+        for name, values in common.items()
+    }
+    rare = list_array(keys[is_rare], np.bincount(owners[is_rare], minlength=len(batch)))
+    return pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": sizes - 1, "rare": rare, **sums})

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
-import numpy as np
 import pandas as pd
 import pytest
 
 from demandcast.llm import queries
-from demandcast.llm.suffix_tree import END, OWN_SYMBOL_SHARE, START, TreeSettings, fit_suffix_tree
+from demandcast.llm.suffix_tree import TreeSettings, fit_suffix_tree
 from tests.llm.corpus import Document, frame, in_order, is_held_out, odd_documents, prose, words_of
 
 TRAINING = [Document(n, prose(n, 200, lang)) for n, lang in enumerate(["aa", "bb"] * 100)] + odd_documents()[:3]
@@ -20,7 +19,7 @@ TRAINING = [Document(n, prose(n, 200, lang)) for n, lang in enumerate(["aa", "bb
 @pytest.fixture(scope="module")
 def model(spark):
     """Many of its words are too rare to be broadcast."""
-    return fit_suffix_tree(frame(spark, TRAINING), broadcast_share=OWN_SYMBOL_SHARE)
+    return fit_suffix_tree(frame(spark, TRAINING), broadcast_share=1e-4)
 
 
 def _assert_counted_plainly(rows, documents, training) -> None:
@@ -44,12 +43,55 @@ def test_every_row_is_counted_and_context_improves_on_the_counts(spark, model):
     assert all(row.score > row.base_score for row in rows if row.n_tokens > 100)
 
 
-def test_the_next_symbols_probabilities_add_up_to_one(model):
-    symbols = np.arange(END, len(model.tree.masses))
-    common = symbols[np.argsort(-model.tree.masses[END:])[:3]].tolist()
+def _plain_tree(training):
+    """The probability of a token after a history, from dictionaries. The start is "" and the end is None."""
+    after, retained = defaultdict(Counter), set()
+    for each in training:
+        tokens = ["", *words_of(each.text), None]
+        for place in range(1, len(tokens)):
+            for length in range(min(place, 3) + 1):
+                after[tuple(tokens[place - length : place])][tokens[place]] += 1
+    totals = {context: counts.total() for context, counts in after.items()}
+    for context in filter(None, after):
+        total, strength, divergence = totals[context], 2 * len(after[context]), 0
+        for token, count in after[context].items():
+            expected = (after[context[1:]][token] - 0.5) / (totals[context[1:]] - 0.5)
+            left_out = (count - 1 + strength * expected) / (total - 1 + strength)
+            divergence += count / total * math.log(left_out / expected)
+        if divergence >= 0.01:
+            retained.update(context[start:] for start in range(len(context)))
+
+    def probability(history, token) -> float:
+        chance = (after[()][token] + 0.5) / (totals[()] + 0.5 * (len(after[()]) + 1))
+        for length in range(1, len(history) + 1):
+            if (context := tuple(history[-length:])) in retained:
+                strength = 2 * len(after[context])
+                chance = (after[context][token] + strength * chance) / (totals[context] + strength)
+        return chance
+
+    return probability
+
+
+def test_scores_equal_those_of_a_plain_tree_whose_probabilities_add_up_to_one(spark, model):
+    probability, words = _plain_tree(TRAINING), Counter(word for each in TRAINING for word in words_of(each.text))
+    common = [word for word, _ in words.most_common(3)]
     for history in ([], common[:1], common[:2], common, [common[0]] * 4):
-        texts = np.array([[START, *history, symbol] for symbol in symbols])
-        assert model.tree.probabilities(texts.ravel()).reshape(texts.shape)[:, -1].sum() == pytest.approx(1)
+        assert sum(probability(["", *history], token) for token in [*words, None, "unseen"]) == pytest.approx(1)
+
+    documents = TRAINING + [Document(n, f"{prose(n, 200)} unseen {prose(-n)}") for n in range(500, 520)]
+    scores = {row.doc_id: row.score for row in model.score(frame(spark, documents)).collect()}
+    for each in documents:
+        tokens = ["", *words_of(each.text), None]
+        chances = (probability(tokens[max(0, at - 3) : at], tokens[at]) for at in range(1, len(tokens)))
+        assert scores[each.doc_id] == pytest.approx(sum(map(math.log10, chances)), rel=1e-9)
+
+
+def test_a_rare_phrase_is_learned_however_large_the_rest_of_the_corpus_is(spark):
+    texts = ["walking home", "singing some"] * 5 + [prose(n, 1000) for n in range(100)]
+    model = fit_suffix_tree(frame(spark, [Document(*each) for each in enumerate(texts)]))
+    scored = model.score(frame(spark, [Document(1, "walking home"), Document(2, "walking some")]))
+    seen, crossed = sorted(scored.collect())
+    assert seen.base_score == pytest.approx(crossed.base_score) and seen.score > crossed.score + 2
 
 
 def test_only_contexts_that_change_the_prediction_are_retained(spark):
@@ -60,10 +102,10 @@ def test_only_contexts_that_change_the_prediction_are_retained(spark):
             words.append(chance.choice({"ab": "c", "cb": "abd"}.get("".join(words[-2:]), "abcd")))
         return " ".join(words)
 
-    settings = TreeSettings(least_divergence=0.2, least_context_share=0.005)
+    settings = TreeSettings(least_divergence=0.2, least_context_count=201)
     model = fit_suffix_tree(frame(spark, [Document(n, text(n)) for n in range(100)]), settings)
     # "b" alone tells little, and stays only as the suffix of "a b" and "c b".
-    assert [len(level.contexts) for level in model.tree.levels] == [1, 2, 0]
+    assert Counter(row.length for row in model.entries.where("kind = 'context'").collect()) == {1: 1, 2: 2}
     scored = model.score(frame(spark, [Document(1, "d a b c d"), Document(2, "d a b d c")]))
     usual, impossible = sorted(scored.collect())
     assert usual.base_score == pytest.approx(impossible.base_score) and usual.score > impossible.score + 2
