@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -16,6 +17,7 @@ SLICE_BYTES = 1 << 20
 KEYS_PER_TALLY = 1 << 22
 
 _ESCAPE = 255
+_HEADER = "<BHQ"
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -108,6 +110,25 @@ def unsqueeze(squeezed: bytes, count: int) -> np.ndarray:
     return symbols
 
 
+def deflate(rows: np.ndarray | list[np.ndarray]) -> bytes:
+    """Compress equally long rows of 64-bit integers. Their bytes are grouped by place, so small ones are cheap."""
+    matrix = np.ascontiguousarray(rows, "<i8")
+    width = (int(matrix.view("<u8").max(initial=1)).bit_length() + 7) // 8
+    planes = matrix.reshape(-1, 1).view(np.uint8)[:, :width].T.copy()
+    return struct.pack(_HEADER, width, *matrix.shape) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def inflate(deflated: bytes) -> np.ndarray:
+    """The rows that :func:`deflate` was given, as a matrix."""
+    width, rows, columns = struct.unpack_from(_HEADER, deflated)
+    compressed = deflated[struct.calcsize(_HEADER) :]
+    planes = np.frombuffer(pa.decompress(compressed, width * rows * columns, "zstd"), np.uint8)
+    octets = np.zeros((rows * columns, 8), np.uint8)
+    for place, plane in enumerate(planes.reshape(width, -1)):
+        octets[:, place] = plane
+    return octets.view("<i8").reshape(rows, columns)
+
+
 def tallies(parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Partial counts of 64-bit keys as batches of ``key`` and ``count``, made in bounded memory."""
 

@@ -3,98 +3,128 @@
 Tokens are the words between ASCII white space, with A-Z in lower case, then an end mark. A token's probability is that
 after the longest context in the tree, which is interpolated with that after the context's suffix.
 
-The tree grows a level at a time, in tables. A context is a candidate if it has been seen twice, and is retained with
-all its continuations if their distribution diverges from that of its suffix, or if a longer retained context needs it.
+A context is a candidate if it has been seen twice, and is retained with all its continuations if their distribution
+diverges from that of its suffix, or if a longer retained context needs it.
 
-A text's log probability is a sum over its n-grams: a retained context adds the log of the weight of its suffix, and a
-continuation what it gains over that. So the path to the longest suffix is a set of lookups. The commonest n-grams are
-looked up inside tasks, and all others by a join, which therefore has no hot key from training.
+A context and its suffixes end in the same word, so the tree is sharded by that word. Each token is shuffled once to
+grow all levels, and once to be scored. The contexts that are too common for one shard form the trunk. Their branches
+are dealt over several shards, each of which gets a copy of the trunk's counts: at most one for each different token.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.arrays import list_array, owners_of, places_within, tallies, text_slices
-from demandcast.llm.relations import Write, scratch_tables, total_counts, valid_text
-from demandcast.llm.words import Words
+from demandcast.llm import branches
+from demandcast.llm.arrays import deflate, inflate, places_within, slices, tallies
+from demandcast.llm.branches import PSEUDO_COUNT, Level, TreeSettings
+from demandcast.llm.lexicon import START, UNKNOWN, Lexicon, SymbolCounts, learn_lexicon
+from demandcast.llm.relations import scratch_tables, short_lived_shuffles, total_counts
 from demandcast.sources.folders import stage
 
-# Added to every word's count, also to that of an unseen word.
-PSEUDO_COUNT = 0.5
-
-# The share of all tokens from which an n-gram is broadcast (at most a million of each length are).
+# The share of all tokens from which a word is broadcast (at most a million are).
 BROADCAST_SHARE = 1e-6
 
-START, END = 1, 2
-
-_MOST_SIEVE_CELLS = 1 << 20
-_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
-
+SHARD_TOKENS = 1 << 20
+LEAST_SHARDS = 16
 
-@dataclass(frozen=True)
-class TreeSettings:
-    """What the tree retains and how it smooths.
+# Gains are whole multiples of this, so that sums don't depend on their order.
+_UNIT = 2.0**-36
 
-    A context has up to ``depth`` words and is seen at least ``least_context_count`` times. Its Kullback-Leibler
-    divergence from its suffix, estimated by leaving each token out in turn, must reach ``least_divergence`` nats; that
-    of a context seen once is zero. The suffix's distribution counts as ``smoothing`` observations for each different
-    token seen after the context.
-    """
+# A shard answers so many bytes of deflated windows at a time.
+_REQUEST_BYTES = 4 << 20
 
-    depth: int = 3
-    least_context_count: int = 2
-    least_divergence: float = 0.01
-    smoothing: float = 2.0
+_ENTRIES = "key long, kind string, length int, count long, weight double"
+_PACKETS = "shard long, block long, windows binary"
+_LEVELS = "shard long, length long, contexts binary, continuations binary, retained array<long>"
 
 
 @dataclass(frozen=True)
-class Sieve:
-    """A bitmap that lets all keys of a table pass, and some others. It spares shuffles and changes no result."""
-
-    cells: np.ndarray
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> Sieve:
-        """The sieve for the ``key`` column of a table."""
-        cells = np.zeros(min(1 << rows.count().bit_length(), _MOST_SIEVE_CELLS), np.int64)
-        cell = F.shiftright("key", 6).bitwiseAND(len(cells) - 1).alias("cell")
-        filled = rows.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, int(key & 63))) AS bits")).toArrow()
-        cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(cells)
-
-    def passes(self, keys: np.ndarray) -> np.ndarray:
-        """Whether each key may be in the table."""
-        return (self.cells[(keys >> 6) & (len(self.cells) - 1)] >> (keys & 63)) & 1 == 1
+class Layout:
+    """How a tree is dealt over its shards. ``trunk`` has the keys of the contexts seen over ``crowd`` times."""
+
+    words: SymbolCounts
+    settings: TreeSettings
+    shards: int
+    crowd: int
+    trunk: np.ndarray
+
+    def windows(self, blocks: Iterator[pa.RecordBatch], trunk_only: bool = False) -> Iterator[tuple]:
+        """Each block's number, its windows (or just those whose nearest word is in the trunk) and their texts."""
+        nearest = self.words.first_below(self.crowd + 1) if trunk_only else self.words.size
+        for batch in blocks:
+            for block, symbols in zip(batch["block"].to_pylist(), batch["symbols"]):
+                yield block, *branches.windows_of(inflate(symbols.as_py())[0], nearest, self.words, self.settings)
+
+    def parts(self, windows: np.ndarray) -> np.ndarray:
+        """Over how many consecutive shards the contexts of each window's nearest word are dealt."""
+        return np.clip(-(-self.words.of(windows[1]) // self.crowd), 1, self.shards)
+
+    def shard(self, windows: np.ndarray, part: np.ndarray) -> np.ndarray:
+        """The shard that holds the given part of each window's nearest word."""
+        return (branches.longer_keys(windows[1], 0) % self.shards + part) % self.shards
+
+    def route(self, windows: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each window's shard, and the length of its longest context in the trunk."""
+        keys = branches.context_keys(windows)
+        lengths, live = np.zeros(keys.shape[1], np.int64), np.arange(keys.shape[1])
+        for of_length in keys:
+            live = live[np.isin(of_length[live], self.trunk)]
+            lengths[live] += 1
+        crowded, part = np.flatnonzero(lengths), np.zeros_like(lengths)
+        # Any part can answer for a window that lies wholly in the trunk.
+        keys[-1, live] += block
+        branch = keys[np.minimum(lengths[crowded], len(keys) - 1), crowded]
+        part[crowded] = branches.longer_keys(branch, 0) % self.parts(windows[:2, crowded])
+        return self.shard(windows, part), lengths
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The tree as a table, the count from which its entries are broadcast, and the training's numbers of tokens.
+    """The words, and a table with each level of each shard. ``dropped`` has the trunk's unretained contexts."""
 
-    An entry is a word, a context or a continuation (``kind``), with its n-gram's ``key``, ``length`` and ``count``, and
-    the ``weight`` that it adds to a text's log10 probability.
-    """
+    lexicon: Lexicon
+    layout: Layout
+    levels: DataFrame
+    dropped: np.ndarray
 
-    entries: DataFrame
-    least_broadcast: float
-    tokens: int
-    distinct_tokens: int
+    @property
+    def tokens(self) -> int:
+        """The number of tokens in the training."""
+        return self.lexicon.counts.tokens
+
+    @property
+    def distinct_tokens(self) -> int:
+        """The number of different tokens in the training."""
+        return self.lexicon.counts.distinct_tokens
 
     @property
     def rare_words(self) -> DataFrame:
-        """The words whose counts are joined."""
-        return self.entries.where((F.col("kind") == "word") & (F.col("count") < self.least_broadcast))
+        """The words that are joined rather than broadcast."""
+        return self.lexicon.rare_words
+
+    @property
+    def entries(self) -> DataFrame:
+        """The tree with a row for each word, context and continuation (``kind``).
+
+        An entry has its n-gram's ``key``, ``length`` and ``count``, and the ``weight`` that it adds to a text's log10
+        probability.
+        """
+        words = self.lexicon.words.selectExpr(
+            "symbol AS key", "'word' AS kind", "1 AS length", "count", f"log10(1 + count / {PSEUDO_COUNT}D) AS weight"
+        )
+        layout, dropped = self.layout, self.dropped
+        listed = self.levels.groupBy("shard").applyInArrow(lambda shard: _entries(layout, dropped, shard), _ENTRIES)
+        return words.union(listed.distinct())
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Each whole text's ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
@@ -103,170 +133,217 @@ class SuffixTreeModel:
         tokens occur in the training. A null or empty text has one token, the end. Every row gets its own result, also
         with a null or repeated id. Other columns are ignored, and an empty table gives no rows.
         """
-        is_word, is_common = (F.col("kind") == "word").cast("double"), F.col("count") >= self.least_broadcast
-        parts = {"known": is_word, "base": is_word * F.col("weight"), "whole": F.col("weight")}
-        sums = [F.sum(part).alias(name) for name, part in parts.items()]
-        common = self.entries.where(is_common).groupBy("key").agg(*sums).toArrow().to_pandas().set_index("key")
-        rare = self.entries.where(~is_common)
-        sieve, longest = Sieve.of(rare), self.entries.select(F.max("length")).first()[0] or 1
-
-        def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_score_without_rare_entries(batch, common, sieve, longest) for batch in text_slices(batches))
-
-        id_type = documents.schema["doc_id"].dataType.simpleString()
-        schema = f"doc_id {id_type}, n_tokens long, rare array<long>, known double, base double, whole double"
-        partial = stage(
-            documents.select("doc_id", valid_text().alias("text"))
-            .mapInArrow(score_common, schema)
-            .withColumn("row", F.monotonically_increasing_id())
-        )
-        found = (
-            partial.select("row", F.explode("rare").alias("key"))
-            .join(rare.hint("merge"), "key")
-            .groupBy("row")
-            .agg(F.struct(*sums).alias("found"))
-        )
-        known, base, whole = (F.col(name) + F.coalesce(F.col("found")[name], F.lit(0.0)) for name in parts)
+        layout, id_type = self.layout, documents.schema["doc_id"].dataType.simpleString()
         total = self.tokens / PSEUDO_COUNT + self.distinct_tokens + 1
-        return partial.join(found, "row", "left").select(
-            "doc_id",
-            "n_tokens",
-            known.cast("long").alias("n_known"),
-            F.lit(self.tokens).cast("long").alias("train_tokens"),
-            (base - F.col("n_tokens") * math.log10(total)).alias("base_score"),
-            # Even a tree that has seen nothing tells two outcomes apart: a word and the end.
-            (whole - F.col("n_tokens") * math.log10(max(total, 2))).alias("score"),
-        )
+        with short_lived_shuffles(documents.sparkSession), scratch_tables() as write:
+            blocks = self.lexicon.spell(documents, write)
+            gains = write(
+                blocks.drop("doc_ids")
+                .mapInArrow(partial(_requests, layout, self.dropped), _PACKETS)
+                .groupBy("shard")
+                .cogroup(self.levels.groupBy("shard"))
+                .applyInArrow(lambda requests, shard: _answers(layout, requests, shard), "block long, gains binary")
+                .groupBy("block")
+                .applyInArrow(_gains_by_text, "block long, place long, gain double")
+            )
+            counted = blocks.mapInArrow(
+                partial(_count_words, layout.words),
+                f"block long, place long, doc_id {id_type}, n_tokens long, n_known long, base double",
+            )
+            whole = F.col("base") + F.coalesce("gain", F.lit(0.0))
+            return stage(
+                counted.join(gains, ["block", "place"], "left").select(
+                    "doc_id",
+                    "n_tokens",
+                    "n_known",
+                    F.lit(self.tokens).cast("long").alias("train_tokens"),
+                    (F.col("base") - F.col("n_tokens") * math.log10(total)).alias("base_score"),
+                    # Even a tree that has seen nothing tells two outcomes apart: a word and the end.
+                    (whole - F.col("n_tokens") * math.log10(max(total, 2))).alias("score"),
+                )
+            )
 
 
 def fit_suffix_tree(
-    documents: DataFrame, settings: TreeSettings = TreeSettings(), broadcast_share: float = BROADCAST_SHARE
+    documents: DataFrame,
+    settings: TreeSettings = TreeSettings(),
+    broadcast_share: float = BROADCAST_SHARE,
+    shard_tokens: int = SHARD_TOKENS,
 ) -> SuffixTreeModel:
-    """Learn from all whole texts. A null text counts as empty and repeats each count. N-grams are told apart by a hash.
+    """Learn from all whole texts. A null text counts as empty and repeats each count. Words are told apart by a hash.
 
-    ``broadcast_share`` only decides which entries are joined rather than broadcast, and changes no result.
+    ``broadcast_share`` decides which words are joined rather than broadcast, and ``shard_tokens`` how many tokens a
+    task grows its branches from. Neither changes a result.
     """
-    if settings.depth < 0 or settings.smoothing <= 0 or broadcast_share <= 0:
-        raise ValueError("the depth must not be negative, and smoothing and broadcast_share must be positive")
-
-    def tokens_of(batch: pa.RecordBatch) -> np.ndarray:
-        sizes, (symbols,) = _ngrams(batch, 1)
-        return symbols[places_within(sizes) > 0]
-
-    texts, count = documents.select(valid_text().alias("text")), F.col("count")
-    with scratch_tables() as write:
-        words = write(total_counts(texts, lambda batches: tallies(map(tokens_of, text_slices(batches)))))
-        tokens, distinct_tokens = words.select(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        chance = (count + PSEUDO_COUNT) / (tokens + PSEUDO_COUNT * (distinct_tokens + 1))
-        levels = [words.withColumns({"context": F.lit(0), "total": F.lit(tokens), "chance": chance})]
-        for length in range(1, settings.depth + 1):
-            levels.append(_grow(texts, levels[-1], length, settings, write))
-        counted = _entries(words.withColumn("weight", F.log10(1 + count / PSEUDO_COUNT)), "word", 1)
-        entries = stage(reduce(DataFrame.union, _retained(levels[1:], settings, write), counted))
-    return SuffixTreeModel(entries, broadcast_share * tokens, tokens, distinct_tokens)
-
-
-def _ngrams(batch: pa.RecordBatch, longest: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The size of each text with its start and end, and for each length the key of the n-gram that ends at each place.
-
-    A key is the hash of the keys of the n-gram without its last and without its first word. It is meaningless where
-    the n-gram would begin before the start.
+    if settings.depth < 0 or min(settings.smoothing, broadcast_share, shard_tokens) <= 0:
+        raise ValueError("the depth must not be negative; smoothing, broadcast_share and shard_tokens must be positive")
+    with short_lived_shuffles(documents.sparkSession), scratch_tables() as write:
+        lexicon = learn_lexicon(documents, broadcast_share)
+        blocks = lexicon.spell(documents.select(F.lit(0).alias("doc_id"), "text"), write).drop("doc_ids")
+        blocks = blocks.where(F.lit(settings.depth > 0))
+        layout = _lay_out(blocks, lexicon.counts, settings, shard_tokens)
+        packets = blocks.mapInArrow(partial(_branch_windows, layout), _PACKETS)
+        if settings.depth and len(layout.trunk):
+            packets = packets.union(write(_trunk_copies(blocks, layout)))
+        levels = stage(packets.groupBy("shard").applyInArrow(lambda shard: _grow(layout, shard), _LEVELS))
+    retained = levels.select(F.explode("retained")).distinct().toArrow()[0].to_numpy()
+    return SuffixTreeModel(lexicon, layout, levels.drop("retained"), np.setdiff1d(layout.trunk, retained))
+
+
+def _lay_out(blocks: DataFrame, words: SymbolCounts, settings: TreeSettings, shard_tokens: int) -> Layout:
+    """Find the trunk, a length at a time. It has about two contexts of each length per shard, at most."""
+    shards = max(LEAST_SHARDS, math.ceil(words.tokens / shard_tokens))
+    layout = Layout(words, settings, shards, math.ceil(shard_tokens / 2), np.zeros(0, np.int64))
+    commonest = np.arange(words.first_below(layout.crowd + 1))
+    crowded = commonest[words.of(commonest) > layout.crowd]
+    layout = replace(layout, trunk=crowded)
+    for length in range(2, settings.depth + 1):
+        if len(crowded):
+            counts = total_counts(blocks, partial(_tally_extensions, layout, length))
+            crowded = counts.where(F.col("count") > layout.crowd).toArrow()["key"].to_numpy()
+            layout = replace(layout, trunk=np.append(layout.trunk, crowded))
+    return layout
+
+
+def _tally_extensions(layout: Layout, length: int, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of the contexts of that length whose suffix lies in the trunk, where they are common.
+
+    The totals fall short by less than a quarter of the crowd. They only decide which shard a window goes to.
     """
-    words = Words.split(pc.ascii_lower(batch["text"]))
-    keys = [words.framed(words.hashes().view(np.int64), [START], [END])]
-    while len(keys) < longest:
-        keys.append(_xxhash64(np.roll(keys[-1], 1), keys[-1]))
-    return words.counts + 2, keys
-
-
-def _xxhash64(*columns: np.ndarray) -> np.ndarray:
-    """What Spark's ``xxhash64`` gives for 64-bit integers, so that tables can derive keys and needn't carry them."""
-    hashes = np.full(len(columns[0]), 42, np.uint64)
-    for column in columns:
-        lane = column.view(np.uint64) * _PRIMES[1]
-        hashes = (hashes + _PRIMES[4] + 8) ^ ((lane << 31 | lane >> 33) * _PRIMES[0])
-        hashes = (hashes << 27 | hashes >> 37) * _PRIMES[0] + _PRIMES[3]
-        hashes = (hashes ^ (hashes >> 33)) * _PRIMES[1]
-        hashes = (hashes ^ (hashes >> 29)) * _PRIMES[2]
-        hashes ^= hashes >> 32
-    return hashes.view(np.int64)
-
-
-def _grow(texts: DataFrame, shorter: DataFrame, length: int, settings: TreeSettings, write: Write) -> DataFrame:
-    """All continuations of the candidates of one length. A window holds at most one row for each different token."""
-    count, total, same_context = F.col("count"), F.col("total"), Window.partitionBy("context")
-    candidates = Sieve.of(shorter.where(count >= settings.least_context_count))
-    suffixes = shorter.select(
-        F.col("key").alias("suffix"),
-        *(F.col(name).alias(f"suffix_{name}") for name in ("context", "count", "total", "chance")),
-    )
-    level = write(
-        _count_continuations(texts, candidates, length)
-        .withColumns({"total": F.sum("count").over(same_context), "different": F.count("*").over(same_context)})
-        .where(total >= settings.least_context_count)
-        .join(suffixes, "suffix")
-    )
-    strength = settings.smoothing * F.col("different")
-    expected = (F.col("suffix_count") - PSEUDO_COUNT) / (F.col("suffix_total") - PSEUDO_COUNT)
-    return level.withColumns(
+
+    def extensions(windows: np.ndarray) -> np.ndarray:
+        *_, suffixes, keys = branches.context_keys(windows[: length + 1])
+        return keys[np.isin(suffixes, layout.trunk) & (windows[length] != UNKNOWN)]
+
+    for tally in tallies(extensions(windows) for _, windows, _ in layout.windows(blocks, trunk_only=True)):
+        counts = tally["count"].to_numpy()
+        yield tally.filter(pa.array(counts / counts.sum() >= layout.crowd / layout.words.tokens / 4))
+
+
+def _trunk_copies(blocks: DataFrame, layout: Layout) -> DataFrame:
+    """Count the windows as far as they lie in the trunk, and address the totals to each shard that builds on them."""
+    lanes = max(LEAST_SHARDS, layout.shards // 4)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, windows, _ in layout.windows(batches, trunk_only=True):
+            _, lengths = layout.route(windows, block)
+            cut = np.where(np.arange(len(windows))[:, None] <= lengths, windows, UNKNOWN)
+            rows = _added_up(np.vstack([cut, np.ones_like(lengths)]).compress(lengths > 0, axis=1))
+            yield from _packets(rows, reduce(branches.longer_keys, rows[:-1]) % lanes, block)
+
+    def copy(lane: pa.Table) -> pa.Table:
+        totals = _added_up(_unpacked(lane["windows"]))
+        parts = layout.parts(totals)
+        copies = np.vstack([totals, np.zeros_like(parts)]).repeat(parts, axis=1)
+        return pa.Table.from_batches(_packets(copies, layout.shard(copies, places_within(parts)), 0))
+
+    return blocks.mapInArrow(tally, _PACKETS).groupBy("shard").applyInArrow(copy, _PACKETS)
+
+
+def _added_up(rows: np.ndarray) -> np.ndarray:
+    """Each different window once, above the sum of its counts."""
+    *names, count = columns = [str(place) for place in range(len(rows))]
+    totals = pa.table(list(rows), columns).group_by(names, use_threads=False).aggregate([(count, "sum")])
+    return np.array([totals[name].to_numpy() for name in [*names, f"{count}_sum"]])
+
+
+def _unpacked(packets: pa.ChunkedArray) -> np.ndarray:
+    return np.hstack([inflate(each.as_py()) for each in packets])
+
+
+def _packets(rows: np.ndarray, shards: np.ndarray, block: int) -> Iterator[pa.RecordBatch]:
+    """A row for each shard, with the columns of ``rows`` that go there."""
+    if len(shards):
+        sizes = np.bincount(shards)
+        order, used = np.argsort(shards.astype(np.min_scalar_type(len(sizes))), kind="stable"), np.flatnonzero(sizes)
+        windows = [deflate(rows.take(route, axis=1)) for route in np.split(order, np.cumsum(sizes[used])[:-1])]
+        yield pa.record_batch({"shard": used, "block": np.full(len(used), block), "windows": windows})
+
+
+def _branch_windows(layout: Layout, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block, windows, _ in layout.windows(blocks):
+        shards, lengths = layout.route(windows, block)
+        leaves_trunk = (windows[1:] != UNKNOWN).sum(axis=0) > lengths
+        rows = np.vstack([windows, np.ones_like(lengths), lengths]).compress(leaves_trunk, axis=1)
+        yield from _packets(rows, shards[leaves_trunk], block)
+
+
+def _grow(layout: Layout, packets: pa.Table) -> pa.Table:
+    levels, retained = zip(*branches.grow(_unpacked(packets["windows"]), layout.trunk, layout.words, layout.settings))
+    return pa.table(
         {
-            "key": F.xxhash64("context", "suffix"),
-            "chance": (count + strength * F.col("suffix_chance")) / (total + strength),
-            "divergence": count / total * F.log(((count - 1) / expected + strength) / (total - 1 + strength)),
-            "backoff": F.log10(strength / (total + strength)),
-            "weight": F.log10(1 + count / (strength * F.col("suffix_chance"))),
+            "shard": [packets["shard"][0].as_py()] * len(levels),
+            "length": 1 + np.arange(len(levels)),
+            "contexts": [deflate([np.diff(level.contexts, prepend=0)]) for level in levels],
+            "continuations": [deflate([np.diff(level.continuations, prepend=0), level.counts]) for level in levels],
+            "retained": pa.array(retained, pa.list_(pa.int64())),
         }
     )
 
 
-def _count_continuations(texts: DataFrame, candidates: Sieve, length: int) -> DataFrame:
-    """How often each token follows each candidate. ``suffix`` is the key of both without the context's first word."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 4 << 20):
-            sizes, (*_, keys) = _ngrams(batch, length)
-            contexts = np.roll(keys, 1)
-            wanted = (places_within(sizes) >= length) & (candidates.passes(contexts) | (contexts == START))
-            pairs = pa.table({"context": contexts[wanted], "suffix": keys[wanted]})
-            counts = pairs.group_by(pairs.column_names, use_threads=False).aggregate([([], "count_all")])
-            yield from counts.select(["context", "suffix", "count_all"]).to_batches()
-
-    partial = texts.mapInArrow(tally, "context long, suffix long, count_all long")
-    return partial.groupBy("context", "suffix").agg(F.sum("count_all").alias("count"))
-
-
-def _retained(levels: list[DataFrame], settings: TreeSettings, write: Write) -> Iterator[DataFrame]:
-    """The entries of the contexts that diverge or that longer ones need, and those of all their continuations."""
-    columns, needed = ["context", "suffix_context", "total", "backoff"], None
-    for length, level in reversed(list(enumerate(levels, 1))):
-        shared = [F.max(name).alias(name) for name in columns[1:]]
-        tested = level.groupBy("context").agg(*shared, F.sum("divergence").alias("divergence"))
-        is_retained = F.col("divergence") >= settings.least_divergence
-        if needed is not None:
-            tested = tested.join(needed, F.col("context") == F.col("needed"), "left")
-            is_retained |= F.col("needed").isNotNull()
-        contexts = write(tested.where(is_retained).select(*columns))
-        needed = contexts.select(F.col("suffix_context").alias("needed")).distinct()
-        yield _entries(contexts.selectExpr("context AS key", "total AS count", "backoff AS weight"), "context", length)
-        yield _entries(level.join(contexts.hint("merge"), "context", "semi"), "continuation", length + 1)
-
-
-def _entries(rows: DataFrame, kind: str, length: int) -> DataFrame:
-    return rows.select("key", F.lit(kind).alias("kind"), F.lit(length).alias("length"), "count", "weight")
-
-
-def _score_without_rare_entries(
-    batch: pa.RecordBatch, common: pd.DataFrame, sieve: Sieve, longest: int
-) -> pa.RecordBatch:
-    """Each text's sums over its common n-grams, and the keys of the others that the join may find."""
-    sizes, by_length = _ngrams(batch, longest)
-    places, lengths = np.nonzero(places_within(sizes)[:, None] >= np.arange(longest))
-    keys, owners = np.column_stack(by_length)[places, lengths], owners_of(sizes)[places]
-    ranks = common.index.get_indexer(keys)
-    is_common, is_rare = ranks >= 0, (ranks < 0) & sieve.passes(keys)
-    sums = {
-        name: np.bincount(owners[is_common], values.to_numpy()[ranks[is_common]], len(batch)).astype(np.float64)
-        for name, values in common.items()
-    }
-    rare = list_array(keys[is_rare], np.bincount(owners[is_rare], minlength=len(batch)))
-    return pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": sizes - 1, "rare": rare, **sums})
+def _weighed_levels(layout: Layout, shard: pa.Table) -> list[tuple]:
+    levels = []
+    for row in shard.sort_by("length").to_pylist():
+        steps, counts = inflate(row["continuations"])
+        levels.append(Level(np.cumsum(inflate(row["contexts"])), np.cumsum(steps), counts))
+    return list(branches.weighed(levels, layout.words, layout.settings.smoothing))
+
+
+def _requests(layout: Layout, dropped: np.ndarray, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block, windows, texts in layout.windows(blocks):
+        shards, _ = layout.route(windows, block)
+        if len(dropped):
+            windows[1:][np.isin(branches.context_keys(windows), dropped)] = UNKNOWN
+        yield from _packets(np.vstack([windows, texts]), shards, block)
+
+
+def _answers(layout: Layout, requests: pa.Table, shard: pa.Table) -> pa.Table:
+    """For each request, the places of its texts and the bits of what they gain in this shard."""
+    levels, answers = _weighed_levels(layout, shard), []
+    for some in slices(requests["windows"], pc.binary_length(requests["windows"]), _REQUEST_BYTES):
+        packets = [inflate(each.as_py()) for each in some]
+        gains = np.rint(branches.gains(np.hstack(packets)[:-1], levels, layout.words.size) / _UNIT) * _UNIT
+        for packet, own in zip(packets, np.split(gains, np.cumsum([each.shape[1] for each in packets]))):
+            firsts = np.flatnonzero(np.diff(packet[-1], prepend=-1))
+            answers.append(deflate([packet[-1][firsts], np.add.reduceat(own, firsts).view(np.int64)]))
+    return pa.table({"block": requests["block"], "gains": pa.array(answers, pa.binary())})
+
+
+def _gains_by_text(answers: pa.Table) -> pa.Table:
+    places, bits = _unpacked(answers["gains"])
+    gains, block = np.bincount(places, bits.view(np.float64)), answers["block"][0].as_py()
+    return pa.table({"block": np.full(len(gains), block), "place": np.arange(len(gains)), "gain": gains})
+
+
+def _count_words(words: SymbolCounts, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in blocks:
+        for block, ids, spelled in zip(batch["block"].to_pylist(), batch["doc_ids"], batch["symbols"]):
+            (symbols,) = inflate(spelled.as_py())
+            starts, counts = np.flatnonzero(symbols == START), words.of(symbols)
+            counts[starts] = 0
+            yield pa.record_batch(
+                {
+                    "block": np.full(len(starts), block),
+                    "place": np.arange(len(starts)),
+                    "doc_id": ids.values,
+                    "n_tokens": np.diff(starts, append=len(symbols)) - 1,
+                    "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
+                    "base": np.add.reduceat(np.log10(1 + counts / PSEUDO_COUNT), starts),
+                }
+            )
+
+
+def _entries(layout: Layout, dropped: np.ndarray, shard: pa.Table) -> pa.Table:
+    size, keys, tables = layout.words.size, np.zeros(1, np.int64), []
+
+    def add(kind: str, length: int, is_listed: np.ndarray, keys: np.ndarray, **columns: np.ndarray) -> None:
+        labels = {"kind": pa.repeat(kind, len(keys)), "length": np.full(len(keys), length, np.int32)}
+        tables.append(pa.table({"key": keys, **labels, **columns}).filter(pa.array(is_listed)))
+
+    for length, (level, backoffs, weights) in enumerate(_weighed_levels(layout, shard), 1):
+        keys = branches.longer_keys(keys[level.contexts // size], level.contexts % size)
+        (owner, token), is_retained = np.divmod(level.continuations, size), ~np.isin(keys, dropped)
+        totals, continued = np.bincount(owner, level.counts).astype(np.int64), branches.longer_keys(keys[owner], token)
+        add("context", length, is_retained, keys, count=totals, weight=backoffs)
+        add("continuation", length + 1, is_retained[owner], continued, count=level.counts, weight=weights)
+    return pa.concat_tables(tables)

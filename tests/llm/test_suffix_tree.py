@@ -111,6 +111,32 @@ def test_only_contexts_that_change_the_prediction_are_retained(spark):
     assert usual.base_score == pytest.approx(impossible.base_score) and usual.score > impossible.score + 2
 
 
+@pytest.mark.parametrize("least_divergence", [0.01, 0.5])
+def test_dealing_common_contexts_over_shards_changes_no_entry_and_no_score(spark, least_divergence):
+    # Made up for the test: a much-copied text, one word repeated, and even draws of three words.
+    drawn = [" ".join(random.Random(n).choices("abc", k=300)) for n in range(30)]
+    texts = ["so it goes on"] * 400 + ["la " * 900] + drawn + [f"{prose(n, 30)} so it {prose(-n, 9)}" for n in range(90)]
+    documents = frame(spark, [Document(*each) for each in enumerate(texts)])
+    training, settings = documents.where("doc_id % 5 != 1"), TreeSettings(least_divergence=least_divergence)
+    whole, dealt = fit_suffix_tree(training, settings), fit_suffix_tree(training, settings, shard_tokens=400)
+    assert len(whole.layout.trunk) == 0 and 0 < len(dealt.dropped) < len(dealt.layout.trunk)
+    assert sorted(dealt.score(documents).collect()) == sorted(whole.score(documents).collect())
+    assert sorted(dealt.entries.collect()) == sorted(whole.entries.collect())
+
+
+def test_fitting_and_scoring_read_back_fewer_rows_than_there_are_tokens(spark, rows_read):
+    words = [f"w{n}" for n in range(300)]
+    texts = [Document(n, " ".join(random.Random(n).choices(words, k=1000))) for n in range(100)]
+    documents = frame(spark, texts)
+    assert rows_read(lambda: fit_suffix_tree(documents).score(documents).collect()) < 10_000
+
+
+def test_a_tree_without_depth_gives_the_base_scores(spark):
+    documents = frame(spark, TRAINING[:20])
+    rows = fit_suffix_tree(documents, TreeSettings(depth=0), shard_tokens=40).score(documents).collect()
+    assert len(rows) == 20 and all(row.score == row.base_score for row in rows)
+
+
 def test_a_model_of_nothing_still_scores(spark):
     model = fit_suffix_tree(frame(spark, []), TreeSettings(depth=2))
     rows = model.score(frame(spark, odd_documents())).collect()
