@@ -134,8 +134,11 @@ class KneserNeyModel:
         )
 
 
-def train_kneser_ney(documents: DataFrame, order: int = 3) -> KneserNeyModel:
-    """Count the n-grams of all whole texts and smooth them. Without any text, all symbols are equally likely."""
+def train_kneser_ney(documents: DataFrame, order: int = 3, keep: Write = stage) -> KneserNeyModel:
+    """Count the n-grams of all whole texts and smooth them. Without any text, all symbols are equally likely.
+
+    ``keep`` writes the model's table, by default for use until the application ends.
+    """
     if not 2 <= order <= 4:
         raise ValueError("the order must be 2, 3 or 4")
     texts = documents.select(valid_text().alias("text"))
@@ -154,7 +157,7 @@ def train_kneser_ney(documents: DataFrame, order: int = 3) -> KneserNeyModel:
         levels = []
         for length, level_counts in enumerate(counts, 1):
             levels.append(write(_interpolate(level_counts, length, levels[-1] if levels else 1 / vocabulary.size)))
-        weights = stage(_additive_weights(reduce(DataFrame.unionByName, levels)))
+        weights = keep(_additive_weights(reduce(DataFrame.unionByName, levels)))
 
     single = weights.where(F.col("gram") < _BASE).toArrow()
     symbol_weights = np.zeros(_BASE, np.int64)

@@ -9,11 +9,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.kneser_ney import train_kneser_ney
-from demandcast.llm.relations import Write, document_key, join_by_key, sample_by_id, scratch_tables
+from demandcast.llm.kneser_ney import KneserNeyModel, train_kneser_ney
+from demandcast.llm.relations import (
+    Write,
+    broadcast_if_small,
+    document_key,
+    join_by_key,
+    scratch_tables,
+    short_lived_shuffles,
+)
+from demandcast.session import small_frame
 from demandcast.sources.folders import stage
 
 # Quantiles are those of log10 perplexity in steps of this size.
@@ -25,17 +33,17 @@ _LIMITS = ("lower_limit", "upper_limit")
 class QualitySettings:
     """How the model is trained and where the limits lie.
 
-    Half of the trusted documents train the model, but no more than ``most_training_documents``. The upper limit is
-    ``tolerance`` times the ``upper_quantile`` of the others. The lower limit is the ``lower_quantile`` of all trusted
-    documents over ``tolerance``. It lies far out, since the model knows a much-copied good text almost by heart.
+    Every distinct trusted text trains the model. The upper limit must suit texts that a model hasn't seen, so the
+    trusted texts are also dealt into two folds by ``seed``, and each is scored by a model of the other fold. The limit
+    is ``tolerance`` times the ``upper_quantile`` of those scores. The lower limit is the ``lower_quantile`` of all
+    trusted documents over ``tolerance``. It lies far out, since the model knows a much-copied text almost by heart.
 
-    A language with fewer than ``least_calibration_documents`` trusted documents outside the training takes the limits
-    of all languages together. A few tokens say little, so a text's log10 probability may miss its limits by
-    ``allowance`` in all, which widens them for short texts only.
+    A language with fewer than ``least_calibration_documents`` trusted documents takes the limits of all languages
+    together. A few tokens say little, so a text's log10 probability may miss its limits by ``allowance`` in all, which
+    widens them for short texts only.
     """
 
     order: int = 3
-    most_training_documents: int = 20_000
     lower_quantile: float = 0.001
     upper_quantile: float = 0.98
     tolerance: float = 1.5
@@ -52,20 +60,18 @@ def rate_quality(documents: DataFrame, trusted: DataFrame, settings: QualitySett
     ``key``, is a hash of its id and text.
 
     A null or empty text has one token, the end, and is not kept. A null language is a language like any other. Without
-    trusted documents outside the training the limits are null, and every text with a word is kept. Repeated rows each
-    get the same rating, other columns are ignored, and an empty table gives no rows.
+    trusted texts in both folds the limits are null, and every text with a word is kept. Repeated rows each get the
+    same rating, other columns are ignored, and an empty table gives no rows.
     """
-    with scratch_tables() as write:
+    with short_lived_shuffles(documents.sparkSession), scratch_tables() as write:
         listed = write(documents.select("doc_id", "lang", document_key()))
         trusted = write(trusted.select("doc_id").distinct().join(listed.select("doc_id").distinct(), "doc_id", "semi"))
-        training = sample_by_id(trusted, min(settings.most_training_documents, trusted.count() // 2), settings.seed)
-        texts = write(documents.join(F.broadcast(training), "doc_id", "semi").select("text").distinct())
-        model = train_kneser_ney(texts, settings.order)
+        model, unseen = _learn(documents.join(broadcast_if_small(trusted), "doc_id", "semi"), settings, write)
         scored = write(
             listed.join(write(model.log_probabilities(documents)), "key")
             .join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
-            .join(training.withColumn("trained", F.lit(True)), "doc_id", "left")
-            .withColumn("perplexity", F.pow(10.0, -F.col("log_probability") / F.col("n_tokens")))
+            .join(unseen, "key", "left")
+            .withColumn("perplexity", _perplexity())
         )
         leeway = F.pow(10.0, settings.allowance / F.col("n_tokens"))
         rated = _with_limits(scored, settings, write).withColumns(
@@ -82,10 +88,35 @@ def keep_good(documents: DataFrame, trusted: DataFrame, settings: QualitySetting
     return join_by_key(documents, rejected, "anti").select("record.*")
 
 
+def _perplexity() -> Column:
+    return F.pow(10.0, -F.col("log_probability") / F.col("n_tokens"))
+
+
+def _learn(trusted: DataFrame, settings: QualitySettings, write: Write) -> tuple[KneserNeyModel, DataFrame]:
+    """The model of all trusted texts, and each document's ``unseen_perplexity`` under a model of the other fold."""
+    text_id = F.xxhash64("text", F.lit(settings.seed))
+    with scratch_tables() as scratch:
+        texts = scratch(trusted.select("text").distinct()).withColumn("doc_id", text_id)
+        folds = [texts.where(F.pmod("doc_id", F.lit(2)) == fold) for fold in range(2)]
+        if any(fold.isEmpty() for fold in folds):
+            unseen = small_frame(trusted.sparkSession, [], "key long, unseen_perplexity double")
+        else:
+            first, second = (_score_unseen(*pair, settings.order, scratch) for pair in (folds, folds[::-1]))
+            by_text = first.union(second).withColumnRenamed("key", "text_key")
+            keys = trusted.select(document_key(), F.xxhash64(text_id, "text").alias("text_key")).distinct()
+            unseen = write(keys.join(by_text, "text_key").select("key", _perplexity().alias("unseen_perplexity")))
+        return train_kneser_ney(texts, settings.order), unseen
+
+
+def _score_unseen(texts: DataFrame, training: DataFrame, order: int, write: Write) -> DataFrame:
+    with scratch_tables() as scratch:
+        return write(train_kneser_ney(training, order, scratch).log_probabilities(texts))
+
+
 def _with_limits(scored: DataFrame, settings: QualitySettings, write: Write) -> DataFrame:
     """Add each row's limits. A quantile's state is a count per step, so it is combined in tasks and stays small."""
-    step, is_unseen = F.floor(F.log10("perplexity") / _STEP), F.col("trained").isNull()
-    trusted = scored.where("trusted").select("lang", step.alias("step"), F.when(is_unseen, step).alias("unseen"))
+    step, unseen = (F.floor(F.log10(name) / _STEP) for name in ("perplexity", "unseen_perplexity"))
+    trusted = scored.where("trusted").select("lang", step.alias("step"), unseen.alias("unseen"))
     low = F.expr(f"percentile_disc({settings.lower_quantile}) WITHIN GROUP (ORDER BY step)")
     high = F.expr(f"percentile_disc({settings.upper_quantile}) WITHIN GROUP (ORDER BY unseen)") + 1
     limits = [

@@ -109,6 +109,18 @@ def test_without_trusted_documents_only_empty_texts_go(spark, documents):
     assert as_documents(kept) == [each for each in documents if each.text]
 
 
+def test_every_trusted_text_is_in_the_model_and_in_the_upper_limit(spark):
+    settings = QualitySettings(upper_quantile=1, tolerance=1, allowance=0, order=2, least_calibration_documents=100)
+    documents = frame(spark, GOOD + JUNK)
+    rated = rate_quality(documents, spark.range(200).toDF("doc_id"), settings).collect()
+    scores = kneser_ney.train_kneser_ney(frame(spark, GOOD), 2).log_probabilities(documents).collect()
+    wanted = {row.key: 10 ** (-row.log_probability / row.n_tokens) for row in scores}
+    assert {row.key: row.perplexity for row in rated} == pytest.approx(wanted)
+    # A language has limits of its own only if all its hundred trusted documents count.
+    limits = {row.lang: row.upper_limit for row in rated}
+    assert limits["aa"] != limits["bb"] and limits[None] == max(limits["aa"], limits["bb"])
+
+
 def test_a_sample_has_its_bound_whatever_the_partitioning(spark):
     ids = spark.range(5000).toDF("doc_id")
     first, second = (set(sample_by_id(rows, 40, seed=1).collect()) for rows in (ids, ids.repartition(3)))
