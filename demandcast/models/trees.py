@@ -1,4 +1,4 @@
-"""Boosted trees and random forests on pooled rows, fitted by MLlib."""
+"""Boosted trees and random forests on pooled rows, as MLlib models."""
 
 from __future__ import annotations
 
@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from demandcast.columns import FORECAST
 from demandcast.models.base import Model
+from demandcast.models.binned_rows import bin_rows, column_blocks, estimate_cuts
 from demandcast.models.formula import DEMAND, Formula, NothingToFitError
+from demandcast.models.pooled_trees import Grower, as_ensemble
 from demandcast.session import partitions_for
 from demandcast.sources import folders
 
@@ -33,7 +35,7 @@ _LABEL = "_label"
 # A fit is hundreds of short passes, so a task must have enough rows to outweigh the cost of starting it.
 _LEAST_ROWS_PER_TASK = 25_000
 _MOST_ROWS_PER_TASK = 1_000_000
-_TREES_PER_CHECKPOINT = 5
+_MOST_BINNED_ROWS_PER_TASK = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -101,19 +103,25 @@ class TreeModel(Model):
         return {"ensemble": kind.read().session(spark).load(folders.join(folder, "ensemble"))}
 
 
-def training_examples(rows: DataFrame, formula: Formula, keep: Sequence[str] = ()) -> tuple[DataFrame, int]:
-    """The complete, labelled rows as MLlib reads them, in equal partitions of a suitable size, and their number.
-
-    MLlib matches rows to their residuals and bootstrap counts by position. A partition that is rebuilt after the loss
-    of an executor must therefore come back in the same order, which a shuffle alone doesn't ensure.
-    """
+def training_rows(
+    rows: DataFrame, formula: Formula, keep: Sequence[str] = (), task_rows: int = _MOST_BINNED_ROWS_PER_TASK
+) -> tuple[DataFrame, int]:
+    """The complete, labelled rows in equal partitions of at most ``task_rows``, and their number."""
     fittable = formula.fittable(rows).select(*keep, *formula.columns)
     count = fittable.count()
     if count == 0:
         raise NothingToFitError()
-    folders.enable_checkpoints(rows.sparkSession)
-    tasks = partitions_for(rows.sparkSession, count, _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
-    return _examples(fittable.repartition(tasks).sortWithinPartitions(*fittable.columns), formula), count
+    return fittable.repartition(partitions_for(rows.sparkSession, count, _LEAST_ROWS_PER_TASK, task_rows)), count
+
+
+def training_examples(rows: DataFrame, formula: Formula, keep: Sequence[str] = ()) -> tuple[DataFrame, int]:
+    """The complete, labelled rows as MLlib reads them, and their number.
+
+    MLlib matches rows to their bootstrap counts by position. A partition that is rebuilt after the loss of an executor
+    must therefore come back in the same order, which a shuffle alone doesn't ensure.
+    """
+    fittable, count = training_rows(rows, formula, keep, _MOST_ROWS_PER_TASK)
+    return _examples(fittable.sortWithinPartitions(*fittable.columns), formula), count
 
 
 def _shared_parameters(formula: Formula, settings: Boosting | Forest) -> dict:
@@ -124,19 +132,23 @@ def _shared_parameters(formula: Formula, settings: Boosting | Forest) -> dict:
 def fit_boosted(rows: DataFrame, formula: Formula = DEMAND, settings: Boosting = Boosting()) -> TreeModel:
     """Fit boosted regression trees on all complete, labelled rows.
 
-    The learning rate goes to MLlib unchanged. MLlib gives the first tree full weight and fits the others to the
-    gradient of the squared error, which is twice the residual, so it descends faster than textbook boosting does.
+    As in MLlib, the first tree has full weight and the others are fitted to the gradient of the squared error, which is
+    twice the residual, so the fit descends faster than textbook boosting does.
     """
-    estimator = GBTRegressor(
-        lossType="squared",
-        maxIter=settings.n_trees,
-        stepSize=settings.learning_rate,
-        minInstancesPerNode=1,
-        checkpointInterval=_TREES_PER_CHECKPOINT,
-        **_shared_parameters(formula, settings),
-    )
-    examples, count = training_examples(rows, formula)
-    return TreeModel(BOOSTED, formula, count, asdict(settings), estimator.fit(examples))
+    if settings.n_trees < 1 or not 0 < settings.learning_rate <= 1:
+        raise ValueError("a boosted model needs a tree or more, and a learning rate above 0 and at most 1")
+    parameters = dict(_shared_parameters(formula, settings), maxIter=settings.n_trees)
+    parameters["stepSize"] = rate = float(settings.learning_rate)
+    weights = [1.0] + [rate] * (settings.n_trees - 1)
+    fittable, count = training_rows(rows, formula)
+    # Sorted, so that every run draws the same rows and adds them up in the same order.
+    ordered = fittable.sortWithinPartitions(*fittable.columns)
+    cuts = estimate_cuts(ordered, count, formula, parameters["maxBins"], settings.seed)
+    grower = Grower(formula, max([parameters["maxBins"], *(len(each) + 1 for each in cuts)]), settings.max_depth)
+    blocks = bin_rows(column_blocks(ordered, formula), formula, cuts)
+    trees = [(tree, cuts, weight) for tree, weight in zip(grower.boost(blocks, weights), weights)]
+    ensemble = as_ensemble(rows.sparkSession, formula, trees, parameters)
+    return TreeModel(BOOSTED, formula, count, asdict(settings), ensemble)
 
 
 def forest_estimator(formula: Formula, settings: Forest) -> RandomForestRegressor:
