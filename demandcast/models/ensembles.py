@@ -4,24 +4,25 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 from itertools import accumulate
 
-from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.columns import FORECAST, LABEL, NAIVE_FORECAST
 from demandcast.functions.errors import error_of, rmse
 from demandcast.models.formula import DEMAND, NothingToFitError
-from demandcast.models.trees import Boosting, Forest, TreeModel, fit_boosted, forest_estimator, training_examples
+from demandcast.models.trees import Boosting, Forest, TreeModel, fit_boosted, score_by_tree, training_rows
 from demandcast.session import run_together, small_frame
 from demandcast.sources.folders import stage, staged
 
 # The chances that a bootstrap sample of many rows draws a given row at most 0, 1, 2, ... times.
 _DRAWN_AT_MOST = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
 
+# The evenly spread 64-bit numbers below which those shares lie.
+DRAW_BOUNDS = tuple(int((share - 0.5) * 2**64) for share in _DRAWN_AT_MOST)
+
 
 def ensemble_summary(model: TreeModel, train_scores: DataFrame) -> DataFrame:
     """A row per predictor with its importance, beside the model's size and the error of its scored training rows."""
@@ -81,18 +82,13 @@ def _lot(seed: int) -> str:
     return f"xxhash64(id, {seed})"
 
 
-def _lot_at(share: float) -> str:
-    """SQL for the number below which that share of the lots lies."""
-    return f"{int((share - 0.5) * 2**64)}L"
-
-
 def _is_left_out(seed: int) -> str:
-    return f"{_lot(seed)} < {_lot_at(_DRAWN_AT_MOST[0])}"
+    return f"{_lot(seed)} < {DRAW_BOUNDS[0]}L"
 
 
 def bootstrap_draws(seed: int) -> Column:
     """How often a bootstrap sample draws each row: a Poisson count with mean 1."""
-    return F.expr(" + ".join(f"int({_lot(seed)} >= {_lot_at(share)})" for share in _DRAWN_AT_MOST))
+    return F.expr(" + ".join(f"int({_lot(seed)} >= {bound}L)" for bound in DRAW_BOUNDS))
 
 
 def out_of_bag_error(rows: DataFrame, settings: Forest = Forest()) -> DataFrame:
@@ -101,21 +97,16 @@ def out_of_bag_error(rows: DataFrame, settings: Forest = Forest()) -> DataFrame:
     MLlib keeps its bootstrap samples to itself, so the trees are fitted side by side on samples that follow from the
     rows' ids. ``oob_rows`` counts the rows left out by at least one of the trees; ``naive_rmse`` is on the same rows.
     """
-    examples, _ = training_examples(rows, DEMAND, keep=["id"])
-    with staged(examples.drop(*set(DEMAND.predictors) - {NAIVE_FORECAST})) as narrow:
-        return stage(_out_of_bag_curve(narrow, settings))
+    examples, _ = training_rows(rows, DEMAND, keep=["id"])
+    with staged(examples) as written:
+        return stage(_out_of_bag_curve(written, settings))
 
 
 def _out_of_bag_curve(examples: DataFrame, settings: Forest) -> DataFrame:
     seeds = {f"tree_{tree}": settings.seed + tree for tree in range(settings.n_trees)}
-
-    def fit_tree(name: str, seed: int) -> Transformer:
-        estimator = forest_estimator(DEMAND, replace(settings, n_trees=1, seed=seed))
-        estimator.setParams(bootstrap=False, weightCol="draws", predictionCol=name)
-        return estimator.fit(examples.where(f"NOT {_is_left_out(seed)}").withColumn("draws", bootstrap_draws(seed)))
-
-    trees = run_together(examples.sparkSession, [partial(fit_tree, *each) for each in seeds.items()])
-    scored = PipelineModel(trees).transform(examples).selectExpr("*", "0D AS total", "0 AS votes")
+    samples = {name: _lot(seed) for name, seed in seeds.items()}
+    scored = score_by_tree(examples, DEMAND, settings, samples, DRAW_BOUNDS)
+    scored = scored.selectExpr("*", "0D AS total", "0 AS votes")
     for name, seed in seeds.items():
         voted = {"total": f"total + if({_is_left_out(seed)}, {name}, 0)", "votes": f"votes + int({_is_left_out(seed)})"}
         scored = scored.withColumns({column: F.expr(sql) for column, sql in voted.items()})

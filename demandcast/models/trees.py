@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
@@ -17,10 +19,11 @@ from pyspark.sql import functions as F
 
 from demandcast.columns import FORECAST
 from demandcast.models.base import Model
-from demandcast.models.binned_rows import bin_rows, column_blocks, estimate_cuts
+from demandcast.models.binned_rows import bin_rows, column_blocks, estimate_cuts, find_cuts, kept
+from demandcast.models.candidates import candidate_draws
 from demandcast.models.formula import DEMAND, Formula, NothingToFitError
 from demandcast.models.pooled_trees import Grower, as_ensemble
-from demandcast.session import partitions_for
+from demandcast.session import partitions_for, run_together
 from demandcast.sources import folders
 
 BOOSTED = "boosted"
@@ -36,6 +39,7 @@ _LABEL = "_label"
 _LEAST_ROWS_PER_TASK = 25_000
 _MOST_ROWS_PER_TASK = 1_000_000
 _MOST_BINNED_ROWS_PER_TASK = 4_000_000
+_MOST_CACHED_SAMPLES = 4
 
 
 @dataclass(frozen=True)
@@ -161,6 +165,32 @@ def forest_estimator(formula: Formula, settings: Forest) -> RandomForestRegresso
     )
 
 
+def score_by_tree(
+    rows: DataFrame, formula: Formula, settings: Forest, samples: Mapping[str, str], bounds: Sequence[int]
+) -> DataFrame:
+    """Fit a random tree to each sample of the :func:`training_rows`, and add its forecasts under the sample's name.
+
+    A sample is SQL for each row's lot, and draws the row once for each of the ascending ``bounds`` that the lot
+    reaches. The trees take consecutive seeds.
+    """
+    parameters, n_predictors = _shared_parameters(formula, settings), len(formula.predictors)
+    grower = Grower(formula, parameters["maxBins"], settings.max_depth, settings.min_leaf_rows)
+
+    def fit_tree(sample: int) -> tuple:
+        cuts = find_cuts(columns, formula, grower.n_bins, sample)
+        candidates = candidate_draws(settings.seed + sample, n_predictors, math.ceil(n_predictors / 3))
+        with kept(bin_rows(columns, formula, cuts, sample)) as blocks:
+            return grower.grow(blocks, candidates), cuts, 1.0
+
+    with kept(column_blocks(rows, formula, samples.values(), bounds)) as columns:
+        fits = [partial(fit_tree, sample) for sample in range(len(samples))]
+        trees = run_together(rows.sparkSession, fits, _MOST_CACHED_SAMPLES)
+    scored = rows.select("*", _features(formula))
+    for name, tree in zip(samples, as_ensemble(rows.sparkSession, formula, trees, parameters).trees):
+        scored = tree.setPredictionCol(name).transform(scored)
+    return scored.drop(_FEATURES)
+
+
 def fit_forest(rows: DataFrame, formula: Formula = DEMAND, settings: Forest = Forest()) -> TreeModel:
     """Fit a random regression forest on all complete, labelled rows."""
     examples, count = training_examples(rows, formula)
