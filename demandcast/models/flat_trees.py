@@ -124,17 +124,24 @@ class Rows(NamedTuple):
         bins = np.array([*rows.T[: grid.n_factors], *numeric]).astype(np.uint8)
         return cls(bins, np.rint(rows[:, -1] / grid.unit) * grid.unit - grid.start, np.zeros(len(rows), np.int64))
 
-    def histogram(self, depth: int) -> np.ndarray:
+    def terms(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each predictor of each row, its cell among a node's bins and its residual. They hold for a whole tree."""
+        cells = BINS * np.arange(len(self.bins))[:, None] + self.bins
+        return cells, self.residual[None].repeat(len(cells), axis=0).ravel()
+
+    def histogram(self, depth: int, terms: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
         """The row counts and the residual sums, by node of that depth, predictor and bin."""
-        shape = (2**depth, len(self.bins), BINS)
-        slots = (self.node * (len(self.bins) * BINS) + BINS * np.arange(len(self.bins))[:, None] + self.bins).ravel()
-        sums = [np.bincount(slots, weights, math.prod(shape)) for weights in (None, np.tile(self.residual, shape[1]))]
-        return np.array(sums).reshape(2, *shape)
+        cells, residuals = terms or self.terms()
+        slots = (cells + self.node * (len(cells) * BINS)).ravel()
+        sums = np.zeros((2, 2**depth * len(cells) * BINS))
+        np.add.at(sums[0], slots, 1.0)
+        np.add.at(sums[1], slots, residuals)
+        return sums.reshape(2, -1, len(cells), BINS)
 
     def after(self, split: Split) -> Rows:
         """The rows one level down, or back at the root with new residuals if the tree is complete."""
-        own_bins = self.bins[split.predictor[self.node], np.arange(len(self.node))]
-        node = 2 * self.node + split.goes_right[self.node, own_bins]
+        own_bins = self.bins.take((split.predictor * len(self.node)).take(self.node) + np.arange(len(self.node)))
+        node = 2 * self.node + split.goes_right.take(self.node * BINS + own_bins)
         if split.leaves is None:
             return Rows(self.bins, self.residual, node)
         return Rows(self.bins, self.residual - split.leaves[node], np.zeros_like(node))
@@ -167,9 +174,11 @@ def grow(indexed: np.ndarray, label: np.ndarray, n_factors: int, settings: Boost
     matrix, splits = np.column_stack([indexed, label]), []
     grid = Grid.of(profile(matrix), n_factors)
     rows = Rows.on(grid, matrix)
-    for depth in [*range(settings.max_depth)] * settings.n_trees:
-        splits.append(choose_split(rows.histogram(depth), grid, settings))
-        rows = rows.after(splits[-1])
+    for _ in range(settings.n_trees):
+        terms = rows.terms()
+        for depth in range(settings.max_depth):
+            splits.append(choose_split(rows.histogram(depth, terms), grid, settings))
+            rows = rows.after(splits[-1])
     return assemble(grid, splits)
 
 
@@ -190,15 +199,20 @@ def _best_splits(count: np.ndarray, total: np.ndarray, n_factors: int) -> tuple[
     """
     nodes = np.arange(len(count))
     size = count[:, :1].sum(axis=2, keepdims=True)
-    excess = total - count * (total[:, :1].sum(axis=2, keepdims=True) / np.maximum(size, 1))
-    order = np.argsort(excess[:, :n_factors] / np.maximum(count[:, :n_factors], 1), kind="stable")
-    ranked = nodes[:, None, None], np.arange(n_factors)[:, None], order
-    count[:, :n_factors], excess[:, :n_factors] = count[ranked], excess[ranked]
-    left, gain = ((values.reshape(-1, BINS) @ _UP_TO_BIN).reshape(len(nodes), -1) for values in (count, excess))
-    pairs = left * (size[:, 0] - left)
-    best = (np.square(gain, out=gain) / np.maximum(pairs, 1)).argmax(axis=1)
-    predictor, last_left = np.divmod(best, BINS)
-    goes_right = np.arange(BINS) > np.where(pairs[nodes, best] > 0, last_left, BINS)[:, None]
+    excess = count * (total[:, :1].sum(axis=2, keepdims=True) / np.maximum(size, 1))
+    np.subtract(total, excess, out=excess)
+    order = (excess[:, :n_factors] / np.maximum(count[:, :n_factors], 1)).argsort(kind="stable")
+    ranked = order + np.arange(0, count.size, BINS).reshape(len(nodes), -1, 1)[:, :n_factors]
+    count[:, :n_factors], excess[:, :n_factors] = count.take(ranked), excess.take(ranked)
+    left = (count.reshape(-1, BINS) @ _UP_TO_BIN).reshape(len(nodes), -1)
+    gain = np.matmul(excess.reshape(-1, BINS), _UP_TO_BIN, out=count.reshape(-1, BINS)).reshape(left.shape)
+    pairs = np.subtract(size[:, 0], left, out=excess.reshape(left.shape))
+    pairs *= left
+    gain *= gain
+    gain /= pairs.clip(1.0, np.inf, out=pairs)
+    best = gain.argmax(axis=1)
+    (predictor, last_left), on_left = np.divmod(best, BINS), left[nodes, best]
+    goes_right = np.arange(BINS) > np.where(on_left * (size.ravel() - on_left) > 0, last_left, BINS)[:, None]
     unordered = nodes[predictor < n_factors]
     goes_right[unordered[:, None], order[unordered, predictor[unordered]]] = goes_right[unordered]
     return predictor, goes_right

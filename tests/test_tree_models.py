@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from demandcast.columns import FORECAST, LABEL
 from demandcast.models import market_boosted
 from demandcast.models.ensembles import bootstrap_draws, error_curve, out_of_bag_error
-from demandcast.models.flat_trees import FlatTrees, grow
+from demandcast.models.flat_trees import FlatTrees, Grid, Rows, choose_split, grow, profile
 from demandcast.models.formula import DEMAND, NothingToFitError
 from demandcast.models.market_boosted import fit_market_boosted, score_market_boosted
 from demandcast.models.market_linear import score_market_linear
@@ -255,3 +255,13 @@ def test_two_rows_may_split_and_one_row_may_not():
     values, settings = np.array([[0.0, 1], [0, 2]]), Boosting(n_trees=50)
     assert_allclose(grow(values, np.array([0.0, 10]), 1, settings).predict(values), [5 * 0.9**50, 10 - 5 * 0.9**50])
     assert_allclose(grow(values[:1], np.array([3.0]), 1, settings).predict(values), [3, 3])
+
+
+def test_the_terms_of_a_trees_root_serve_all_its_levels():
+    matrix = np.random.default_rng(5).integers(0, 7, (300, 4)) * 1.0
+    grid = Grid.of(profile(matrix), n_factors=1)
+    rows = Rows.on(grid, matrix)
+    terms = rows.terms()
+    for depth in range(SMALL.max_depth):
+        assert np.array_equal(rows.histogram(depth, terms), rows.histogram(depth))
+        rows = rows.after(choose_split(rows.histogram(depth), grid, SMALL))
