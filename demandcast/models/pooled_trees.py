@@ -17,7 +17,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.models.binned_rows import STORAGE, Routes, histograms, with_trees
+from demandcast.models.binned_rows import BinnedRows, Routes, forecasts_after, histograms, persisted, with_forecasts
 from demandcast.models.formula import Formula
 from demandcast.session import small_frame
 from demandcast.sources import folders
@@ -28,7 +28,7 @@ LEAST_DERIVED_ROWS = 200_000
 _MOST_NODES_PER_PASS = 1024
 
 # After so many trees the forecasts are rebuilt from the input, which keeps their lineage short.
-_LONGEST_LINEAGE = 50
+_LONGEST_LINEAGE = 25
 
 _NODES = (
     "treeID int, id int, prediction double, impurity double, impurityStats array<double>, rawCount long, gain double,"
@@ -67,29 +67,34 @@ class Grower:
         if not 0 <= self.max_depth <= 30 or self.min_leaf_rows < 1:
             raise ValueError("the depth must lie between 0 and 30, and a leaf must need a row or more")
 
-    def grow(self, blocks: RDD, draw_candidates: Callable[[int], np.ndarray] | None = None) -> list[Node]:
-        """A tree's nodes, root first. ``draw_candidates`` gives the predictors that so many nodes may choose from."""
-        tree, waiting, parents = [Node(np.ones(4), 0)], [0], {}
+    def grow(
+        self, blocks: RDD, draw_candidates: Callable[[int], np.ndarray] | None = None, n_rows: int = 0
+    ) -> list[Node]:
+        """A tree's nodes, root first. ``draw_candidates`` gives the predictors that so many nodes may choose from.
+
+        Where every row counts once, giving their number allows faster passes.
+        """
+        tree, waiting, parents = [Node(np.array([1.0, n_rows, 0, 0]), 0)], [0], {}
         while waiting:
             nodes, waiting = waiting[:_MOST_NODES_PER_PASS], waiting[_MOST_NODES_PER_PASS:]
             every = np.tile(np.arange(len(self.formula.predictors)), (len(nodes), 1))
             candidates = draw_candidates(len(nodes)) if draw_candidates else every
-            sums = self._sums(blocks, tree, nodes, candidates, parents)
+            sums = self._sums(blocks, tree, nodes, candidates, parents, counts_once=n_rows > 0)
             waiting = self._split(tree, nodes, candidates, sums)[::-1] + waiting
             parents = {} if draw_candidates else dict(zip(nodes, sums.swapaxes(0, 1)))
         return tree
 
-    def boost(self, blocks: RDD, weights: Sequence[float]) -> list[list[Node]]:
+    def boost(self, rows: BinnedRows, weights: Sequence[float]) -> list[list[Node]]:
         """A tree for each weight. The first explains the labels, and the others the gradient of the squared error."""
-        trees, routes, current = [], [], blocks.map(tuple)
-        kept = [current.persist(STORAGE)]
+        trees, routes, kept, current = [], [], [], rows.blocks
         try:
             for weight in weights:
                 if trees:
                     is_rebuilt = len(trees) % _LONGEST_LINEAGE == 0
-                    current = with_trees(blocks, routes[:]) if is_rebuilt else with_trees(current, routes[-1:])
-                    kept.append(current.persist(STORAGE))
-                trees.append(self.grow(current))
+                    start, added = (rows.blocks, routes[:]) if is_rebuilt else (current, routes[-1:])
+                    kept.append(persisted(forecasts_after(start, added)))
+                    current = with_forecasts(rows.blocks, kept[-1])
+                trees.append(self.grow(current, n_rows=rows.n_rows))
                 routes.append((self._routes(trees[-1]), weight))
                 if len(kept) > 1:
                     kept.pop(0).unpersist()
@@ -99,7 +104,7 @@ class Grower:
         return trees
 
     def _routes(self, tree: list[Node]) -> Routes:
-        child = np.arange(len(tree))[:, None].repeat(self.n_bins, axis=1)
+        child = np.arange(len(tree), dtype=np.min_scalar_type(len(tree)))[:, None].repeat(self.n_bins, axis=1)
         for by_bin, node in zip(child, tree):
             if node.left >= 0:
                 by_bin[:], by_bin[node.left_bins] = node.left + 1, node.left
@@ -107,7 +112,13 @@ class Grower:
         return Routes(predictors, child, values, max(node.depth for node in tree))
 
     def _sums(
-        self, blocks: RDD, tree: list[Node], nodes: list[int], candidates: np.ndarray, parents: Mapping[int, np.ndarray]
+        self,
+        blocks: RDD,
+        tree: list[Node],
+        nodes: list[int],
+        candidates: np.ndarray,
+        parents: Mapping[int, np.ndarray],
+        counts_once: bool,
     ) -> np.ndarray:
         derived = {}
         for parent in parents:
@@ -117,7 +128,8 @@ class Grower:
                 if tree[larger].sums[1] >= LEAST_DERIVED_ROWS:
                     derived[larger] = smaller
         counted = [each for each in nodes if each not in derived]
-        found = histograms(blocks, self._routes(tree), counted, candidates[np.isin(nodes, counted)])
+        n_rows = sum(tree[each].sums[1] for each in counted) if counts_once else 0
+        found = histograms(blocks, self._routes(tree), counted, candidates[np.isin(nodes, counted)], n_rows)
         sums = dict(zip(counted, found.swapaxes(0, 1)))
         sums.update({each: parents[tree[each].parent] - sums[sibling] for each, sibling in derived.items()})
         return np.stack([sums[each] for each in nodes], axis=1)

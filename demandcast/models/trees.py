@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -18,8 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.columns import FORECAST
+from demandcast.functions.literals import quoted
 from demandcast.models.base import Model
-from demandcast.models.binned_rows import bin_rows, column_blocks, estimate_cuts, find_cuts, kept
+from demandcast.models.binned_rows import BinnedRows, bin_rows, cached_bins, column_blocks, find_cuts, kept
 from demandcast.models.candidates import candidate_draws
 from demandcast.models.formula import DEMAND, Formula, NothingToFitError
 from demandcast.models.pooled_trees import Grower, as_ensemble
@@ -34,6 +36,7 @@ BINS = 32
 
 _FEATURES = "_features"
 _LABEL = "_label"
+_LEAD = "_lead"
 
 # A fit is hundreds of short passes, so a task must have enough rows to outweigh the cost of starting it.
 _LEAST_ROWS_PER_TASK = 25_000
@@ -128,8 +131,35 @@ def training_examples(rows: DataFrame, formula: Formula, keep: Sequence[str] = (
     return _examples(fittable.sortWithinPartitions(*fittable.columns), formula), count
 
 
+def binned_training_rows(
+    rows: DataFrame, formula: Formula, seed: int, task_rows: int = _MOST_BINNED_ROWS_PER_TASK
+) -> AbstractContextManager[BinnedRows]:
+    """The complete, labelled rows, binned and cached for the length of a block."""
+    fittable, _ = training_rows(rows, formula, task_rows=task_rows)
+    # Sorted, so that every run draws the same rows and adds them up in the same order.
+    return cached_bins(_in_order(fittable, formula), formula, _most_bins(formula), seed)
+
+
+def _in_order(rows: DataFrame, formula: Formula) -> DataFrame:
+    """Complete rows, sorted within their partitions by the formula's columns.
+
+    Spark compares the first sort key without fetching the rows, so the factors and the next column also go ahead as one
+    number that rises with them.
+    """
+    spans, lead = [max(factor.levels) - min(factor.levels) + 1 for factor in formula.factors], "0D"
+    if math.prod(spans) < 2**40:
+        for factor, span in zip(formula.factors, spans):
+            lead = f"({lead}) * {span} + (bigint({quoted(factor.column)}) - {min(factor.levels)})"
+        lead = f"({lead}) * 4 + atan(double({quoted(formula.columns[len(spans)])}))"
+    return rows.withColumn(_LEAD, F.expr(lead)).sortWithinPartitions(_LEAD, *formula.columns).drop(_LEAD)
+
+
+def _most_bins(formula: Formula, cuts: Sequence[Sequence[float]] = ()) -> int:
+    return max([BINS, *[len(factor.levels) for factor in formula.factors], *[len(each) + 1 for each in cuts]])
+
+
 def _shared_parameters(formula: Formula, settings: Boosting | Forest) -> dict:
-    bins = max([BINS, *[len(factor.levels) for factor in formula.factors]])
+    bins = _most_bins(formula)
     return dict(featuresCol=_FEATURES, labelCol=_LABEL, maxBins=bins, maxDepth=settings.max_depth, seed=settings.seed)
 
 
@@ -144,15 +174,11 @@ def fit_boosted(rows: DataFrame, formula: Formula = DEMAND, settings: Boosting =
     parameters = dict(_shared_parameters(formula, settings), maxIter=settings.n_trees)
     parameters["stepSize"] = rate = float(settings.learning_rate)
     weights = [1.0] + [rate] * (settings.n_trees - 1)
-    fittable, count = training_rows(rows, formula)
-    # Sorted, so that every run draws the same rows and adds them up in the same order.
-    ordered = fittable.sortWithinPartitions(*fittable.columns)
-    cuts = estimate_cuts(ordered, count, formula, parameters["maxBins"], settings.seed)
-    grower = Grower(formula, max([parameters["maxBins"], *(len(each) + 1 for each in cuts)]), settings.max_depth)
-    blocks = bin_rows(column_blocks(ordered, formula), formula, cuts)
-    trees = [(tree, cuts, weight) for tree, weight in zip(grower.boost(blocks, weights), weights)]
+    with binned_training_rows(rows, formula, settings.seed) as binned:
+        grown = Grower(formula, _most_bins(formula, binned.cuts), settings.max_depth).boost(binned, weights)
+    trees = [(tree, binned.cuts, weight) for tree, weight in zip(grown, weights)]
     ensemble = as_ensemble(rows.sparkSession, formula, trees, parameters)
-    return TreeModel(BOOSTED, formula, count, asdict(settings), ensemble)
+    return TreeModel(BOOSTED, formula, binned.n_rows, asdict(settings), ensemble)
 
 
 def forest_estimator(formula: Formula, settings: Forest) -> RandomForestRegressor:

@@ -37,6 +37,14 @@ def to_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=np.float64).T
 
 
+def from_arrays(column: pa.ListArray) -> np.ndarray:
+    """A column of equally long arrays as a matrix, with NaN for null.
+
+    Spark hands one column of arrays to Python faster than a column per number.
+    """
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
 def to_struct(record: Mapping[str, Any]) -> pa.StructArray:
     """An Arrow column of one struct, with its fields in the record's order."""
     return pa.StructArray.from_arrays([pa.array([value]) for value in record.values()], names=list(record))

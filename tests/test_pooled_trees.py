@@ -10,7 +10,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from demandcast.columns import FORECAST, LABEL
-from demandcast.models import pooled_trees
+from demandcast.models import binned_rows, pooled_trees
 from demandcast.models.binned_rows import bin_rows, column_blocks, find_cuts, kept
 from demandcast.models.formula import DEMAND, Formula
 from demandcast.models.trees import BINS, BOOSTED, Boosting, TreeModel, fit_boosted, training_examples
@@ -60,3 +60,39 @@ def test_deriving_siblings_and_rebuilding_forecasts_change_no_fit(spark, odd_dir
 def test_numbers_that_are_not_finite_are_refused(spark):
     with pytest.raises(Py4JJavaError, match="must not be NaN"):
         fit_boosted(spark.range(9).selectExpr("if(id = 3, double('NaN'), id) AS x", f"id AS {LABEL}"), ONE_NUMBER)
+
+
+def test_counting_predictors_in_pairs_changes_no_fit(spark, odd_dir, monkeypatch):
+    train, settings = TRAIN_ROWS.load(spark, odd_dir), Boosting(n_trees=3, max_depth=3)
+    singly = fit_boosted(train, settings=settings)
+    monkeypatch.setattr(binned_rows, "_LEAST_PAIRED_ROWS", 1)
+    monkeypatch.setattr(binned_rows, "_histogram", None)
+    paired = fit_boosted(train, settings=settings)
+    assert paired.importances() == pytest.approx(singly.importances())
+    assert_same(paired.score_table(train), singly.score_table(train))
+
+
+def test_a_fit_counts_its_rows_and_then_reads_them_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(0, 100, numPartitions=2).selectExpr("id AS x", f"id % 7 AS {LABEL}")
+    fit_boosted(rows.mapInArrow(watched, rows.schema), ONE_NUMBER, Boosting(n_trees=2, max_depth=1))
+    assert seen.value == 2 * 100
+
+
+@pytest.mark.parametrize("depth", [0, 1, 6, 7])
+def test_testing_whole_columns_finds_the_leaves_of_each_rows_path(depth):
+    chance, n_nodes = np.random.default_rng(depth), 2 ** (depth + 1) - 1
+    child = np.arange(n_nodes)[:, None].repeat(BINS, axis=1)
+    for node in range(n_nodes // 2):
+        goes_right = chance.random(BINS) < 0.5 if node % 2 else np.arange(BINS) > chance.integers(BINS)
+        child[node] = 2 * node + 1 + goes_right
+    routes = binned_rows.Routes(chance.integers(0, 3, n_nodes), child, np.zeros(n_nodes), depth)
+    bins, rows = chance.integers(0, BINS, (3, 5000), np.uint8), np.arange(0, 5000, 3)
+    assert np.array_equal(routes.leaf_finder()(bins), routes.leaves(bins))
+    assert np.array_equal(routes.leaf_finder()(bins, rows), routes.leaves(bins)[rows])
