@@ -197,6 +197,23 @@ def as_columns(batches: Sequence[pa.ListArray]) -> np.ndarray:
     return np.hstack([np.ascontiguousarray(from_arrays(batch).T) for batch in batches])
 
 
+def in_blocks(batches: Iterable[pa.RecordBatch | pa.Array]) -> Iterator[list]:
+    """Consecutive batches in groups of about a block's rows."""
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= _BLOCK_ROWS:
+            yield pending
+            pending = []
+    if pending:
+        yield pending
+
+
+def bin_values(columns: Sequence[np.ndarray], cuts: Sequence[np.ndarray]) -> np.ndarray:
+    """The bins of some columns of numbers, each by its own thresholds. NaN lies above all of them."""
+    return np.array([_bins(own_cuts, _narrowed(values)) for own_cuts, values in zip(cuts, columns, strict=True)])
+
+
 def persisted(blocks: RDD) -> RDD:
     """Blocks that are cached one by one when first read, so that ``zip`` needn't regroup them on every pass."""
     return blocks._reserialize(BatchedSerializer(CPickleSerializer(), 1)).persist(STORAGE)
@@ -270,14 +287,7 @@ def _packed(bounds: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         columns += [bounds.searchsorted(each.to_numpy(), "right") for each in lots]
         return pa.record_batch({"columns": [pickle.dumps(list(map(_narrowed, columns)))]})
 
-    pending = []
-    for batch in batches:
-        pending.append(batch)
-        if sum(map(len, pending)) >= _BLOCK_ROWS:
-            yield pack(pending)
-            pending = []
-    if pending:
-        yield pack(pending)
+    return map(pack, in_blocks(batches))
 
 
 def _drawn(columns: RDD, formula: Formula, sample: int | None) -> RDD:
@@ -302,7 +312,7 @@ def _tally(values: np.ndarray, draws: np.ndarray | None) -> tuple[np.ndarray, np
 
 def _bins(cuts: np.ndarray, values: np.ndarray) -> np.ndarray:
     small = np.min_scalar_type(len(cuts))
-    if values.itemsize > 2:
+    if values.itemsize > 2 or values.max() > 4 * len(values):
         return cuts.searchsorted(values).astype(small)
     return cuts.searchsorted(np.arange(int(values.max()) + 1)).astype(small).take(values)
 

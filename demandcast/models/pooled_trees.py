@@ -1,4 +1,4 @@
-"""Growing regression trees on all rows, with one Spark job per level, and handing them to MLlib to score and store.
+"""Growing regression trees on all rows, with one Spark job per level, and handing them to MLlib to describe and store.
 
 Thresholds, gains, ties and pruning follow MLlib's rules. Its own fit caches several objects per row and rebuilds them
 for every tree, which outgrows the executors' memory; here a row takes a byte per predictor, its label and a forecast.

@@ -6,7 +6,7 @@ import math
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
@@ -25,6 +25,7 @@ from demandcast.models.binned_rows import BinnedRows, bin_rows, cached_bins, col
 from demandcast.models.candidates import candidate_draws
 from demandcast.models.formula import DEMAND, Formula, NothingToFitError
 from demandcast.models.pooled_trees import Grower, as_ensemble
+from demandcast.models.tree_forecasts import RoutedTrees
 from demandcast.session import partitions_for, run_together
 from demandcast.sources import folders
 
@@ -65,13 +66,17 @@ class Forest:
     seed: int = 42
 
 
+def _numbers(formula: Formula) -> list[Column]:
+    """The predictors as numbers. A missing value becomes 0."""
+    return [F.expr(f"coalesce(double({value}), 0D)") for value in formula.inputs_sql]
+
+
 def _features(formula: Formula) -> Column:
-    """The predictors as a vector whose metadata marks the factors as unordered. A missing value becomes 0."""
+    """The predictors as a vector whose metadata marks the factors as unordered."""
     nominal = [{"idx": place, "num_vals": len(factor.levels)} for place, factor in enumerate(formula.factors)]
     numeric = [{"idx": place} for place in range(len(nominal), len(formula.predictors))]
     metadata = {"ml_attr": {"num_attrs": len(formula.predictors), "attrs": {"nominal": nominal, "numeric": numeric}}}
-    values = ", ".join(f"coalesce(double({value}), 0D)" for value in formula.inputs_sql)
-    return array_to_vector(F.expr(f"array({values})")).alias(_FEATURES, metadata=metadata)
+    return array_to_vector(F.array(_numbers(formula))).alias(_FEATURES, metadata=metadata)
 
 
 def _examples(rows: DataFrame, formula: Formula) -> DataFrame:
@@ -84,10 +89,14 @@ class TreeModel(Model):
 
     ensemble: GBTRegressionModel | RandomForestRegressionModel
 
+    @cached_property
+    def _routed(self) -> RoutedTrees:
+        return RoutedTrees.of(self.ensemble, self.formula)
+
     def score(self, rows: DataFrame, output: str = FORECAST) -> DataFrame:
-        featured = rows.select("*", _features(self.formula))
-        scored = self.ensemble.transform(featured, {self.ensemble.predictionCol: output})
-        return scored.withColumn(output, F.when(self.formula.is_complete(), F.col(output))).drop(_FEATURES)
+        total = self._routed.total(_numbers(self.formula))
+        forecast = total if isinstance(self.ensemble, GBTRegressionModel) else total / len(self._routed.trees)
+        return rows.withColumn(output, F.when(self.formula.is_complete(), forecast))
 
     def importances(self) -> dict[str, float]:
         """Each predictor's share of the squared error that splits removed."""
