@@ -185,8 +185,7 @@ def bin_rows(columns: RDD, formula: Formula, cuts: Sequence[np.ndarray], sample:
 
     def binned(block: tuple) -> tuple:
         (*predictors, labels), draws = block
-        if not all(np.isfinite(each).all() for each in (*predictors, labels)):
-            raise ValueError("labels and predictors must not be NaN or infinite")
+        require_finite([*predictors, labels])
         return np.array([*predictors[:n_factors], *map(_bins, cuts, predictors[n_factors:])]), labels, draws, None
 
     return _drawn(columns, formula, sample).map(binned)
@@ -209,6 +208,12 @@ def in_blocks(batches: Iterable[pa.RecordBatch | pa.Array]) -> Iterator[list]:
         yield pending
 
 
+def require_finite(columns: Iterable[np.ndarray]) -> None:
+    """Fail unless every value can be fitted or measured against."""
+    if not all(np.isfinite(each).all() for each in columns):
+        raise ValueError("labels and predictors must not be NaN or infinite")
+
+
 def bin_values(columns: Sequence[np.ndarray], cuts: Sequence[np.ndarray]) -> np.ndarray:
     """The bins of some columns of numbers, each by its own thresholds. NaN lies above all of them."""
     return np.array([_bins(own_cuts, _narrowed(values)) for own_cuts, values in zip(cuts, columns, strict=True)])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate
 from typing import TYPE_CHECKING
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from demandcast.models.binned_rows import Routes, as_columns, bin_values, in_blocks
+from demandcast.models.binned_rows import Routes, as_columns, bin_values, in_blocks, require_finite
 from demandcast.models.formula import Formula
 
 if TYPE_CHECKING:
@@ -50,6 +51,12 @@ class RoutedTrees:
         self._finders = self._finders or [routes.leaf_finder() for routes in self.trees]
         return (routes.value.take(find(bins), mode="wrap") for routes, find in zip(self.trees, self._finders))
 
+    def squared_errors(self, indexed: np.ndarray) -> np.ndarray:
+        """For a matrix of predictors and labels, its number of rows and then their squared error after each tree."""
+        *predictors, labels = indexed.T
+        require_finite(indexed.T)
+        return np.array([len(labels), *(np.square(labels - each).sum() for each in accumulate(self.terms(predictors)))])
+
     def total(self, predictors: Sequence[Column]) -> Column:
         """The sum of all trees' weighted values. No predictor may be null."""
 

@@ -8,6 +8,7 @@ from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
 from functools import cached_property, partial
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -26,6 +27,7 @@ from demandcast.models.candidates import candidate_draws
 from demandcast.models.formula import DEMAND, Formula, NothingToFitError
 from demandcast.models.pooled_trees import Grower, as_ensemble
 from demandcast.models.tree_forecasts import RoutedTrees
+from demandcast.operators.summaries import Summariser, collect_summaries
 from demandcast.session import partitions_for, run_together
 from demandcast.sources import folders
 
@@ -104,10 +106,13 @@ class TreeModel(Model):
 
     def error_by_trees(self, rows: DataFrame) -> list[float | None]:
         """A boosted model's mean squared error on the complete, labelled rows after each tree, from a single pass."""
-        examples = _examples(self.formula.fittable(rows), self.formula)
-        if examples.isEmpty():
+        indexed = self.formula.indexed(self.formula.fittable(rows))
+        as_doubles = indexed.withColumns({name: F.expr(f"double({quoted(name)})") for name in self.formula.columns})
+        summariser = Summariser(self._routed.squared_errors, np.add)
+        if not (found := collect_summaries(as_doubles, F.lit(0), self.formula.columns, summariser)):
             return [None] * self.settings["n_trees"]
-        return list(self.ensemble.evaluateEachIteration(examples, "squared"))
+        n_rows, *totals = found[0].tolist()
+        return [total / n_rows for total in totals]
 
     def save_parameters(self, folder: str) -> dict:
         self.ensemble.save(folders.join(folder, "ensemble"))

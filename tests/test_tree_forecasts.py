@@ -32,3 +32,10 @@ def test_values_on_thresholds_and_beyond_all_take_the_branches_of_mllib(spark, d
     rows = spark.range(1).select(F.explode(F.lit(values)).alias("x"))
     both = model.ensemble.transform(model.score(rows).withColumn("_features", array_to_vector(F.array("x")))).collect()
     assert [row[FORECAST] for row in both] == [row.prediction for row in both]
+
+
+def test_errors_by_trees_equal_those_of_mllib_and_take_one_scan(spark, odd_dir, rows_read):
+    model, test = fit_boosted(TRAIN_ROWS.load(spark, odd_dir), settings=Boosting(3, 3)), TEST_ROWS.load(spark, odd_dir)
+    wanted = model.ensemble.evaluateEachIteration(training_examples(test, DEMAND)[0], "squared")
+    assert model.error_by_trees(test) == pytest.approx(list(wanted), rel=1e-12)
+    assert rows_read(lambda: model.error_by_trees(test)) == test.count()
