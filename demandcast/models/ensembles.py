@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import accumulate
 
@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from demandcast.columns import FORECAST, LABEL, NAIVE_FORECAST
 from demandcast.functions.errors import error_of, rmse
 from demandcast.models.formula import DEMAND, NothingToFitError
-from demandcast.models.trees import Boosting, Forest, TreeModel, fit_boosted, score_by_tree, training_rows
+from demandcast.models.trees import (
+    Boosting,
+    Forest,
+    TreeModel,
+    binned_training_rows,
+    boosted_models,
+    score_by_tree,
+    training_rows,
+)
 from demandcast.session import run_together, small_frame
 from demandcast.sources.folders import stage, staged
 
@@ -53,23 +61,24 @@ def tune_boosted(
 ) -> tuple[TreeModel, DataFrame]:
     """The boosted model with the lowest validation error, and a row for every depth and number of trees tried.
 
-    A smaller model is the start of a larger one, so each depth is fitted once. Ties go to less depth, then fewer trees.
+    A smaller model is the start of a larger one, so each depth is fitted once, and all share one cache of the rows.
+    Ties go to less depth, then fewer trees.
     """
     spark = fit.sparkSession
     validation_rows = DEMAND.fittable(validation).count()
     if validation_rows == 0:
         raise NothingToFitError("no complete, labelled row is left to validate on")
 
-    def try_depth(depth: int) -> tuple[TreeModel, list[float]]:
-        model = fit_boosted(fit, settings=Boosting(n_trees=max(sizes), max_depth=depth))
-        return model, model.error_by_trees(validation)
+    def try_depth(depth: int) -> tuple[Callable[[int], TreeModel], list[float]]:
+        model_of = boosted_models(binned, Boosting(n_trees=max(sizes), max_depth=depth))
+        return model_of, model_of(max(sizes)).error_by_trees(validation)
 
-    tried = dict(zip(depths, run_together(spark, [partial(try_depth, depth) for depth in depths])))
+    with binned_training_rows(fit, DEMAND, Boosting.seed) as binned:
+        tried = dict(zip(depths, run_together(spark, [partial(try_depth, depth) for depth in depths])))
     grid = [(math.sqrt(errors[size - 1]), depth, size) for depth, (_, errors) in tried.items() for size in sizes]
     _, best_depth, best_size = best = min(grid)
-    chosen, _ = tried[best_depth]
-    if best_size < max(sizes):
-        chosen = fit_boosted(fit, settings=Boosting(n_trees=best_size, max_depth=best_depth))
+    model_of, _ = tried[best_depth]
+    chosen = model_of(best_size)
     return chosen, small_frame(
         spark,
         [(*trial[1:], chosen.fit_rows, validation_rows, trial[0], trial == best) for trial in grid],

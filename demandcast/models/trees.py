@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
@@ -183,16 +183,31 @@ def fit_boosted(rows: DataFrame, formula: Formula = DEMAND, settings: Boosting =
     As in MLlib, the first tree has full weight and the others are fitted to the gradient of the squared error, which is
     twice the residual, so the fit descends faster than textbook boosting does.
     """
+    _check_boosting(settings)
+    with binned_training_rows(rows, formula, settings.seed) as binned:
+        return boosted_models(binned, settings)(settings.n_trees)
+
+
+def boosted_models(rows: BinnedRows, settings: Boosting) -> Callable[[int], TreeModel]:
+    """Grow the trees of :func:`fit_boosted`, and give a function that makes a model of the first so many."""
+    _check_boosting(settings)
+    formula, rate = rows.formula, float(settings.learning_rate)
+    weights = [1.0] + [rate] * (settings.n_trees - 1)
+    grown = Grower(formula, _most_bins(formula, rows.cuts), settings.max_depth).boost(rows, weights)
+    trees = [(tree, rows.cuts, weight) for tree, weight in zip(grown, weights)]
+
+    def model_of(n_trees: int) -> TreeModel:
+        _check_boosting(smaller := replace(settings, n_trees=n_trees))
+        parameters = dict(_shared_parameters(formula, smaller), maxIter=n_trees, stepSize=rate)
+        ensemble = as_ensemble(rows.spark, formula, trees[:n_trees], parameters)
+        return TreeModel(BOOSTED, formula, rows.n_rows, asdict(smaller), ensemble)
+
+    return model_of
+
+
+def _check_boosting(settings: Boosting) -> None:
     if settings.n_trees < 1 or not 0 < settings.learning_rate <= 1:
         raise ValueError("a boosted model needs a tree or more, and a learning rate above 0 and at most 1")
-    parameters = dict(_shared_parameters(formula, settings), maxIter=settings.n_trees)
-    parameters["stepSize"] = rate = float(settings.learning_rate)
-    weights = [1.0] + [rate] * (settings.n_trees - 1)
-    with binned_training_rows(rows, formula, settings.seed) as binned:
-        grown = Grower(formula, _most_bins(formula, binned.cuts), settings.max_depth).boost(binned, weights)
-    trees = [(tree, binned.cuts, weight) for tree, weight in zip(grown, weights)]
-    ensemble = as_ensemble(rows.sparkSession, formula, trees, parameters)
-    return TreeModel(BOOSTED, formula, binned.n_rows, asdict(settings), ensemble)
 
 
 def forest_estimator(formula: Formula, settings: Forest) -> RandomForestRegressor:
