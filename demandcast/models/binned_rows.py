@@ -20,7 +20,7 @@ from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.functions.literals import quoted
-from demandcast.models.candidates import threshold_rows
+from demandcast.models.candidates import poisson_draws, threshold_rows
 from demandcast.models.formula import Formula, NothingToFitError
 from demandcast.operators.summaries import from_arrays
 
@@ -265,6 +265,37 @@ def histograms(blocks: RDD, routes: Routes, nodes: Sequence[int], candidates: np
     return _total(blocks.mapPartitions(partial(add_up, routes, nodes, candidates)), np.add)
 
 
+def bootstrap_counts(rows: BinnedRows, n_samples: int, seed: int) -> RDD:
+    """For each block, how often each of so many bootstrap samples draws each row, in a byte apiece."""
+    sizes = rows.sizes
+
+    def by_block(partition: int, arrays: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+        (draws,) = arrays
+        for block in np.split(draws.reshape(-1, n_samples), np.cumsum(sizes[partition], dtype=np.intp))[:-1]:
+            yield np.ascontiguousarray(block.T)
+
+    n_places = max(map(sum, sizes)) * n_samples
+    return poisson_draws(rows.spark, len(sizes), n_places, seed).mapPartitionsWithIndex(by_block)
+
+
+def sample_histograms(blocks: RDD, counts: RDD, wanted: Sequence[tuple[int, Routes, list[int], np.ndarray]]) -> RDD:
+    """The :func:`histograms` of many trees from one pass, by their places in ``wanted``. They stay on the executors.
+
+    Each is asked for by its sample among the :func:`bootstrap_counts`, its routes, its nodes and their candidates.
+    """
+
+    def add_up(pairs: Iterator[tuple]) -> Iterator[tuple[int, np.ndarray]]:
+        held = list(pairs)
+        for place, (sample, *level) in enumerate(wanted):
+            drawn = ((bins, labels, draws[sample], None) for (bins, labels, _, _), draws in held)
+            yield place, _bootstrap_histogram(*level, drawn)
+
+    n_tasks = min(len(wanted), blocks.getNumPartitions())
+    totals = blocks.zip(counts).mapPartitions(add_up).reduceByKey(np.add, n_tasks)
+    # A row that is drawn twice counts as two, so the weight is also the row count.
+    return totals.mapValues(lambda sums: sums[[0, 0, 1, 2]].swapaxes(1, 2))
+
+
 def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Values at places that are known to exist. This mode is twice as fast as the one that checks them."""
     return values.take(places, mode="wrap")
@@ -409,6 +440,24 @@ def _paired_histogram(routes: Routes, nodes: Sequence[int], candidates: np.ndarr
     return [np.stack([counts, counts, moments.real, moments.imag])]
 
 
+def _bootstrap_histogram(
+    routes: Routes, nodes: Sequence[int], candidates: np.ndarray, blocks: Iterable[tuple]
+) -> np.ndarray:
+    """The weight, sum and sum of squares by candidate, node and bin."""
+    n_bins = routes.child.shape[1]
+    weights = np.zeros((candidates.shape[1], len(nodes) * n_bins))
+    moments = np.zeros(weights.shape, np.complex128)
+    for bins, rows, slot, weight, moment in _in_nodes(routes, nodes, blocks):
+        first_cells = slot * n_bins
+        for place, predictors in enumerate(candidates.T):
+            cells = _at(predictors * bins.shape[1], slot)
+            cells += rows
+            np.add(first_cells, _at(bins, cells), out=cells)
+            np.add.at(moments[place], cells, moment)
+            np.add.at(weights[place], cells, weight)
+    return np.stack([weights, moments.real, moments.imag]).reshape(3, -1, len(nodes), n_bins)
+
+
 def _histogram(routes: Routes, nodes: Sequence[int], candidates: np.ndarray, blocks: Iterator[tuple]) -> list:
     n_bins = routes.child.shape[1]
     sizes, moments = both = np.zeros((2, candidates.shape[1], len(nodes) * n_bins), np.complex128)

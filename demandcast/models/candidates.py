@@ -1,15 +1,19 @@
-"""The random choices behind a tree: each node's predictors, and the rows that place the thresholds.
+"""The random choices behind a tree: its bootstrap sample, each node's predictors, and the rows that place thresholds.
 
 A seed gives the same ones as it does in MLlib.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark import RDD
+from pyspark.serializers import NoOpSerializer
+from pyspark.sql import DataFrame, SparkSession
+
+_DRAWS_AT_A_TIME = 1 << 18
 
 
 def candidate_draws(seed: int, n_predictors: int, n_drawn: int) -> Callable[[int], np.ndarray]:
@@ -38,6 +42,37 @@ def threshold_rows(rows: DataFrame, share: float, seed: int) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataFrame(drawn, rows._jdf.schema()), spark)
 
 
+def poisson_draws(spark: SparkSession, n_partitions: int, n_places: int, seed: int) -> RDD:
+    """An array in each partition: how often a sample with replacement draws each of so many places.
+
+    Of Spark's samplers, only the stratified one seeds its partitions as a forest does, so all places form one stratum.
+    A drawn place travels as its lowest byte. That tells it from the one before, as the chance of skipping 255 is nil.
+    """
+
+    def count(drawn: bytes) -> np.ndarray:
+        steps = np.diff(np.frombuffer(drawn, np.uint8), prepend=np.uint8(0))
+        draws, reached = np.zeros(n_places, np.uint8), 0
+        for start in range(0, len(steps), _DRAWS_AT_A_TIME):
+            counts = np.bincount(steps[start : start + _DRAWS_AT_A_TIME].cumsum(dtype=np.intp))
+            draws[reached : reached + len(counts)] += counts.astype(np.uint8)
+            reached += len(counts) - 1
+        return draws
+
+    places = spark.range(0, n_partitions * n_places, numPartitions=n_partitions)
+    keyed = places.selectExpr("0", f"tinyint((id % {n_places} + 128 & 255) - 128)")._jdf
+    encoders, pairs = spark._jvm.org.apache.spark.sql.Encoders, spark._jvm.org.apache.spark.api.java.JavaPairRDD
+    key, byte = encoders.scalaInt(), encoders.scalaByte()
+    stratum = pairs.fromRDD(getattr(keyed, "as")(encoders.tuple(key, byte)).rdd(), key.clsTag(), byte.clsTag())
+    sample = stratum.sampleByKey(True, {0: 1.0}, seed + 1).values().rdd().glom()
+    return RDD(sample.toJavaRDD(), spark.sparkContext, NoOpSerializer()).map(count)
+
+
+def splitting_order(spark: SparkSession, trees: Iterable[int]) -> list[int]:
+    """The order in which a forest's trees split, which deals the next predictors to them: that of a Scala map."""
+    keys = spark._jvm.PythonUtils.toScalaMap(dict.fromkeys(sorted(trees), 0)).keysIterator()
+    return list(map(int, keys.mkString(" ").split()))
+
+
 def _first_states(seeds: list[int]) -> np.ndarray:
     words = np.array(seeds, ">u8").view("<u4").reshape(-1, 2).T
     low = _murmur(words, np.full(len(seeds), 0x3C074A61, np.uint32))

@@ -10,14 +10,24 @@ import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD
-from pyspark.ml.regression import GBTRegressionModel
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.models.binned_rows import BinnedRows, Routes, forecasts_after, histograms, persisted, with_forecasts
+from demandcast.models.binned_rows import (
+    BinnedRows,
+    Routes,
+    forecasts_after,
+    histograms,
+    persisted,
+    sample_histograms,
+    with_forecasts,
+)
+from demandcast.models.candidates import splitting_order
 from demandcast.models.formula import Formula
 from demandcast.session import small_frame
 from demandcast.sources import folders
@@ -50,8 +60,18 @@ class Node:
 
     @property
     def value(self) -> float:
-        """The mean of what its rows have left to explain."""
-        return self.sums[2] / self.sums[0]
+        """The mean of what its rows have left to explain, or 0 without rows."""
+        return self.sums[2] / max(self.sums[0], 1)
+
+
+class Split(NamedTuple):
+    """A node's best split, with the sums of the whole node, of its left side and of its right side."""
+
+    node: int
+    gain: float
+    predictor: int
+    left_bins: np.ndarray
+    sums: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -80,7 +100,8 @@ class Grower:
             every = np.tile(np.arange(len(self.formula.predictors)), (len(nodes), 1))
             candidates = draw_candidates(len(nodes)) if draw_candidates else every
             sums = self._sums(blocks, tree, nodes, candidates, parents, counts_once=n_rows > 0)
-            waiting = self._split(tree, nodes, candidates, sums)[::-1] + waiting
+            splits = self._best_splits(nodes, _totals(tree, nodes), candidates, sums)
+            waiting = self._split(tree, splits)[::-1] + waiting
             parents = {} if draw_candidates else dict(zip(nodes, sums.swapaxes(0, 1)))
         return tree
 
@@ -103,6 +124,41 @@ class Grower:
                 each.unpersist()
         return trees
 
+    def bag(
+        self, rows: BinnedRows, counts: RDD, n_trees: int, draw_candidates: Callable[[int], np.ndarray]
+    ) -> list[list[Node]]:
+        """A tree for each bootstrap sample in ``counts``. One pass grows all of them by a level."""
+        trees = [[Node(np.zeros(4), 0)] for _ in range(n_trees)]
+        waiting = {sample: [0] for sample in reversed(range(n_trees))}
+        while waiting:
+            splits = self._level_splits(rows.blocks, counts, trees, waiting, draw_candidates)
+            order = splitting_order(rows.spark, waiting)[::-1]
+            waiting = {sample: nodes[::-1] for sample in order if (nodes := self._split(trees[sample], splits[sample]))}
+        return trees
+
+    def _level_splits(
+        self,
+        blocks: RDD,
+        counts: RDD,
+        trees: list[list[Node]],
+        waiting: Mapping[int, list[int]],
+        draw_candidates: Callable[[int], np.ndarray],
+    ) -> dict[int, list[Split]]:
+        """The best splits of each tree's waiting nodes. The executors choose them, since the sums are many."""
+        wanted, choices, splits = [], [], {sample: [] for sample in waiting}
+        for sample, level in waiting.items():
+            routes = self._routes(trees[sample])
+            for start in range(0, len(level), _MOST_NODES_PER_PASS):
+                nodes = level[start : start + _MOST_NODES_PER_PASS]
+                candidates = draw_candidates(len(nodes))
+                wanted.append((sample, routes, nodes, candidates))
+                choices.append((nodes, _totals(trees[sample], nodes), candidates))
+        sums = sample_histograms(blocks, counts, wanted)
+        found = sums.map(lambda each: (each[0], self._best_splits(*choices[each[0]], each[1]))).collectAsMap()
+        for place, (sample, *_) in enumerate(wanted):
+            splits[sample] += found[place]
+        return splits
+
     def _routes(self, tree: list[Node]) -> Routes:
         child = np.arange(len(tree), dtype=np.min_scalar_type(len(tree)))[:, None].repeat(self.n_bins, axis=1)
         for by_bin, node in zip(child, tree):
@@ -134,8 +190,10 @@ class Grower:
         sums.update({each: parents[tree[each].parent] - sums[sibling] for each, sibling in derived.items()})
         return np.stack([sums[each] for each in nodes], axis=1)
 
-    def _split(self, tree: list[Node], nodes: list[int], candidates: np.ndarray, sums: np.ndarray) -> list[int]:
-        """Split each node that gains by it, and give the children that may split in turn.
+    def _best_splits(
+        self, nodes: list[int], totals: np.ndarray, candidates: np.ndarray, sums: np.ndarray
+    ) -> list[Split]:
+        """Each node's split of the highest gain, from the nodes' own sums and those by candidate and bin.
 
         A factor's levels are tried in the order of their means, those without rows last. Ties go to the first split.
         """
@@ -143,18 +201,29 @@ class Grower:
         order = np.argsort(np.where(candidates[..., None] < len(self.formula.factors), means, 0), kind="stable")
         left = np.take_along_axis(sums, order[None], axis=3).cumsum(axis=3)
         right = left[..., -1:] - left
-        if len(tree) == 1:
-            tree[0].sums = left[:, 0, 0, 0] + right[:, 0, 0, 0]
-        before, weight = _variance(np.array([tree[each].sums for each in nodes]).T)[:, None, None], left[0] + right[0]
+        if nodes == [0]:
+            totals = left[:, :, 0, 0] + right[:, :, 0, 0]
+        before, weight = _variance(totals)[:, None, None], left[0] + right[0]
         gains = before - left[0] / weight * _variance(left) - right[0] / weight * _variance(right)
         gains[np.minimum(left[1], right[1]) < self.min_leaf_rows] = 0
+        splits = []
+        for slot, node in enumerate(nodes):
+            place, last = divmod(gains[slot].argmax(), self.n_bins)
+            gain, left_bins = float(gains[slot, place, last]), np.sort(order[slot, place, : last + 1])
+            own_sums = np.array([totals[:, slot], left[:, slot, place, last], right[:, slot, place, last]])
+            splits.append(Split(node, gain, int(candidates[slot, place]), left_bins, own_sums))
+        return splits
+
+    def _split(self, tree: list[Node], splits: Sequence[Split]) -> list[int]:
+        """Split each node that gains by it, and give the children that may split in turn."""
         first_child = len(tree)
-        for slot, each in enumerate(nodes):
-            node, (place, last) = tree[each], divmod(gains[slot].argmax(), self.n_bins)
-            if gains[slot, place, last] > 0 and node.depth < self.max_depth:
-                node.left, node.gain = len(tree), gains[slot, place, last]
-                node.predictor, node.left_bins = candidates[slot, place], np.sort(order[slot, place, : last + 1])
-                tree += [Node(side[:, slot, place, last].copy(), node.depth + 1, each) for side in (left, right)]
+        for split in splits:
+            node = tree[split.node]
+            node.sums, *sides = split.sums
+            if split.gain > 0 and node.depth < self.max_depth:
+                node.left, node.gain = len(tree), split.gain
+                node.predictor, node.left_bins = split.predictor, split.left_bins
+                tree += [Node(side, node.depth + 1, split.node) for side in sides]
         return [
             each
             for each in range(first_child, len(tree))
@@ -167,7 +236,8 @@ def as_ensemble(
     formula: Formula,
     trees: Sequence[tuple[list[Node], Sequence[np.ndarray], float]],
     parameters: Mapping,
-) -> GBTRegressionModel:
+    model_class: type[GBTRegressionModel | RandomForestRegressionModel] = GBTRegressionModel,
+) -> GBTRegressionModel | RandomForestRegressionModel:
     """MLlib's model of trees, each given with its thresholds and its weight. It takes them in its stored form only."""
 
     def description(kind: str, parameters: Mapping, **sizes: int) -> str:
@@ -180,13 +250,17 @@ def as_ensemble(
     rows = [(n, *row) for n, (tree, cuts, _) in enumerate(trees) for row in _stored_nodes(tree, formula, cuts)]
     nodes = small_frame(spark, rows, _NODES)
     node_data = F.struct(*nodes.columns[1:-3], F.struct(*nodes.columns[-3:]).alias("split")).alias("nodeData")
-    whole = description("GBTRegressionModel", parameters, numFeatures=len(formula.predictors), numTrees=len(trees))
+    whole = description(model_class.__name__, parameters, numFeatures=len(formula.predictors), numTrees=len(trees))
     with folders.scratch_folder(spark) as folder:
         folders.publish_text(spark, folders.join(folder, "metadata", "part-00000"), whole)
         nodes.select("treeID", node_data).coalesce(1).write.parquet(folders.join(folder, "data"))
         listed = small_frame(spark, weights, "treeID int, metadata string, weights double")
         listed.coalesce(1).write.parquet(folders.join(folder, "treesMetadata"))
-        return GBTRegressionModel.read().session(spark).load(folder)
+        return model_class.read().session(spark).load(folder)
+
+
+def _totals(tree: list[Node], nodes: list[int]) -> np.ndarray:
+    return np.array([tree[each].sums for each in nodes]).T
 
 
 def _variance(sums: np.ndarray) -> np.ndarray:

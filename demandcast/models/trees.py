@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 from demandcast.columns import FORECAST
 from demandcast.functions.literals import quoted
 from demandcast.models.base import Model
-from demandcast.models.binned_rows import BinnedRows, bin_rows, cached_bins, column_blocks, find_cuts, kept
+from demandcast.models.binned_rows import (
+    BinnedRows,
+    bin_rows,
+    bootstrap_counts,
+    cached_bins,
+    column_blocks,
+    find_cuts,
+    kept,
+)
 from demandcast.models.candidates import candidate_draws
 from demandcast.models.formula import DEMAND, Formula, NothingToFitError
 from demandcast.models.pooled_trees import Grower, as_ensemble
@@ -210,16 +218,20 @@ def _check_boosting(settings: Boosting) -> None:
         raise ValueError("a boosted model needs a tree or more, and a learning rate above 0 and at most 1")
 
 
-def forest_estimator(formula: Formula, settings: Forest) -> RandomForestRegressor:
-    """The estimator of a forest, to be fitted on :func:`training_examples`."""
-    return RandomForestRegressor(
+def _forest_parameters(formula: Formula, settings: Forest) -> dict:
+    return dict(
+        _shared_parameters(formula, settings),
         numTrees=settings.n_trees,
         minInstancesPerNode=settings.min_leaf_rows,
         featureSubsetStrategy="onethird",
-        **_shared_parameters(formula, settings),
     )
 
 
+def forest_estimator(formula: Formula, settings: Forest) -> RandomForestRegressor:
+    """MLlib's estimator of the forest that :func:`fit_forest` grows, to be fitted on :func:`training_examples`."""
+    return RandomForestRegressor(**_forest_parameters(formula, settings))
+
+
 def score_by_tree(
     rows: DataFrame, formula: Formula, settings: Forest, samples: Mapping[str, str], bounds: Sequence[int]
 ) -> DataFrame:
@@ -247,6 +259,19 @@ def score_by_tree(
 
 
 def fit_forest(rows: DataFrame, formula: Formula = DEMAND, settings: Forest = Forest()) -> TreeModel:
-    """Fit a random regression forest on all complete, labelled rows."""
-    examples, count = training_examples(rows, formula)
-    return TreeModel(FOREST, formula, count, asdict(settings), forest_estimator(formula, settings).fit(examples))
+    """Fit a random regression forest on all complete, labelled rows.
+
+    A cached row takes a byte per predictor and per tree. The trees are MLlib's for the same seed, unless a level has so
+    many nodes, over 50,000 with the demand formula, that MLlib would deal their predictors over several passes.
+    """
+    if settings.n_trees < 1:
+        raise ValueError("a forest needs a tree or more")
+    n_predictors = len(formula.predictors)
+    candidates = candidate_draws(settings.seed, n_predictors, math.ceil(n_predictors / 3))
+    with binned_training_rows(rows, formula, settings.seed, _MOST_ROWS_PER_TASK) as binned:
+        grower = Grower(formula, _most_bins(formula, binned.cuts), settings.max_depth, settings.min_leaf_rows)
+        with kept(bootstrap_counts(binned, settings.n_trees, settings.seed)) as counts:
+            trees = [(tree, binned.cuts, 1.0) for tree in grower.bag(binned, counts, settings.n_trees, candidates)]
+    parameters = _forest_parameters(formula, settings)
+    ensemble = as_ensemble(rows.sparkSession, formula, trees, parameters, RandomForestRegressionModel)
+    return TreeModel(FOREST, formula, binned.n_rows, asdict(settings), ensemble)
