@@ -115,9 +115,8 @@ class TreeModel(Model):
     def error_by_trees(self, rows: DataFrame) -> list[float | None]:
         """A boosted model's mean squared error on the complete, labelled rows after each tree, from a single pass."""
         indexed = self.formula.indexed(self.formula.fittable(rows))
-        as_doubles = indexed.withColumns({name: F.expr(f"double({quoted(name)})") for name in self.formula.columns})
         summariser = Summariser(self._routed.squared_errors, np.add)
-        if not (found := collect_summaries(as_doubles, F.lit(0), self.formula.columns, summariser)):
+        if not (found := collect_summaries(indexed, F.lit(0), self.formula.columns, summariser)):
             return [None] * self.settings["n_trees"]
         n_rows, *totals = found[0].tolist()
         return [total / n_rows for total in totals]

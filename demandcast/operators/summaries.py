@@ -9,6 +9,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import reduce
+from itertools import chain
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -76,21 +77,28 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
 def matrices_by_group(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     """For batches whose first column is an integer group, each group's other columns in each batch."""
     for batch in batches:
-        groups, matrix = batch.column(0).to_numpy(), to_matrix(batch.columns[1:])
-        order = np.argsort(groups, kind="stable")
-        distinct, starts = np.unique(groups[order], return_index=True)
-        for each, members in zip(distinct.tolist(), np.split(order, starts[1:])):
-            yield each, matrix if len(distinct) == 1 else matrix[members]
+        yield from _by_group(batch.column(0).to_numpy(), to_matrix(batch.columns[1:]))
+
+
+def _by_group(groups: np.ndarray, matrix: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(groups, kind="stable")
+    distinct, starts = np.unique(groups[order], return_index=True)
+    for each, members in zip(distinct.tolist(), np.split(order, starts[1:])):
+        yield each, matrix if len(distinct) == 1 else matrix[members]
 
 
 def partial_summaries(rows: DataFrame, group: Column, columns: Iterable[str], summariser: Summariser) -> DataFrame:
     """Summarise each task's rows by an integer group, without a shuffle."""
 
+    def summaries_of(batch: pa.RecordBatch) -> Iterator[tuple[int, Any]]:
+        matrices = _by_group(batch.column(0).to_numpy(), np.array(from_arrays(batch.column(1)), order="F"))
+        return ((each, summariser.summarise(matrix)) for each, matrix in matrices)
+
     def summarise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = ((each, summariser.summarise(matrix)) for each, matrix in matrices_by_group(batches))
-        return _merged(pairs, summariser.merge)
+        return _merged(chain.from_iterable(map(summaries_of, batches)), summariser.merge)
 
-    narrow = rows.withColumn("_group", group.cast("bigint")).selectExpr("_group", *map(quoted, columns))
+    values = ", ".join(f"double({quoted(name)})" for name in columns)
+    narrow = rows.withColumn("_group", group.cast("bigint")).selectExpr("_group", f"array({values}) AS _values")
     return narrow.mapInArrow(summarise_task, SUMMARY_SCHEMA)
 
 
