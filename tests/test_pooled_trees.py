@@ -96,3 +96,33 @@ def test_testing_whole_columns_finds_the_leaves_of_each_rows_path(depth):
     bins, rows = chance.integers(0, BINS, (3, 5000), np.uint8), np.arange(0, 5000, 3)
     assert np.array_equal(routes.leaf_finder()(bins), routes.leaves(bins))
     assert np.array_equal(routes.leaf_finder()(bins, rows), routes.leaves(bins)[rows])
+
+
+def test_a_large_fit_counts_only_its_first_root_and_grows_the_same_trees(spark, odd_dir, monkeypatch):
+    train, settings, passes = TRAIN_ROWS.load(spark, odd_dir), Boosting(n_trees=4, max_depth=3), []
+
+    def watched(blocks, routes, nodes, *rest):
+        passes.append(nodes)
+        return binned_rows.histograms(blocks, routes, nodes, *rest)
+
+    monkeypatch.setattr(binned_rows, "_LEAST_PAIRED_ROWS", 1)
+    monkeypatch.setattr(binned_rows, "_BLOCK_ROWS", 100)
+    monkeypatch.setattr(pooled_trees, "LEAST_DERIVED_ROWS", 1)
+    monkeypatch.setattr(pooled_trees, "_LONGEST_LINEAGE", 2)
+    monkeypatch.setattr(pooled_trees, "histograms", watched)
+    found = fit_boosted(train, settings=settings).ensemble
+    assert passes.count([0]) == 1
+
+    monkeypatch.setattr(pooled_trees, "is_worth_pairing", lambda *sizes: False)
+    wanted = fit_boosted(train, settings=settings).ensemble
+    assert passes.count([0]) == 1 + settings.n_trees
+    assert found.toDebugString.splitlines()[1:] == wanted.toDebugString.splitlines()[1:]
+
+
+@pytest.mark.parametrize("level, leaves", [(0, [1, 1]), (1, [3, 4])])
+def test_a_branch_that_no_row_of_a_block_takes_is_not_tested(level, leaves):
+    child = np.array([[1, 2, 1], [1, 1, 1], [3, 4, 4], [3, 3, 3], [4, 4, 4]])
+    routes = binned_rows.Routes(np.array([0, 0, 1, 0, 0]), child, np.zeros(5), 2)
+    # Only level 1 leads to a split on the second predictor, so the other block comes without it.
+    bins = np.array([[level, level], [0, 2]], np.uint8)[: level + 1]
+    assert routes.leaf_finder()(bins).tolist() == leaves
