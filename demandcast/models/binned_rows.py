@@ -46,6 +46,9 @@ _MOST_PAIRED_CELLS = 1 << 15
 # Up to this size, testing every split of a tree on whole columns of bytes is faster than following each row's path.
 _MOST_COMPARED_NODES = 127
 
+# Doubles hold every whole number below this.
+_EXACT_BELOW = 2**53
+
 
 class Routes(NamedTuple):
     """A tree as arrays: each node's predictor, its child by bin (a leaf's is itself), its value, and the depth."""
@@ -58,15 +61,16 @@ class Routes(NamedTuple):
     def leaves(self, bins: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
         """The leaf that each row reaches, or each of some rows."""
         rows = np.arange(bins.shape[1]) if rows is None else rows
-        child, offsets = self.child.astype(np.intp), self.predictor * bins.shape[1]
-        node = _at(child[0], _at(bins[self.predictor[0]], rows))
+        child = self.child.astype(np.intp)
+        # A row's cell, that is its node and its bin there, leads straight to its next column and next node's cells.
+        offsets, first_cells = _at(self.predictor * bins.shape[1], child), child * child.shape[1]
+        cell = _at(bins[self.predictor[0]], rows).astype(np.intp)
         for _ in range(1, self.depth):
-            places = _at(offsets, node)
+            places = _at(offsets, cell)
             places += rows
-            node *= child.shape[1]
-            node += _at(bins, places)
-            node = _at(child, node)
-        return node
+            cell = _at(first_cells, cell)
+            cell += _at(bins, places)
+        return _at(self.child, cell)
 
     def leaf_finder(self) -> Callable[..., np.ndarray]:
         """A function like :meth:`leaves`, prepared for many blocks.
@@ -331,9 +335,10 @@ def sample_histograms(blocks: RDD, counts: RDD, wanted: Sequence[tuple[int, Rout
     """
 
     def add_up(pairs: Iterator[tuple]) -> Iterator[tuple[int, np.ndarray]]:
+        _prepare_for_short_tasks()
         held = list(pairs)
         for place, (sample, *level) in enumerate(wanted):
-            drawn = ((bins, labels, draws[sample], None) for (bins, labels, _, _), draws in held)
+            drawn = [(bins, labels, draws[sample], None) for (bins, labels, _, _), draws in held]
             yield place, _bootstrap_histogram(*level, drawn)
 
     n_tasks = min(len(wanted), blocks.getNumPartitions())
@@ -475,7 +480,7 @@ def _in_nodes(routes: Routes, nodes: Sequence[int], blocks: Iterable[tuple]) ->
         yield bins, rows, slot, weight, _moments(_at(labels, rows), so_far, weight)
 
 
-def _pair_cells(bins: np.ndarray, n_bins: int) -> Iterator[np.ndarray]:
+def _pair_cells(bins: Sequence[np.ndarray], n_bins: int) -> Iterator[np.ndarray]:
     """Each row's cell in the two-way table of every two predictors. A predictor left over pairs with the first."""
     for first in range(0, len(bins), 2):
         cells = bins[first].astype(np.uint16)
@@ -514,21 +519,67 @@ def _paired_histogram(routes: Routes, nodes: Sequence[int], candidates: np.ndarr
 
 
 def _bootstrap_histogram(
-    routes: Routes, nodes: Sequence[int], candidates: np.ndarray, blocks: Iterable[tuple]
+    routes: Routes, nodes: Sequence[int], candidates: np.ndarray, blocks: Sequence[tuple]
 ) -> np.ndarray:
-    """The weight, sum and sum of squares by candidate, node and bin."""
-    n_bins = routes.child.shape[1]
-    weights = np.zeros((candidates.shape[1], len(nodes) * n_bins))
+    """The weight, sum and sum of squares by candidate, node and bin.
+
+    Labels that are counts add up exactly, and mostly leave enough of a double's digits free to carry the weight too.
+    """
+    add_up = partial(_drawn_sums, routes, nodes, candidates, blocks)
+    if all(labels.dtype.kind == "u" for _, labels, _, _ in blocks):
+        n_drawn = sum(int(draws.sum(dtype=np.uint32)) for _, _, draws, _ in blocks)
+        unit, in_pairs = 2 ** n_drawn.bit_length(), is_worth_pairing(n_drawn, len(nodes), routes.child.shape[1])
+        _, moments = add_up(unit, in_pairs)
+        if max(moments.real.max(), moments.imag.max()) < _EXACT_BELOW:
+            sums, weights = np.divmod(moments.real.astype(np.int64), unit)
+            return np.stack([weights, sums, moments.imag])
+    weights, moments = add_up(None, False)
+    return np.stack([weights, moments.real, moments.imag])
+
+
+def _drawn_sums(
+    routes: Routes,
+    nodes: Sequence[int],
+    candidates: np.ndarray,
+    blocks: Iterable[tuple],
+    unit: int | None,
+    in_pairs: bool,
+) -> list[np.ndarray]:
+    """The drawn rows' weights and moments by candidate, node and bin.
+
+    With a ``unit``, the sums are in multiples of it, and the weights are added to them instead of being kept apart.
+    """
+    # Rows outside the nodes go to a spare slot, which is cheaper than picking them out.
+    n_bins, find, slots = routes.child.shape[1], routes.leaf_finder(), np.full(len(routes.child), len(nodes))
+    slots[nodes] = np.arange(len(nodes))
+    by_leaf = np.ascontiguousarray(candidates[slots % len(nodes)].T)
+    n_tables, n_cells = ((len(by_leaf) + 1) // 2, n_bins**2) if in_pairs else (len(by_leaf), n_bins)
+    weights = np.zeros((n_tables, (len(nodes) + 1) * n_cells))
     moments = np.zeros(weights.shape, np.complex128)
-    for bins, rows, slot, weight, moment in _in_nodes(routes, nodes, blocks):
-        first_cells = slot * n_bins
-        for place, predictors in enumerate(candidates.T):
-            cells = _at(predictors * bins.shape[1], slot)
-            cells += rows
-            np.add(first_cells, _at(bins, cells), out=cells)
+    for bins, labels, draws, _ in blocks:
+        rows = np.flatnonzero(draws > 0)
+        leaf, weight = find(bins, rows).astype(np.intp), _at(draws, rows).astype(np.float64)
+        moment, first_cells = _moments(_at(labels, rows), None, weight), _at(slots * n_cells, leaf)
+        if unit:
+            moment.real = moment.real * unit + weight
+        own = [_own_bins(bins, rows, leaf, predictors) for predictors in by_leaf]
+        for place, cells in enumerate(_pair_cells(own, n_bins) if in_pairs else own):
+            cells = first_cells + cells
             np.add.at(moments[place], cells, moment)
-            np.add.at(weights[place], cells, weight)
-    return np.stack([weights, moments.real, moments.imag]).reshape(3, -1, len(nodes), n_bins)
+            if not unit:
+                np.add.at(weights[place], cells, weight)
+    if in_pairs:
+        return [_margins(each, len(by_leaf), n_bins)[:-1].swapaxes(0, 1) for each in (weights, moments)]
+    return [each.reshape(n_tables, -1, n_bins)[:, :-1] for each in (weights, moments)]
+
+
+def _own_bins(bins: np.ndarray, rows: np.ndarray, leaf: np.ndarray, predictors: np.ndarray) -> np.ndarray:
+    """Each row's bin of the predictor that belongs to its leaf."""
+    if (predictors == predictors[0]).all():
+        return _at(bins[predictors[0]], rows)
+    places = _at(predictors * bins.shape[1], leaf)
+    places += rows
+    return _at(bins, places)
 
 
 def _histogram(routes: Routes, nodes: Sequence[int], candidates: np.ndarray, blocks: Iterator[tuple]) -> list:

@@ -54,7 +54,7 @@ class RoutedTrees:
         return (routes.value.take(find(bins), mode="wrap") for routes, find in zip(self.trees, self._finders))
 
     def mean_squared_errors(self, rows: DataFrame, formula: Formula) -> DataFrame:
-        """Each tree's place from 0, and the error of the trees up to it on complete, labelled rows, if there are any."""
+        """Each tree's place from 0, and the error of the trees up to it on complete, labelled rows, if any."""
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in in_blocks(batch.column(0) for batch in batches):

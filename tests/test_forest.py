@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from demandcast.columns import LABEL
 from demandcast.functions.factors import Factor
+from demandcast.models import binned_rows
 from demandcast.models.binned_rows import bootstrap_counts, kept
 from demandcast.models.formula import DEMAND, Formula
 from demandcast.models.trees import Forest, binned_training_rows, fit_forest, forest_estimator, training_examples
@@ -38,3 +40,29 @@ def test_a_forest_caches_about_a_byte_per_predictor_and_tree(spark, odd_dir):
             spark._jsc.sc().listenerBus().waitUntilEmpty()
             sizes = {each.id(): each.memSize() for each in spark._jsc.sc().getRDDStorageInfo()}
             assert 0 < sizes[rows.blocks.id()] + sizes[counts.id()] < 50 * rows.n_rows
+
+
+def test_counting_candidates_in_pairs_gives_the_trees_of_mllib(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(binned_rows, "_LEAST_PAIRED_ROWS", 1)
+    monkeypatch.setattr(binned_rows, "_BLOCK_ROWS", 50)
+    _assert_equals_mllib(TRAIN_ROWS.load(spark, odd_dir), DEMAND, Forest(n_trees=3, min_leaf_rows=1))
+
+
+@pytest.mark.parametrize("least_paired_rows", [1, 10**6])
+@pytest.mark.parametrize("scale, carries_weights", [(np.uint32(1), True), (np.uint32(2**25), False), (-0.5, False)])
+def test_counts_carry_their_weights_while_the_sums_stay_exact(monkeypatch, least_paired_rows, scale, carries_weights):
+    chance, add_up, units = np.random.default_rng(1), binned_rows._drawn_sums, []
+
+    def watched(*arguments):
+        units.append(arguments[-2])
+        return add_up(*arguments)
+
+    monkeypatch.setattr(binned_rows, "_drawn_sums", watched)
+    monkeypatch.setattr(binned_rows, "_LEAST_PAIRED_ROWS", least_paired_rows)
+    bins, draws = chance.integers(0, 4, (4, 500), np.uint8), chance.poisson(1, 500).astype(np.uint8)
+    labels, candidates = chance.integers(0, 100, 500, np.uint32) * scale, [3, 0, 2]
+    stump = binned_rows.Routes(np.zeros(3, int), np.array([[1, 1, 2, 2], [1] * 4, [2] * 4]), np.zeros(3), 1)
+    found = binned_rows._bootstrap_histogram(stump, [2], np.array([candidates]), [(bins, labels, draws, None)])
+    terms = [(bins[0] >= 2) * draws * labels.astype(float) ** power for power in range(3)]
+    assert np.array_equal(found, [[[np.bincount(bins[each], term)] for each in candidates] for term in terms])
+    assert all(units) == carries_weights
