@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
 
 from demandcast.functions.literals import quoted
 from demandcast.models.candidates import poisson_draws, threshold_rows
@@ -49,6 +50,13 @@ _MOST_COMPARED_NODES = 127
 # Doubles hold every whole number below this.
 _EXACT_BELOW = 2**53
 
+# Counts below two million fit a 64-bit word three at a time.
+_COUNT_BITS = 21
+_COUNTS_PER_WORD = 3
+
+# A task's own objects are fewer than this, and those of a large imported package are more.
+_MOST_UNFROZEN_OBJECTS = 10_000
+
 
 class Routes(NamedTuple):
     """A tree as arrays: each node's predictor, its child by bin (a leaf's is itself), its value, and the depth."""
@@ -147,10 +155,35 @@ def cached_bins(rows: DataFrame, formula: Formula, n_bins: int, seed: int) -> It
         yield BinnedRows(rows.sparkSession, formula, blocks, sizes, cuts)
 
 
-def numbers_sql(formula: Formula) -> str:
-    """SQL for a row's predictors and its label as one array."""
-    values = ", ".join(f"double({value})" for value in [*formula.inputs_sql, quoted(formula.label)])
-    return f"array({values})"
+def numbers_sql(rows: DataFrame, formula: Formula) -> str:
+    """SQL for a complete row's predictors and its label as one array, which :func:`number_columns` reads.
+
+    Spark hands values to Python one by one, so counts share words. A row with any other number travels in full.
+    """
+    values = [*formula.inputs_sql, quoted(formula.label)]
+    if not all(isinstance(each.dataType, IntegralType) for each in rows.selectExpr(*values).schema):
+        return f"array({', '.join(f'double({value})' for value in values)})"
+    values = [f"bigint({value})" for value in values]
+    groups = [values[start : start + _COUNTS_PER_WORD] for start in range(0, len(values), _COUNTS_PER_WORD)]
+    words = [" | ".join(f"shiftleft({each}, {n * _COUNT_BITS})" for n, each in enumerate(group)) for group in groups]
+    excess = [f"shiftrightunsigned({' | '.join(group)}, {_COUNT_BITS})" for group in groups]
+    return f"if(greatest(0, {', '.join(excess)}) = 0, array({', '.join(words)}), array({', '.join(values)}))"
+
+
+def number_columns(batches: Sequence[pa.ListArray], width: int) -> np.ndarray:
+    """Consecutive batches of :func:`numbers_sql` as so many columns of doubles."""
+    if pa.types.is_floating(batches[0].type.value_type):
+        return as_columns(batches)
+    arrays = pa.concat_arrays(batches)
+    words, starts, columns = arrays.values.to_numpy(), arrays.offsets.to_numpy(), np.empty((width, len(arrays)))
+    for number, start in enumerate(range(0, width, _COUNTS_PER_WORD)):
+        word = _at(words[number:], starts[:-1])
+        for column in columns[start : start + _COUNTS_PER_WORD]:
+            column[:] = word & (2**_COUNT_BITS - 1)
+            word >>= _COUNT_BITS
+    in_full = np.flatnonzero(np.diff(starts) == width)
+    columns[:, in_full] = _at(words, starts[in_full] + np.arange(width)[:, None])
+    return columns
 
 
 def column_blocks(rows: DataFrame, formula: Formula, lots: Iterable[str] = (), bounds: Sequence[int] = ()) -> RDD:
@@ -158,8 +191,9 @@ def column_blocks(rows: DataFrame, formula: Formula, lots: Iterable[str] = (), b
 
     ``lots`` has SQL for a 64-bit number per sample. A row is drawn once for each of the ``bounds`` its lot reaches.
     """
-    numbers = rows.selectExpr(*[f"{each} AS value_{place}" for place, each in enumerate([numbers_sql(formula), *lots])])
-    packed = numbers.mapInArrow(partial(_packed, np.array(bounds, np.int64)), "columns binary")
+    values = [numbers_sql(rows, formula), *lots]
+    numbers = rows.selectExpr(*[f"{each} AS value_{place}" for place, each in enumerate(values)])
+    packed = numbers.mapInArrow(partial(_packed, len(formula.columns), np.array(bounds, np.int64)), "columns binary")
     return packed.rdd.map(lambda row: pickle.loads(row.columns))
 
 
@@ -358,7 +392,8 @@ def _prepare_for_short_tasks() -> None:
     Spark collects its garbage after every task, which walks all imported modules unless they are frozen. And the C
     allocator hands a block's memory back to the system, to fault it in again, until it has seen a larger array freed.
     """
-    if not gc.get_freeze_count():
+    # Counting the frozen objects instead would walk them all, and would overlook modules imported since.
+    if len(gc.get_objects()) > _MOST_UNFROZEN_OBJECTS:
         gc.freeze()
     np.empty(16 << 20, np.uint8)
 
@@ -367,10 +402,10 @@ def _total(parts: RDD, merge: Callable) -> Any:
     return parts.reduce(merge) if parts.getNumPartitions() <= _MOST_COLLECTED else parts.treeReduce(merge)
 
 
-def _packed(bounds: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed(width: int, bounds: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def pack(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         lots = pa.Table.from_batches(batches).columns[1:]
-        columns = [*as_columns([batch.column(0) for batch in batches])]
+        columns = [*number_columns([batch.column(0) for batch in batches], width)]
         columns += [bounds.searchsorted(each.to_numpy(), "right") for each in lots]
         return pa.record_batch({"columns": [pickle.dumps(list(map(_narrowed, columns)))]})
 

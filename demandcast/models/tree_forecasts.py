@@ -13,7 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.models.binned_rows import Routes, as_columns, bin_values, in_blocks, numbers_sql, require_finite
+from demandcast.models.binned_rows import (
+    Routes,
+    as_columns,
+    bin_values,
+    in_blocks,
+    number_columns,
+    numbers_sql,
+    require_finite,
+)
 from demandcast.models.formula import Formula
 
 if TYPE_CHECKING:
@@ -58,12 +66,12 @@ class RoutedTrees:
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in in_blocks(batch.column(0) for batch in batches):
-                *predictors, labels = columns = as_columns(block)
+                *predictors, labels = columns = number_columns(block, len(formula.columns))
                 require_finite(columns)
                 squares = [np.square(labels - each).sum() for each in accumulate(self.terms(predictors))]
                 yield pa.record_batch({"n_rows": [len(labels)], "squares": [squares]})
 
-        by_block = rows.selectExpr(f"{numbers_sql(formula)} AS numbers").mapInArrow(measure, _BLOCK_ERRORS)
+        by_block = rows.selectExpr(f"{numbers_sql(rows, formula)} AS numbers").mapInArrow(measure, _BLOCK_ERRORS)
         by_tree = by_block.selectExpr("n_rows", "posexplode(squares) AS (place, squares)").groupBy("place")
         return by_tree.agg(F.expr("sum(squares) / sum(n_rows) AS mse"))
 

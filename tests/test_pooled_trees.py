@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
@@ -126,3 +128,36 @@ def test_a_branch_that_no_row_of_a_block_takes_is_not_tested(level, leaves):
     # Only level 1 leads to a split on the second predictor, so the other block comes without it.
     bins = np.array([[level, level], [0, 2]], np.uint8)[: level + 1]
     assert routes.leaf_finder()(bins).tolist() == leaves
+
+
+def test_counts_reach_python_three_to_a_word(spark, odd_dir):
+    rows = DEMAND.fittable(TRAIN_ROWS.load(spark, odd_dir))
+    are_counts = " AND ".join(f"{name} BETWEEN 0 AND {2**21 - 1}" for name in DEMAND.columns)
+    sizes = rows.selectExpr(f"{are_counts} AS are_counts", f"size({binned_rows.numbers_sql(rows, DEMAND)}) AS size")
+    assert sorted(sizes.distinct().collect()) == [(False, 18), (True, 6)]
+
+
+@pytest.mark.parametrize("width, kind", [(2, "bigint"), (7, "bigint"), (7, "double")])
+def test_numbers_of_any_size_arrive_unchanged_among_counts(spark, width, kind):
+    formula = Formula(LABEL, (), tuple(f"x{place}" for place in range(1, width)))
+    values = [0, 2**21 - 1, 2**21, -1, 2**63 - 1, -(2**63), 5]
+    wanted = np.tile(np.arange(1, width + 1), (width, len(values), 1))
+    for place in range(width):
+        wanted[place, :, place] = values
+    wanted = wanted.reshape(-1, width) * (0.5 if kind == "double" else 1)
+    rows = spark.createDataFrame(wanted.tolist(), ", ".join(f"{name} {kind}" for name in formula.columns))
+    (block,) = column_blocks(rows.coalesce(1), formula).collect()
+    assert np.array_equal(np.column_stack(block), wanted.astype(np.float64))
+
+
+def test_a_worker_also_freezes_what_it_loads_after_its_first_task():
+    try:
+        binned_rows._prepare_for_short_tasks()
+        loaded = [[] for _ in range(50_000)]
+        binned_rows._prepare_for_short_tasks()
+        assert len(gc.get_objects()) < len(loaded)
+        of_one_task = []
+        binned_rows._prepare_for_short_tasks()
+        assert any(each is of_one_task for each in gc.get_objects())
+    finally:
+        gc.unfreeze()
