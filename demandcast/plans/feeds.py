@@ -104,7 +104,7 @@ class CurrentTrips:
     """
 
     def __init__(self, spark: SparkSession, output: str, precedence: Sequence[str] = PRECEDENCE):
-        self.table = KeyedTable(spark, output, "current_trips", ["trip_id"], self.latest)
+        self.table = KeyedTable(spark, output, "current_trips", ["trip_id"], self.latest, newer_wins=True)
         self._precedence = precedence
 
     def read(self) -> DataFrame:

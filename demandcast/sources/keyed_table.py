@@ -19,8 +19,8 @@ class KeyedTable(Table):
     """A table to which changes are appended, sorted by a key whose first column is an integer.
 
     ``combine`` reduces the rows of each key to one, when they are read and when folders are compacted; without it, a
-    key must be written only once. Since every folder is sorted, Parquet's own page statistics let a lookup skip the
-    rest.
+    key must be written only once. ``newer_wins`` promises that it always keeps the row written last. Since every folder
+    is sorted, Parquet's own page statistics let a lookup skip the rest.
     """
 
     def __init__(
@@ -30,9 +30,10 @@ class KeyedTable(Table):
         name: str,
         key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame] | None = None,
+        newer_wins: bool = False,
     ):
         super().__init__(spark, folder, name)
-        self._key, self._combine = list(key), combine
+        self._key, self._combine, self._newer_wins = list(key), combine, newer_wins
 
     def read(self, partitions: Iterable | None = None, as_of: int | None = None) -> DataFrame:
         """One row per key. Of the oldest folder, which is the largest, only the keys written again are combined."""
@@ -42,8 +43,9 @@ class KeyedTable(Table):
             return self._read(version, paths)
         ((first, *_),) = version.folders.values()
         oldest, newer = self._read(version, {first}), self._read(version, paths - {first})
-        changed = self._compacted(newer.unionByName(oldest.join(newer, self._key, "left_semi")))
-        return changed.unionByName(oldest.join(newer, self._key, "left_anti"))
+        # Fetching the old rows of those keys takes a second scan, which is wasted if they are bound to lose.
+        changed = newer if self._newer_wins else newer.unionByName(oldest.join(newer, self._key, "left_semi"))
+        return self._compacted(changed).unionByName(oldest.join(newer, self._key, "left_anti"))
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share their first key column with any of these."""

@@ -84,6 +84,21 @@ def test_compacting_corrections_changes_no_row(spark, odd_dir, output, eager_com
     assert_same(current.read(), current.latest(reports))
 
 
+def test_current_trips_survive_repeats_stale_reports_nulls_and_empty_batches(spark, output):
+    batches = [
+        [(1, 5), (1, 5), (2, None), (3, 7), (4, None), (None, 1), (None, 2)],
+        [(1, 6), (1, 6), (2, 0), (3, 6), (5, None)],
+        [],
+        [(1, 8), (2, None), (3, 7), (5, None)],
+    ]
+    current = CurrentTrips(spark, output, precedence=["zone_id"])
+    for reports in batches:
+        with current.winners(small_frame(spark, reports, "trip_id bigint, zone_id bigint")) as winners:
+            current.put(winners.drop("superseded"))
+    wanted = [(1, 8), (2, 0), (3, 7), (4, None), (5, None), (None, 2)]
+    assert_same(current.read(), small_frame(spark, wanted, "trip_id bigint, zone_id bigint"))
+
+
 def test_monthly_counts_resume_after_a_stop(spark, odd_dir, output, stop_before):
     stop_before("0000000002.json")
     with pytest.raises(InterruptedError):

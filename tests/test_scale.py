@@ -89,6 +89,13 @@ def test_scattered_corrections_read_a_small_share_of_the_stored_trips(spark, out
     assert dict(current.read().groupBy("zone_id").count().collect()) == {1: 400_000 - 20, 2: 25}
 
 
+def test_reading_corrected_trips_scans_the_stored_ones_once(spark, output, rows_read):
+    current = CurrentTrips(spark, output, precedence=["zone_id"])
+    current.put(spark.range(10_000).selectExpr("id AS trip_id", "1 AS zone_id"))
+    current.put(spark.range(0, 10_000, 100).selectExpr("id AS trip_id", "2 AS zone_id"))
+    assert 10_000 < rows_read(current.read().collect) < 11_000
+
+
 def test_a_repeated_file_reads_a_small_share_of_the_journal(spark, output, rows_read):
     def lines(start: int, end: int):
         columns = "string(id div 100) AS file_name", "id % 100 AS line_no", "'trip_id' AS line_text"
