stream_corrected_trip_counts: store the backlog without sorting it again

Symptom: The stream's first batch, which holds the whole backlog, read its staged trips three times and shuffled them twice.
Evidence: On 0.10 GB, putting the trips into one overall order took a scan of 4,900,000 rows just to sample range bounds, then a 105 MB shuffle and a sort, although removing repeats had already left them in hash buckets in id order.
Fix: The first load is stored as it was grouped, with each row's bucket, so that looking up a stray id still reads one page. Later batches and compaction sort as before, and existing tables need no migration.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 643 -> 464 s, shuffle 2.78 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.09 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2451 -> 1991 s, shuffle 17.46 -> 10.72 GB, spill 0.00 -> 0.00 GB, read 19.64 -> 13.61 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 526 -> 477 s, shuffle 2.69 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.08 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -115,7 +115,7 @@ class CurrentTrips:
         """Each trip's foremost report. Its other columns settle any tie, so that the order of input never matters."""
         others = [name for name in reports.columns if name not in ("trip_id", *self._precedence)]
         foremost = F.max(F.struct(*self._precedence, *others)).alias("report")
-        return reports.groupBy("trip_id").agg(foremost).select("trip_id", "report.*")
+        return reports.groupBy("trip_id").agg(foremost).select("trip_id", "report.*").sortWithinPartitions("trip_id")
 
     @contextmanager
     def winners(self, reports: DataFrame) -> Iterator[DataFrame]:
@@ -129,9 +129,13 @@ class CurrentTrips:
             with staged(latest.join(stored, "trip_id", "left").where(F.isnull("superseded") | wins)) as winners:
                 yield winners
 
-    def put(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Store these rows, one per trip, each of which must outrank its trip's current report."""
-        self.table.append(rows, batch).compact()
+    def put(self, rows: DataFrame, batch: Batch | None = None, grouped: bool = False) -> None:
+        """Store these rows, one per trip, each of which must outrank its trip's current report.
+
+        ``grouped`` says that they come straight from :meth:`latest` or :meth:`winners`, which saves the first sort.
+        """
+        append = self.table.append_grouped if grouped else self.table.append
+        append(rows, batch).compact()
 
 
 def _read_lines(spark: SparkSession, lines: Source, text_files: bool) -> DataFrame:

@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from demandcast.functions.literals import quoted
-from demandcast.sources.table import Table
+from demandcast.sources.table import Batch, Table, Version
 
 # A lookup gives the Parquet reader about this many key ranges at most, and reads pages of this many rows.
 MOST_RANGES = 128
 ROWS_PER_PAGE = 1_000
 
+# Only lookups read this column, and only a folder that was written in hash buckets has it.
+_BUCKET = "_bucket"
+
 
 class KeyedTable(Table):
     """A table to which changes are appended, sorted by a key whose first column is an integer.
 
     ``combine`` reduces the rows of each key to one, when they are read and when folders are compacted; without it, a
     key must be written only once. ``newer_wins`` promises that it always keeps the row written last. Since every folder
-    is sorted, Parquet's own page statistics let a lookup skip the rest.
+    is sorted, as a whole or by bucket, Parquet's own page statistics let a lookup skip the rest.
     """
 
     def __init__(
@@ -49,28 +54,59 @@ class KeyedTable(Table):
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share their first key column with any of these."""
-        key = self._key[0]
-        return self._compacted(super().read().where(covering(rows, key)).join(rows, key, "left_semi"))
+        key, version = self._key[0], self.version()
+        schema = version.schema and StructType.fromJson(version.schema).add(_BUCKET, "integer").jsonValue()
+        stored = self._read(replace(version, schema=schema), version.paths())
+        near = stored.where(covering(rows, key, version.notes.get("buckets", 1))).drop(_BUCKET)
+        return self._compacted(near.join(rows, key, "left_semi"))
+
+    def append_grouped(self, rows: DataFrame, batch: Batch | None = None) -> Table:
+        """Add rows that still lie as grouping by a one-column key left them: in hash buckets, each in key order.
+
+        The first write brings the whole history, so it is stored that way instead of being sampled and shuffled again.
+        Its rows name their bucket, which lets a lookup of a single key skip the other buckets.
+        """
+        if self.exists():
+            return self.append(rows, batch)
+        buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        marked = rows.withColumn(_BUCKET, _bucket_of(F.col(self._key[0]), buckets))
+        return self.append(marked, batch, notes={"buckets": buckets})
+
+    def _publish(self, version: Version) -> Table:
+        columns = [column for column in StructType.fromJson(version.schema) if column.name != _BUCKET]
+        return super()._publish(replace(version, schema=StructType(columns).jsonValue()))
 
     def _compacted(self, rows: DataFrame) -> DataFrame:
         return rows if self._combine is None else self._combine(rows).select(*rows.columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.orderBy(*self._key).write.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+        arranged = rows if _BUCKET in rows.columns else rows.orderBy(*self._key)
+        return arranged.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+
+
+def _bucket_of(key: Column, buckets: int) -> Column:
+    """The partition to which a shuffle into that many sends a bigint. A narrower integer gets that of its value."""
+    return F.pmod(F.hash(key.cast("bigint")), buckets)
 
 
-def covering(rows: DataFrame, key: str) -> Column:
+def covering(rows: DataFrame, key: str, buckets: int = 1) -> Column:
     """A filter of a bounded number of ranges that holds for all values of an integer column, and for few others.
 
     Values are grouped by as many leading bits as give no more than ``MOST_RANGES`` groups. A run of new ids then takes
-    a few ranges, and each stray old id one of its own.
+    a few ranges, and each stray old id one of its own, which is only sought in its own one of the ``buckets``.
     """
     shifts = range(0, 64, 2)
     groups = rows.select(*[F.approx_count_distinct(F.shiftright(key, shift), 0.1) for shift in shifts]).first()
     shift = next(shift for shift, count in zip(shifts, groups) if count <= MOST_RANGES)
+    spans = rows.groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key), _bucket_of(F.min(key), buckets))
     ranges = []
-    for _, low, high in sorted(rows.groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key)).collect()):
+    for _, low, high, bucket in sorted(spans.collect()):
         adjoins = ranges and ranges[-1][1] + ROWS_PER_PAGE >= low
-        ranges.append((ranges.pop()[0] if adjoins else low, high))
-    tests = [f"({quoted(key)} >= {low}L AND {quoted(key)} <= {high}L)" for low, high in ranges]
+        ranges.append((ranges.pop()[0] if adjoins else low, high, bucket))
+    tests = [
+        f"({quoted(key)} >= {low}L AND {quoted(key)} <= {high}L)"
+        if low < high
+        else f"({quoted(key)} = {low}L AND ({_BUCKET} = {bucket} OR {_BUCKET} IS NULL))"
+        for low, high, bucket in ranges
+    ]
     return F.expr(" OR ".join(tests) or "false")

@@ -61,7 +61,7 @@ def stream_corrected_counts(trips: DataFrame, output: str, every: str | None = N
             moves = added.unionByName(withdrawn).dropna().withColumn("pickup_datetime", hour_start("pickup_datetime"))
             # The trips are stored last: until then, a replay finds the same winners and so the same moves.
             counts.merge(net(moves), lambda stored, new: net(stored.unionByName(new)), batch)
-            current.put(winners.drop("superseded"), batch)
+            current.put(winners.drop("superseded"), batch, grouped=True)
 
     return for_each_batch(trips.select("trip_id", *PRECEDENCE), output, CORRECTED_COUNTS, correct, every)
 

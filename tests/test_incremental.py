@@ -84,7 +84,8 @@ def test_compacting_corrections_changes_no_row(spark, odd_dir, output, eager_com
     assert_same(current.read(), current.latest(reports))
 
 
-def test_current_trips_survive_repeats_stale_reports_nulls_and_empty_batches(spark, output):
+@pytest.mark.parametrize("grouped", [False, True])
+def test_current_trips_survive_repeats_stale_reports_nulls_and_empty_batches(spark, output, grouped):
     batches = [
         [(1, 5), (1, 5), (2, None), (3, 7), (4, None), (None, 1), (None, 2)],
         [(1, 6), (1, 6), (2, 0), (3, 6), (5, None)],
@@ -94,11 +95,22 @@ def test_current_trips_survive_repeats_stale_reports_nulls_and_empty_batches(spa
     current = CurrentTrips(spark, output, precedence=["zone_id"])
     for reports in batches:
         with current.winners(small_frame(spark, reports, "trip_id bigint, zone_id bigint")) as winners:
-            current.put(winners.drop("superseded"))
+            current.put(winners.drop("superseded"), grouped=grouped)
     wanted = [(1, 8), (2, 0), (3, 7), (4, None), (5, None), (None, 2)]
     assert_same(current.read(), small_frame(spark, wanted, "trip_id bigint, zone_id bigint"))
 
 
+@pytest.mark.parametrize("stored", [range(0), range(-50_000, 50_000, 5_000)], ids=["no trips", "stray trips"])
+def test_bucketed_trips_are_found_by_a_session_with_other_partitions_and_narrower_ids(spark, output, stored):
+    first = CurrentTrips(spark, output, precedence=["zone_id"])
+    known = small_frame(spark, [(each, 1) for each in stored], "trip_id bigint, zone_id bigint")
+    first.put(first.latest(known), grouped=True)
+    later = spark.newSession()
+    later.conf.set("spark.sql.shuffle.partitions", 3)
+    sought = later.range(-50_000, 50_000, 2_500).selectExpr("int(id) AS trip_id")
+    assert_same(CurrentTrips(later, output, precedence=["zone_id"]).table.matching(sought), known)
+
+
 def test_monthly_counts_resume_after_a_stop(spark, odd_dir, output, stop_before):
     stop_before("0000000002.json")
     with pytest.raises(InterruptedError):

@@ -15,12 +15,13 @@ from demandcast.operators.features import latest_features, training_rows
 from demandcast.operators.series import HourlySeries
 from demandcast.operators.skew import PART, HotKeys, running, spread_join, task_slots
 from demandcast.operators.splits import split_at
-from demandcast.plans.feeds import CurrentTrips, TripFeed
+from demandcast.plans.feeds import PRECEDENCE, CurrentTrips, TripFeed
 from demandcast.plans.incremental import StoredSeries
 from demandcast.plans.modelling import fit_and_score
 from demandcast.queries.common import VALIDATION_START
 from demandcast.sources.inputs import TRAIN_ROWS, TRIPS
 from demandcast.sources.table import Batch
+from demandcast.streaming import trips
 from tests.compare import assert_same
 
 
@@ -96,6 +97,38 @@ def test_reading_corrected_trips_scans_the_stored_ones_once(spark, output, rows_
     assert 10_000 < rows_read(current.read().collect) < 11_000
 
 
+@pytest.fixture
+def many_files(spark):
+    """Keeps Spark from joining small partitions, so that a table gets several files as a large one would."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.mark.parametrize("trip_id", ["id", "xxhash64(id)"], ids=["rising ids", "random ids"])
+def test_a_first_batch_is_stored_in_one_pass_and_stays_cheap_to_correct(spark, output, rows_read, many_files, trip_id):
+    def store(numbers, zone: int) -> None:
+        with current.winners(numbers.selectExpr(f"{trip_id} AS trip_id", f"{zone} AS zone_id")) as found:
+            current.put(found.drop("superseded"), grouped=True)
+
+    current = CurrentTrips(spark, output, precedence=["zone_id"])
+    # Each number is read once where it is generated, and once after staging.
+    assert rows_read(lambda: store(spark.range(200_000), 1)) == 2 * 200_000
+    store(spark.range(200_000, 400_000), 1)
+    assert 0 < rows_read(lambda: store(spark.range(7, 400_000, 20_000), 2)) < 400_000 / 10
+    assert current.read().columns == ["trip_id", "zone_id"]
+    assert dict(current.read().groupBy("zone_id").count().collect()) == {1: 400_000 - 20, 2: 20}
+
+
+def test_a_streams_backlog_is_reread_only_to_count_and_to_store_it(spark, odd_dir, output, rows_read, monkeypatch):
+    # A stream's own thread would hide its jobs from the count of rows, so the batch is handled in this one.
+    monkeypatch.setattr(trips, "for_each_batch", lambda rows, output, name, handle, every: handle(rows, Batch(name)))
+    reports, current = TRIPS.load(spark, odd_dir), CurrentTrips(spark, output)
+    read = rows_read(lambda: trips.stream_corrected_counts(reports, output))
+    assert read == reports.count() + 2 * current.read().count()
+    assert_same(current.read(), current.latest(reports.select("trip_id", *PRECEDENCE)))
+
+
 def test_a_repeated_file_reads_a_small_share_of_the_journal(spark, output, rows_read):
     def lines(start: int, end: int):
         columns = "string(id div 100) AS file_name", "id % 100 AS line_no", "'trip_id' AS line_text"
