@@ -164,7 +164,7 @@ def merge_trip_feed(
     parsed = parse_trip_lines(_read_lines(spark, lines, text_files))
     if not current.table.exists():
         known = TRIPS.read(spark, trips).selectExpr(*TRIPS.columns, "false AS from_feed")
-        current.put(current.latest(known).selectExpr("*", "'kept' AS action"))
+        current.put(current.latest(known).selectExpr("*", "'kept' AS action"), grouped=True)
 
     reported = parsed.where(_IS_OK).selectExpr(*LINE_FIELDS, "received_at", "true AS from_feed")
     blanks = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in TRIPS.columns.items() if name not in reported.columns]

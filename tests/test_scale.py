@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from demandcast.columns import ZONE
@@ -15,11 +15,11 @@ from demandcast.operators.features import latest_features, training_rows
 from demandcast.operators.series import HourlySeries
 from demandcast.operators.skew import PART, HotKeys, running, spread_join, task_slots
 from demandcast.operators.splits import split_at
-from demandcast.plans.feeds import PRECEDENCE, CurrentTrips, TripFeed
+from demandcast.plans.feeds import PRECEDENCE, CurrentTrips, TripFeed, merge_trip_feed
 from demandcast.plans.incremental import StoredSeries
 from demandcast.plans.modelling import fit_and_score
 from demandcast.queries.common import VALIDATION_START
-from demandcast.sources.inputs import TRAIN_ROWS, TRIPS
+from demandcast.sources.inputs import FEED_LINES, TRAIN_ROWS, TRIPS
 from demandcast.sources.table import Batch
 from demandcast.streaming import trips
 from tests.compare import assert_same
@@ -129,6 +129,18 @@ def test_a_streams_backlog_is_reread_only_to_count_and_to_store_it(spark, odd_di
     assert_same(current.read(), current.latest(reports.select("trip_id", *PRECEDENCE)))
 
 
+def test_a_merge_shuffles_the_known_trips_once_to_store_them(spark, odd_dir, output, plan, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+
+    def explain_and_write(writer, *args, **options):
+        plans.append(plan(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    merge_trip_feed(spark, TRIPS.path_in(odd_dir), FEED_LINES.path_in(odd_dir), output)
+    assert [len(re.findall(r"\) Exchange", text)) for text in plans if "taxi_trips" in text] == [1]
+
+
 def test_a_repeated_file_reads_a_small_share_of_the_journal(spark, output, rows_read):
     def lines(start: int, end: int):
         columns = "string(id div 100) AS file_name", "id % 100 AS line_no", "'trip_id' AS line_text"
