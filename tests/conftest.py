@@ -75,18 +75,19 @@ def eager_compaction(monkeypatch):
 
 @pytest.fixture
 def rows_read(spark):
-    """Runs an action, and gives the number of rows that its tasks read from files."""
+    """Runs an action, and gives the number of rows that its tasks read from files, or else from ``shuffles``."""
     context = spark.sparkContext._jsc.sc()
 
-    def read_in(stage: int) -> int:
+    def read_in(stage: int, shuffles: bool) -> int:
         try:
-            return context.statusStore().lastStageAttempt(stage).inputRecords()
+            attempt = context.statusStore().lastStageAttempt(stage)
+            return attempt.shuffleReadRecords() if shuffles else attempt.inputRecords()
         except Py4JJavaError as error:
             # A long session forgets skipped stages first, and those read nothing.
             assert "NoSuchElementException" in str(error)
             return 0
 
-    def read_by(action) -> int:
+    def read_by(action, shuffles: bool = False) -> int:
         group = uuid.uuid4().hex
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
         action()
@@ -94,7 +95,7 @@ def rows_read(spark):
         context.listenerBus().waitUntilEmpty()
         tracker = spark.sparkContext.statusTracker()
         stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-        return sum(map(read_in, stages))
+        return sum(read_in(stage, shuffles) for stage in stages)
 
     return read_by
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from statistics import fmean
+
 import pytest
 
 from demandcast.functions.factors import TARGET_WEEKDAY, Factor, apply_factors
-from demandcast.operators.profiling import correlations, histogram, numeric_summary
+from demandcast.operators.profiling import correlations, drift, histogram, numeric_summary
 from demandcast.session import small_frame
 
 
@@ -41,6 +43,37 @@ def test_a_column_is_constant_or_not_on_each_pairs_own_rows(spark):
     assert [row.correlation for row in found] == [None, pytest.approx((3 / 51) ** 0.5), pytest.approx(-1)]
 
 
+def _drift_of(train: list, test: list) -> tuple:
+    def share(values: list, limit: int) -> float:
+        return sum(value <= limit for value in values) / len(values)
+
+    gap = max(abs(share(train, value) - share(test, value)) for value in {*train, *test}) if train and test else None
+    return len(train), len(test), fmean(train) if train else None, fmean(test) if test else None, gap
+
+
+@pytest.mark.parametrize("width, hot_market", [(1, 1), (11, None), (16, 1)])
+def test_drift_with_nulls_repeats_and_hot_or_one_sided_markets(spark, width, hot_market):
+    def rows_of(sizes: dict, step: int) -> list[tuple]:
+        def cell(row: int, place: int) -> int | None:
+            return None if place == 9 or (row + place) % 7 == 0 else (row * step) % (place + 5) - 100 * (place % 3)
+
+        made = [(key, *[cell(n, place) for place in range(width)]) for key, size in sizes.items() for n in range(size)]
+        return [*made, *made[::4], (5, *[None] * width)]
+
+    columns, sizes = [f"x{place}" for place in range(width)], {None: 9, 1: 9, 2: 12, hot_market: 300}
+    tables = rows_of({**sizes, 3: 4}, step=1), rows_of({**sizes, 4: 1}, step=6)
+    schema = ", ".join(f"{name} bigint" for name in ("market_id", *columns))
+    train, test = (small_frame(spark, rows, schema) for rows in tables)
+    wanted = {
+        (key, name): _drift_of(*[[row[at] for row in rows if row[0] == key and row[at] is not None] for rows in tables])
+        for key in (None, 1, 2, 3, 4, 5)
+        for at, name in enumerate(columns, start=1)
+    }
+    found = drift(train, test, columns).collect()
+    assert len(found) == len(wanted) and {row[:2]: row[2:] for row in found} == wanted
+    assert drift(train.limit(0), test.limit(0), columns).isEmpty()
+
+
 def test_levels_are_declared_and_need_not_be_consecutive(spark):
     days = _column(spark, [1, 7, 0, 8, -1, None], "target_pickup_dw int")
     assert [day for (day,) in apply_factors(days, [TARGET_WEEKDAY]).collect()] == ["Sunday", "Saturday", *[None] * 4]

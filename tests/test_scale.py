@@ -12,6 +12,7 @@ from demandcast.columns import ZONE
 from demandcast.models.linear import fit_linear
 from demandcast.operators.counts import day_counts
 from demandcast.operators.features import latest_features, training_rows
+from demandcast.operators.profiling import drift
 from demandcast.operators.series import HourlySeries
 from demandcast.operators.skew import PART, HotKeys, running, spread_join, task_slots
 from demandcast.operators.splits import split_at
@@ -152,6 +153,13 @@ def test_a_repeated_file_reads_a_small_share_of_the_journal(spark, output, rows_
     assert dict(feed.files().groupBy("header_lines").count().collect()) == {100: 1001}
 
 
+def test_drift_shuffles_fewer_rows_than_its_columns_have_values(spark, rows_read):
+    markets, hours, lags = 50, 40, [f"lag_{n}" for n in range(16)]
+    values = [f"id % {hours} - {n} AS {name}" for n, name in enumerate(lags)]
+    rows = spark.range(markets * hours).selectExpr(f"id div {hours} AS market_id", *values)
+    assert 0 < rows_read(lambda: drift(rows, rows, lags).collect(), shuffles=True) < markets * hours * len(lags)
+
+
 def test_hot_keys_are_cut_to_about_one_share_each(spark, skewed):
     hot = HotKeys.find(skewed, ["key"])
     (largest,) = hot.split(skewed, unique="id").groupBy("key", PART).count().agg(F.max("count")).first()
